@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 # characters that those need, it accepts exactly plain decimal text.
 _FOREIGN_CHARACTER = r"[^0-9eE.+\- ]"
 _PERCENT_TEXT = r"\A[0-9]+(\.[0-9]+)?%\z"
+RANK_DECIMALS = 9
 
 
 def parse_score(text: Column) -> Column:
@@ -44,6 +45,9 @@ def parse_percent(text: Column) -> Column:
     return F.when(text.rlike(_PERCENT_TEXT), F.substring_index(text, "%", 1).try_cast("double"))
 
 
-def rank_value(value: Column | str) -> Column:
-    """A double cut to nine decimals, so that floating-point noise does not break ties."""
-    return F.round(value, 9)
+def rank_value(name: str) -> Column:
+    """A double rounded to `RANK_DECIMALS`, so that floating-point noise does not break ties.
+
+    This is how numpy rounds, so tasks and Spark agree; it also spares `F.round`'s big decimals.
+    """
+    return F.rint(F.col(name) * 10.0**RANK_DECIMALS) / 10.0**RANK_DECIMALS

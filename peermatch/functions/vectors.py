@@ -13,6 +13,11 @@ def mean_score(scores: Column | str) -> Column:
     return F.try_divide(F.aggregate(scores, F.lit(0.0), lambda total, score: total + score), F.array_size(scores))
 
 
+def layout_id(dimensions: Column | str) -> Column:
+    """A short stand-in for a list of dimension names, cheaper to group and join by."""
+    return F.md5(F.array_join(dimensions, "\0"))
+
+
 def on_ten_point_scale(scores: Column, is_percent: Column) -> Column:
     """Percent scores brought to ten points; other scores unchanged."""
     return F.when(is_percent, F.transform(scores, lambda score: score / 10.0)).otherwise(scores)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from peermatch.functions.keys import is_saltable, named_test, padded_user
 from peermatch.functions.numbers import all_finite, cast_scores, parse_score
-from peermatch.functions.vectors import mean_score
+from peermatch.functions.vectors import layout_id, mean_score
 from peermatch.operators.columns import computed_once
 from peermatch.rules import DEFAULT_RULES, Rules
 from peermatch.storage.scratch import stage
@@ -24,7 +24,7 @@ ATTEMPT_COLUMNS = ["row_key", *PERSON, "scores", "n_dims", "mean_score"]
 
 
 def judge(texts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Add clean ids, `scores`, `n_dims` and `mean_score`, and a `reason` that is null if valid.
+    """Add clean ids, `scores`, `layout`, `n_dims` and `mean_score`, and a `reason` that is null if valid.
 
     For the reason ``bad_score``, `bad_dimension` and `bad_text` name the first offending cell.
     """
@@ -53,6 +53,7 @@ def judge_parsed(parsed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         F.expr("tenantid AS tenant_id"),
         named_test("testid").alias("test_id"),
         padded_user("userid", rules).alias("user_id"),
+        layout_id("dimensions").alias("layout"),
         F.expr("array_size(scores) AS n_dims"),
         mean_score("scores").alias("mean_score"),
         reason.alias("reason"),
@@ -69,6 +70,11 @@ def invalid(judged: DataFrame) -> DataFrame:
     return judged.where("reason IS NOT NULL")
 
 
+def score_cells(attempts: DataFrame, *columns: str) -> DataFrame:
+    """One row per score: the given columns, the dimension's name as `qualifier`, and the `score`."""
+    return attempts.select(*columns, F.inline(F.arrays_zip("dimensions", "scores")).alias("qualifier", "score"))
+
+
 def stage_valid(judged: DataFrame, *extra_columns: str, rejects: str | None = None, label: str = "") -> DataFrame:
     """The valid attempts, staged, so that the source is scanned and parsed only once.
 

@@ -20,6 +20,12 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     return rows.groupBy(*keys).agg(winner.alias("winner")).select(*keys, "winner.*")
 
 
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
+    """The first `k` rows of each key, with their `place`. Spark applies the limit before the shuffle too."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= k)
+
+
 def in_order(
     rows: DataFrame,
     keys: Sequence[str],

@@ -42,12 +42,7 @@ def close_pairs(
     Positions that side b lacks count as 0. With a `recall` below 1, attempts of large tests
     skip their least promising cells, and about that share of those tests' pairs is found.
     """
-    members = _members(attempts)
-    if _has_large_test(members):
-        tiles = _grid_tiles(grid.with_axes(members, rules.max_diff), rules, recall=recall)
-    else:
-        tiles = Tiles(members, TEST)
-    return _compare(tiles, rules, carry)
+    return _compare(_tiles(_members(attempts), rules, recall), rules, carry)
 
 
 def close_pairs_between(
@@ -58,8 +53,15 @@ def close_pairs_between(
     `group_size` must be the same on both sides of a test, and cover the larger of them.
     """
     both = few.withColumn("role", F.lit(VISITOR)).unionByName(many.withColumn("role", F.lit(HOST)), True)
-    tiles = _grid_tiles(grid.with_axes(both, rules.max_diff), rules) if _has_large_test(both) else Tiles(both, TEST)
-    return _compare(tiles, rules, carry)
+    return _compare(_tiles(both, rules), rules, carry)
+
+
+def close_pairs_added(
+    new: DataFrame, old: DataFrame, rules: Rules = DEFAULT_RULES, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Like `close_pairs_between`, and also the pairs of two `new` attempts."""
+    both = _members(new).unionByName(old.withColumn("role", F.lit(VISITOR)))
+    return _compare(_tiles(both, rules), rules, carry)
 
 
 def near_misses(attempts: DataFrame, rules: Rules = DEFAULT_RULES, carry: Sequence[str] = ()) -> DataFrame:
@@ -152,6 +154,12 @@ def _has_large_test(attempts: DataFrame) -> bool:
     return bool(attempts.where(F.col("group_size") > TILE_ROWS.of(attempts.sparkSession)).limit(1).count())
 
 
+def _tiles(attempts: DataFrame, rules: Rules, recall: float = 1.0) -> Tiles:
+    if not _has_large_test(attempts):
+        return Tiles(attempts, TEST)
+    return _grid_tiles(grid.with_axes(attempts, rules.max_diff), rules, recall=recall)
+
+
 def _grid_tiles(attempts: DataFrame, rules: Rules, *lane: str, recall: float = 1.0) -> Tiles:
     return tile(grid.in_cells(attempts, rules.max_diff, recall), [*TEST, *lane, "cell"], ["row_key"], owner="user_id")
 

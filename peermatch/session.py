@@ -26,10 +26,10 @@ BROADCAST_BYTES = Limit("spark.peermatch.broadcastBytes", 64 * 1024 * 1024)
 HOT_KEY_ROWS = Limit("spark.peermatch.hotKeyRows", 250_000)
 # About this many rows meet as many others in one tile; larger tests get a grid and tiles.
 TILE_ROWS = Limit("spark.peermatch.tileRows", 4096)
-# A connected set of people with more pairs than this is solved by iterated joins.
+# The graph of a test with more pairs than this is solved by iterated joins, not in one task.
 GRAPH_BLOCK_PAIRS = Limit("spark.peermatch.graphBlockPairs", 1_000_000)
-# About this many attempts of one questionnaire are handed to numpy at a time.
-MATRIX_ROWS = Limit("spark.peermatch.matrixRows", 8192)
+# About this many scores of one questionnaire are packed into a matrix.
+MATRIX_CELLS = Limit("spark.peermatch.matrixCells", 65_536)
 
 
 def build_session(app_name: str = "peermatch") -> SparkSession:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from peermatch.operators.attempts import stage_valid
+from peermatch.operators.attempts import stage_valid, valid
 from peermatch.operators.columns import require_columns
 from peermatch.operators.groups import qualify
 from peermatch.sources.wide import TEXT_OPTIONS, judge_wide
@@ -48,8 +48,13 @@ def read_as(spark: SparkSession, path: str, name: str, file_format: str = "parqu
     return rows.select(*(rows[field.name].cast(field.dataType).alias(field.name) for field in schema))
 
 
+def read_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid attempts of the folder's score table, for a job that passes over them once."""
+    return valid(judge_wide(read_table(spark, data_dir, SCORES)))
+
+
 def load_attempts(spark: SparkSession, data_dir: str, *extra_columns: str) -> DataFrame:
-    """The valid attempts of the folder's score table, staged."""
+    """The valid attempts of the folder's score table, staged for a job that needs them again."""
     return stage_valid(judge_wide(read_table(spark, data_dir, SCORES)), *extra_columns)
 
 

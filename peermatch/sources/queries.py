@@ -8,8 +8,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peermatch.operators.attempts import PERSON, invalid, valid
-from peermatch.sources.dataset import SCORES, read_table
+from peermatch.operators.attempts import PERSON, invalid
+from peermatch.sources.dataset import SCORES, read_attempts, read_table
 from peermatch.sources.lines import parse_lines
 from peermatch.sources.raw_rows import decode
 from peermatch.sources.scans import LoadWindow, cell_values, scan
@@ -77,8 +77,7 @@ def parse_score_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid attempts, with clean ids, an ordered score vector and its mean."""
-    attempts = valid(judge_wide(read_table(spark, data_dir, SCORES)))
-    return attempts.select("row_key", *PERSON, "dimensions", "scores", "n_dims", "mean_score")
+    return read_attempts(spark, data_dir).select("row_key", *PERSON, "dimensions", "scores", "n_dims", "mean_score")
 
 
 def rejected_attempts(spark: SparkSession, data_dir: str, rejects: str | None = None) -> DataFrame:

@@ -40,6 +40,11 @@ def dimension_columns(scores: DataFrame, rules: Rules = DEFAULT_RULES) -> list[s
     return in_byte_order(name for name in scores.columns if name.upper().startswith(rules.dim_prefix.upper()))
 
 
+def dimension_names(scores: DataFrame, rules: Rules = DEFAULT_RULES) -> list[str]:
+    """All dimensions of the table, spelled and ordered as in an attempt's `dimensions`."""
+    return [name.upper() for name in dimension_columns(scores, rules)]
+
+
 def present_names(columns: list[str]) -> Column:
     """The upper-cased names of those of the columns that are not null."""
     names = "".join(f", if({quoted(name)} IS NULL, NULL, {_text_literal(name.upper())})" for name in columns)
