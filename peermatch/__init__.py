@@ -1,5 +1,12 @@
 """Find people with similar assessment scores, and keep the table of their pairs current."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from peermatch.rules import DEFAULT_RULES, Rules
 
+# Task functions travel with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["DEFAULT_RULES", "Rules"]

@@ -18,11 +18,25 @@ def layout_id(dimensions: Column | str) -> Column:
     return F.md5(F.array_join(dimensions, "\0"))
 
 
+def scale_factor(is_percent: Column) -> Column:
+    """How many of a scale's units make one point out of ten."""
+    return F.when(is_percent, 10.0).otherwise(1.0)
+
+
 def on_ten_point_scale(scores: Column, is_percent: Column) -> Column:
     """Percent scores brought to ten points; other scores unchanged."""
     return F.when(is_percent, F.transform(scores, lambda score: score / 10.0)).otherwise(scores)
 
 
+def clipped_to_ten(score: Column) -> Column:
+    return F.least(F.greatest(score, F.lit(0.0)), F.lit(10.0))
+
+
+def within_ten_points(scores: Column, is_percent: Column) -> Column:
+    """Like `on_ten_point_scale`, with stray scores moved to the nearer end of the scale."""
+    return F.transform(scores, lambda score: clipped_to_ten(score / scale_factor(is_percent)))
+
+
 def scores_on(wanted: Column, dimensions: Column, scores: Column) -> Column:
     """An attempt's score on each of the `wanted` dimensions, null where it has none."""
     by_name = F.transform(wanted, lambda name: F.get(scores, F.array_position(dimensions, name).cast("int") - 1))

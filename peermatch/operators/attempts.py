@@ -21,6 +21,7 @@ from peermatch.storage.tables import AppendTable
 TEST = ["tenant_id", "test_id"]
 PERSON = [*TEST, "user_id"]
 ATTEMPT_COLUMNS = ["row_key", *PERSON, "scores", "n_dims", "mean_score"]
+VERDICT = ["reason", "bad_dimension", "bad_text"]
 
 
 def judge(texts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -84,7 +85,6 @@ def stage_valid(judged: DataFrame, *extra_columns: str, rejects: str | None = No
     columns = [*ATTEMPT_COLUMNS, *extra_columns]
     if rejects is None:
         return stage(valid(judged).select(*columns))
-    verdict = ["reason", "bad_dimension", "bad_text"]
-    staged = stage(judged.select(*columns, *verdict))
-    AppendTable(staged.sparkSession, rejects).append(invalid(staged).select("row_key", *PERSON, *verdict), label)
+    staged = stage(judged.select(*columns, *VERDICT))
+    AppendTable(staged.sparkSession, rejects).append(invalid(staged).select("row_key", *PERSON, *VERDICT), label)
     return valid(staged).select(*columns)

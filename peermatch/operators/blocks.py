@@ -12,18 +12,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import peermatch
 from peermatch.session import parallelism
 
-# Task functions travel with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(peermatch)
-
 # Takes rows and the edges between their blocks; yields columns of output by name.
 BlockFunction = Callable[[pa.Table, np.ndarray], Iterable[dict]]
 

@@ -6,6 +6,8 @@ attempts, so no task ever holds a whole test.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,15 +47,18 @@ def with_scale(attempts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return join_lookup(attempts, scales, TEST, ["row_key"], reused=True)
 
 
-def qualify(attempts: DataFrame, rules: Rules = DEFAULT_RULES, facts: DataFrame | None = None) -> DataFrame:
+def qualify(
+    attempts: DataFrame, rules: Rules = DEFAULT_RULES, facts: DataFrame | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
     """The high scorers of the tests that pass the dimension gate.
 
     Adds their test's `is_percent`, `min_dims` and `group_size`, its number of high scorers.
-    Pass a subset of `group_facts` as `facts` to look at those tests only.
+    Pass a subset of `group_facts` as `facts` to look at those tests only, and name in `keep`
+    any further facts to add.
     """
     facts = group_facts(attempts, rules) if facts is None else facts
     open_tests = facts.where(passes_dimension_gate(rules) & (F.col("n_high") > 0)).select(
-        *TEST, "is_percent", "min_dims", F.col("n_high").alias("group_size")
+        *TEST, "is_percent", "min_dims", F.col("n_high").alias("group_size"), *keep
     )
     may_qualify = attempts.where(F.col("mean_score") >= min(rules.mean_ten, rules.mean_percent))
     return join_lookup(may_qualify, open_tests, TEST, ["row_key"], reused=True).where(is_high_scorer(rules))

@@ -98,7 +98,7 @@ def value_at_rank(value: str, count: str, rank: Column) -> Column:
     return F.min(F.when(covers_rank, F.col(value)))
 
 
-def with_global_rank(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
+def with_global_rank(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, int]:
     """Add `rank`, each row's place in `order` counted from 0, and also return the row count."""
     n_ranges = parallelism(rows.sparkSession)
     ranged = stage(

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peermatch.operators.attempts import PERSON, invalid
+from peermatch.operators.attempts import PERSON, VERDICT, invalid
 from peermatch.sources.dataset import SCORES, read_attempts, read_table
 from peermatch.sources.lines import parse_lines
 from peermatch.sources.raw_rows import decode
@@ -84,7 +84,6 @@ def rejected_attempts(spark: SparkSession, data_dir: str, rejects: str | None =
     """Quarantine the score rows that cannot be keyed or parsed, whole, and list their reasons."""
     scores = read_table(spark, data_dir, SCORES)
     judged = judge_wide(scores, keep_columns=True)
-    verdict = ["reason", "bad_dimension", "bad_text"]
     quarantine = AppendTable(spark, rejects or new_folder(spark, "rejects"))
-    quarantine.append(invalid(judged).drop(*(set(judged.columns) - {*scores.columns, *verdict})))
-    return quarantine.read().select("row_key", *verdict)
+    quarantine.append(invalid(judged).drop(*(set(judged.columns) - {*scores.columns, *VERDICT})))
+    return quarantine.read().select("row_key", *VERDICT)

@@ -14,7 +14,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -37,6 +38,14 @@ class Measured:
     n_bytes: int
     figures: dict[str, Any]
 
+    def view(self, part: DataFrame) -> Measured:
+        """Some rows or columns of the table, for which its size is still a bound."""
+        return replace(self, frame=part)
+
+    def select(self, *expressions: str) -> Measured:
+        """A `view` of some columns."""
+        return self.view(self.frame.selectExpr(*expressions))
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a one-machine session may lack one."""
@@ -70,17 +79,20 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def stage(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute `frame` once and return a reader of the written rows, in `spark` if given."""
+def scratch_folder(spark: SparkSession) -> SharedPath:
+    """The path of an unused folder that is removed with the `scratch_scope` or the application."""
+    folder = _scratch_root(spark, shared_folder(spark)) / uuid.uuid4().hex
+    if (scope := _staged_in_scope.get()) is not None:
+        scope.append(folder)
+    return folder
+
+
+def stage(frame: DataFrame, spark: SparkSession | None = None, schema: T.StructType | None = None) -> DataFrame:
+    """Compute `frame` once and return a reader of the written rows, in `spark` and as `schema` if given."""
     spark = spark or frame.sparkSession
-    folder = SharedPath(spark, new_folder(spark, "stage"))
+    folder = scratch_folder(spark)
     frame.write.parquet(str(folder))
-    scope = _staged_in_scope.get()
-    if scope is None:
-        folder.remove_at_exit()
-    else:
-        scope.append(folder)
-    return spark.read.schema(frame.schema).parquet(str(folder))
+    return spark.read.schema(schema or frame.schema).parquet(str(folder))
 
 
 def measure(frame: DataFrame, **figures: Column) -> Measured:
@@ -99,6 +111,14 @@ def measure(frame: DataFrame, **figures: Column) -> Measured:
     return Measured(staged, observed["n_rows"], observed["n_bytes"], {name: observed[name] for name in figures})
 
 
+@cache
+def _scratch_root(spark: SparkSession, parent: str) -> SharedPath:
+    root = SharedPath(spark, f"{parent}/peermatch/scratch-{uuid.uuid4().hex}")
+    root.mkdirs()
+    root.remove_at_exit()
+    return root
+
+
 def _bytes_sql(value: str, kind: T.DataType) -> str:
     """SQL for the uncompressed size of a value, with room for offsets and padding."""
     if isinstance(kind, (T.StringType, T.BinaryType)):
