@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from peermatch.rules import DEFAULT_RULES, Rules
 
+NAME_SEPARATOR = "\0"
+
 
 def mean_score(scores: Column | str) -> Column:
     """The mean of a vector; null for an empty one."""
@@ -15,7 +17,7 @@ def mean_score(scores: Column | str) -> Column:
 
 def layout_id(dimensions: Column | str) -> Column:
     """A short stand-in for a list of dimension names, cheaper to group and join by."""
-    return F.md5(F.array_join(dimensions, "\0"))
+    return F.md5(F.array_join(dimensions, NAME_SEPARATOR))
 
 
 def scale_factor(is_percent: Column) -> Column:

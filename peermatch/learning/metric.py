@@ -16,7 +16,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from peermatch.functions.vectors import euclidean, scale_factor, scores_on, shared_gaps, similarity
+from peermatch.functions.vectors import scale_factor, scores_on, similarity
 from peermatch.learning.hiring import HiringModel
 from peermatch.learning.holdout import is_held_out
 from peermatch.operators.attempts import PERSON
@@ -115,7 +115,7 @@ def similar_people_by_metric(qualified: DataFrame, metric: DataFrame, rules: Rul
         .distinct()
         .select("is_percent", "layout", F.posexplode("dimensions").alias("position", "qualifier"))
     )
-    term = "struct(position, max_diff, distance_weight * sqrt(weight) AS stretch)"
+    term = "struct(position, max_diff, max_diff * distance_weight * sqrt(weight) AS weight)"
     per_layout = (
         join_lookup(terms, metric, DIMENSION, ["layout"], "left")
         .groupBy("is_percent", "layout")
@@ -123,16 +123,12 @@ def similar_people_by_metric(qualified: DataFrame, metric: DataFrame, rules: Rul
     )
     rescaled = join_lookup(qualified, per_layout, ["is_percent", "layout"], ["row_key"], reused=True).withColumns(
         {
-            "stretched": F.expr("zip_with(scores, terms, (score, term) -> score * term.stretch)"),
+            "weights": F.col("terms.weight"),
             "scores": F.expr("zip_with(scores, terms, (score, term) -> try_divide(score, term.max_diff))"),
         }
     )
     unit = replace(rules, max_diff=1.0, distance_weight=1.0)
-    theirs = scores_on(F.col("dimensions_a"), F.col("dimensions_b"), F.col("stretched_b"))
-    pairs = close_pairs_by_name(rescaled, unit, carry=["dimensions", "stretched"]).withColumn(
-        "similarity", similarity(euclidean(shared_gaps(F.col("stretched_a"), theirs)), unit)
-    )
-    return matches(best_per_person_pair(pairs), rules)
+    return best_per_person_pair(matches(close_pairs_by_name(rescaled, unit, weighted=True), rules))
 
 
 def _retake_distances(weighted_gaps: DataFrame, *more: Column) -> DataFrame:

@@ -20,7 +20,7 @@ def traced_pairs(attempt_pairs: DataFrame) -> DataFrame:
     """Each pair of people with the range of their attempts' similarities and the best two attempts."""
     best = F.min(F.struct(-rank_value("similarity"), "row_key_a", "row_key_b"))
     return attempt_pairs.groupBy(*PERSON_PAIR).agg(
-        F.count("*").alias("n_matches"),
+        F.sum("n_pairs").alias("n_matches"),
         F.max("similarity").alias("best_similarity"),
         F.min("similarity").alias("worst_similarity"),
         best["row_key_a"].alias("row_key_a"),

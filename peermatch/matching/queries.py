@@ -39,7 +39,7 @@ def close_attempt_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_person_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each published pair, traced to its attempts, with how much retakes could change its value."""
-    return traced_pairs(matches(close_pairs(load_qualified(spark, data_dir), carry=["row_key"])))
+    return traced_pairs(matches(close_pairs(load_qualified(spark, data_dir), carry=["row_key"], merge_copies=True)))
 
 
 def approx_similar_pairs(spark: SparkSession, data_dir: str, recall: float = 0.98) -> DataFrame:
@@ -64,7 +64,7 @@ def similarity_on_common_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similarity_with_adaptive_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Similar people among each test's top quarter, whatever its scale."""
-    pairs = matches(close_pairs(top_share(load_attempts(spark, data_dir)), carry=["mean_limit"]))
+    pairs = matches(close_pairs(top_share(load_attempts(spark, data_dir)), carry=["mean_limit"], merge_copies=True))
     best = best_per_person_pair(pairs.withColumnRenamed("mean_limit_a", "mean_limit"), "mean_limit")
     return best.select(*PERSON_PAIR, "similarity", "mean_limit")
 

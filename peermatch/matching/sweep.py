@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
 from itertools import islice
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -35,10 +36,13 @@ def _count_matches(attempts: DataFrame, settings: Sequence[Row], rules: Rules) -
         max_diff=max(0.0, *(setting.max_diff for setting in settings)),
         min_dims=max(0, min(setting.min_dims for setting in settings)),
     )
-    pairs = close_pairs(qualify(attempts, loosest), loosest, carry=["min_dims"])
+    pairs = close_pairs(qualify(attempts, loosest), loosest, carry=["min_dims"], merge_copies=True)
+    verdicts = [_passes(setting) for setting in settings]
     numbers = range(len(settings))
-    per_person_pair = pairs.groupBy(*PERSON_PAIR).agg(
-        *(F.count_if(_passes(setting)).alias(f"attempts{i}") for i, setting in enumerate(settings))
+    per_person_pair = (
+        pairs.where(reduce(or_, verdicts))
+        .groupBy(*PERSON_PAIR)
+        .agg(*(F.sum(F.when(verdicts[i], F.col("n_pairs"))).alias(f"attempts{i}") for i in numbers))
     )
     per_test = per_person_pair.groupBy(*TEST).agg(
         *(F.expr(f"sum(attempts{i}) AS attempts{i}") for i in numbers),

@@ -20,16 +20,16 @@ from peermatch.storage.tables import AppendTable
 
 TEST = ["tenant_id", "test_id"]
 PERSON = [*TEST, "user_id"]
-ATTEMPT_COLUMNS = ["row_key", *PERSON, "scores", "n_dims", "mean_score"]
+ATTEMPT_COLUMNS = ["row_key", *PERSON, "scores", "n_dims", "mean_score", "top_score"]
 VERDICT = ["reason", "bad_dimension", "bad_text"]
 
 
 def judge(texts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Add clean ids, `scores`, `layout`, `n_dims` and `mean_score`, and a `reason` that is null if valid.
+    """Add clean ids, `scores` with their `score_facts`, `layout`, and a `reason` that is null if valid.
 
     For the reason ``bad_score``, `bad_dimension` and `bad_text` name the first offending cell.
     """
-    parsed = texts.withColumn("numbers", cast_scores(F.col("score_texts")))
+    parsed = texts.withColumns({"layout": layout_id("dimensions"), "numbers": cast_scores(F.col("score_texts"))})
     bad_cell = first_bad_cell(F.col("numbers"), F.col("dimensions"), F.col("score_texts"))
     return judge_parsed(parsed.withColumn("bad_cell", bad_cell), rules)
 
@@ -41,7 +41,7 @@ def first_bad_cell(numbers: Column, dimensions: Column, score_texts: Column) ->
 
 
 def judge_parsed(parsed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Like `judge`, for text attempts that already have their cast `numbers` and their `bad_cell`."""
+    """Like `judge`, for text attempts that already have their `layout`, cast `numbers` and `bad_cell`."""
     reason = (
         F.when(F.isnull("tenantid"), "no_tenant")
         .when(~is_saltable("tenantid", rules), "bad_tenant")
@@ -54,15 +54,22 @@ def judge_parsed(parsed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         F.expr("tenantid AS tenant_id"),
         named_test("testid").alias("test_id"),
         padded_user("userid", rules).alias("user_id"),
-        layout_id("dimensions").alias("layout"),
-        F.expr("array_size(scores) AS n_dims"),
-        mean_score("scores").alias("mean_score"),
+        *score_facts(),
         reason.alias("reason"),
         F.expr("if(reason = 'bad_score', bad_cell.qualifier, NULL) AS bad_dimension"),
         F.expr("if(reason = 'bad_score', bad_cell.text, NULL) AS bad_text"),
     )
 
 
+def score_facts() -> list[Column]:
+    """`n_dims`, `mean_score` and `top_score`: all that the gates need, so that they read no vectors."""
+    return [
+        F.expr("array_size(scores) AS n_dims"),
+        mean_score("scores").alias("mean_score"),
+        F.expr("array_max(scores) AS top_score"),
+    ]
+
+
 def valid(judged: DataFrame) -> DataFrame:
     return judged.where("reason IS NULL")
 

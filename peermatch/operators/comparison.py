@@ -89,7 +89,9 @@ def _set_bits(seekers: np.ndarray, bitmaps: np.ndarray) -> Iterator[RowPairs]:
         yield seekers[row[found >> 6]], word[found >> 6] * 64 + (found & 63)
 
 
-def measure_pairs(vectors: Vectors, a: np.ndarray, b: np.ndarray, cap: float) -> dict[str, np.ndarray]:
+def measure_pairs(
+    vectors: Vectors, a: np.ndarray, b: np.ndarray, cap: float, weights: Vectors | None = None
+) -> dict[str, np.ndarray]:
     """Compare pairs over the length of a. Positions past b's end count as 0; NaNs are skipped."""
     counts = {name: np.zeros(len(a), np.int32) for name in ("n_shared", "n_wide", "widest_position")}
     figures = {name: np.zeros(len(a)) for name in ("max_diff", "distance")}
@@ -102,8 +104,9 @@ def measure_pairs(vectors: Vectors, a: np.ndarray, b: np.ndarray, cap: float) ->
                 gaps = np.ascontiguousarray(gaps.T)
                 unshared = np.isnan(gaps)
                 gaps[unshared] = 0.0
+                terms = gaps if weights is None else gaps * np.nan_to_num(weights.matrix(a[pairs], length)).T
                 # Position by position, since numpy's own sum would add in another order.
-                figures["distance"][pairs] = np.sqrt(sum(gap * gap for gap in gaps))
+                figures["distance"][pairs] = np.sqrt(sum(term * term for term in terms))
             wide = gaps > cap
             figures["max_diff"][pairs] = gaps.max(axis=0)
             counts["n_shared"][pairs] = length - unshared.sum(axis=0, dtype=np.int32)

@@ -39,7 +39,7 @@ def with_axes(
     """Add the `axes` of each attempt's test: widest spread first, while each saves more than it costs.
 
     Args:
-        attempts: With `group_size`; a test that fits a tile by that figure gets no axes.
+        attempts: Those of large tests; read several times.
         lanes: How many disjoint grids the caller will deal the axes into.
         coverage: The share of a test's attempts that must have a score on an axis.
         max_axes: The most axes per lane.
@@ -49,8 +49,7 @@ def with_axes(
     # For bell-shaped scores, the chance that one attempt visits another's cell on an axis.
     chance = F.try_divide(F.lit((width + 2 * cap) / (2 * math.sqrt(math.pi))), F.stddev_pop("score"))
     spreads = (
-        attempts.where(F.col("group_size") > tile_rows)
-        .select(*TEST, F.posexplode_outer("scores").alias("position", "score"))
+        attempts.select(*TEST, F.posexplode_outer("scores").alias("position", "score"))
         .groupBy(*TEST, "position")
         .agg(F.count("*").alias("n_attempts"), F.count("score").alias("n_scores"), chance.alias("chance"))
         .groupBy(*TEST)

@@ -11,14 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peermatch.operators.attempts import TEST
+from peermatch.operators.attempts import TEST, stage_valid
 from peermatch.operators.joins import join_lookup
 from peermatch.rules import DEFAULT_RULES, Rules
 
 
 def group_facts(attempts: DataFrame, rules: Rules = DEFAULT_RULES, **more_facts: Column) -> DataFrame:
     """One row per test: its size, range of score counts, scale, and number of high scorers."""
-    is_percent = F.bool_or(F.coalesce(F.array_max("scores") > rules.percent_above, F.lit(False)))
+    is_percent = F.bool_or(F.coalesce(F.col("top_score") > rules.percent_above, F.lit(False)))
     mean = F.col("mean_score")
     n_high = F.when(is_percent, F.count_if(mean >= rules.mean_percent)).otherwise(F.count_if(mean >= rules.mean_ten))
     return attempts.groupBy(*TEST).agg(
@@ -62,3 +62,14 @@ def qualify(
     )
     may_qualify = attempts.where(F.col("mean_score") >= min(rules.mean_ten, rules.mean_percent))
     return join_lookup(may_qualify, open_tests, TEST, ["row_key"], reused=True).where(is_high_scorer(rules))
+
+
+def qualify_judged(
+    judged: DataFrame, *extra_columns: str, rules: Rules = DEFAULT_RULES, rejects: str | None = None, label: str = ""
+) -> DataFrame:
+    """``qualify(stage_valid(judged))``, without staging the vectors of attempts that are too weak on any scale."""
+    is_percent = F.col("top_score") > rules.percent_above
+    lowest_limit = F.when(is_percent, rules.mean_percent).otherwise(min(rules.mean_ten, rules.mean_percent))
+    may_qualify = F.col("mean_score") >= lowest_limit
+    slim = judged.withColumns({name: F.when(may_qualify, F.col(name)) for name in ("scores", *extra_columns)})
+    return qualify(stage_valid(slim, *extra_columns, rejects=rejects, label=label), rules)

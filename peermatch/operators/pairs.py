@@ -1,6 +1,6 @@
 """The similarity join: pairs of attempts of one test whose scores are all close.
 
-Attempts are shuffled once, by test. A test too large for one tile is first cut by a grid
+A test that fits a tile is shuffled once, by its key. A larger one is first cut by a grid
 (`grid`), and a cell that is still crowded into tiles (`tiles`), so every task gets bounded
 pieces of work, which it compares through a bitmap index (`comparison`). No step loses a pair.
 
@@ -8,11 +8,16 @@ Input attempts have the test, `user_id`, `row_key`, `scores` and `group_size`. P
 test, `user_a`, `user_b`, `max_diff`, `distance` and `similarity`, and each column named in
 `carry` twice, as ``<name>_a`` and ``<name>_b``. Side a has the bytewise smaller user id, and
 a person is never paired with themself.
+
+Callers that only count pairs, or keep the best, ask to `merge_copies`. In a large test, a person's
+attempts with equal scores are then compared once, under their smallest key. A row stands for
+`n_pairs` pairs of attempts, the product of its sides' `n_copies`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +26,14 @@ from pyspark.sql import functions as F
 
 from peermatch.functions.vectors import scores_on, similarity
 from peermatch.operators import grid
-from peermatch.operators.attempts import TEST
+from peermatch.operators.attempts import PERSON, TEST
 from peermatch.operators.blocks import Vectors, dense_ranks, map_blocks
 from peermatch.operators.comparison import PAIRS_PER_BATCH, candidates, measure_pairs
 from peermatch.operators.joins import join_lookup
 from peermatch.operators.tiles import HOST, MEMBER, VISITOR, Tiles, tile
 from peermatch.rules import DEFAULT_RULES, Rules
 from peermatch.session import TILE_ROWS
+from peermatch.storage.scratch import stage
 
 PERSON_PAIR = [*TEST, "user_a", "user_b"]
 # Every pattern of missing axes adds a copy of the test, so comparing by name uses fewer axes.
@@ -35,14 +41,18 @@ AXES_BY_NAME = 7
 
 
 def close_pairs(
-    attempts: DataFrame, rules: Rules = DEFAULT_RULES, carry: Sequence[str] = (), recall: float = 1.0
+    attempts: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    carry: Sequence[str] = (),
+    merge_copies: bool = False,
+    recall: float = 1.0,
 ) -> DataFrame:
     """The pairs within the cap, compared by position over the length of side a.
 
     Positions that side b lacks count as 0. With a `recall` below 1, attempts of large tests
     skip their least promising cells, and about that share of those tests' pairs is found.
     """
-    return _compare(_tiles(_members(attempts), rules, recall), rules, carry)
+    return _Join(rules, carry, merge_copies, recall).run(_members(attempts), _on_grid)
 
 
 def close_pairs_between(
@@ -52,77 +62,39 @@ def close_pairs_between(
 
     `group_size` must be the same on both sides of a test, and cover the larger of them.
     """
-    both = few.withColumn("role", F.lit(VISITOR)).unionByName(many.withColumn("role", F.lit(HOST)), True)
-    return _compare(_tiles(both, rules), rules, carry)
+    visitors, hosts = few.withColumn("role", F.lit(VISITOR)), many.withColumn("role", F.lit(HOST))
+    return _Join(rules, carry).run(visitors.unionByName(hosts, allowMissingColumns=True), _on_grid)
 
 
-def close_pairs_added(
-    new: DataFrame, old: DataFrame, rules: Rules = DEFAULT_RULES, carry: Sequence[str] = ()
-) -> DataFrame:
-    """Like `close_pairs_between`, and also the pairs of two `new` attempts."""
+def close_pairs_added(new: DataFrame, old: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Like `close_pairs_between`, and also the pairs of two `new` attempts. Copies are merged."""
     both = _members(new).unionByName(old.withColumn("role", F.lit(VISITOR)))
-    return _compare(_tiles(both, rules), rules, carry)
+    return _Join(rules, merge_copies=True).run(both, _on_grid)
 
 
 def near_misses(attempts: DataFrame, rules: Rules = DEFAULT_RULES, carry: Sequence[str] = ()) -> DataFrame:
-    """The pairs that break the cap at exactly one position, their `widest_position`.
-
-    A large test's axes are dealt into two lanes, each a grid of its own. The one wide gap
-    cannot lie on axes of both: the pair meets in lane 0, or, if the gap is there, in lane 1.
-    """
-    members = _members(attempts)
-    if not _has_large_test(members):
-        return _compare(Tiles(members, TEST), rules, carry, n_wide=1)
-    laned = (
-        grid.with_axes(members, rules.max_diff, lanes=2)
-        .withColumn("lane", F.expr("explode(sequence(0, least(size(axes), 1)))"))
-        .withColumn("first_lane", F.expr("filter(axes, (axis, place) -> place % 2 = 0)"))
-        .withColumn("axes", F.expr("filter(axes, (axis, place) -> place % 2 = lane)"))
-    )
-    pairs = _compare(_grid_tiles(laned, rules, "lane"), rules, [*carry, "lane", "first_lane"], n_wide=1)
-    once = pairs.where("array_contains(first_lane_a, widest_position) = (lane_a = 1)")
-    return once.drop("lane_a", "lane_b", "first_lane_a", "first_lane_b")
+    """The pairs that break the cap at exactly one position, their `widest_position`. Copies are merged."""
+    return _Join(rules, carry, merge_copies=True, n_wide=1).run(_members(attempts), _on_two_grids)
 
 
-def close_pairs_by_name(attempts: DataFrame, rules: Rules = DEFAULT_RULES, carry: Sequence[str] = ()) -> DataFrame:
-    """Like `close_pairs`, on the `dimensions` that both attempts have, if those are enough.
+def close_pairs_by_name(attempts: DataFrame, rules: Rules = DEFAULT_RULES, weighted: bool = False) -> DataFrame:
+    """Like `close_pairs`, on the `dimensions` that both attempts have, if those are enough. Copies are merged.
 
-    Vectors are laid out over all dimensions of their test, with nulls for the missing ones.
-    An attempt may then lack an axis, so it has a bit mask of the axes it has. Each two masks
-    of a test form a lane, whose grid has the axes common to both and where the lesser visits.
+    If `weighted`, attempts also have `weights`, by which each gap is multiplied for the distance.
     """
+    join = _Join(rules, merge_copies=True, min_shared=rules.min_dims, weighted=weighted)
     members = _members(attempts)
     all_dimensions = (
-        members.select(*TEST, F.explode("dimensions").alias("name"))
+        members.select(*TEST, "dimensions")
+        .distinct()
+        .select(*TEST, F.explode("dimensions").alias("name"))
         .groupBy(*TEST)
         .agg(F.sort_array(F.collect_set("name")).alias("all_dimensions"))
     )
-    aligned = (
-        join_lookup(members, all_dimensions, TEST, ["row_key"], reused=True)
-        .withColumn("scores", scores_on(F.col("all_dimensions"), F.col("dimensions"), F.col("scores")))
-        .drop("all_dimensions")
-    )
-    if not _has_large_test(members):
-        return _compare(Tiles(aligned, TEST), rules, carry, min_shared=rules.min_dims)
-
-    bits = "transform(axes, (axis, place) -> if(scores[axis] IS NULL, 0, shiftleft(1, place)))"
-    masked = grid.with_axes(aligned, rules.max_diff, coverage=0.25, max_axes=AXES_BY_NAME).withColumn(
-        "mask", F.expr(f"aggregate({bits}, 0, (mask, bit) -> mask + bit)")
-    )
-    masks = masked.where("size(axes) > 0").groupBy(*TEST).agg(F.collect_set("mask").alias("masks"))
-    laned = (
-        join_lookup(masked, masks, TEST, ["row_key"], "left", reused=True)
-        .withColumn("other", F.expr("explode_outer(coalesce(masks, array(mask)))"))
-        .withColumns(
-            {
-                "axes": F.expr("filter(axes, (axis, place) -> bit_get(mask & other, place) = 1)"),
-                "lane": F.expr(f"shiftleft(least(mask, other), {AXES_BY_NAME}) + greatest(mask, other)"),
-                "role": F.expr(f"CASE WHEN mask < other THEN {VISITOR} WHEN mask > other THEN {HOST} ELSE role END"),
-            }
-        )
-        .drop("mask", "masks", "other")
+    aligned = join_lookup(members, all_dimensions, TEST, ["row_key"], reused=True).withColumns(
+        {name: scores_on(F.col("all_dimensions"), F.col("dimensions"), F.col(name)) for name in join.vectors}
     )
-    return _compare(_grid_tiles(laned, rules, "lane"), rules, carry, min_shared=rules.min_dims)
+    return join.run(aligned, _on_shared_axes)
 
 
 def matches(pairs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -137,7 +109,7 @@ def best_per_person_pair(pairs: DataFrame, *more_keys: str) -> DataFrame:
 
 def similar_people(qualified: DataFrame, rules: Rules = DEFAULT_RULES, recall: float = 1.0) -> DataFrame:
     """The matching pairs of people among qualified attempts, each pair once."""
-    return best_per_person_pair(matches(close_pairs(qualified, rules, recall=recall), rules))
+    return best_per_person_pair(matches(close_pairs(qualified, rules, merge_copies=True, recall=recall), rules))
 
 
 def mirrored(pairs: DataFrame) -> DataFrame:
@@ -146,51 +118,119 @@ def mirrored(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr(*TEST, directions, *(name for name in pairs.columns if name not in PERSON_PAIR))
 
 
+@dataclass(frozen=True)
+class _Join:
+    """What a join looks for: pairs that break the cap at exactly `n_wide` of at least `min_shared` positions."""
+
+    rules: Rules
+    carry: Sequence[str] = ()
+    merge_copies: bool = False
+    recall: float = 1.0
+    n_wide: int = 0
+    min_shared: int = 1
+    weighted: bool = False
+
+    @property
+    def vectors(self) -> list[str]:
+        return ["scores", "weights"] if self.weighted else ["scores"]
+
+    def carrying(self, *names: str) -> _Join:
+        return replace(self, carry=[*self.carry, *names])
+
+    def run(self, attempts: DataFrame, join_large: Callable[[DataFrame, _Join], DataFrame]) -> DataFrame:
+        """Compare small tests whole, and hand the attempts of large ones, staged, to `join_large`."""
+        is_large = F.col("group_size") > TILE_ROWS.of(attempts.sparkSession)
+        sheet = [name for name in dict.fromkeys([*PERSON, "role", *self.vectors, *self.carry]) if name != "row_key"]
+        small, large = (attempts.where(part).select("row_key", *sheet) for part in (~is_large, is_large))
+        has_large = large.limit(1).count() > 0
+        pairs = self.compare(Tiles(small, TEST))
+        if not self.merge_copies:
+            return pairs.unionByName(join_large(stage(large), self)) if has_large else pairs
+
+        pairs = pairs.selectExpr("*", "1L AS n_copies_a", "1L AS n_copies_b")
+        if has_large:
+            merged = large.groupBy(*sheet).agg(F.min("row_key").alias("row_key"), F.count("*").alias("n_copies"))
+            pairs = pairs.unionByName(join_large(stage(merged), self.carrying("n_copies")))
+        return pairs.selectExpr("*", "n_copies_a * n_copies_b AS n_pairs")
+
+    def compare_cells(self, attempts: DataFrame, *lane: str) -> DataFrame:
+        """The pairs that meet in a cell of the grid of their `axes`."""
+        visits = grid.in_cells(attempts, self.rules.max_diff, self.recall)
+        return self.compare(tile(visits, [*TEST, *lane, "cell"], ["row_key"], owner="user_id"))
+
+    def compare(self, tiles: Tiles) -> DataFrame:
+        """The pairs that meet in a tile."""
+        cap, n_wide, min_shared = float(self.rules.max_diff), self.n_wide, max(self.min_shared, 1)
+        vectors = self.vectors
+        # Each copied column of the result, with the side and the input column that it comes from.
+        copied = {name: ("a", name) for name in TEST} | {f"user_{side}": (side, "user_id") for side in "ab"}
+        copied |= {f"{name}_{side}": (side, name) for name in self.carry for side in "ab"}
+        figures = {"max_diff": "double", "distance": "double"} | ({"widest_position": "int"} if n_wide else {})
+
+        def compare_tiles(rows: pa.Table, edges: np.ndarray) -> Iterator[dict]:
+            scores, *weights = (Vectors(rows[name]) for name in vectors)
+            users = dense_ranks(rows["user_id"])
+            for one, other in candidates(scores, rows["role"].to_numpy(), edges, cap, n_wide):
+                ordered = np.where(users[one] < users[other], (one, other), (other, one))[:, users[one] != users[other]]
+                for a, b in np.array_split(ordered, ordered.shape[1] // PAIRS_PER_BATCH + 1, axis=1):
+                    measured = measure_pairs(scores, a, b, cap, *weights)
+                    kept = (measured["n_wide"] == n_wide) & (measured["n_shared"] >= min_shared)
+                    sides = {"a": a[kept], "b": b[kept]}
+                    columns = {name: rows[source].take(sides[side]) for name, (side, source) in copied.items()}
+                    yield columns | {name: measured[name][kept] for name in figures}
+
+        rows = tiles.rows.selectExpr(*dict.fromkeys([*tiles.keys, "role", "user_id", *vectors, *self.carry]))
+        types = dict(rows.dtypes)
+        columns = {name: types[source] for name, (_, source) in copied.items()} | figures
+        schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
+        pairs = map_blocks(rows, tiles.keys, compare_tiles, schema, order=["role"], n_tasks=tiles.n_tasks)
+        return pairs.withColumn("similarity", similarity(F.col("distance"), self.rules))
+
+
 def _members(attempts: DataFrame) -> DataFrame:
     return attempts.where("group_size > 1").withColumn("role", F.lit(MEMBER))
 
 
-def _has_large_test(attempts: DataFrame) -> bool:
-    return bool(attempts.where(F.col("group_size") > TILE_ROWS.of(attempts.sparkSession)).limit(1).count())
-
-
-def _tiles(attempts: DataFrame, rules: Rules, recall: float = 1.0) -> Tiles:
-    if not _has_large_test(attempts):
-        return Tiles(attempts, TEST)
-    return _grid_tiles(grid.with_axes(attempts, rules.max_diff), rules, recall=recall)
-
-
-def _grid_tiles(attempts: DataFrame, rules: Rules, *lane: str, recall: float = 1.0) -> Tiles:
-    return tile(grid.in_cells(attempts, rules.max_diff, recall), [*TEST, *lane, "cell"], ["row_key"], owner="user_id")
-
-
-def _compare(tiles: Tiles, rules: Rules, carry: Sequence[str], n_wide: int = 0, min_shared: int = 1) -> DataFrame:
-    """The pairs that meet in a tile and break the cap at exactly `n_wide` positions."""
-    cap, min_shared = float(rules.max_diff), max(min_shared, 1)
-    per_side = {"user": "user_id", **{name: name for name in carry}}
-    figures = {"max_diff": "double", "distance": "double", **({"widest_position": "int"} if n_wide else {})}
-
-    def compare_tiles(rows: pa.Table, edges: np.ndarray) -> Iterator[dict]:
-        vectors, users = Vectors(rows["scores"]), dense_ranks(rows["user_id"])
-        for one, other in candidates(vectors, rows["role"].to_numpy(), edges, cap, n_wide):
-            ordered = np.where(users[one] < users[other], (one, other), (other, one))[:, users[one] != users[other]]
-            for a, b in np.array_split(ordered, ordered.shape[1] // PAIRS_PER_BATCH + 1, axis=1):
-                measured = measure_pairs(vectors, a, b, cap)
-                kept = (measured["n_wide"] == n_wide) & (measured["n_shared"] >= min_shared)
-                sides = {"a": a[kept], "b": b[kept]}
-                yield {
-                    **{name: rows[name].take(sides["a"]) for name in TEST},
-                    **{f"{name}_{s}": rows[column].take(sides[s]) for name, column in per_side.items() for s in sides},
-                    **{name: measured[name][kept] for name in figures},
-                }
-
-    rows = tiles.rows.selectExpr(*dict.fromkeys([*tiles.keys, "role", "scores", *per_side.values()]))
-    types = dict(rows.dtypes)
-    columns = {
-        **{name: types[name] for name in TEST},
-        **{f"{name}_{side}": types[column] for name, column in per_side.items() for side in "ab"},
-        **figures,
-    }
-    schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
-    pairs = map_blocks(rows, tiles.keys, compare_tiles, schema, order=["role"], n_tasks=tiles.n_tasks)
-    return pairs.withColumn("similarity", similarity(F.col("distance"), rules))
+def _on_grid(attempts: DataFrame, join: _Join) -> DataFrame:
+    return join.compare_cells(grid.with_axes(attempts, join.rules.max_diff))
+
+
+def _on_two_grids(attempts: DataFrame, join: _Join) -> DataFrame:
+    """For near misses: a test's axes are dealt into two lanes, each a grid of its own.
+
+    The one wide gap cannot lie on axes of both: the pair meets in lane 0, or, if the gap is there, in lane 1.
+    """
+    laned = (
+        grid.with_axes(attempts, join.rules.max_diff, lanes=2)
+        .withColumn("lane", F.expr("explode(sequence(0, least(size(axes), 1)))"))
+        .withColumn("first_lane", F.expr("filter(axes, (axis, place) -> place % 2 = 0)"))
+        .withColumn("axes", F.expr("filter(axes, (axis, place) -> place % 2 = lane)"))
+    )
+    pairs = join.carrying("lane", "first_lane").compare_cells(laned, "lane")
+    once = pairs.where("array_contains(first_lane_a, widest_position) = (lane_a = 1)")
+    return once.drop("lane_a", "lane_b", "first_lane_a", "first_lane_b")
+
+
+def _on_shared_axes(attempts: DataFrame, join: _Join) -> DataFrame:
+    """For vectors with nulls: an attempt may lack an axis, so it has a bit mask of the axes it has.
+
+    Each two masks of a test form a lane, whose grid has the axes common to both and where the lesser visits.
+    """
+    bits = "transform(axes, (axis, place) -> if(scores[axis] IS NULL, 0, shiftleft(1, place)))"
+    masked = grid.with_axes(attempts, join.rules.max_diff, coverage=0.25, max_axes=AXES_BY_NAME).withColumn(
+        "mask", F.expr(f"aggregate({bits}, 0, (mask, bit) -> mask + bit)")
+    )
+    masks = masked.groupBy(*TEST).agg(F.collect_set("mask").alias("masks"))
+    laned = (
+        join_lookup(masked, masks, TEST, ["row_key"], reused=True)
+        .withColumn("other", F.explode_outer("masks"))
+        .withColumns(
+            {
+                "axes": F.expr("filter(axes, (axis, place) -> bit_get(mask & other, place) = 1)"),
+                "lane": F.expr(f"shiftleft(least(mask, other), {AXES_BY_NAME}) + greatest(mask, other)"),
+                "role": F.expr(f"CASE WHEN mask < other THEN {VISITOR} WHEN mask > other THEN {HOST} ELSE role END"),
+            }
+        )
+        .drop("mask", "masks", "other")
+    )
+    return join.compare_cells(laned, "lane")

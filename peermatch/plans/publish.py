@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peermatch.functions.keys import tenant_salt
-from peermatch.operators.attempts import stage_valid
-from peermatch.operators.groups import qualify
+from peermatch.operators.groups import qualify_judged
 from peermatch.operators.pairs import similar_people
 from peermatch.operators.results import KEY_PARTS, result_rows
 from peermatch.rules import DEFAULT_RULES, Rules
@@ -37,7 +36,7 @@ def find_similar_people(
     judged: DataFrame, rejects: str | None = None, rules: Rules = DEFAULT_RULES, label: str = ""
 ) -> DataFrame:
     """The matching pairs of people, each once. Invalid attempts go to `rejects`, if that is given."""
-    return similar_people(qualify(stage_valid(judged, rejects=rejects, label=label), rules), rules)
+    return similar_people(qualify_judged(judged, rules=rules, rejects=rejects, label=label), rules)
 
 
 def publish(judged: DataFrame, target: str, rejects: str, rules: Rules = DEFAULT_RULES) -> KeyedTable:
@@ -88,9 +87,12 @@ class ResumableRun:
                 saved.append(pairs.withColumn("step", step).sortWithinPartitions("step"), self.run_id)
 
         pairs = saved.read()
-        left = [step for step in range(n_steps) if not table.has(f"{self.run_id}.{step}")]
+        labels = [f"{self.run_id}.{step}" for step in range(n_steps)]
+        left = [step for step, label in enumerate(labels) if not table.has(label)]
+        # Steps share no salt, so in a table that only this run has written, all of a step's keys are new.
+        write = table.insert if all(version.label in labels for version in table.versions()) else table.upsert
         for step in left[:stop_after]:
-            table.upsert(result_rows(pairs.where(F.col("step") == step), rules), f"{self.run_id}.{step}")
+            write(result_rows(pairs.where(F.col("step") == step), rules), labels[step])
         if left == left[:stop_after]:
             (self._folder / "_FINISHED").create()
         return table

@@ -19,19 +19,19 @@ from peermatch.plans.incremental import pair_changes, pairs_of_touched_tests, ta
 from peermatch.plans.publish import PAIR_TABLE, ResumableRun, find_similar_people, publish
 from peermatch.plans.scores import ScoreStore, repeated_loads
 from peermatch.plans.store import STORED_COLUMNS, ResultStore
-from peermatch.sources.dataset import SCORES, load_attempts, read_table, table_path
+from peermatch.sources.dataset import SCORES, load_attempts, read_judged, read_table, table_path
 from peermatch.sources.lines import judge_lines
 from peermatch.sources.queries import DEFAULT_LOOKBACK_DAYS, DEFAULT_RUN_TIME
 from peermatch.sources.raw_rows import decode, judge_decoded
 from peermatch.sources.scans import LoadWindow
-from peermatch.sources.wide import FIXED_COLUMNS, judge_wide
+from peermatch.sources.wide import FIXED_COLUMNS
 from peermatch.storage.scratch import new_folder, stage
 from peermatch.storage.tables import AppendTable, KeyedTable
 
 
 def publish_similar_people(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The main job: every pair of similar high scorers of a test, in both directions, under salted keys."""
-    return _published(judge_wide(read_table(spark, data_dir, SCORES)), out_dir)
+    return _published(read_judged(spark, data_dir), out_dir)
 
 
 def similarity_from_raw_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -57,7 +57,7 @@ def run_from_command_line(spark: SparkSession, data_dir: str, out_dir: str | Non
 def resume_stopped_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stop the main job halfway through its write, resume it, and sum up the finished table by test."""
     out_dir = out_dir or new_folder(spark, "resumed-run")
-    judged = judge_wide(read_table(spark, data_dir, SCORES))
+    judged = read_judged(spark, data_dir)
     ResumableRun(spark, f"{out_dir}/pairs", "full").publish(judged, f"{out_dir}/rejects", stop_after=2)
     table = ResumableRun(spark, f"{out_dir}/pairs", "full").publish(judged, f"{out_dir}/rejects")
     return (
@@ -89,7 +89,7 @@ def refresh_result_table(spark: SparkSession, data_dir: str, out_dir: str | None
     """Run the main job into a copy of the stored pairs, and show each row's `origin` afterwards."""
     out_dir = out_dir or new_folder(spark, "refresh")
     store = copy_of_store(spark, data_dir, out_dir)
-    pairs = find_similar_people(judge_wide(read_table(spark, data_dir, SCORES)), f"{out_dir}/rejects")
+    pairs = find_similar_people(read_judged(spark, data_dir), f"{out_dir}/rejects")
     written = store.refresh(result_rows(pairs)).groupBy("row_key").agg(F.bool_or("was_stored").alias("was_stored"))
     return (
         store.read()
@@ -120,7 +120,7 @@ def incremental_similarity_run(
 def sync_result_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Make a copy of the stored pairs equal to a fresh run, and list each change."""
     out_dir = out_dir or new_folder(spark, "sync")
-    pairs = find_similar_people(judge_wide(read_table(spark, data_dir, SCORES)), f"{out_dir}/rejects")
+    pairs = find_similar_people(read_judged(spark, data_dir), f"{out_dir}/rejects")
     return copy_of_store(spark, data_dir, out_dir).sync(result_rows(pairs))
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from peermatch.operators.groups import with_scale
 from peermatch.reports import dimensions, estimates, quality, runs
 from peermatch.rules import DEFAULT_RULES
-from peermatch.sources.dataset import SCORES, load_attempts, load_qualified, read_attempts, read_table
-from peermatch.sources.wide import dimension_names, judge_wide
+from peermatch.sources.dataset import SCORES, load_attempts, load_qualified, read_attempts, read_judged, read_table
+from peermatch.sources.wide import dimension_names
 
 
 def group_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +24,7 @@ def group_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tenant_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tenant's rows through every stage of the main job, to explain a thin result."""
-    return runs.funnel(judge_wide(read_table(spark, data_dir, SCORES)))
+    return runs.funnel(read_judged(spark, data_dir))
 
 
 def similarity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,12 +63,13 @@ def funnel(judged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         F.when(is_open, F.col("n_high")).alias("n_qualified"),
     )
     # A match names two attempts and one pair of people; one pass counts the distinct ones of both.
-    mentions = "stack(3, row_key_a, NULL, row_key_b, NULL, user_a, user_b) AS (one, other)"
+    mentions = """stack(3, row_key_a, NULL, n_copies_a, 0, row_key_b, NULL, n_copies_b, 0, user_a, user_b, 0L, 2)
+        AS (one, other, n_matched, n_result_rows)"""
     matched = (
-        matches(close_pairs(qualify(valid(rows), rules, facts), rules, carry=["row_key"]), rules)
+        matches(close_pairs(qualify(valid(rows), rules, facts), rules, ["row_key"], merge_copies=True), rules)
         .selectExpr(*TEST, mentions)
         .distinct()
-        .selectExpr("tenant_id", "if(other IS NULL, 1, 0) AS n_matched", "if(other IS NULL, 0, 2) AS n_result_rows")
+        .select("tenant_id", "n_matched", "n_result_rows")
     )
     counts = rejected.unionByName(gated, allowMissingColumns=True).unionByName(matched, allowMissingColumns=True)
     return counts.groupBy("tenant_id").agg(*(F.expr(f"nvl(sum({name}), 0) AS {name}") for name in FUNNEL_STAGES))
@@ -76,13 +77,13 @@ def funnel(judged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def similarity_bands(qualified: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The close pairs of each scale by whole-number `band` of similarity, with running totals."""
-    pairs = close_pairs(qualified, rules, carry=["is_percent"])
+    pairs = close_pairs(qualified, rules, carry=["is_percent"], merge_copies=True)
     band = F.floor(rank_value("similarity")).cast("int")
     bands = (
         pairs.groupBy(F.col("is_percent_a").alias("is_percent"), band.alias("band"), *TEST)
-        .count()
+        .agg(F.sum("n_pairs").alias("n_pairs"))
         .groupBy("is_percent", "band")
-        .agg(F.sum("count").alias("n_pairs"), F.count("*").alias("n_groups"))
+        .agg(F.sum("n_pairs").alias("n_pairs"), F.count("*").alias("n_groups"))
     )
     # A scale has at most 101 bands.
     downwards = Window.partitionBy("is_percent").orderBy(F.desc("band"))
@@ -94,7 +95,7 @@ def sole_obstacles(qualified: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     by_position = (
         near_misses(qualified, rules, carry=["is_percent", "layout"])
         .groupBy(*TEST, F.col("is_percent_a").alias("is_percent"), F.col("layout_a").alias("layout"), "widest_position")
-        .agg(F.count("*").alias("n"), F.sum("max_diff").alias("total_diff"))
+        .agg(F.sum("n_pairs").alias("n"), F.expr("sum(n_pairs * max_diff) AS total_diff"))
     )
     layouts = qualified.select("layout", "dimensions").distinct()
     return (

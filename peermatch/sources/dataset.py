@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from peermatch.operators.attempts import stage_valid, valid
 from peermatch.operators.columns import require_columns
-from peermatch.operators.groups import qualify
+from peermatch.operators.groups import qualify_judged
 from peermatch.sources.wide import TEXT_OPTIONS, judge_wide
 
 # The wide score table has no entry: its dimension columns are found in its files.
@@ -48,16 +48,21 @@ def read_as(spark: SparkSession, path: str, name: str, file_format: str = "parqu
     return rows.select(*(rows[field.name].cast(field.dataType).alias(field.name) for field in schema))
 
 
+def read_judged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of the folder's score table, as an attempt or with the reason why it is none."""
+    return judge_wide(read_table(spark, data_dir, SCORES))
+
+
 def read_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid attempts of the folder's score table, for a job that passes over them once."""
-    return valid(judge_wide(read_table(spark, data_dir, SCORES)))
+    return valid(read_judged(spark, data_dir))
 
 
 def load_attempts(spark: SparkSession, data_dir: str, *extra_columns: str) -> DataFrame:
     """The valid attempts of the folder's score table, staged for a job that needs them again."""
-    return stage_valid(judge_wide(read_table(spark, data_dir, SCORES)), *extra_columns)
+    return stage_valid(read_judged(spark, data_dir), *extra_columns)
 
 
 def load_qualified(spark: SparkSession, data_dir: str, *extra_columns: str) -> DataFrame:
     """The attempts of the folder's score table that enter the comparison."""
-    return qualify(load_attempts(spark, data_dir, *extra_columns))
+    return qualify_judged(read_judged(spark, data_dir), *extra_columns)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from peermatch.functions.keys import is_saltable, padded_user
 from peermatch.functions.numbers import all_finite, cast_scores
-from peermatch.functions.vectors import mean_score
+from peermatch.operators.attempts import score_facts
 from peermatch.rules import DEFAULT_RULES, Rules
 
 # The tenant ends at the first '_'; the test may hold more of them.
@@ -16,7 +16,8 @@ _GROUP_KEY = r"(?s)\A([^_]*)_(.*)_\z"
 
 def parse_lines(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each distinct line with a `status`, and with ids and scores if that is ``ok``."""
-    split = lines.select("line_id", "group_key", "payload").distinct().withColumns(
+    distinct_lines = lines.select("line_id", "group_key", "payload").distinct()
+    split = distinct_lines.withColumns(
         {
             "tenant_id": F.regexp_extract(F.coalesce("group_key", F.lit("")), _GROUP_KEY, 1),
             "test_id": F.regexp_extract("group_key", _GROUP_KEY, 2),
@@ -41,11 +42,10 @@ def parse_lines(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 def judge_lines(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Lines as judged attempts keyed by line id; `bad_text` is the part of a line that is at fault."""
     status = F.col("status")
-    return parse_lines(lines, rules).withColumns(
+    parsed = parse_lines(lines, rules).select("*", *score_facts())
+    return parsed.withColumns(
         {
             "row_key": F.col("line_id").cast("string"),
-            "n_dims": F.array_size("scores"),
-            "mean_score": mean_score("scores"),
             "reason": F.when(status != "ok", status),
             "bad_dimension": F.lit(None).cast("string"),
             "bad_text": F.when(status == "bad_key", F.col("group_key")).when(status != "ok", F.col("payload")),

@@ -8,12 +8,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peermatch.operators.attempts import PERSON, VERDICT, invalid
+from peermatch.operators.attempts import PERSON, VERDICT
 from peermatch.sources.dataset import SCORES, read_attempts, read_table
 from peermatch.sources.lines import parse_lines
 from peermatch.sources.raw_rows import decode
 from peermatch.sources.scans import LoadWindow, cell_values, scan
-from peermatch.sources.wide import FIXED_COLUMNS, count_present, dimension_columns, judge_wide
+from peermatch.sources.wide import FIXED_COLUMNS, count_present, dimension_columns, rejected_rows
 from peermatch.storage.scratch import new_folder, stage
 from peermatch.storage.tables import AppendTable
 
@@ -82,8 +82,6 @@ def score_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_attempts(spark: SparkSession, data_dir: str, rejects: str | None = None) -> DataFrame:
     """Quarantine the score rows that cannot be keyed or parsed, whole, and list their reasons."""
-    scores = read_table(spark, data_dir, SCORES)
-    judged = judge_wide(scores, keep_columns=True)
     quarantine = AppendTable(spark, rejects or new_folder(spark, "rejects"))
-    quarantine.append(invalid(judged).drop(*(set(judged.columns) - {*scores.columns, *VERDICT})))
+    quarantine.append(rejected_rows(read_table(spark, data_dir, SCORES)))
     return quarantine.read().select("row_key", *VERDICT)

@@ -7,8 +7,10 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peermatch.functions.numbers import cast_scores
-from peermatch.operators.attempts import first_bad_cell, judge_parsed
+from peermatch.functions.keys import is_saltable
+from peermatch.functions.numbers import all_finite, cast_scores
+from peermatch.functions.vectors import NAME_SEPARATOR
+from peermatch.operators.attempts import VERDICT, first_bad_cell, judge, judge_parsed
 from peermatch.operators.columns import quoted, require_columns
 from peermatch.rules import DEFAULT_RULES, Rules
 
@@ -47,13 +49,14 @@ def dimension_names(scores: DataFrame, rules: Rules = DEFAULT_RULES) -> list[str
 
 def present_names(columns: list[str]) -> Column:
     """The upper-cased names of those of the columns that are not null."""
-    names = "".join(f", if({quoted(name)} IS NULL, NULL, {_text_literal(name.upper())})" for name in columns)
-    return F.expr(rf"array_remove(split(concat_ws('\0'{names}), '\0'), '')")
+    return F.array_remove(F.split(_joined_names(columns), NAME_SEPARATOR), "")
 
 
 def present_texts(scores: DataFrame, columns: list[str]) -> Column:
     """The values, as text, of those of the columns that are not null."""
-    return F.expr(f"array_compact(array({_text_list(scores, columns)}))")
+    cells = _text_list(scores, columns)
+    holds_separator = F.expr(f"contains(concat_ws('', {cells}), ',')")
+    return F.when(holds_separator, _compacted(cells)).otherwise(_joined_and_split(cells, len(columns)))
 
 
 def count_present(columns: list[str]) -> Column:
@@ -72,26 +75,33 @@ def text_attempts(scores: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
-def judge_wide(scores: DataFrame, rules: Rules = DEFAULT_RULES, keep_columns: bool = False) -> DataFrame:
-    """What ``judge(text_attempts(scores))`` gives, less `score_texts`, but faster.
-
-    Joining the cells into one line and splitting it skips the nulls in generated code. A cell
-    that holds the separator cannot slip through, as the separator is no part of a number.
-    """
+def judge_wide(scores: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """What ``judge(text_attempts(scores))`` gives, but faster, as only faulty rows have their texts listed."""
     columns = dimension_columns(scores, rules)
-    cells, names = _text_list(scores, columns), present_names(columns)
-    numbers = cast_scores(
-        F.expr(f"slice(split(concat_ws(',', '', {cells}), ','), 2, {len(columns)})"), F.expr(f"concat_ws('', {cells})")
-    )
+    names, numbers = present_names(columns), _numbers(scores, columns)
     parsed = scores.select(
-        *(["*"] if keep_columns else _fixed_columns(scores)),
+        *_fixed_columns(scores),
         names.alias("dimensions"),
+        F.md5(_joined_names(columns)).alias("layout"),
         numbers.alias("numbers"),
-        first_bad_cell(numbers, names, present_texts(scores, columns)).alias("bad_cell"),
+        first_bad_cell(numbers, names, _compacted(_text_list(scores, columns))).alias("bad_cell"),
     )
     return judge_parsed(parsed, rules)
 
 
+def rejected_rows(scores: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The rows that are no valid attempts, with all their columns and their `VERDICT`."""
+    columns = dimension_columns(scores, rules)
+    has_ids = is_saltable("tenantid", rules).eqNullSafe(True) & F.isnotnull("userid")
+    texts = scores.where(~has_ids | ~all_finite(_numbers(scores, columns))).select(
+        F.struct("*").alias("whole"),
+        *_fixed_columns(scores),
+        present_names(columns).alias("dimensions"),
+        _compacted(_text_list(scores, columns)).alias("score_texts"),
+    )
+    return judge(texts, rules).select("whole.*", *VERDICT)
+
+
 def text_attempts_from_map(rows: DataFrame, cells: str = "cells", rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Text attempts from rows whose scores are a map of cell name to text, not columns."""
     scored = F.map_filter(cells, lambda name, text: name.startswith(rules.dim_prefix) & text.isNotNull())
@@ -107,6 +117,26 @@ def _fixed_columns(scores: DataFrame) -> list[Column]:
     return [F.expr(f"string({name if name in present else 'NULL'}) AS {name}") for name in ("row_key", *FIXED_COLUMNS)]
 
 
+def _numbers(scores: DataFrame, columns: list[str]) -> Column:
+    """A cell that holds a comma cannot pass for two scores, as the check of characters refuses it."""
+    cells = _text_list(scores, columns)
+    return cast_scores(_joined_and_split(cells, len(columns)), F.expr(f"concat_ws('', {cells})"))
+
+
+def _compacted(cells: str) -> Column:
+    return F.expr(f"array_compact(array({cells}))")
+
+
+def _joined_and_split(cells: str, n_columns: int) -> Column:
+    """`_compacted` for cells without commas. It runs as generated code, where that is interpreted."""
+    return F.expr(f"slice(split(concat_ws(',', '', {cells}), ','), 2, {n_columns})")
+
+
+def _joined_names(columns: list[str]) -> Column:
+    names = "".join(f", if({quoted(name)} IS NULL, NULL, {_text_literal(name.upper())})" for name in columns)
+    return F.expr(f"concat_ws(chr({ord(NAME_SEPARATOR)}){names})")
+
+
 def _text_list(scores: DataFrame, columns: list[str]) -> str:
     types = dict(scores.dtypes)
     texts = (quoted(name) if types[name] == "string" else f"string({quoted(name)})" for name in columns)

@@ -17,13 +17,15 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from peermatch.operators.ordering import greatest_per_key
 from peermatch.session import parallelism, settings
 from peermatch.storage.files import SharedPath
 from peermatch.storage.scratch import measure
 
-SNAPSHOT, CHANGES = "snapshot", "changes"
+# A write replaces all rows, adds rows under new keys, or changes any keys.
+SNAPSHOT, ADDITIONS, CHANGES = "snapshot", "additions", "changes"
 DELETED = "is_deleted"
 # Change sets are folded in once there are this many, or a few that outgrow the snapshot.
 MANY_CHANGE_SETS, FEW_CHANGE_SETS = 30, 4
@@ -97,9 +99,12 @@ class AppendTable(_VersionedFolder):
 
     def append(self, rows: DataFrame, label: str = "") -> int:
         """Add rows and return how many were added."""
-        return 0 if self.has(label) else self._commit(rows, CHANGES, label)
+        return 0 if self.has(label) else self._commit(rows, ADDITIONS, label)
 
-    def read(self) -> DataFrame:
+    def read(self, schema: StructType | None = None) -> DataFrame:
+        """The rows so far. Giving their `schema` spares a look at every file, and allows an empty table."""
+        if schema is not None:
+            return self._read(self.versions(), schema.toDDL()).drop("version")
         folders = [str(self.path / version.folder) for version in self.versions()]
         if not folders:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
@@ -164,6 +169,13 @@ class KeyedTable(_VersionedFolder):
         """Add or overwrite rows, which must be unique by key."""
         return self.merge(rows.withColumn(DELETED, F.lit(False)), label)
 
+    def insert(self, rows: DataFrame, label: str = "") -> int:
+        """Like `upsert`, for rows whose keys the caller knows to be new. They join the snapshot as they are."""
+        snapshot, change_sets = self._live_versions()
+        if not snapshot or change_sets or self.has(label):
+            return self.upsert(rows, label)
+        return self._write_arranged(self._conform(rows.withColumn(DELETED, F.lit(False))), ADDITIONS, label)
+
     def delete(self, keys: DataFrame, label: str = "") -> int:
         """Remove the rows with these keys. Null, unknown and repeated keys are harmless."""
         return self.merge(keys.select(*self.layout.key).dropna().distinct().withColumn(DELETED, F.lit(True)), label)
@@ -173,12 +185,11 @@ class KeyedTable(_VersionedFolder):
         if self.has(label):
             return 0
         entries = self._conform(changes)
-        if not any(version.n_rows for version in self._live_versions()):
-            return self._write_snapshot(entries, label)
+        if not any(map(_n_rows, self._live_versions())):
+            return self._write_arranged(entries, SNAPSHOT, label)
         n_rows = self._commit(entries.sortWithinPartitions(*self.layout.sort_by), CHANGES, label)
-        snapshot, *change_sets = self._live_versions()
-        outgrown = sum(version.n_rows for version in change_sets) > snapshot.n_rows
-        if len(change_sets) >= (FEW_CHANGE_SETS if outgrown else MANY_CHANGE_SETS):
+        snapshot, change_sets = self._live_versions()
+        if len(change_sets) >= (FEW_CHANGE_SETS if _n_rows(change_sets) > _n_rows(snapshot) else MANY_CHANGE_SETS):
             self.compact()
         return n_rows
 
@@ -201,33 +212,35 @@ class KeyedTable(_VersionedFolder):
 
     def compact(self) -> None:
         """Fold all change sets into a new snapshot."""
-        if len(self._live_versions()) > 1:
-            self._write_snapshot(self._entries(), "")
+        _, change_sets = self._live_versions()
+        if change_sets:
+            self._write_arranged(self._entries(), SNAPSHOT, "")
 
     def superseded_folders(self) -> list[str]:
         """Folders that no new reader needs, for a retention job to clear when it sees fit."""
-        live = self._live_versions()
+        live = [version for part in self._live_versions() for version in part]
         if not live:
             return []
         needed = {version.folder for version in live}
         older = (name for name in self.path.names() if name.startswith("version=") and name < live[-1].folder)
         return [str(self.path / name) for name in older if name not in needed]
 
-    def _live_versions(self) -> list[Version]:
-        """The latest snapshot and the change sets after it."""
+    def _live_versions(self) -> tuple[list[Version], list[Version]]:
+        """The latest snapshot with its additions, and the change sets after it."""
         versions = self.versions()
         start = max((place for place, version in enumerate(versions) if version.kind == SNAPSHOT), default=0)
-        return versions[start:]
+        snapshot = [version for version in versions[start:] if version.kind != CHANGES]
+        return snapshot, versions[start + len(snapshot) :]
 
     def _entries(self) -> DataFrame:
         """The latest entry of each key, deleted ones included."""
         columns = {**self.layout.columns, DELETED: "boolean"}
         schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
-        live = self._live_versions()
-        if self._listed_snapshot is None or self._listed_snapshot[0] != live[:1]:
-            self._listed_snapshot = live[:1], self._read(live[:1], schema).selectExpr(*columns)
+        parts, change_sets = self._live_versions()
+        if self._listed_snapshot is None or self._listed_snapshot[0] != parts:
+            self._listed_snapshot = parts, self._read(parts, schema).selectExpr(*columns)
         snapshot = self._listed_snapshot[1]
-        change_sets = [version for version in live[1:] if version.n_rows]
+        change_sets = [version for version in change_sets if version.n_rows]
         if not change_sets:
             return snapshot
         changed = self._read(change_sets, schema)
@@ -246,11 +259,15 @@ class KeyedTable(_VersionedFolder):
             *(f"CAST({name if name in given else 'NULL'} AS {kind}) AS {name}" for name, kind in columns), DELETED
         )
 
-    def _write_snapshot(self, entries: DataFrame, label: str) -> int:
+    def _write_arranged(self, entries: DataFrame, kind: str, label: str) -> int:
         # Ranges, not hashes: a hot partition is cut into several files with disjoint keys.
         order = [*self.layout.partition_by, *self.layout.sort_by]
         arranged = entries.repartitionByRange(parallelism(self.spark), *order).sortWithinPartitions(*order)
-        return self._commit(arranged, SNAPSHOT, label, self.layout.partition_by)
+        return self._commit(arranged, kind, label, self.layout.partition_by)
+
+
+def _n_rows(versions: Sequence[Version]) -> int:
+    return sum(version.n_rows for version in versions)
 
 
 def _fields(side: str, names: Sequence[str]) -> Column:

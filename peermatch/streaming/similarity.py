@@ -38,8 +38,7 @@ def maintain_pairs(
             return
         AppendTable(spark, rejects).append(invalid(batch).select("row_key", *PERSON, *VERDICT), label)
         new = valid(batch).select(*ATTEMPT_COLUMNS)
-        old = history.read() if history.versions() else new.limit(0)
-        pairs.merge(_changes(new, old, pairs.read(), rules), label)
+        pairs.merge(_changes(new, history.read(new.schema), pairs.read(), rules), label)
         history.append(new, label)
 
     return for_each_batch(judged.select(*ATTEMPT_COLUMNS, *VERDICT), checkpoint, update)
@@ -49,13 +48,14 @@ def _changes(new: DataFrame, old: DataFrame, stored: DataFrame, rules: Rules) ->
     """The upserts and deletes that `new` attempts make to the `stored` pairs of the `old` ones."""
     peers = join_lookup(old, new.select(*TEST).distinct(), TEST, ["row_key"], "left_semi", reused=True)
     attempts = new.withColumn("is_new", F.lit(True)).unionByName(peers.withColumn("is_new", F.lit(False)))
-    was_percent = F.bool_or(~F.col("is_new") & (F.array_max("scores") > rules.percent_above))
+    was_percent = F.bool_or(~F.col("is_new") & (F.col("top_score") > rules.percent_above))
     is_upset = ~passes_dimension_gate(rules) | ~F.col("is_percent").eqNullSafe(F.col("was_percent"))
     facts = measure(group_facts(attempts, rules, was_percent=was_percent).withColumn("is_upset", is_upset))
 
     qualified = qualify(attempts, rules, facts.frame, keep=["is_upset"])
     is_fresh = F.col("is_new") | F.col("is_upset")
-    found = best_per_person_pair(matches(close_pairs_added(qualified.where(is_fresh), qualified.where(~is_fresh), rules), rules))
+    added = close_pairs_added(qualified.where(is_fresh), qualified.where(~is_fresh), rules)
+    found = best_per_person_pair(matches(added, rules))
 
     before = join_lookup(stored, facts.select(*TEST, "is_upset"), TEST, ["row_key"])
     compared = result_rows(found, rules).join(
