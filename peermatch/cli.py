@@ -12,9 +12,11 @@ import sys
 from collections.abc import Sequence
 from dataclasses import fields
 from datetime import datetime
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
+from peermatch.catalog import named_queries
 from peermatch.operators.results import result_rows, similar_to
 from peermatch.plans.incremental import pairs_of_touched_tests
 from peermatch.plans.publish import ResumableRun, find_similar_people, publish, unfinished_runs
@@ -25,16 +27,17 @@ from peermatch.sources.dataset import read_as
 from peermatch.sources.lines import judge_lines
 from peermatch.sources.raw_rows import decode, judge_decoded
 from peermatch.sources.scans import LoadWindow
-from peermatch.sources.wide import judge_wide, read_scores
+from peermatch.sources.wide import judge_wide, read_scores, stream_scores
 from peermatch.storage.scratch import scratch_scope
 from peermatch.storage.tables import KeyedTable
+from peermatch.streaming.similarity import maintain_pairs
 
 log = logging.getLogger(__name__)
 
 PROFILES = ("online", "test")
 PATHS = {
     "source": "where to read; a wide score table may also be table:<catalog name>",
-    "target": "the folder of the result table",
+    "target": "the folder of the result",
     "rejects": "the folder for rows that cannot be used (default: <target>/_rejects)",
 }
 
@@ -52,7 +55,7 @@ def run(arguments: Sequence[str], spark: SparkSession | None = None) -> None:
     """Run one command. Raises `UsageError` for wrong arguments, and whatever made a job fail."""
     options = _parser().parse_args(arguments)
     try:
-        rules = Rules(**{field.name: getattr(options, field.name) for field in fields(Rules)})
+        rules = Rules(**{field.name: getattr(options, field.name) for field in fields(Rules) if field.name in options})
     except ValueError as error:
         raise UsageError(str(error)) from error
     spark = spark or build_session()
@@ -100,6 +103,21 @@ def _sync(spark: SparkSession, options: argparse.Namespace, rules: Rules) -> Non
     log.info("changed keys: %s", dict(changes.groupBy("action").count().collect()))
 
 
+def _watch(spark: SparkSession, options: argparse.Namespace, rules: Rules) -> None:
+    """Keep a typed table of similar people current while files of wide scores arrive in a folder."""
+    judged = judge_wide(stream_scores(spark, options.source, options.format), rules)
+    writer = maintain_pairs(judged, options.target, options.rejects, f"{options.target}/_checkpoint", rules)
+    trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
+    writer.trigger(**trigger).start().awaitTermination()
+
+
+def _query(spark: SparkSession, options: argparse.Namespace, rules: Rules) -> None:
+    """Run a ready-made query on a data folder, and write its rows to <target>/rows."""
+    query = named_queries()[options.name]
+    own_folders = {"out_dir": options.target} if "out_dir" in signature(query).parameters else {}
+    query(spark, options.source, **own_folders).write.parquet(f"{options.target}/rows")
+
+
 def _load(spark: SparkSession, options: argparse.Namespace, rules: Rules) -> None:
     """Create a result store if it is absent and load stored rows into it."""
     rows = read_as(spark, options.source, "stored_pairs", options.format)
@@ -160,13 +178,15 @@ def _parser() -> argparse.ArgumentParser:
     parser = _Parser(prog="peermatch", description=__doc__, allow_abbrev=False)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(function, *paths: str) -> argparse.ArgumentParser:
+    def command(function, *paths: str, has_rules: bool = True) -> argparse.ArgumentParser:
         name, summary = function.__name__.lstrip("_"), function.__doc__
         sub = commands.add_parser(name, help=summary, description=summary, allow_abbrev=False)
         sub.set_defaults(command=function)
         sub.add_argument("--profile", choices=PROFILES, help="take omitted paths from this profile")
         for path in paths:
             sub.add_argument(f"--{path}", help=PATHS[path])
+        if not has_rules:
+            return sub
         if "source" in paths:
             sub.add_argument("--format", default="parquet", help="the source's file format (default: %(default)s)")
         thresholds = sub.add_argument_group("rules")
@@ -182,10 +202,14 @@ def _parser() -> argparse.ArgumentParser:
     publishing.add_argument("--run-id", help="publish in steps; repeat the command to resume this run")
     refreshing.add_argument("--lookback-days", type=int, default=0, help="0 recomputes every test")
     refreshing.add_argument("--run-time", type=datetime.fromisoformat, help="the end of the window (default: now)")
+    watching = command(_watch, *PATHS)
+    watching.add_argument("--every", help="look for files this often, such as '5 minutes' (default: catch up and end)")
+    querying = command(_query, "source", "target", has_rules=False)
+    querying.add_argument("name", choices=named_queries(), metavar="name", help="one of: %(choices)s")
     command(_load, *PATHS)
     command(_upsert, *PATHS)
     command(_delete, "source", "target")
-    command(_compact, "target")
+    command(_compact, "target", has_rules=False)
     looking_up = command(_lookup, "target")
     looking_up.add_argument("--tenant", required=True)
     looking_up.add_argument("--test")

@@ -1,7 +1,7 @@
 """PageRank weighted by similarity: who is most typical of a test's high scorers.
 
 Links run both ways, so the iteration's eigenvalues are real and Chebyshev acceleration applies;
-it needs under a third of the rounds of plain power iteration. Scores are kept at a mean of 1
+it needs under a third of the steps of plain power iteration. Scores are kept at a mean of 1
 and divided by the size of the test only at the end.
 """
 

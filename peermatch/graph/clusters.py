@@ -34,17 +34,16 @@ def roots_by_joins(links: DataFrame) -> DataFrame:
     """The same as `id` and `root`, for everybody with a link.
 
     This alternates the large-star and small-star steps of Kiveris et al. (2014), so even a long
-    chain takes few rounds, and the number of links never grows.
+    chain takes few iterations, and the number of links never grows.
     """
+    sender = F.col("src").alias("id")
     while True:
-        lowest = measure(
-            links.groupBy(F.col("src").alias("id")).agg(F.min(F.least("src", "dst")).alias("root"), F.count("*").alias("n")),
-            n_unsettled=F.expr("count_if(root < id AND n > 1)"),
-        )
+        stars = links.groupBy(sender).agg(F.expr("min(least(src, dst)) AS root"), F.expr("count(*) AS n"))
+        lowest = measure(stars, n_unsettled=F.expr("count_if(root < id AND n > 1)"))
         if not lowest.figures["n_unsettled"]:
             return lowest.frame.select("id", "root")
         downward = stage(from_senders(links.where("dst > src"), lowest).selectExpr("dst src", "root dst").distinct())
-        lowest = measure(downward.groupBy(F.col("src").alias("id")).agg(F.min("dst").alias("root")))
+        lowest = measure(downward.groupBy(sender).agg(F.min("dst").alias("root")))
         rehung = from_senders(downward, lowest).selectExpr("if(dst = root, src, dst) AS leaf", "root").distinct()
         links = stage(rehung.selectExpr("stack(2, leaf, root, root, leaf) AS (src, dst)"))
 

@@ -1,6 +1,6 @@
 """Densely linked communities, by the Louvain method (Blondel et al., 2008) with simultaneous moves.
 
-In each round, every node works out which neighbouring community would raise its test's modularity
+In each pass, every node works out which neighbouring community would raise its test's modularity
 most, and half of the nodes, picked by a fixed hash, move there. The communities then become the
 nodes of the next level, until a level merges nothing. Finally each community is split into its
 connected parts. Both forms of the algorithm make the same moves.
@@ -20,7 +20,7 @@ from peermatch.operators.attempts import PERSON, TEST
 from peermatch.operators.joins import join_lookup
 from peermatch.storage.scratch import Measured, measure, stage
 
-ROUNDS_PER_LEVEL = 8
+PASSES_PER_LEVEL = 8
 # The modulus and multiplier of the Park-Miller generator.
 MODULUS, MULTIPLIER = 2**31 - 1, 48271
 
@@ -33,8 +33,8 @@ def communities(pairs: DataFrame) -> DataFrame:
     return solve(pairs, Algorithm(columns, _in_task, _by_joins)).select(*PERSON, *columns, "n_similar")
 
 
-def _has_turn(place: Values, round_no: int) -> Values:
-    return (place % MODULUS + 1) * pow(MULTIPLIER, round_no + 2, MODULUS) % MODULUS % 2 == 0
+def _has_turn(place: Values, pass_no: int) -> Values:
+    return (place % MODULUS + 1) * pow(MULTIPLIER, pass_no + 2, MODULUS) % MODULUS % 2 == 0
 
 
 def _gain(n_links: Values, volume: Values, others_volume: Values, test_volume: Values) -> Values:
@@ -53,7 +53,7 @@ def _in_task(graph: LocalGraph) -> dict[str, np.ndarray]:
 
     def move(src: np.ndarray, dst: np.ndarray, weight: np.ndarray, volume: np.ndarray) -> np.ndarray:
         label = ids.copy()
-        for round_no in range(ROUNDS_PER_LEVEL):
+        for pass_no in range(PASSES_PER_LEVEL):
             node, option, n_links = summed(src, label[dst], weight)
             stays = option == label[node]
             others_volume = np.bincount(label, volume)[option] - stays * volume[node]
@@ -61,7 +61,7 @@ def _in_task(graph: LocalGraph) -> dict[str, np.ndarray]:
             best = order[np.flatnonzero(np.diff(node, append=n))]
             if stays[best].all():
                 break
-            moves = best[_has_turn(place[node[best]], round_no)]
+            moves = best[_has_turn(place[node[best]], pass_no)]
             label[node[moves]] = option[moves]
         _, smallest, inverse = np.unique(label, return_index=True, return_inverse=True)
         return smallest[inverse]
@@ -81,9 +81,8 @@ def _in_task(graph: LocalGraph) -> dict[str, np.ndarray]:
 
 def _by_joins(people: Measured, links: DataFrame) -> DataFrame:
     tests = people.frame.groupBy(*TEST).agg(F.min("id").alias("first_id"), F.sum("n_similar").alias("test_volume"))
-    members = measure(
-        join_lookup(people.frame, tests, TEST, ["id"]).selectExpr("id", "id node", "n_similar", "first_id", "test_volume")
-    )
+    everybody = join_lookup(people.frame, tests, TEST, ["id"])
+    members = measure(everybody.selectExpr("id", "id AS node", "n_similar", "first_id", "test_volume"))
     while True:
         ends = to_receivers(from_senders(links, members.select("id", "node a")), members.select("id", "node b"))
         between_nodes = ends.select("a", "b").union(members.frame.select("node", "node"))
@@ -117,7 +116,7 @@ def _move_by_joins(nodes: DataFrame, links: DataFrame) -> DataFrame:
     stays, volume = F.col("option") == F.col("label"), F.col("volume")
     others_volume = F.col("option_volume") - F.when(stays, volume).otherwise(0)
     gain = _gain(F.col("n_links"), volume, others_volume, F.col("test_volume"))
-    for round_no in range(ROUNDS_PER_LEVEL):
+    for pass_no in range(PASSES_PER_LEVEL):
         volumes = state.frame.groupBy("label").agg(F.sum("volume").alias("option_volume"))
         offers = join_lookup(state.frame, volumes, ["label"], ["id"]).selectExpr("id", "label option", "option_volume")
         options = (
@@ -130,7 +129,7 @@ def _move_by_joins(nodes: DataFrame, links: DataFrame) -> DataFrame:
             .groupBy(*facts, "label")
             .agg(F.max_by("option", F.struct(gain, stays, -F.col("option"))).alias("best"))
         )
-        label = F.when(_has_turn(F.col("id") - F.col("first_id"), round_no), F.col("best")).otherwise(F.col("label"))
+        label = F.when(_has_turn(F.col("id") - F.col("first_id"), pass_no), F.col("best")).otherwise(F.col("label"))
         moved = choices.select(*facts, label.alias("label"), F.expr("best = label AS stays"))
         state = measure(moved, all_stay=F.bool_and("stays"))
         if state.figures["all_stay"]:

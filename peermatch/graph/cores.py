@@ -40,7 +40,8 @@ def _by_joins(people: Measured, links: DataFrame) -> DataFrame:
     while True:
         heard = from_senders(links, state).groupBy(F.col("dst").alias("id"), "core_number").count()
         supported = heard.select("id", F.least("core_number", n_at_least).cast("int").alias("supported"))
-        state = measure(supported.groupBy("id").agg(F.max("supported").alias("core_number")), total=F.sum("core_number"))
+        lowered = supported.groupBy("id").agg(F.max("supported").alias("core_number"))
+        state = measure(lowered, total=F.sum("core_number"))
         if state.figures["total"] == last_total:
             return state.frame
         last_total = state.figures["total"]

@@ -2,7 +2,7 @@
 
 Nearly all tests have few pairs. Those are shuffled once, by test, and each task solves many of
 them together as one graph of arrays. A test with more pairs than a task should hold is solved
-by iterated joins instead, each round staged. An `Algorithm` therefore comes in both forms.
+by iterated joins instead, each iteration staged. An `Algorithm` therefore comes in both forms.
 
 In both, the people of a test are numbered consecutively: by falling `merit`, those without one
 last, and then by id.
@@ -93,12 +93,13 @@ def _solve_in_tasks(rows: DataFrame, algorithm: Algorithm) -> DataFrame:
     def solve_tests(pairs: pa.Table, edges: np.ndarray) -> Iterator[dict]:
         graph, users = _local_graph(pairs, edges)
         results = {name: pa.array(values) for name, values in in_task(graph).items()}
+        named = {name: users.take(results[name]) for name, kind in columns.items() if kind == SOMEBODY}
         yield {
             **{name: pairs[name].take(edges[graph.test]) for name in TEST},
             "user_id": users,
             "merit": pa.array(graph.merit, mask=np.isnan(graph.merit)),
             "n_similar": graph.degree,
-            **{name: users.take(results[name]) if kind == SOMEBODY else results[name] for name, kind in columns.items()},
+            **(results | named),
         }
 
     types = {**dict.fromkeys(PERSON, "string"), "merit": "double", "n_similar": "bigint", **columns}
@@ -122,7 +123,8 @@ def _local_graph(pairs: pa.Table, edges: np.ndarray) -> tuple[LocalGraph, pa.Chu
 
 def _solve_by_joins(rows: DataFrame, algorithm: Algorithm) -> DataFrame:
     is_link = F.col("user_id") != F.col("similar_user_id")
-    described = mirrored(rows).groupBy(*PERSON).agg(
+    both_ways = mirrored(rows)
+    described = both_ways.groupBy(*PERSON).agg(
         F.max(F.when(~is_link, F.col("weight"))).alias("merit"),
         F.count_if(is_link).alias("n_similar"),
         F.sum(F.when(is_link, F.col("weight"))).alias("strength"),

@@ -1,11 +1,12 @@
 """A distance learned from the data, in place of one hand-set cap and constant for everything.
 
-Retakes show how far scores move when nothing about the person has changed; that sets each
-dimension's cap, and the constant that turns a distance into a similarity. Hiring decisions show
-which differences matter; that sets the weights. All is learned per scale, in the scale's own units:
-
-    distance = sqrt(sum(weight * gap ** 2)), with every gap at most its dimension's max_diff
+    distance = sqrt(sum(weight * gap ** 2) / sum(weight)), with every gap at most its dimension's max_diff
     similarity = 1 / (1 + distance_weight * distance) * 100
+
+Retakes show how far scores move when nothing about the person has changed; that sets each
+dimension's cap. Hiring decisions show which differences matter; that sets the weights. The
+constant is set so that as many strangers match as under the hand-set rules, which keeps the
+result about its size. All is learned per scale, in the scale's own units.
 """
 
 from __future__ import annotations
@@ -19,10 +20,10 @@ from pyspark.sql import functions as F
 from peermatch.functions.vectors import scale_factor, scores_on, similarity
 from peermatch.learning.hiring import HiringModel
 from peermatch.learning.holdout import is_held_out
-from peermatch.operators.attempts import PERSON
+from peermatch.operators.attempts import PERSON, TEST
 from peermatch.operators.joins import join_lookup
 from peermatch.operators.ordering import in_order
-from peermatch.operators.pairs import best_per_person_pair, close_pairs_by_name, matches
+from peermatch.operators.pairs import best_per_person_pair, close_pairs_aligned, matches
 from peermatch.rules import DEFAULT_RULES, Rules
 from peermatch.sources.wide import LOAD_TIME
 from peermatch.storage.scratch import measure, stage
@@ -33,103 +34,140 @@ CAP_WIDTH = 3.0
 # A dimension with few retakes leans on its scale, and a scale with few on the hand-set cap.
 PRIOR_RETAKES = 20
 # This share of the weight is spread evenly, so that no dimension is ignored.
-EVEN_SHARE = 0.25
-# This share of retakes is to reach the similarity limit.
-RETAKES_SIMILAR = 0.95
+EVEN_SHARE = 0.5
+# The share of matching strangers is met to within one part in this many.
+N_QUANTILES = 1000
 
 
-def retake_gaps(attempts: DataFrame) -> DataFrame:
-    """The `gap` on each dimension between a sitting and the one before; repeated loads are no sittings."""
-    sheet = F.struct("dimensions", "scores")
+def example_gaps(attempts: DataFrame) -> DataFrame:
+    """The `gap` on each dimension between an attempt and up to two others, told apart by `is_retake`.
+
+    One is the person's sitting before it, unless that is a repeated load. The other is the attempt
+    before it in its test's key order, if that is a stranger's; keys are opaque, so it is a random one.
+    """
+    sheet = F.struct("user_id", "dimensions", "scores")
     retakes = in_order(attempts, PERSON, [LOAD_TIME, "row_key"], carry=sheet).where("scores != previous.scores")
-    earlier = scores_on(F.col("dimensions"), F.col("previous.dimensions"), F.col("previous.scores"))
-    cells = F.inline(F.arrays_zip("dimensions", "scores", earlier)).alias("qualifier", "score", "earlier")
-    gaps = retakes.select("row_key", "is_percent", cells).where("earlier IS NOT NULL")
+    strangers = in_order(attempts, TEST, ["row_key"], carry=sheet).where("user_id != previous.user_id")
+    other = scores_on(F.col("dimensions"), F.col("previous.dimensions"), F.col("previous.scores"))
+    cells = retakes.unionByName(strangers).select(
+        "row_key",
+        "is_percent",
+        F.expr("user_id = previous.user_id AS is_retake"),
+        F.inline_outer(F.arrays_zip("dimensions", "scores", other)).alias("qualifier", "score", "other"),
+    )
     # A gap beyond the whole scale is a data error, and counts as the whole scale.
-    gap = F.least(F.abs(F.col("score") - F.col("earlier")), 10 * scale_factor(F.col("is_percent")))
-    return stage(gaps.select("row_key", *DIMENSION, gap.alias("gap")))
+    gap = F.least(F.abs(F.col("score") - F.col("other")), 10 * scale_factor(F.col("is_percent")))
+    return stage(cells.where("other IS NOT NULL").select("row_key", "is_retake", *DIMENSION, gap.alias("gap")))
 
 
 def learn_metric(attempts: DataFrame, gaps: DataFrame, hiring: HiringModel, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each scale's dimensions with their `weight`, which averages 1, `max_diff` and `distance_weight`."""
     gaps = gaps.where(~is_held_out())
-    in_use = attempts.select("is_percent", "dimensions").distinct().selectExpr("is_percent", "explode(dimensions) qualifier")
+    layouts = attempts.select("is_percent", "dimensions").distinct()
     noise = (
-        gaps.unionByName(in_use, allowMissingColumns=True)
+        gaps.where("is_retake")
+        .unionByName(layouts.selectExpr("is_percent", "explode(dimensions) AS qualifier"), allowMissingColumns=True)
         .groupBy(*DIMENSION)
         .agg(F.count("gap").alias("n_retakes"), F.expr("nvl(sum(gap * gap), 0) AS squares"))
     )
-    scale = Window.partitionBy("is_percent")
-    factor = scale_factor(F.col("is_percent"))
-    hand_set = F.pow(rules.max_diff * factor / CAP_WIDTH, 2)
-    pooled = (F.sum("squares").over(scale) + PRIOR_RETAKES * hand_set) / (F.sum("n_retakes").over(scale) + PRIOR_RETAKES)
-    variance = (F.col("squares") + PRIOR_RETAKES * pooled) / (F.col("n_retakes") + PRIOR_RETAKES)
-    # The squared effect is what a unit gap adds to the expected squared difference in log-odds.
-    effects = F.from_json(F.lit(json.dumps(hiring.shape)), "map<string, double>")
-    relevance = F.pow(F.coalesce(effects[F.col("qualifier")], F.lit(0.0)), 2)
-    relative = F.coalesce(F.try_divide(relevance, F.avg(relevance).over(scale)), F.lit(1.0))
-    weights = measure(
-        noise.select(
-            *DIMENSION,
-            (EVEN_SHARE + (1 - EVEN_SHARE) * relative).alias("weight"),
-            (CAP_WIDTH * F.sqrt(variance)).alias("max_diff"),
-            "n_retakes",
-        )
-    )
+    learned = [_weight(hiring).alias("weight"), _cap(rules).alias("max_diff")]
+    weights = measure(noise.select(*DIMENSION, *learned, "n_retakes"))
 
-    at_limit = F.try_divide(F.lit(100.0), F.lit(rules.min_similarity)) - 1
+    fractions = ", ".join(f"{step / N_QUANTILES}D" for step in range(N_QUANTILES + 1))
+    limit = f"percentile_approx(distance, array({fractions}))[int(avg(int(matches_by_hand)) * {N_QUANTILES})]"
     constants = (
-        _retake_distances(join_lookup(gaps, weights, DIMENSION, ["row_key"]))
+        _pairs(join_lookup(gaps.where("NOT is_retake"), weights, DIMENSION, ["row_key"]), rules)
         .groupBy("is_percent")
-        .agg(F.try_divide(at_limit, F.percentile_approx("distance", RETAKES_SIMILAR)).alias("learned"))
+        .agg(F.try_divide(_reach(rules), F.expr(limit)).alias("learned"))
+    )
+    return weights.frame.join(constants, "is_percent", "left").select(
+        *DIMENSION,
+        "weight",
+        "max_diff",
+        F.coalesce("learned", F.lit(rules.distance_weight)).alias("distance_weight"),
+        "n_retakes",
     )
-    constant = F.coalesce("learned", rules.distance_weight / factor).alias("distance_weight")
-    return weights.frame.join(constants, "is_percent", "left").select(*DIMENSION, "weight", "max_diff", constant, "n_retakes")
 
 
-def held_out_recall(metric: DataFrame, gaps: DataFrame, rules: Rules = DEFAULT_RULES) -> dict[str, float | None]:
-    """The share of held-out retakes that match the sitting before them, learned and by the hand-set rules."""
-    retakes = _retake_distances(
-        join_lookup(gaps.where(is_held_out()), metric, DIMENSION, ["row_key"]),
-        F.expr("bool_and(gap <= max_diff) AS within_caps"),
-        F.expr("min(distance_weight) AS constant"),
-        F.expr("max(gap) AS widest"),
-        F.expr("sqrt(sum(gap * gap)) AS plain"),
-    )
+def held_out_rates(metric: DataFrame, gaps: DataFrame, rules: Rules = DEFAULT_RULES) -> dict[str, float | None]:
+    """The shares of held-out retakes and strangers that match, under the metric and by the hand-set rules.
+
+    A good metric matches many retakes and few strangers; neither figure means much without the other.
+    """
+    weighted_gaps = join_lookup(gaps.where(is_held_out()), metric, DIMENSION, ["row_key"])
+    pairs = _pairs(weighted_gaps, rules, F.min("distance_weight").alias("constant"))
     learned = similarity(F.col("constant") * F.col("distance"), replace(rules, distance_weight=1.0))
-    found = {
-        "recall": F.col("within_caps") & (learned > rules.min_similarity),
-        "baseline_recall": (F.col("widest") <= rules.max_diff) & (similarity(F.col("plain"), rules) > rules.min_similarity),
-    }
-    shares = (F.avg(is_found.cast("double")).alias(name) for name, is_found in found.items())
-    return retakes.agg(F.count("*").alias("n_held_out"), *shares).first().asDict()
+    verdicts = {"": F.col("within_caps") & (learned > rules.min_similarity), "baseline_": F.col("matches_by_hand")}
+    shares = (
+        F.avg(F.when(is_kind, verdict.cast("double"))).alias(f"{prefix}{kind}_matched")
+        for kind, is_kind in {"retakes": F.col("is_retake"), "strangers": ~F.col("is_retake")}.items()
+        for prefix, verdict in verdicts.items()
+    )
+    return pairs.agg(F.count("*").alias("n_held_out"), *shares).first().asDict()
 
 
 def similar_people_by_metric(qualified: DataFrame, metric: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Matching pairs of people under a learned metric, on those of their shared dimensions that it knows.
 
-    Scores are divided by their caps, so the ordinary similarity join finds the pairs at a cap of 1.
+    No gap of a match exceeds its cap, nor what would use up the whole distance. Scores are divided
+    by the lesser of the two, so the ordinary similarity join finds the pairs at a cap of 1.
     """
-    terms = (
-        qualified.select("is_percent", "layout", "dimensions")
+    in_use = (
+        qualified.select(*TEST, "is_percent", "dimensions")
+        .distinct()
+        .select(*TEST, "is_percent", F.explode("dimensions").alias("qualifier"))
         .distinct()
-        .select("is_percent", "layout", F.posexplode("dimensions").alias("position", "qualifier"))
     )
-    term = "struct(position, max_diff, max_diff * distance_weight * sqrt(weight) AS weight)"
-    per_layout = (
-        join_lookup(terms, metric, DIMENSION, ["layout"], "left")
-        .groupBy("is_percent", "layout")
-        .agg(F.expr(f"sort_array(collect_list({term})) AS terms"))
+
+    def cap(term: Column) -> Column:
+        return F.least(term.max_diff, _reach(rules) / F.col("distance_weight") * F.sqrt(F.col("total") / term.weight))
+
+    per_test = (
+        join_lookup(in_use, metric, DIMENSION, TEST)
+        .groupBy(*TEST, "distance_weight")
+        .agg(F.expr("sort_array(collect_list(struct(qualifier, max_diff, weight))) terms"), F.expr("sum(weight) total"))
+        .withColumn("caps", F.transform("terms", cap))
+        .withColumn("units", F.expr("transform(caps, cap -> cap * distance_weight)"))
+        .selectExpr(*TEST, "terms.qualifier AS known", "terms.weight AS weights", "caps", "units")
     )
-    rescaled = join_lookup(qualified, per_layout, ["is_percent", "layout"], ["row_key"], reused=True).withColumns(
-        {
-            "weights": F.col("terms.weight"),
-            "scores": F.expr("zip_with(scores, terms, (score, term) -> try_divide(score, term.max_diff))"),
-        }
+    aligned = scores_on(F.col("known"), F.col("dimensions"), F.col("scores"))
+    rescaled = join_lookup(qualified, per_test, TEST, ["row_key"], reused=True).withColumn(
+        "scores", F.zip_with(aligned, "caps", F.try_divide)
     )
     unit = replace(rules, max_diff=1.0, distance_weight=1.0)
-    return best_per_person_pair(matches(close_pairs_by_name(rescaled, unit, weighted=True), rules))
+    return best_per_person_pair(matches(close_pairs_aligned(rescaled, unit, weighted=True), rules))
+
+
+def _cap(rules: Rules) -> Column:
+    """On one row per dimension, with its `n_retakes` and the `squares` of their gaps."""
+
+    def leaning_on(prior: Column, squares: Column, n_retakes: Column) -> Column:
+        return (squares + PRIOR_RETAKES * prior) / (n_retakes + PRIOR_RETAKES)
+
+    scale = Window.partitionBy("is_percent")
+    hand_set = F.pow(rules.max_diff * scale_factor(F.col("is_percent")) / CAP_WIDTH, 2)
+    pooled = leaning_on(hand_set, F.sum("squares").over(scale), F.sum("n_retakes").over(scale))
+    return CAP_WIDTH * F.sqrt(leaning_on(pooled, F.col("squares"), F.col("n_retakes")))
 
 
-def _retake_distances(weighted_gaps: DataFrame, *more: Column) -> DataFrame:
-    return weighted_gaps.groupBy("is_percent", "row_key").agg(F.expr("sqrt(sum(weight * gap * gap)) AS distance"), *more)
+def _weight(hiring: HiringModel) -> Column:
+    """By the size of a dimension's effect on hiring. Squaring it would let a few noisy estimates dominate."""
+    effects = F.from_json(F.lit(json.dumps(hiring.shape)), "map<string, double>")
+    relevance = F.abs(F.coalesce(effects[F.col("qualifier")], F.lit(0.0)))
+    relative = F.try_divide(relevance, F.avg(relevance).over(Window.partitionBy("is_percent")))
+    return EVEN_SHARE + (1 - EVEN_SHARE) * F.coalesce(relative, F.lit(1.0))
+
+
+def _reach(rules: Rules) -> Column:
+    """The product of constant and distance at which similarity falls to the limit; null if it never does."""
+    return F.try_divide(F.lit(100.0), F.lit(rules.min_similarity)) - 1
+
+
+def _pairs(weighted_gaps: DataFrame, rules: Rules, *more: Column) -> DataFrame:
+    by_hand = similarity(F.expr("sqrt(sum(gap * gap))"), rules)
+    return weighted_gaps.groupBy("row_key", "is_retake", "is_percent").agg(
+        F.expr("sqrt(sum(weight * gap * gap) / sum(weight)) AS distance"),
+        F.expr("bool_and(gap <= max_diff) AS within_caps"),
+        ((F.max("gap") <= rules.max_diff) & (by_hand > rules.min_similarity)).alias("matches_by_hand"),
+        *more,
+    )

@@ -1,7 +1,7 @@
 """Typical score profiles: k-means for every questionnaire at once.
 
-One of a questionnaire's matrices gives the starting centres, by k-means++ with restarts. Lloyd's
-algorithm then runs over all attempts, one pass without a shuffle of scores per round.
+A few of a questionnaire's matrices give the starting centres, by k-means++ with restarts. Lloyd's
+algorithm then runs over all attempts, one pass without a shuffle of scores per iteration.
 """
 
 from __future__ import annotations
@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from peermatch.learning.matrices import MODEL, on_arrays, sum_per_model, with_models
 from peermatch.learning.questionnaires import Questionnaires
-from peermatch.operators.ordering import first_per_key
-from peermatch.session import parallelism
+from peermatch.session import MATRIX_CELLS, parallelism
 from peermatch.storage.scratch import Measured, measure
 
-N_RESTARTS, MAX_ROUNDS = 4, 50
+N_RESTARTS, MAX_ITERATIONS = 6, 50
+# About this many attempts choose the starting centres, or one matrix if that holds more.
+SEED_ROWS = 2000
 
 
 class ProfileTypes:
@@ -25,13 +26,9 @@ class ProfileTypes:
     def __init__(self, questionnaires: Questionnaires, n_types: int = 6, unsettled: float = 0.02) -> None:
         self._questionnaires = questionnaires
         matrices = questionnaires.matrices
-        n_dims = F.expr("size(scores) DIV size(row_keys)")
-        seeds = on_arrays(_starting_centres, "array<double>", "scores", n_dims, F.lit(n_types))
-        samples = first_per_key(matrices, [MODEL], ["slice"], 1).repartition(parallelism(matrices.sparkSession), MODEL)
-        models = measure(samples.select(MODEL, n_dims.alias("n_dims"), seeds.alias("centres"), seeds.alias("means")))
-        models = _lloyd_round(matrices, models)
-        for _ in range(MAX_ROUNDS):
-            refined = _lloyd_round(matrices, models)
+        models = _lloyd_step(matrices, _seeded(matrices, n_types))
+        for _ in range(MAX_ITERATIONS):
+            refined = _lloyd_step(matrices, models)
             if (refined.figures["share_moved"] or 0) <= unsettled:
                 break
             models = refined
@@ -70,7 +67,20 @@ class ProfileTypes:
         )
 
 
-def _lloyd_round(matrices: DataFrame, models: Measured) -> Measured:
+def _seeded(matrices: DataFrame, n_types: int) -> Measured:
+    spark = matrices.sparkSession
+    samples = (
+        matrices.withColumn("n_dims", F.expr("size(scores) DIV size(row_keys)"))
+        .where(F.col("slice") < F.col("n_dims") * SEED_ROWS / MATRIX_CELLS.of(spark))
+        .repartition(parallelism(spark), MODEL)
+        .groupBy(MODEL, "n_dims")
+        .agg(F.expr("flatten(sort_array(collect_list(struct(slice, scores))).scores) AS scores"))
+    )
+    seeds = on_arrays(_starting_centres, "array<double>", "scores", "n_dims", F.lit(n_types))
+    return measure(samples.select(MODEL, "n_dims", seeds.alias("centres"), seeds.alias("means")))
+
+
+def _lloyd_step(matrices: DataFrame, models: Measured) -> Measured:
     """Make the `means` the centres, find their types' means, and count the attempts that this moves."""
 
     def tally(scores: np.ndarray, n_dims: int, centres: np.ndarray, means: np.ndarray) -> np.ndarray:
@@ -120,7 +130,7 @@ def _spread_out(points: np.ndarray, n_types: int, random: np.random.Generator) -
 
 def _settled(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     types = np.full(len(points), -1)
-    for _ in range(MAX_ROUNDS):
+    for _ in range(MAX_ITERATIONS):
         before, types = types, _nearest(points, centres)
         if np.mean(types != before) < 0.002:
             break

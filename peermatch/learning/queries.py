@@ -13,7 +13,7 @@ from peermatch.functions.vectors import on_ten_point_scale
 from peermatch.learning.hiring import HiringModel, held_out_areas
 from peermatch.learning.holdout import is_held_out, report
 from peermatch.learning.imputation import held_out_errors, impute
-from peermatch.learning.metric import held_out_recall, learn_metric, retake_gaps, similar_people_by_metric
+from peermatch.learning.metric import example_gaps, held_out_rates, learn_metric, similar_people_by_metric
 from peermatch.learning.profile_types import ProfileTypes
 from peermatch.learning.questionnaires import Questionnaires, oddness, principal_components
 from peermatch.operators.groups import qualify, with_scale
@@ -64,9 +64,9 @@ def predict_hiring(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def learn_similarity_weights(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A weight and a cap for each dimension on each scale, learned from retakes and hiring decisions."""
     attempts = _complete(_load(spark, data_dir, LOAD_TIME))
-    gaps = retake_gaps(attempts)
+    gaps = example_gaps(attempts)
     metric = stage(learn_metric(attempts, gaps, _hiring_model(spark, data_dir, attempts)))
-    report(spark, f"{out_dir or new_folder(spark, 'metric')}/report", held_out_recall(metric, gaps))
+    report(spark, f"{out_dir or new_folder(spark, 'metric')}/report", held_out_rates(metric, gaps))
     return metric
 
 
@@ -74,7 +74,7 @@ def similarity_with_learned_weights(spark: SparkSession, data_dir: str) -> DataF
     """Similar high scorers under the weights and caps of `learn_similarity_weights`."""
     loaded = _load(spark, data_dir, LOAD_TIME)
     attempts = _complete(loaded)
-    metric = learn_metric(attempts, retake_gaps(attempts), _hiring_model(spark, data_dir, attempts))
+    metric = learn_metric(attempts, example_gaps(attempts), _hiring_model(spark, data_dir, attempts))
     return similar_people_by_metric(qualify(loaded), metric)
 
 

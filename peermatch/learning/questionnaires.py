@@ -63,7 +63,8 @@ def principal_components(questionnaires: Questionnaires, n_components: int = 3)
         with_moments(questionnaires.matrices, questionnaires.models)
         .select(MODEL, "dimensions", F.inline_outer(on_arrays(decompose, returns, "moments", "origin")))
         .select("*", F.inline(F.arrays_zip("dimensions", "loadings")).alias("qualifier", "loading"))
-        .selectExpr(f"{MODEL} AS questionnaire_id", "component", "qualifier", "eigenvalue", "explained_share", "loading")
+        .select(MODEL, "component", "qualifier", "eigenvalue", "explained_share", "loading")
+        .withColumnRenamed(MODEL, "questionnaire_id")
     )
 
 

@@ -68,7 +68,7 @@ def _tree(points: np.ndarray, depth: int) -> dict[str, np.ndarray]:
     """For each inner node of a full tree: its axis, its cut, and its own extent on that axis."""
     centred = points - points.mean(axis=0)
     axes = np.linalg.eigh(centred.T @ centred).eigenvectors[:, -2 * MAX_DEPTH :]
-    tree = {name: np.zeros(1 << depth, np.int32 if name == "axis" else float) for name in ("axis", "cut", "low", "high")}
+    tree = {"axis": np.zeros(1 << depth, np.int32)} | {name: np.zeros(1 << depth) for name in ("cut", "low", "high")}
 
     def split(node: int, inside: np.ndarray, low: np.ndarray, high: np.ndarray) -> None:
         if node >= 1 << depth:

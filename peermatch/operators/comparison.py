@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
@@ -90,7 +90,7 @@ def _set_bits(seekers: np.ndarray, bitmaps: np.ndarray) -> Iterator[RowPairs]:
 
 
 def measure_pairs(
-    vectors: Vectors, a: np.ndarray, b: np.ndarray, cap: float, weights: Vectors | None = None
+    vectors: Vectors, a: np.ndarray, b: np.ndarray, cap: float, weighting: Sequence[Vectors] = ()
 ) -> dict[str, np.ndarray]:
     """Compare pairs over the length of a. Positions past b's end count as 0; NaNs are skipped."""
     counts = {name: np.zeros(len(a), np.int32) for name in ("n_shared", "n_wide", "widest_position")}
@@ -104,7 +104,10 @@ def measure_pairs(
                 gaps = np.ascontiguousarray(gaps.T)
                 unshared = np.isnan(gaps)
                 gaps[unshared] = 0.0
-                terms = gaps if weights is None else gaps * np.nan_to_num(weights.matrix(a[pairs], length)).T
+                terms = gaps
+                if weighting:
+                    units, weights = (part.matrix(a[pairs], length).T for part in weighting)
+                    terms = gaps * units * np.sqrt(weights / weights.sum(axis=0, where=~unshared, initial=1e-300))
                 # Position by position, since numpy's own sum would add in another order.
                 figures["distance"][pairs] = np.sqrt(sum(term * term for term in terms))
             wide = gaps > cap

@@ -77,24 +77,28 @@ def near_misses(attempts: DataFrame, rules: Rules = DEFAULT_RULES, carry: Sequen
     return _Join(rules, carry, merge_copies=True, n_wide=1).run(_members(attempts), _on_two_grids)
 
 
-def close_pairs_by_name(attempts: DataFrame, rules: Rules = DEFAULT_RULES, weighted: bool = False) -> DataFrame:
-    """Like `close_pairs`, on the `dimensions` that both attempts have, if those are enough. Copies are merged.
-
-    If `weighted`, attempts also have `weights`, by which each gap is multiplied for the distance.
-    """
-    join = _Join(rules, merge_copies=True, min_shared=rules.min_dims, weighted=weighted)
-    members = _members(attempts)
+def close_pairs_by_name(attempts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Like `close_pairs`, on the `dimensions` that both attempts have, if those are enough. Copies are merged."""
     all_dimensions = (
-        members.select(*TEST, "dimensions")
+        attempts.select(*TEST, "dimensions")
         .distinct()
         .select(*TEST, F.explode("dimensions").alias("name"))
         .groupBy(*TEST)
         .agg(F.sort_array(F.collect_set("name")).alias("all_dimensions"))
     )
-    aligned = join_lookup(members, all_dimensions, TEST, ["row_key"], reused=True).withColumns(
-        {name: scores_on(F.col("all_dimensions"), F.col("dimensions"), F.col(name)) for name in join.vectors}
-    )
-    return join.run(aligned, _on_shared_axes)
+    named = join_lookup(attempts, all_dimensions, TEST, ["row_key"], reused=True)
+    aligned = scores_on(F.col("all_dimensions"), F.col("dimensions"), F.col("scores"))
+    return close_pairs_aligned(named.withColumn("scores", aligned), rules)
+
+
+def close_pairs_aligned(attempts: DataFrame, rules: Rules = DEFAULT_RULES, weighted: bool = False) -> DataFrame:
+    """`close_pairs_by_name` for scores that are laid out over all dimensions of their test, null where missing.
+
+    If `weighted`, attempts also have `units` and `weights`, laid out alike, and the distance is the
+    weighted root mean square of the gaps, each multiplied by its unit.
+    """
+    join = _Join(rules, merge_copies=True, min_shared=rules.min_dims, weighted=weighted)
+    return join.run(_members(attempts), _on_shared_axes)
 
 
 def matches(pairs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -132,7 +136,7 @@ class _Join:
 
     @property
     def vectors(self) -> list[str]:
-        return ["scores", "weights"] if self.weighted else ["scores"]
+        return ["scores", "units", "weights"] if self.weighted else ["scores"]
 
     def carrying(self, *names: str) -> _Join:
         return replace(self, carry=[*self.carry, *names])
@@ -168,12 +172,12 @@ class _Join:
         figures = {"max_diff": "double", "distance": "double"} | ({"widest_position": "int"} if n_wide else {})
 
         def compare_tiles(rows: pa.Table, edges: np.ndarray) -> Iterator[dict]:
-            scores, *weights = (Vectors(rows[name]) for name in vectors)
+            scores, *weighting = (Vectors(rows[name]) for name in vectors)
             users = dense_ranks(rows["user_id"])
             for one, other in candidates(scores, rows["role"].to_numpy(), edges, cap, n_wide):
                 ordered = np.where(users[one] < users[other], (one, other), (other, one))[:, users[one] != users[other]]
                 for a, b in np.array_split(ordered, ordered.shape[1] // PAIRS_PER_BATCH + 1, axis=1):
-                    measured = measure_pairs(scores, a, b, cap, *weights)
+                    measured = measure_pairs(scores, a, b, cap, weighting)
                     kept = (measured["n_wide"] == n_wide) & (measured["n_shared"] >= min_shared)
                     sides = {"a": a[kept], "b": b[kept]}
                     columns = {name: rows[source].take(sides[side]) for name, (side, source) in copied.items()}

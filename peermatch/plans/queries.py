@@ -88,7 +88,7 @@ def create_result_table(spark: SparkSession, data_dir: str, out_dir: str | None
 def refresh_result_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the main job into a copy of the stored pairs, and show each row's `origin` afterwards."""
     out_dir = out_dir or new_folder(spark, "refresh")
-    store = copy_of_store(spark, data_dir, out_dir)
+    store = _copy_of_store(spark, data_dir, out_dir)
     pairs = find_similar_people(read_judged(spark, data_dir), f"{out_dir}/rejects")
     written = store.refresh(result_rows(pairs)).groupBy("row_key").agg(F.bool_or("was_stored").alias("was_stored"))
     return (
@@ -113,7 +113,7 @@ def incremental_similarity_run(
     out_dir = out_dir or new_folder(spark, "daily-run")
     window = LoadWindow.looking_back(lookback_days, run_time)
     pairs = pairs_of_touched_tests(read_table(spark, data_dir, SCORES), window, f"{out_dir}/rejects")
-    written = copy_of_store(spark, data_dir, out_dir).refresh(result_rows(pairs))
+    written = _copy_of_store(spark, data_dir, out_dir).refresh(result_rows(pairs))
     return written.select(*DIRECTED_PAIR, "similarity", "row_key", "was_stored")
 
 
@@ -121,20 +121,20 @@ def sync_result_table(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Make a copy of the stored pairs equal to a fresh run, and list each change."""
     out_dir = out_dir or new_folder(spark, "sync")
     pairs = find_similar_people(read_judged(spark, data_dir), f"{out_dir}/rejects")
-    return copy_of_store(spark, data_dir, out_dir).sync(result_rows(pairs))
+    return _copy_of_store(spark, data_dir, out_dir).sync(result_rows(pairs))
 
 
 def upsert_by_key(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A copy of the stored pairs after the pending puts; each key keeps its newest value."""
     out_dir = out_dir or new_folder(spark, "upsert")
-    store = copy_of_store(spark, data_dir, out_dir)
+    store = _copy_of_store(spark, data_dir, out_dir)
     store.apply(read_table(spark, data_dir, "pair_puts"), f"{out_dir}/rejects")
     return store.read()
 
 
 def delete_by_key(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A copy of the stored pairs after the listed keys are deleted."""
-    store = copy_of_store(spark, data_dir, out_dir or new_folder(spark, "delete"))
+    store = _copy_of_store(spark, data_dir, out_dir or new_folder(spark, "delete"))
     if not store.delete(read_table(spark, data_dir, "pair_deletes")):
         raise RuntimeError(f"nothing was deleted from {store.table.path}")
     return store.read()
@@ -142,13 +142,13 @@ def delete_by_key(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def purge_departed_people(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Delete from a copy of the stored pairs those that name someone who has left the test."""
-    store = copy_of_store(spark, data_dir, out_dir or new_folder(spark, "purge"))
+    store = _copy_of_store(spark, data_dir, out_dir or new_folder(spark, "purge"))
     return store.purge_departed(read_table(spark, data_dir, SCORES))
 
 
 def repair_mirror_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Make each pair in a copy of the stored pairs stand in both directions with one value."""
-    return copy_of_store(spark, data_dir, out_dir or new_folder(spark, "repair")).repair_mirrors()
+    return _copy_of_store(spark, data_dir, out_dir or new_folder(spark, "repair")).repair_mirrors()
 
 
 def failed_put_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,7 +177,8 @@ def apply_score_changes(spark: SparkSession, data_dir: str, out_dir: str | None
     store = ScoreStore(spark, f"{out_dir}/scores").load(scores)
     store.apply(read_table(spark, data_dir, "score_changes"), f"{out_dir}/rejects")
     merged, columns = store.read(), ["row_key", *FIXED_COLUMNS, "dimensions", "score_texts"]
-    changed = merged.where("change_id IS NOT NULL").join(scores.selectExpr("row_key", "true existed"), "row_key", "left")
+    earlier_keys = scores.selectExpr("row_key", "true AS existed")
+    changed = merged.where("change_id IS NOT NULL").join(earlier_keys, "row_key", "left")
     kept = merged.where("change_id IS NULL").selectExpr(*columns, "'kept' AS origin")
     return kept.unionByName(changed.selectExpr(*columns, "if(existed, 'replaced', 'added') AS origin"))
 
@@ -197,8 +198,7 @@ def remove_repeated_loads(spark: SparkSession, data_dir: str, out_dir: str | Non
     return surplus
 
 
-def copy_of_store(spark: SparkSession, data_dir: str, out_dir: str) -> ResultStore:
-    """A writable result store under `out_dir` that holds the folder's stored pairs."""
+def _copy_of_store(spark: SparkSession, data_dir: str, out_dir: str) -> ResultStore:
     return ResultStore(spark, f"{out_dir}/store").load(read_table(spark, data_dir, "stored_pairs"))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peermatch.operators.attempts import PERSON
+from peermatch.operators.attempts import PERSON, judge
 from peermatch.operators.joins import join_lookup
 from peermatch.rules import DEFAULT_RULES, Rules
 from peermatch.sources.changes import known_changes, unknown_changes
@@ -39,6 +39,10 @@ class ScoreStore:
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def judged(self) -> DataFrame:
+        """The current rows as judged attempts, which is what the main job takes."""
+        return judge(self.read(), self.rules)
+
     def load(self, scores: DataFrame) -> ScoreStore:
         """Store a snapshot of the wide table. Its rows count as older than any change."""
         with scratch_scope():

@@ -49,7 +49,8 @@ def expected_matches(
 
 def _estimate(qualified: DataFrame, rules: Rules, sample_size: int, error: float) -> DataFrame:
     sample = qualified.where(F.pmod(F.xxhash64(F.lit("sample"), "row_key"), F.col("group_size")) < sample_size)
-    sizes = measure(sample.groupBy(*TEST).agg(F.max("group_size").alias("n_qualified"), F.count("*").alias("group_size")))
+    counts = [F.max("group_size").alias("n_qualified"), F.count("*").alias("group_size")]
+    sizes = measure(sample.groupBy(*TEST).agg(*counts))
     sample = join_lookup(sample.drop("group_size"), sizes, TEST, ["row_key"], reused=True)
     degrees = (
         matches(close_pairs(sample, rules, carry=["row_key"]), rules)

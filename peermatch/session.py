@@ -31,15 +31,24 @@ GRAPH_BLOCK_PAIRS = Limit("spark.peermatch.graphBlockPairs", 1_000_000)
 # About this many scores of one questionnaire are packed into a matrix.
 MATRIX_CELLS = Limit("spark.peermatch.matrixCells", 65_536)
 
+# Settings that must be made before a session starts. Jobs here run many short plans: the first keeps
+# their generated classes from being compiled again, the second skips a stack trace per column.
+STARTUP_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(app_name: str = "peermatch") -> SparkSession:
     """Get the active session or start one; sizing comes from ``spark-submit``."""
-    return SparkSession.getActiveSession() or SparkSession.builder.appName(app_name).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS)
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 def parallelism(spark: SparkSession) -> int:
     """The least number of tasks for a stage whose cost Spark cannot see in its input size."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(int(adaptive or spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
 @contextmanager

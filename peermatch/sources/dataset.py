@@ -45,6 +45,9 @@ def read_as(spark: SparkSession, path: str, name: str, file_format: str = "parqu
     schema = StructType.fromDDL(SCHEMAS[name])
     rows = spark.read.load(path, file_format, **TEXT_OPTIONS.get(file_format, {}))
     require_columns(rows, schema.names, path)
+    if file_format != "csv":
+        return spark.read.load(path, file_format, schema)
+    # Given a schema, the CSV reader would match columns by position and not by name.
     return rows.select(*(rows[field.name].cast(field.dataType).alias(field.name) for field in schema))
 
 

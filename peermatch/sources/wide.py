@@ -32,6 +32,12 @@ def read_scores(spark: SparkSession, source: str, file_format: str = "parquet")
     return scores
 
 
+def stream_scores(spark: SparkSession, folder: str, file_format: str = "parquet") -> DataFrame:
+    """The files that arrive in a folder, as a stream with the columns of those that are there now."""
+    schema = read_scores(spark, folder, file_format).schema
+    return spark.readStream.load(folder, file_format, schema, **TEXT_OPTIONS.get(file_format, {}))
+
+
 def in_byte_order(columns: Iterable[str]) -> list[str]:
     """Column names in the byte order of their upper-case spelling, which is the order of scores."""
     return sorted(columns, key=lambda name: name.upper().encode())

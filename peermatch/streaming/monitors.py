@@ -30,9 +30,12 @@ def track_tests(judged: DataFrame, target: str, checkpoint: str, rules: Rules =
 def count_hourly_puts(feed: DataFrame, target: str, checkpoint: str, horizon: str | None = None) -> DataStreamWriter:
     """Keep each tenant's puts per hour of event time, and how many came over an hour late, at `target`."""
     puts = feed.where((F.col("change_type") == PUT) & F.isnotnull("tenantid"))
+    times = puts.select("change_id", "tenantid", "changed_at", "received_at")
+    # Unlike date_trunc, this does not pass through the session's time zone, which may lack the hour.
+    hour_start = F.expr("timestampadd(HOUR, hour(changed_at), CAST(date(changed_at) AS timestamp_ntz))")
     counts = (
-        without_repeats(puts.select("change_id", "tenantid", "changed_at", "received_at"), "change_id", "received_at", horizon)
-        .withColumn("hour_start", F.expr("timestampadd(HOUR, hour(changed_at), CAST(date(changed_at) AS timestamp_ntz))"))
+        without_repeats(times, "change_id", "received_at", horizon)
+        .withColumn("hour_start", hour_start)
         .groupBy("tenantid", "hour_start")
         .agg(
             F.count("*").alias("n_puts"),

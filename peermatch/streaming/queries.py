@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from peermatch.operators.results import DIRECTED_PAIR
-from peermatch.plans.queries import copy_of_store
 from peermatch.plans.scores import ScoreStore
+from peermatch.plans.store import ResultStore
 from peermatch.sources.dataset import SCORES, load_qualified, read_table
 from peermatch.sources.wide import FIXED_COLUMNS, judge_wide
 from peermatch.storage.scratch import new_folder
@@ -37,7 +37,7 @@ def stream_score_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
 def stream_result_mutations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A copy of the stored pairs after streams of puts and deletes; the newest action on a key holds."""
     out = out_dir or new_folder(spark, "mutations")
-    store = copy_of_store(spark, data_dir, out)
+    store = ResultStore(spark, f"{out}/store").load(read_table(spark, data_dir, "stored_pairs"))
     replay(
         lambda puts, deletes: mutate_results(puts, deletes, store, f"{out}/rejects", f"{out}/checkpoint"),
         [read_table(spark, data_dir, "pair_puts"), read_table(spark, data_dir, "pair_deletes")],

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from functools import cache
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
+from peermatch.catalog import named_queries
 from peermatch.definitions import definition
 from peermatch.session import BROADCAST_BYTES, GRAPH_BLOCK_PAIRS, HOT_KEY_ROWS, MATRIX_CELLS, TILE_ROWS
 
@@ -21,6 +26,13 @@ TIGHT_LIMITS = {
     GRAPH_BLOCK_PAIRS.key: 30,
     MATRIX_CELLS.key: 400,
 }
+# The sample tables; the made-up odd rows; and those again under `TIGHT_LIMITS`.
+ALL_CASES = SAMPLE, ODD, SPLIT = "sample", "odd", "split"
+
+
+def on(*cases: str) -> pytest.MarkDecorator:
+    """Run a test on only some of `ALL_CASES`."""
+    return pytest.mark.parametrize("case", cases, indirect=True)
 
 
 def sample_data(name: str) -> str:
@@ -44,6 +56,62 @@ class SqlOracle:
         return self._connection.sql(sql).to_arrow_table()
 
 
+@dataclass(frozen=True)
+class Case:
+    """A data folder, with the library's results on it and the inputs for checking them by brute force."""
+
+    spark: SparkSession
+    data_dir: str
+
+    def run(self, query: str, **arguments: object) -> DataFrame:
+        return named_queries()[query](self.spark, self.data_dir, **arguments)
+
+    def rows(self, query: str, **arguments: object) -> list[dict]:
+        return self.run(query, **arguments).toArrow().to_pylist()
+
+    def expected(self, query: str) -> pa.Table:
+        return _sql_result(self.data_dir, definition(query))
+
+    def sql(self, statement: str) -> list[dict]:
+        return _sql_result(self.data_dir, statement).to_pylist()
+
+    def attempts(self, min_dims: int = 0) -> list[dict]:
+        """The valid attempts, each with the scale of its test."""
+        attempts = self.sql(f"WITH attempts AS ({definition('wide_attempts')}) {definition('scaled_attempts')}")
+        return [attempt for attempt in attempts if attempt["n_dims"] >= min_dims]
+
+    def qualified(self) -> list[dict]:
+        return self.sql(definition("wide_qualified"))
+
+
+@cache
+def _sql_result(data_dir: str, statement: str) -> pa.Table:
+    return SqlOracle(data_dir).run(statement)
+
+
+def key_of(row: dict, *names: str) -> tuple:
+    return tuple(tuple(row[name]) if isinstance(row[name], list) else row[name] for name in names)
+
+
+def grouped(rows: Iterable[dict], *names: str) -> dict[tuple, list[dict]]:
+    groups = defaultdict(list)
+    for row in rows:
+        groups[key_of(row, *names)].append(row)
+    return dict(groups)
+
+
+def score_table(spark: SparkSession, attempts: Sequence[tuple]) -> DataFrame:
+    """A wide table from tuples of tenant, test, user and scores. Keys are the row numbers."""
+    width = max((len(scores) for *_, scores in attempts), default=0)
+    names = ["row_key", "tenantid", "testid", "userid", *(f"d_{place:03d}" for place in range(width))]
+    texts = (
+        [None if value is None else str(value) for value in (number, *ids, *scores)]
+        for number, (*ids, scores) in enumerate(attempts)
+    )
+    schema = pa.schema(dict.fromkeys([*names, "etlinserttime"], pa.string()))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(names, row)) for row in texts], schema))
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows, in any order, with doubles equal to about nine digits."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
