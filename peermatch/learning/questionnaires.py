@@ -9,7 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peermatch.learning.matrices import MODEL, mean_and_scatter, on_arrays, pack, with_models, with_moments
@@ -18,6 +18,8 @@ from peermatch.storage.scratch import Measured, measure
 
 # Added to every variance, so that a constant or duplicated dimension does not make all else look odd.
 RIDGE = 0.01
+# Larger scores count as this, since their squares would overflow and leave no model at all.
+LARGEST_SCORE = 1e100
 
 
 @dataclass(frozen=True)
@@ -31,6 +33,7 @@ class Questionnaires:
     def of(cls, attempts: DataFrame, min_attempts: int = 30) -> Questionnaires:
         """Those with attempts enough to learn from. Attempts have `is_percent`, `layout` and `dimensions`."""
         keys = ["layout", "is_percent"]
+        attempts = attempts.withColumn("scores", _bounded(F.col("scores")))
         first = F.min_by(F.struct("row_key", "dimensions", "scores"), "row_key")
         models = measure(
             attempts.groupBy(*keys)
@@ -90,3 +93,8 @@ def oddness(questionnaires: Questionnaires, limit: float = 3.0) -> DataFrame:
         .select("row_key", F.col(MODEL).alias("questionnaire_id"), "oddness")
         .withColumn("is_unusual", F.col("oddness") > limit)
     )
+
+
+def _bounded(scores: Column) -> Column:
+    clipped = F.transform(scores, lambda score: F.signum(score) * F.least(F.abs(score), F.lit(LARGEST_SCORE)))
+    return F.when(F.greatest(F.array_max(scores), -F.array_min(scores)) > LARGEST_SCORE, clipped).otherwise(scores)

@@ -18,8 +18,13 @@ KEY_PARTS = ["salt", *DIRECTED_PAIR]
 
 def result_rows(pairs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each pair of people in both directions, with its `salt`, `row_key` and `similarity_text`."""
-    salted = mirrored(pairs).select(tenant_salt("tenant_id", rules).alias("salt"), "*")
-    return salted.withColumns({"row_key": joined_key(*KEY_PARTS), "similarity_text": percent_text(F.col("similarity"))})
+    same_both_ways = {"salt": tenant_salt("tenant_id", rules), "text": percent_text(F.col("similarity"))}
+    return mirrored(pairs.withColumns(same_both_ways)).select(
+        "salt",
+        F.expr("* EXCEPT (salt, text)"),
+        joined_key(*KEY_PARTS).alias("row_key"),
+        F.col("text").alias("similarity_text"),
+    )
 
 
 def typed_rows(stored: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

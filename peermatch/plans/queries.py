@@ -19,7 +19,8 @@ from peermatch.plans.incremental import pair_changes, pairs_of_touched_tests, ta
 from peermatch.plans.publish import PAIR_TABLE, ResumableRun, find_similar_people, publish
 from peermatch.plans.scores import ScoreStore, repeated_loads
 from peermatch.plans.store import STORED_COLUMNS, ResultStore
-from peermatch.sources.dataset import SCORES, load_attempts, read_judged, read_table, table_path
+from peermatch.session import spread
+from peermatch.sources.dataset import SCORES, load_attempts, read_judged, read_table, read_wide, table_path
 from peermatch.sources.lines import judge_lines
 from peermatch.sources.queries import DEFAULT_LOOKBACK_DAYS, DEFAULT_RUN_TIME
 from peermatch.sources.raw_rows import decode, judge_decoded
@@ -36,7 +37,7 @@ def publish_similar_people(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def similarity_from_raw_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The main job on raw byte cells, whose dimensions are known only at run time."""
-    judged = judge_decoded(decode(read_table(spark, data_dir, "raw_score_rows")))
+    judged = judge_decoded(decode(spread(read_table(spark, data_dir, "raw_score_rows"))))
     return _published(judged, out_dir).select(*DIRECTED_PAIR, "similarity", "row_key")
 
 
@@ -112,7 +113,7 @@ def incremental_similarity_run(
     """The daily run: upsert the pairs of recently loaded tests into a copy of the stored pairs."""
     out_dir = out_dir or new_folder(spark, "daily-run")
     window = LoadWindow.looking_back(lookback_days, run_time)
-    pairs = pairs_of_touched_tests(read_table(spark, data_dir, SCORES), window, f"{out_dir}/rejects")
+    pairs = pairs_of_touched_tests(read_wide(spark, data_dir), window, f"{out_dir}/rejects")
     written = _copy_of_store(spark, data_dir, out_dir).refresh(result_rows(pairs))
     return written.select(*DIRECTED_PAIR, "similarity", "row_key", "was_stored")
 
@@ -173,11 +174,10 @@ def similar_to_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_score_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A copy of the score table after its change feed, with each row's `origin`."""
     out_dir = out_dir or new_folder(spark, "score-merge")
-    scores = read_table(spark, data_dir, SCORES)
-    store = ScoreStore(spark, f"{out_dir}/scores").load(scores)
+    store = ScoreStore(spark, f"{out_dir}/scores").load(read_wide(spark, data_dir))
     store.apply(read_table(spark, data_dir, "score_changes"), f"{out_dir}/rejects")
     merged, columns = store.read(), ["row_key", *FIXED_COLUMNS, "dimensions", "score_texts"]
-    earlier_keys = scores.selectExpr("row_key", "true AS existed")
+    earlier_keys = read_table(spark, data_dir, SCORES).selectExpr("row_key", "true AS existed")
     changed = merged.where("change_id IS NOT NULL").join(earlier_keys, "row_key", "left")
     kept = merged.where("change_id IS NULL").selectExpr(*columns, "'kept' AS origin")
     return kept.unionByName(changed.selectExpr(*columns, "if(existed, 'replaced', 'added') AS origin"))
@@ -185,7 +185,7 @@ def apply_score_changes(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def pair_changes_from_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The pairs that the change feed adds, revalues or withdraws; writes the matching puts and deletes."""
-    changes = stage(pair_changes(read_table(spark, data_dir, SCORES), read_table(spark, data_dir, "score_changes")))
+    changes = stage(pair_changes(read_wide(spark, data_dir), read_table(spark, data_dir, "score_changes")))
     AppendTable(spark, f"{out_dir or new_folder(spark, 'pair-changes')}/changes").append(table_changes(changes))
     return changes
 
@@ -193,7 +193,7 @@ def pair_changes_from_feed(spark: SparkSession, data_dir: str, out_dir: str | No
 def remove_repeated_loads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the score table without the attempts that were loaded twice, and list those."""
     surplus = stage(repeated_loads(load_attempts(spark, data_dir, "dimensions", "etlinserttime")))
-    remaining = read_table(spark, data_dir, SCORES).join(surplus.select("row_key"), "row_key", "left_anti")
+    remaining = read_wide(spark, data_dir).join(surplus.select("row_key"), "row_key", "left_anti")
     remaining.write.parquet(f"{out_dir or new_folder(spark, 'single-loads')}/scores")
     return surplus
 

@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from peermatch.operators.groups import with_scale
 from peermatch.reports import dimensions, estimates, quality, runs
 from peermatch.rules import DEFAULT_RULES
-from peermatch.sources.dataset import SCORES, load_attempts, load_qualified, read_attempts, read_judged, read_table
+from peermatch.sources.dataset import (
+    SCORES,
+    load_attempts,
+    load_qualified,
+    read_attempts,
+    read_judged,
+    read_table,
+    read_wide,
+)
 from peermatch.sources.wide import dimension_names
 
 
@@ -39,7 +47,7 @@ def blocking_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dimension_fill_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each dimension column is filled, unreadable or out of range, and by how many tenants."""
-    return quality.cell_quality(read_table(spark, data_dir, SCORES), read_table(spark, data_dir, "dimension_list"))
+    return quality.cell_quality(read_wide(spark, data_dir), read_table(spark, data_dir, "dimension_list"))
 
 
 def unlisted_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -51,6 +51,15 @@ def parallelism(spark: SparkSession) -> int:
     return max(int(adaptive or spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def spread(files: DataFrame, key: str = "row_key") -> DataFrame:
+    """Deal out freshly read rows if they come in too few splits to keep the cores busy parsing them.
+
+    A table of any real size has splits enough, and is returned as it is.
+    """
+    n_cores = files.sparkSession.sparkContext.defaultParallelism
+    return files if 2 * files.select(key).rdd.getNumPartitions() > n_cores else files.repartition(n_cores, key)
+
+
 @contextmanager
 def settings(spark: SparkSession, overrides: Mapping[str, object]) -> Iterator[None]:
     """Override session settings for the duration of a block."""

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from peermatch.operators.attempts import stage_valid, valid
 from peermatch.operators.columns import require_columns
 from peermatch.operators.groups import qualify_judged
+from peermatch.session import spread
 from peermatch.sources.wide import TEXT_OPTIONS, judge_wide
 
 # The wide score table has no entry: its dimension columns are found in its files.
@@ -40,6 +41,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def read_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's score table, for a job that works on all its cells."""
+    return spread(read_table(spark, data_dir, SCORES))
+
+
 def read_as(spark: SparkSession, path: str, name: str, file_format: str = "parquet") -> DataFrame:
     """Read files of any format as one of the `SCHEMAS`, refusing them if they lack a column."""
     schema = StructType.fromDDL(SCHEMAS[name])
@@ -53,7 +59,7 @@ def read_as(spark: SparkSession, path: str, name: str, file_format: str = "parqu
 
 def read_judged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the folder's score table, as an attempt or with the reason why it is none."""
-    return judge_wide(read_table(spark, data_dir, SCORES))
+    return judge_wide(read_wide(spark, data_dir))
 
 
 def read_attempts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peermatch.operators.attempts import PERSON, VERDICT
-from peermatch.sources.dataset import SCORES, read_attempts, read_table
+from peermatch.session import spread
+from peermatch.sources.dataset import SCORES, read_attempts, read_table, read_wide
 from peermatch.sources.lines import parse_lines
 from peermatch.sources.raw_rows import decode
 from peermatch.sources.scans import LoadWindow, cell_values, scan
@@ -24,7 +25,7 @@ DEFAULT_LOOKBACK_DAYS = 7
 
 def scan_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every present cell of every score row, without the row key."""
-    return cell_values(read_table(spark, data_dir, SCORES))
+    return cell_values(read_wide(spark, data_dir))
 
 
 def scan_columns(
@@ -62,7 +63,7 @@ def scan_incremental(
 
 def decode_raw_rows(spark: SparkSession, data_dir: str, rejects: str | None = None) -> DataFrame:
     """Raw byte cells as text attempts. Rows that are not UTF-8 go whole to a rejects folder."""
-    decoded = stage(decode(read_table(spark, data_dir, "raw_score_rows")))
+    decoded = stage(decode(spread(read_table(spark, data_dir, "raw_score_rows"))))
     undecodable = decoded.where(F.col("bad_qualifier").isNotNull())
     AppendTable(spark, rejects or new_folder(spark, "rejects")).append(
         undecodable.select("row_key", "cells", F.lit("undecodable").alias("reason"), "bad_qualifier")
@@ -83,5 +84,5 @@ def score_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_attempts(spark: SparkSession, data_dir: str, rejects: str | None = None) -> DataFrame:
     """Quarantine the score rows that cannot be keyed or parsed, whole, and list their reasons."""
     quarantine = AppendTable(spark, rejects or new_folder(spark, "rejects"))
-    quarantine.append(rejected_rows(read_table(spark, data_dir, SCORES)))
+    quarantine.append(rejected_rows(read_wide(spark, data_dir)))
     return quarantine.read().select("row_key", *VERDICT)

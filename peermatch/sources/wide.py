@@ -13,6 +13,7 @@ from peermatch.functions.vectors import NAME_SEPARATOR
 from peermatch.operators.attempts import VERDICT, first_bad_cell, judge, judge_parsed
 from peermatch.operators.columns import quoted, require_columns
 from peermatch.rules import DEFAULT_RULES, Rules
+from peermatch.session import spread
 
 ID_COLUMNS = ["tenantid", "testid", "userid"]
 LOAD_TIME = "etlinserttime"
@@ -24,12 +25,13 @@ TEXT_OPTIONS = {"csv": {"header": True}, "json": {"primitivesAsString": True}}
 
 def read_scores(spark: SparkSession, source: str, file_format: str = "parquet") -> DataFrame:
     """Read a wide score table from files, or from the catalog if `source` is ``table:<name>``."""
-    if source.startswith(CATALOG_PREFIX):
+    in_catalog = source.startswith(CATALOG_PREFIX)
+    if in_catalog:
         scores = spark.table(source.removeprefix(CATALOG_PREFIX))
     else:
         scores = spark.read.load(source, file_format, **TEXT_OPTIONS.get(file_format, {}))
     require_columns(scores, ["row_key", *ID_COLUMNS], f"the score table {source}")
-    return scores
+    return scores if in_catalog else spread(scores)
 
 
 def stream_scores(spark: SparkSession, folder: str, file_format: str = "parquet") -> DataFrame:

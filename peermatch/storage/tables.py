@@ -17,7 +17,6 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from peermatch.operators.ordering import greatest_per_key
 from peermatch.session import parallelism, settings
@@ -101,10 +100,10 @@ class AppendTable(_VersionedFolder):
         """Add rows and return how many were added."""
         return 0 if self.has(label) else self._commit(rows, ADDITIONS, label)
 
-    def read(self, schema: StructType | None = None) -> DataFrame:
+    def read(self, schema: str | None = None) -> DataFrame:
         """The rows so far. Giving their `schema` spares a look at every file, and allows an empty table."""
         if schema is not None:
-            return self._read(self.versions(), schema.toDDL()).drop("version")
+            return self._read(self.versions(), schema).drop("version")
         folders = [str(self.path / version.folder) for version in self.versions()]
         if not folders:
             raise FileNotFoundError(f"nothing has been written to {self.path}")

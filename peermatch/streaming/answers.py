@@ -17,6 +17,10 @@ from peermatch.storage.scratch import measure
 from peermatch.storage.tables import AppendTable
 from peermatch.streaming.sinks import for_each_batch, without_repeats
 
+MATCHES = """change_id bigint, tenant_id string, test_id string, user_id string,
+    similar_user_id string, similarity double"""
+REPLIES = "request_id bigint, n_answers bigint, similar_user_ids array<string>, best_similarity double"
+
 
 def match_arrivals(
     feed: DataFrame,

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from peermatch.operators.results import DIRECTED_PAIR
 from peermatch.plans.scores import ScoreStore
 from peermatch.plans.store import ResultStore
-from peermatch.sources.dataset import SCORES, load_qualified, read_table
+from peermatch.sources.dataset import load_qualified, read_table, read_wide
 from peermatch.sources.wide import FIXED_COLUMNS, judge_wide
 from peermatch.storage.scratch import new_folder
 from peermatch.storage.tables import AppendTable, KeyedTable
-from peermatch.streaming.answers import answer_lookups, match_arrivals
+from peermatch.streaming.answers import MATCHES, REPLIES, answer_lookups, match_arrivals
 from peermatch.streaming.monitors import count_hourly_puts, track_tests
 from peermatch.streaming.replay import replay
 from peermatch.streaming.similarity import maintain_pairs
@@ -26,7 +26,7 @@ from peermatch.streaming.tables import ingest_scores, mutate_results
 def stream_score_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A copy of the score table, kept current from the stream of its changes."""
     out = out_dir or new_folder(spark, "score-ingest")
-    store = ScoreStore(spark, f"{out}/scores").load(read_table(spark, data_dir, SCORES))
+    store = ScoreStore(spark, f"{out}/scores").load(read_wide(spark, data_dir))
     replay(
         lambda feed: ingest_scores(feed, store, f"{out}/rejects", f"{out}/checkpoint"),
         [read_table(spark, data_dir, "score_changes")],
@@ -50,7 +50,7 @@ def stream_similar_people(spark: SparkSession, data_dir: str, out_dir: str | Non
     out = out_dir or new_folder(spark, "live-pairs")
     replay(
         lambda scores: maintain_pairs(judge_wide(scores), f"{out}/pairs", f"{out}/rejects", f"{out}/checkpoint"),
-        [read_table(spark, data_dir, SCORES)],
+        [read_wide(spark, data_dir)],
     )
     return KeyedTable.open(spark, f"{out}/pairs").read().select(*DIRECTED_PAIR, "similarity")
 
@@ -62,7 +62,7 @@ def stream_match_arrivals(spark: SparkSession, data_dir: str, out_dir: str | Non
         lambda feed: match_arrivals(feed, load_qualified(spark, data_dir), f"{out}/matches", f"{out}/checkpoint"),
         [read_table(spark, data_dir, "score_changes")],
     )
-    return AppendTable(spark, f"{out}/matches").read()
+    return AppendTable(spark, f"{out}/matches").read(MATCHES)
 
 
 def stream_lookup_answers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -73,7 +73,7 @@ def stream_lookup_answers(spark: SparkSession, data_dir: str, out_dir: str | Non
         lambda requests: answer_lookups(requests, stored, f"{out}/replies", f"{out}/checkpoint"),
         [read_table(spark, data_dir, "lookup_requests")],
     )
-    return AppendTable(spark, f"{out}/replies").read()
+    return AppendTable(spark, f"{out}/replies").read(REPLIES)
 
 
 def stream_group_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -81,7 +81,7 @@ def stream_group_status(spark: SparkSession, data_dir: str, out_dir: str | None
     out = out_dir or new_folder(spark, "test-status")
     replay(
         lambda scores: track_tests(judge_wide(scores), f"{out}/status", f"{out}/checkpoint"),
-        [read_table(spark, data_dir, SCORES)],
+        [read_wide(spark, data_dir)],
     )
     return KeyedTable.open(spark, f"{out}/status").read()
 

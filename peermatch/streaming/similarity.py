@@ -38,7 +38,7 @@ def maintain_pairs(
             return
         AppendTable(spark, rejects).append(invalid(batch).select("row_key", *PERSON, *VERDICT), label)
         new = valid(batch).select(*ATTEMPT_COLUMNS)
-        pairs.merge(_changes(new, history.read(new.schema), pairs.read(), rules), label)
+        pairs.merge(_changes(new, history.read(new.schema.toDDL()), pairs.read(), rules), label)
         history.append(new, label)
 
     return for_each_batch(judged.select(*ATTEMPT_COLUMNS, *VERDICT), checkpoint, update)
