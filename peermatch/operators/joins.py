@@ -12,6 +12,8 @@ from peermatch.storage.scratch import Measured, measure, stage
 
 # A key outside the heaviest 10,000 holds under a ten-thousandth of the rows.
 MAX_SALTED_KEYS = 10_000
+# Up to this many keys are worth naming in a filter, so that a scan can skip folders and files.
+FEW_KEYS = 64
 
 
 def fits_broadcast(table: Measured) -> bool:
@@ -23,6 +25,15 @@ def slice_of(spread_by: Sequence[str], n_slices: Column) -> Column:
     return F.pmod(F.xxhash64(*spread_by), n_slices).cast("int")
 
 
+def narrowed(rows: DataFrame, lookup: Measured, *columns: str) -> DataFrame:
+    """Ahead of an inner join with a tiny lookup, keep only the rows that have its values in these columns."""
+    if lookup.n_rows <= FEW_KEYS:
+        wanted = lookup.frame.select(*columns).collect()
+        for name in columns:
+            rows = rows.where(F.col(name).isin(list({row[name] for row in wanted})))
+    return rows
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame | Measured,

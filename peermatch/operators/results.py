@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peermatch.functions.keys import KEY_SEPARATOR, joined_key, key_salt, lookup_prefix, tenant_salt
+from peermatch.functions.keys import KEY_SEPARATOR, SALT_WIDTH, joined_key, key_salt, lookup_prefix, tenant_salt
 from peermatch.functions.numbers import parse_percent, percent_text
 from peermatch.operators.attempts import PERSON
+from peermatch.operators.joins import FEW_KEYS
 from peermatch.operators.pairs import mirrored
 from peermatch.operators.tiles import join_many
 from peermatch.rules import DEFAULT_RULES, Rules
+from peermatch.storage.scratch import Measured, measure
 
 DIRECTED_PAIR = [*PERSON, "similar_user_id"]
 KEY_PARTS = ["salt", *DIRECTED_PAIR]
@@ -65,12 +70,18 @@ def failed_puts(puts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return judge_puts(puts, rules).where("reason IS NOT NULL").distinct()
 
 
-def answers_by_prefix(stored: DataFrame) -> DataFrame:
-    """Every lookup `prefix` that a stored key starts with, and the answer that it gives.
+def answers_by_prefix(stored: DataFrame, asked: Measured) -> DataFrame:
+    """The `prefix`es that stored keys start with, at least those `asked` for, each with the answer that it gives.
 
     Ids may hold the separator, so a key is cut after its fourth separator and after each later
     one. That turns a search by prefix into an equi-join; nearly all keys give a single row.
+    If few prefixes are asked for, only their salts and ranges of keys are read.
     """
+    if asked.n_rows <= FEW_KEYS:
+        prefixes = {row.prefix for row in asked.frame.collect()}
+        stored = stored.where(reduce(or_, map(F.col("row_key").startswith, prefixes), F.lit(False)))
+        if "salt" in stored.columns:
+            stored = stored.where(F.col("salt").isin([prefix[:SALT_WIDTH] for prefix in prefixes]))
     n_prefix_parts = len(KEY_PARTS) - 1
     return (
         stored.withColumn("n_separators", F.size(F.split("row_key", KEY_SEPARATOR)) - 1)
@@ -91,8 +102,9 @@ def request_prefixes(requests: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
 
 def answer_requests(requests: DataFrame, stored: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row for each distinct request and each person stored as similar to the one asked for."""
-    asked = request_prefixes(requests, rules).where("prefix IS NOT NULL").distinct()
-    return join_many(answers_by_prefix(stored), asked, ["prefix"]).select("request_id", "similar_user_id", "similarity")
+    asked = measure(request_prefixes(requests, rules).where("prefix IS NOT NULL").distinct())
+    answers = join_many(answers_by_prefix(stored, asked), asked, ["prefix"])
+    return answers.select("request_id", "similar_user_id", "similarity")
 
 
 def similar_to(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from peermatch.operators.joins import fits_broadcast, join_lookup, slice_of
 from peermatch.session import TILE_ROWS, parallelism
-from peermatch.storage.scratch import measure
+from peermatch.storage.scratch import Measured, measure
 
 # Roles of rows. Visitors meet the residents of their key, who are either all members,
 # and then also meet each other, or all hosts.
@@ -104,12 +104,12 @@ def tile(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], owner:
     return Tiles(tiled, [*keys, "resident_slice", "visitor_slice"], n_tasks)
 
 
-def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def join_many(left: DataFrame, right: DataFrame | Measured, keys: Sequence[str]) -> DataFrame:
     """An inner many-to-many equi-join in which a key may be hot on both sides.
 
     `right` is measured and broadcast if it is small; otherwise the sides meet in tiles.
     """
-    measured = measure(right)
+    measured = right if isinstance(right, Measured) else measure(right)
     if fits_broadcast(measured):
         return left.join(F.broadcast(measured.frame), list(keys))
     both = left.withColumn("role", F.lit(VISITOR)).unionByName(measured.frame.withColumn("role", F.lit(HOST)), True)
@@ -120,5 +120,5 @@ def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
         values = (name for name in columns if name not in keys)
         return tiles.rows.where(F.col("role") == role).select(*tiles.keys, *values).repartition(n_tasks, *tiles.keys)
 
-    joined = side(VISITOR, left.columns).join(side(HOST, right.columns).hint("merge"), tiles.keys)
+    joined = side(VISITOR, left.columns).join(side(HOST, measured.frame.columns).hint("merge"), tiles.keys)
     return joined.drop(*(name for name in tiles.keys if name not in keys))

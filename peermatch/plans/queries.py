@@ -152,6 +152,11 @@ def repair_mirror_rows(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _copy_of_store(spark, data_dir, out_dir or new_folder(spark, "repair")).repair_mirrors()
 
 
+def repair_salts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Move the rows of a copy of the stored pairs that a wrong or missing salt hides from lookups."""
+    return _copy_of_store(spark, data_dir, out_dir or new_folder(spark, "resalt")).repair_salts()
+
+
 def failed_put_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pending puts that the store cannot take, with the reason."""
     return failed_puts(read_table(spark, data_dir, "pair_puts").select("put_id", "row_key", "similarity_text"))

@@ -13,11 +13,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peermatch.functions.keys import joined_key, key_salt, named_test, padded_user
+from peermatch.functions.keys import KEY_SEPARATOR, joined_key, key_salt, named_test, padded_user, tenant_salt
 from peermatch.functions.numbers import parse_percent, percent_text
 from peermatch.operators.attempts import PERSON, TEST
 from peermatch.operators.joins import join_lookup
-from peermatch.operators.results import failed_puts, judge_puts, typed_rows
+from peermatch.operators.results import KEY_PARTS, failed_puts, judge_puts, typed_rows
 from peermatch.rules import DEFAULT_RULES, Rules
 from peermatch.storage.scratch import stage
 from peermatch.storage.tables import DELETED, AppendTable, KeyedTable, Layout
@@ -122,6 +122,14 @@ class ResultStore:
         self.table.upsert(self._salted(repairs))
         return repairs
 
+    def repair_salts(self) -> DataFrame:
+        """Move the rows under a wrong or missing salt to their right key, where the newer row stays; return them."""
+        strays = stage(missalted_rows(self.read(), self.rules))
+        moves = f"stack(2, row_key, true, right_key, false) AS (row_key, {DELETED})"
+        actions = strays.selectExpr(moves, "similarity_text", "written_at")
+        self.table.merge_newest(self._salted(actions), [*PRECEDENCE, "similarity_text"])
+        return strays
+
     def _salted(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("salt", F.coalesce(key_salt("row_key", self.rules), F.lit(NO_SALT)))
 
@@ -171,6 +179,23 @@ def mirror_repairs(stored: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     )
 
 
+def missalted_rows(stored: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The rows that no lookup finds because their salt is ``wrong`` or ``missing``, with their `right_key`.
+
+    A key that is one part short and starts with a salt has lost something else, and is left alone.
+    """
+    n_parts = F.size(F.split("row_key", KEY_SEPARATOR))
+    lacks_salt = (n_parts == len(KEY_PARTS) - 1) & key_salt("row_key", rules).isNull()
+    ids = F.substring_index("row_key", KEY_SEPARATOR, 1 - len(KEY_PARTS))
+    return stored.select(
+        "row_key",
+        F.when(n_parts == len(KEY_PARTS), "wrong").when(lacks_salt, "missing").alias("fault"),
+        joined_key(tenant_salt(F.substring_index(ids, KEY_SEPARATOR, 1), rules), ids).alias("right_key"),
+        "similarity_text",
+        "written_at",
+    ).where("fault IS NOT NULL AND right_key != row_key")
+
+
 def _best_per_key(results: DataFrame) -> DataFrame:
     """Ids may hold the key separator, so different pairs can share a key; the highest value wins."""
     return results.groupBy("row_key").agg(F.max("similarity").alias("similarity"))

@@ -45,6 +45,16 @@ def blocking_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.sole_obstacles(load_qualified(spark, data_dir, "layout", "dimensions"))
 
 
+def blocking_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The abandoned or mis-scaled attempts that cost a whole test its results, and how much they cost."""
+    return runs.spoilers(load_attempts(spark, data_dir))
+
+
+def hiring_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether similar people get the same hiring decision more often than chance, by band of similarity."""
+    return runs.outcome_agreement(load_qualified(spark, data_dir), read_table(spark, data_dir, "hiring_labels"))
+
+
 def dimension_fill_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each dimension column is filled, unreadable or out of range, and by how many tenants."""
     return quality.cell_quality(read_wide(spark, data_dir), read_table(spark, data_dir, "dimension_list"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peermatch.functions.numbers import rank_value
@@ -31,6 +31,29 @@ def profile_tests(attempts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     )
 
 
+def spoilers(attempts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The attempts that keep a test from being compared, with `n_lost`, the high scorers it has without them.
+
+    The `fault` is ``short`` for too few scores, or ``stray_score`` for a score beyond ten points
+    in a test where at most half of the complete attempts have one.
+    """
+    is_short, is_beyond_ten = F.col("n_dims") < rules.min_dims, F.col("top_score") > rules.percent_above
+    is_mostly_percent = 2 * F.count_if(~is_short & is_beyond_ten) > F.count_if(~is_short)
+    n_high_percent = F.count_if(~is_short & (F.col("mean_score") >= rules.mean_percent))
+    n_high_ten = F.count_if(~is_short & ~is_beyond_ten & (F.col("mean_score") >= rules.mean_ten))
+    spoiled = attempts.groupBy(*TEST).agg(
+        is_mostly_percent.alias("is_mostly_percent"),
+        F.when(is_mostly_percent, F.count_if(is_short)).otherwise(F.count_if(is_short | is_beyond_ten)).alias("n"),
+        F.when(is_mostly_percent, n_high_percent).otherwise(n_high_ten).alias("n_lost"),
+    )
+    fault = F.when(is_short, "short").when(is_beyond_ten & ~F.col("is_mostly_percent"), "stray_score")
+    return (
+        join_lookup(attempts, spoiled.where("n > 0 AND n_lost > 1"), TEST, ["row_key"])
+        .select("row_key", *PERSON, fault.alias("fault"), F.col("n").alias("n_spoilers"), "n_lost")
+        .where("fault IS NOT NULL")
+    )
+
+
 def pair_workload(qualified: DataFrame) -> DataFrame:
     """How many pairs each test has in all, worked out from counts, and its share of the total."""
     per_test = (
@@ -78,9 +101,8 @@ def funnel(judged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 def similarity_bands(qualified: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The close pairs of each scale by whole-number `band` of similarity, with running totals."""
     pairs = close_pairs(qualified, rules, carry=["is_percent"], merge_copies=True)
-    band = F.floor(rank_value("similarity")).cast("int")
     bands = (
-        pairs.groupBy(F.col("is_percent_a").alias("is_percent"), band.alias("band"), *TEST)
+        pairs.groupBy(F.col("is_percent_a").alias("is_percent"), _band(), *TEST)
         .agg(F.sum("n_pairs").alias("n_pairs"))
         .groupBy("is_percent", "band")
         .agg(F.sum("n_pairs").alias("n_pairs"), F.count("*").alias("n_groups"))
@@ -90,6 +112,27 @@ def similarity_bands(qualified: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
     return bands.withColumn("n_at_or_above", F.sum("n_pairs").over(downwards))
 
 
+def outcome_agreement(qualified: DataFrame, labels: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """By `band` of similarity, how many close pairs got the same hiring decision, and how many would by chance.
+
+    Chance is the share of agreement among all pairs of different people's decided attempts in the test.
+    """
+    decided = stage(qualified.join(labels.where("hired IS NOT NULL"), "row_key").drop("group_size"))
+    people = decided.groupBy(*PERSON).agg(F.expr("sum(double(hired)) AS yes"), F.expr("sum(double(NOT hired)) AS no"))
+    n_disagreeing = "2 * (sum(yes) * sum(no) - sum(yes * no))"
+    n_possible = "pow(sum(yes + no), 2) - sum(pow(yes + no, 2))"
+    tests = people.groupBy(*TEST).agg(
+        F.expr("bigint(sum(yes + no)) AS group_size"), F.expr(f"1 - try_divide({n_disagreeing}, {n_possible}) chance")
+    )
+    rated = join_lookup(decided, tests, TEST, ["row_key"], reused=True)
+    pairs = close_pairs(rated, rules, carry=["is_percent", "hired", "chance"], merge_copies=True)
+    return pairs.groupBy(F.col("is_percent_a").alias("is_percent"), _band()).agg(
+        F.expr("sum(n_pairs) AS n_pairs"),
+        F.expr("sum(if(hired_a = hired_b, n_pairs, 0)) AS n_agreeing"),
+        F.expr("sum(n_pairs * chance_a) AS n_by_chance"),
+    )
+
+
 def sole_obstacles(qualified: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How often each dimension is the only one on which a pair breaks the cap, and by how much."""
     by_position = (
@@ -107,3 +150,7 @@ def sole_obstacles(qualified: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
             (F.sum("total_diff") / F.sum("n")).alias("mean_diff"),
         )
     )
+
+
+def _band() -> Column:
+    return F.floor(rank_value("similarity")).cast("int").alias("band")

@@ -31,10 +31,11 @@ GRAPH_BLOCK_PAIRS = Limit("spark.peermatch.graphBlockPairs", 1_000_000)
 # About this many scores of one questionnaire are packed into a matrix.
 MATRIX_CELLS = Limit("spark.peermatch.matrixCells", 65_536)
 
-# Settings that must be made before a session starts. Jobs here run many short plans: the first keeps
-# their generated classes from being compiled again, the second skips a stack trace per column.
+# Settings that must be made before a session starts. Jobs here run many short plans: the first two keep
+# their generated classes from being compiled again, the last skips a stack trace per column.
 STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -20,9 +20,12 @@ class SharedPath:
     def __truediv__(self, child: str) -> SharedPath:
         return SharedPath(self._spark, f"{self._text}/{child}")
 
+    def _java(self, class_name: str):
+        return getattr(self._spark._jvm, class_name)
+
     @cached_property
     def _path(self):
-        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
+        return self._java("org.apache.hadoop.fs.Path")(self._text)
 
     @cached_property
     def _file_system(self):
@@ -35,7 +38,12 @@ class SharedPath:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._path))
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._file_system.listStatus(self._path))
+        if not len(paths):
+            return []
+        # Fetched as one text, "{path,path}", since a call per entry would be slow for a long history.
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(f",{listing[1:-1]}".split(f",{paths[0].getParent()}/")[1:])
 
     def read_text(self) -> str:
         stream = self._file_system.open(self._path)

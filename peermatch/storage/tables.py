@@ -23,10 +23,10 @@ from peermatch.session import parallelism, settings
 from peermatch.storage.files import SharedPath
 from peermatch.storage.scratch import measure
 
-# A write replaces all rows, adds rows under new keys, or changes any keys.
-SNAPSHOT, ADDITIONS, CHANGES = "snapshot", "additions", "changes"
+# A write replaces all rows, adds rows under new keys, changes any keys, or sums up the changes so far.
+SNAPSHOT, ADDITIONS, CHANGES, ALL_CHANGES = "snapshot", "additions", "changes", "allchanges"
 DELETED = "is_deleted"
-# Change sets are folded in once there are this many, or a few that outgrow the snapshot.
+# Many change sets are folded into one; a few that outgrow the snapshot, into a new snapshot.
 MANY_CHANGE_SETS, FEW_CHANGE_SETS = 30, 4
 
 
@@ -131,8 +131,8 @@ class KeyedTable(_VersionedFolder):
     """A table with one row per key that takes upserts and deletes.
 
     The first write is a snapshot. Later writes store only the changed keys, so their cost
-    follows the batch and not the table; readers lay them over the snapshot. Once they
-    outgrow it, they are folded into a new snapshot.
+    follows the batch and not the table; readers lay them over the snapshot, which is
+    rewritten only once they outgrow it.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout) -> None:
@@ -188,8 +188,10 @@ class KeyedTable(_VersionedFolder):
             return self._write_arranged(entries, SNAPSHOT, label)
         n_rows = self._commit(entries.sortWithinPartitions(*self.layout.sort_by), CHANGES, label)
         snapshot, change_sets = self._live_versions()
-        if len(change_sets) >= (FEW_CHANGE_SETS if _n_rows(change_sets) > _n_rows(snapshot) else MANY_CHANGE_SETS):
+        if len(change_sets) >= FEW_CHANGE_SETS and _n_rows(change_sets) > _n_rows(snapshot):
             self.compact()
+        elif len(change_sets) >= MANY_CHANGE_SETS:
+            self._commit(self._latest(change_sets).sortWithinPartitions(*self.layout.sort_by), ALL_CHANGES, "")
         return n_rows
 
     def merge_newest(self, changes: DataFrame, order: Sequence[str], label: str = "") -> int:
@@ -226,27 +228,32 @@ class KeyedTable(_VersionedFolder):
 
     def _live_versions(self) -> tuple[list[Version], list[Version]]:
         """The latest snapshot with its additions, and the change sets after it."""
-        versions = self.versions()
-        start = max((place for place, version in enumerate(versions) if version.kind == SNAPSHOT), default=0)
-        snapshot = [version for version in versions[start:] if version.kind != CHANGES]
-        return snapshot, versions[start + len(snapshot) :]
+        versions = _from_last(SNAPSHOT, self.versions())
+        snapshot = [version for version in versions if version.kind in (SNAPSHOT, ADDITIONS)]
+        return snapshot, _from_last(ALL_CHANGES, versions[len(snapshot) :])
 
     def _entries(self) -> DataFrame:
         """The latest entry of each key, deleted ones included."""
-        columns = {**self.layout.columns, DELETED: "boolean"}
-        schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
         parts, change_sets = self._live_versions()
         if self._listed_snapshot is None or self._listed_snapshot[0] != parts:
-            self._listed_snapshot = parts, self._read(parts, schema).selectExpr(*columns)
+            self._listed_snapshot = parts, self._stored(parts).drop("version")
         snapshot = self._listed_snapshot[1]
-        change_sets = [version for version in change_sets if version.n_rows]
-        if not change_sets:
+        if not _n_rows(change_sets):
             return snapshot
-        changed = self._read(change_sets, schema)
-        untouched = snapshot.join(changed.select(*self.layout.key), self.layout.key, "left_anti")
+        untouched = snapshot.join(self._stored(change_sets).select(*self.layout.key), self.layout.key, "left_anti")
+        return self._latest(change_sets).unionByName(untouched)
+
+    def _latest(self, change_sets: Sequence[Version]) -> DataFrame:
+        """The latest entry of each key that some change sets hold."""
+        entries = self._stored(change_sets)
         if len(change_sets) > 1:
-            changed = greatest_per_key(changed, self.layout.key, ["version"])
-        return changed.select(*columns).unionByName(untouched)
+            entries = greatest_per_key(entries, self.layout.key, ["version"])
+        return entries.select(*self.layout.columns, DELETED)
+
+    def _stored(self, versions: Sequence[Version]) -> DataFrame:
+        columns = {**self.layout.columns, DELETED: "boolean"}
+        schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
+        return self._read(versions, schema).selectExpr(*columns, "version")
 
     def _conform(self, changes: DataFrame) -> DataFrame:
         """The table's columns in order; those that `changes` lacks are null."""
@@ -265,6 +272,12 @@ class KeyedTable(_VersionedFolder):
         return self._commit(arranged, kind, label, self.layout.partition_by)
 
 
+def _from_last(kind: str, versions: list[Version]) -> list[Version]:
+    """The last version of a kind and those after it; all of them if there is none."""
+    start = max((place for place, version in enumerate(versions) if version.kind == kind), default=0)
+    return versions[start:]
+
+
 def _n_rows(versions: Sequence[Version]) -> int:
     return sum(version.n_rows for version in versions)
 

@@ -81,12 +81,13 @@ def answer_lookups(
     A batch gathers only the lists that it asks for, each once however often it is asked for.
     """
     table = AppendTable(requests.sparkSession, target)
-    answers = answers_by_prefix(stored).where("similarity IS NOT NULL")
 
     def answer(batch: DataFrame, label: str) -> None:
         asked = request_prefixes(batch, rules)
+        prefixes = measure(asked.select("prefix").dropna().distinct())
+        answers = answers_by_prefix(stored, prefixes).where("similarity IS NOT NULL")
         lists = (
-            join_lookup(answers, asked.select("prefix").distinct(), ["prefix"], ["similar_user_id"], "left_semi")
+            join_lookup(answers, prefixes, ["prefix"], ["similar_user_id"], "left_semi")
             .groupBy("prefix")
             .agg(
                 F.expr("sort_array(collect_list(struct(-similarity, similar_user_id))).similar_user_id AS people"),

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from peermatch.functions.keys import tenant_salt
 from peermatch.operators.attempts import ATTEMPT_COLUMNS, PERSON, TEST, VERDICT, invalid, valid
 from peermatch.operators.groups import group_facts, passes_dimension_gate, qualify
-from peermatch.operators.joins import join_lookup
+from peermatch.operators.joins import join_lookup, narrowed
 from peermatch.operators.pairs import best_per_person_pair, close_pairs_added, matches
 from peermatch.operators.results import KEY_PARTS, result_rows
 from peermatch.plans.publish import PAIR_TABLE
@@ -39,14 +40,16 @@ def maintain_pairs(
         AppendTable(spark, rejects).append(invalid(batch).select("row_key", *PERSON, *VERDICT), label)
         new = valid(batch).select(*ATTEMPT_COLUMNS)
         pairs.merge(_changes(new, history.read(new.schema.toDDL()), pairs.read(), rules), label)
-        history.append(new, label)
+        history.append(new.sortWithinPartitions(*TEST), label)
 
     return for_each_batch(judged.select(*ATTEMPT_COLUMNS, *VERDICT), checkpoint, update)
 
 
 def _changes(new: DataFrame, old: DataFrame, stored: DataFrame, rules: Rules) -> DataFrame:
     """The upserts and deletes that `new` attempts make to the `stored` pairs of the `old` ones."""
-    peers = join_lookup(old, new.select(*TEST).distinct(), TEST, ["row_key"], "left_semi", reused=True)
+    touched = measure(new.select(*TEST).distinct().withColumn("salt", tenant_salt("tenant_id", rules)))
+    old, stored = narrowed(old, touched, *TEST), narrowed(stored, touched, "salt", *TEST)
+    peers = join_lookup(old, touched, TEST, ["row_key"], "left_semi", reused=True)
     attempts = new.withColumn("is_new", F.lit(True)).unionByName(peers.withColumn("is_new", F.lit(False)))
     was_percent = F.bool_or(~F.col("is_new") & (F.col("top_score") > rules.percent_above))
     is_upset = ~passes_dimension_gate(rules) | ~F.col("is_percent").eqNullSafe(F.col("was_percent"))

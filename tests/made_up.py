@@ -202,7 +202,9 @@ def _stored_pairs(chance: random.Random) -> list[dict]:
         if chance.random() < 0.4
     ]
     keys += [f"064_123456_big_copied***_{number}******" for number in range(100, 160)] + ODD_KEYS
-    return [{"row_key": key, "similarity_text": _value(chance), "written_at": _instant(chance)} for key in keys]
+    rows = [{"row_key": key, "similarity_text": _value(chance), "written_at": _instant(chance)} for key in keys]
+    stray = {"similarity_text": "81%", "written_at": JULY + timedelta(minutes=75)}
+    return rows + [{"row_key": salt + key[4:], **stray} for key in keys[:8] for salt in ("", "200_")]
 
 
 def _puts(chance: random.Random, keys: list[str]) -> list[dict]:

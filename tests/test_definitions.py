@@ -1,10 +1,13 @@
 """Every query that has a SQL definition returns exactly what that states."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from peermatch.catalog import named_queries
 from peermatch.definitions import has_definition
-from tests.support import ODD, SAMPLE, SPLIT, assert_same_rows, on
+from peermatch.session import settings
+from tests.support import ODD, SAMPLE, SPLIT, TIGHT_LIMITS, Case, assert_same_rows, sample_data
 
 # Between them, these take every path that the defined queries have for hot keys and huge tests.
 SPLITTING_QUERIES = [
@@ -27,17 +30,27 @@ SPLITTING_QUERIES = [
     "stream_match_arrivals",
     "stream_similar_people",
 ]
+RUNS = [(query, data) for data in (SAMPLE, ODD) for query in named_queries() if has_definition(query)]
+RUNS += [(query, SPLIT) for query in SPLITTING_QUERIES]
 
 
-@on(SAMPLE, ODD)
-@pytest.mark.parametrize("query", [name for name in named_queries() if has_definition(name)])
-def test_query_returns_what_its_definition_states(case, query):
-    expected = case.expected(query)
-    assert len(expected), "the data must give the query something to find"
-    assert_same_rows(case.run(query), expected)
+@pytest.fixture(scope="module")
+def results(request, spark, odd_data):
+    """The found and expected rows of the selected runs. Several go at once, as one leaves most cores idle."""
+
+    def run(query, data):
+        case = Case(spark.newSession(), sample_data("sf0.01") if data == SAMPLE else odd_data)
+        with settings(case.spark, TIGHT_LIMITS if data == SPLIT else {}):
+            return case.run(query).toArrow(), case.expected(query)
 
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(6) as pool:
+        yield {(params["query"], params["data"]): pool.submit(run, **params) for params in selected}
+        pool.shutdown(cancel_futures=True)
 
-@on(SPLIT)
-@pytest.mark.parametrize("query", SPLITTING_QUERIES)
-def test_splitting_hot_keys_changes_no_row(case, query):
-    assert_same_rows(case.run(query), case.expected(query))
+
+@pytest.mark.parametrize("query, data", RUNS)
+def test_query_returns_what_its_definition_states(results, query, data):
+    found, expected = results[query, data].result()
+    assert len(expected), "the data must give the query something to find"
+    assert_same_rows(found, expected)

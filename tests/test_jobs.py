@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from peermatch import Rules
-from peermatch.operators.results import result_rows, similar_to
+from peermatch.operators.results import answer_requests, result_rows, similar_to
 from peermatch.plans.publish import (
     FINISHED,
     NOT_STARTED,
@@ -78,6 +79,15 @@ def test_a_lookup_reads_one_salt_and_one_range_of_keys(case, out):
     assert "= 064)]" in plan and "StringStartsWith(row_key,064_123456_null_12*******_)" in plan
 
 
+def test_a_few_requests_read_only_their_salts_and_ranges_of_keys(case, out):
+    store = ResultStore(case.spark, out).load(table_of(case, "stored_pairs"))
+    answers = answer_requests(table_of(case, "lookup_requests").where("request_id < 30"), store.table.read())
+    expected = case.spark.createDataFrame(case.expected("similar_to_lookup")).where("request_id < 30")
+    assert re.search(r"PartitionFilters: \[salt#.*PushedFilters: .*StringStartsWith", plan_of(answers))
+    assert not expected.isEmpty()
+    assert_same_rows(answers, expected)
+
+
 @pytest.mark.parametrize(
     "query, reasons",
     [
@@ -183,6 +193,16 @@ def test_a_second_repair_finds_nothing(case, out):
     assert ResultStore(case.spark, f"{out}/store").repair_mirrors().isEmpty()
 
 
+def test_a_row_with_a_faulty_salt_moves_to_its_key_unless_a_newer_row_is_there(case, out):
+    expected = {row["row_key"]: key_of(row, "written_at", "similarity_text") for row in case.sql("FROM stored_pairs")}
+    for stray in case.rows("repair_salts", out_dir=out):
+        moved = expected.pop(stray["row_key"])
+        expected[stray["right_key"]] = max(moved, expected.get(stray["right_key"], moved))
+    store = ResultStore(case.spark, f"{out}/store")
+    assert_rows(store.read(), [(key, text, time) for key, (time, text) in expected.items()])
+    assert store.repair_salts().isEmpty()
+
+
 def test_a_purge_deletes_just_the_keys_that_it_returns(case, out):
     purged = case.run("purge_departed_people", out_dir=out)
     expected = table_of(case, "stored_pairs").join(purged, "row_key", "left_anti")

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from peermatch.storage.scratch import CHECKPOINT_SETTING, measure, scratch_scope, stage
-from peermatch.storage.tables import DELETED, SNAPSHOT, AppendTable, KeyedTable, Layout
+from peermatch.storage.tables import ALL_CHANGES, CHANGES, DELETED, SNAPSHOT, AppendTable, KeyedTable, Layout
 from tests.support import assert_rows
 
 LAYOUT = Layout({"part": "string", "id": "int", "time": "int"}, ["part", "id"], ["id"], ["part"])
@@ -32,15 +32,18 @@ def table(spark, tmp_path):
     return KeyedTable.create(spark, str(tmp_path / "table"), LAYOUT)
 
 
-def test_merges_behave_like_a_dictionary_across_compactions(spark, table):
+@pytest.mark.parametrize("n_first, folded_into", [(8, SNAPSHOT), (200, ALL_CHANGES)])
+def test_merges_behave_like_a_dictionary_across_compactions(spark, table, monkeypatch, n_first, folded_into):
+    monkeypatch.setattr("peermatch.storage.tables.MANY_CHANGE_SETS", 5)
     chance, model = random.Random(1), {}
     for time in range(8):
-        batch = [(key, time, chance.random() < 0.3) for key in chance.sample(range(20), 8)]
+        keys = chance.sample(range(20), 8) if time else range(n_first)
+        batch = [(key, time, chance.random() < 0.3) for key in keys]
         table.merge(entries(spark, *batch))
         model |= {key: None if is_deleted else time for key, time, is_deleted in batch}
         expected = [(f"00{key % 3}", key, time) for key, time in model.items() if time is not None]
         assert_rows(table.read(), expected)
-    assert [version.kind for version in table.versions()].count(SNAPSHOT) > 1
+    assert [version.kind for version in table.versions() if version.kind != CHANGES] == [SNAPSHOT, folded_into]
 
 
 def test_the_newest_change_wins_in_any_order_even_after_compaction(spark, table):
