@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peermatch.graph.clusters import roots_by_joins, roots_in_task
-from peermatch.graph.solver import SOMEBODY, Algorithm, LocalGraph, from_senders, solve, to_receivers
+from peermatch.graph.solver import SOMEBODY, Algorithm, LocalGraph, by_receiver, from_senders, solve, to_receivers
 from peermatch.operators.attempts import PERSON, TEST
 from peermatch.operators.joins import join_lookup
 from peermatch.storage.scratch import Measured, measure, stage
@@ -90,7 +90,7 @@ def _by_joins(people: Measured, links: DataFrame) -> DataFrame:
         nodes = members.frame.groupBy(F.col("node").alias("id"), "first_id", "test_volume").agg(
             F.expr("double(sum(n_similar)) AS volume")
         )
-        merged = measure(_move_by_joins(nodes, stage(weights)), n_merged=F.expr("count_if(merged != node)"))
+        merged = measure(_move_by_joins(nodes, by_receiver(weights)), n_merged=F.expr("count_if(merged != node)"))
         if not merged.figures["n_merged"]:
             break
         moved_on = join_lookup(members.frame, merged, ["node"], ["id"]).drop("node").withColumnRenamed("merged", "node")

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peermatch.graph.solver import Algorithm, LocalGraph, from_senders, solve
+from peermatch.graph.solver import Algorithm, LocalGraph, from_senders, solve, to_receivers
 from peermatch.operators.attempts import PERSON
 from peermatch.storage.scratch import Measured, measure
 
+# The levels at which an estimate is tried: this much below it, and these shares of it.
+DROPS = (0, 1, 2, 3, 5, 8, 12)
+SHARES = (0.95, 0.9, 0.8, 0.7, 0.5, 0.25, 0.05)
+
 
 def cores(pairs: DataFrame) -> DataFrame:
     """Each paired person's `core_number`: the largest k for which they are in a set where all have k links."""
@@ -33,15 +37,19 @@ def _in_task(graph: LocalGraph) -> dict[str, np.ndarray]:
 
 
 def _by_joins(people: Measured, links: DataFrame) -> DataFrame:
-    """Lower each estimate to the h-index of the partners' estimates until none falls (Montresor et al., 2013)."""
+    """Lower each estimate towards the h-index of the partners' estimates until none falls (Montresor et al., 2013).
+
+    Whatever the level, the h-index is below it or at most the number of partners who reach it. So a
+    few counters per person stand in for a sorted list. As the estimate itself is among the levels,
+    it stops falling only once it is exact.
+    """
+    levels = [*(f"own - {drop}" for drop in DROPS), *(f"int(own * {share}D)" for share in SHARES)]
+    bounds = ", ".join(f"greatest({level} - 1, sum(int(core_number >= {level})))" for level in levels)
     state, last_total = people.select("id", "int(n_similar) AS core_number"), None
-    # The window runs over distinct estimates, of which there are about the root of the number of links at most.
-    n_at_least = F.sum("count").over(Window.partitionBy("id").orderBy(F.desc("core_number")))
     while True:
-        heard = from_senders(links, state).groupBy(F.col("dst").alias("id"), "core_number").count()
-        supported = heard.select("id", F.least("core_number", n_at_least).cast("int").alias("supported"))
-        lowered = supported.groupBy("id").agg(F.max("supported").alias("core_number"))
-        state = measure(lowered, total=F.sum("core_number"))
+        messages = to_receivers(from_senders(links, state), state.select("id", "core_number AS own"))
+        lowered = messages.groupBy("dst", "own").agg(F.expr(f"int(least(own, {bounds})) AS core_number"))
+        state = measure(lowered.selectExpr("dst AS id", "core_number"), total=F.sum("core_number"))
         if state.figures["total"] == last_total:
             return state.frame
         last_total = state.figures["total"]

@@ -24,7 +24,7 @@ from peermatch.operators.blocks import dense_ranks, map_blocks, ranges
 from peermatch.operators.joins import join_lookup
 from peermatch.operators.ordering import with_global_rank
 from peermatch.operators.pairs import PERSON_PAIR, mirrored
-from peermatch.session import GRAPH_BLOCK_PAIRS
+from peermatch.session import GRAPH_BLOCK_PAIRS, parallelism
 from peermatch.storage.scratch import Measured, measure, stage
 
 # The type of a result column that holds a person's number; it is returned as their id.
@@ -77,6 +77,12 @@ def solve(pairs: DataFrame, algorithm: Algorithm, merits: DataFrame | None = Non
     return _solve_in_tasks(few, algorithm).unionByName(_solve_by_joins(many, algorithm))
 
 
+def by_receiver(links: DataFrame) -> DataFrame:
+    """Stage links in order of `dst`, so that the messages to one person are combined before a shuffle."""
+    ranged = links.repartitionByRange(parallelism(links.sparkSession), "dst", "src")
+    return stage(ranged.sortWithinPartitions("dst", "src"))
+
+
 def from_senders(links: DataFrame, senders: Measured, how: str = "inner") -> DataFrame:
     """The links whose `src` is the `id` of a sender, with the sender's other columns."""
     return join_lookup(links, senders.view(senders.frame.withColumnRenamed("id", "src")), ["src"], ["dst"], how)
@@ -136,7 +142,8 @@ def _solve_by_joins(rows: DataFrame, algorithm: Algorithm) -> DataFrame:
     for side in "ab":
         numbers = people.select(*TEST, f"user_id AS user_{side}", f"id AS {side}")
         links = join_lookup(links, numbers, [*TEST, f"user_{side}"], PERSON_PAIR, reused=True)
-    results = stage(algorithm.by_joins(people, stage(links.selectExpr("stack(2, a, b, b, a) AS (src, dst)", "weight"))))
+    links = links.selectExpr("stack(2, a, b, b, a) AS (src, dst)", "weight")
+    results = stage(algorithm.by_joins(people, by_receiver(links)))
 
     for name in (name for name, kind in algorithm.columns.items() if kind == SOMEBODY):
         named = join_lookup(results, people.select(f"id AS {name}", "user_id"), [name], ["id"], reused=True)

@@ -37,6 +37,8 @@ PRIOR_RETAKES = 20
 EVEN_SHARE = 0.5
 # The share of matching strangers is met to within one part in this many.
 N_QUANTILES = 1000
+# The limit lies a hair beyond the pair that sets it, lest rounding decide whether that pair matches.
+LIMIT_MARGIN = 1 + 1e-6
 
 
 def example_gaps(attempts: DataFrame) -> DataFrame:
@@ -78,7 +80,7 @@ def learn_metric(attempts: DataFrame, gaps: DataFrame, hiring: HiringModel, rule
     constants = (
         _pairs(join_lookup(gaps.where("NOT is_retake"), weights, DIMENSION, ["row_key"]), rules)
         .groupBy("is_percent")
-        .agg(F.try_divide(_reach(rules), F.expr(limit)).alias("learned"))
+        .agg(F.try_divide(_reach(rules), F.expr(limit) * LIMIT_MARGIN).alias("learned"))
     )
     return weights.frame.join(constants, "is_percent", "left").select(
         *DIMENSION,

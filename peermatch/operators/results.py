@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from peermatch.functions.keys import KEY_SEPARATOR, SALT_WIDTH, joined_key, key_salt, lookup_prefix, tenant_salt
 from peermatch.functions.numbers import parse_percent, percent_text
 from peermatch.operators.attempts import PERSON
+from peermatch.operators.columns import computed_once
 from peermatch.operators.joins import FEW_KEYS
 from peermatch.operators.pairs import mirrored
 from peermatch.operators.tiles import join_many
@@ -45,10 +46,9 @@ def typed_rows(stored: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
     is_ok = F.col("status") == "ok"
     typed = {**part, "similarity": F.col("similarity")}
+    parsed = {"parts": F.split("row_key", KEY_SEPARATOR), "similarity": parse_percent(F.col("similarity_text"))}
     return (
-        stored.withColumn("parts", F.split("row_key", KEY_SEPARATOR))
-        .withColumn("similarity", parse_percent(F.col("similarity_text")))
-        .withColumn("status", status)
+        computed_once(stored.withColumns(parsed).withColumn("status", status), "status")
         .withColumns({name: F.when(is_ok, value) for name, value in typed.items()})
         .drop("parts")
     )

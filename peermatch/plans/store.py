@@ -17,9 +17,9 @@ from peermatch.functions.keys import KEY_SEPARATOR, joined_key, key_salt, named_
 from peermatch.functions.numbers import parse_percent, percent_text
 from peermatch.operators.attempts import PERSON, TEST
 from peermatch.operators.joins import join_lookup
-from peermatch.operators.results import KEY_PARTS, failed_puts, judge_puts, typed_rows
+from peermatch.operators.results import DIRECTED_PAIR, KEY_PARTS, failed_puts, judge_puts, typed_rows
 from peermatch.rules import DEFAULT_RULES, Rules
-from peermatch.storage.scratch import stage
+from peermatch.storage.scratch import measure, stage
 from peermatch.storage.tables import DELETED, AppendTable, KeyedTable, Layout
 
 log = logging.getLogger(__name__)
@@ -140,18 +140,15 @@ class ResultStore:
 
 def departed_pairs(stored: DataFrame, scores: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The well-formed stored rows in which the `user`, the `similar_user` or `both` have `departed`."""
-    present = scores.select(
-        F.col("tenantid").alias("tenant_id"),
-        named_test("testid").alias("test_id"),
-        padded_user("userid", rules).alias("user_id"),
-    ).distinct()
-    mentions = (
-        typed_rows(stored, rules)
-        .where("status = 'ok'")
-        .selectExpr("row_key", *TEST, "stack(2, user_id, 'user', similar_user_id, 'similar_user') AS (user_id, side)")
+    people = scores.select(F.col("tenantid"), named_test("testid"), padded_user("userid", rules)).toDF(*PERSON)
+    present = measure(people.distinct())
+    pairs = typed_rows(stored, rules).where("status = 'ok'").select("row_key", *DIRECTED_PAIR)
+    for side in ("user", "similar_user"):
+        marks = present.select(*TEST, f"user_id AS {side}_id", f"true AS has_{side}")
+        pairs = join_lookup(pairs, marks, [*TEST, f"{side}_id"], ["row_key"], "left", reused=side == "user")
+    return pairs.where("has_user IS NULL OR has_similar_user IS NULL").selectExpr(
+        "row_key", "CASE WHEN has_user THEN 'similar_user' WHEN has_similar_user THEN 'user' ELSE 'both' END departed"
     )
-    absent = join_lookup(mentions, present, PERSON, ["row_key"], "left_anti")
-    return absent.groupBy("row_key").agg(F.expr("if(count(*) = 2, 'both', min(side)) AS departed"))
 
 
 def mirror_repairs(stored: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -41,9 +42,15 @@ STARTUP_SETTINGS = {
 
 
 def build_session(app_name: str = "peermatch") -> SparkSession:
-    """Get the active session or start one; sizing comes from ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS)
-    return SparkSession.getActiveSession() or builder.getOrCreate()
+    """Get the active session or start one. Whatever ``spark-submit`` sets has precedence."""
+    if active := SparkSession.getActiveSession():
+        return active
+    # The submitted settings can be seen only once the JVM is connected.
+    SparkContext._ensure_initialized()
+    conf = SparkConf().setAppName(app_name)
+    for key, value in {**STARTUP_SETTINGS, "spark.ui.enabled": "false"}.items():
+        conf.setIfMissing(key, value)
+    return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
 def parallelism(spark: SparkSession) -> int:

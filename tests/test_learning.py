@@ -15,7 +15,19 @@ from peermatch.learning.imputation import impute
 from peermatch.operators.groups import with_scale
 from peermatch.sources.dataset import SCORES, load_attempts, read_table, table_path
 from peermatch.storage.tables import AppendTable
-from tests.support import ODD, SAMPLE, SPLIT, Case, assert_rows, assert_same_rows, grouped, key_of, on, sample_data
+from tests.support import (
+    ODD,
+    SAMPLE,
+    SPLIT,
+    Case,
+    assert_rows,
+    assert_same_rows,
+    grouped,
+    key_of,
+    on,
+    sample_data,
+    score_table,
+)
 
 
 def held_out(row: dict) -> bool:
@@ -108,6 +120,16 @@ def test_oddness_is_the_mahalanobis_distance_per_dimension(case):
     assert_rows(case.run("flag_unusual_attempts"), expected)
 
 
+def test_one_absurd_score_is_flagged_and_stops_no_model(spark, tmp_path):
+    scores = np.random.default_rng(0).normal(70, 9, (60, 10)).round(1)
+    scores[7, 3] = -1e308
+    table = score_table(spark, [("1", "t", user, row) for user, row in enumerate(scores)])
+    table.write.parquet(table_path(tmp_path, SCORES))
+    case = Case(spark, str(tmp_path))
+    assert case.run("flag_unusual_attempts").where("row_key = '7'").first().is_unusual
+    assert case.run("learn_score_components").where("component = 1 AND qualifier = 'D_003'").first().loading == 1
+
+
 def test_imputation_fills_the_right_cells_and_beats_the_mean(case, tmp_path):
     rows = grouped(case.rows("impute_missing_scores", out_dir=str(tmp_path)), "row_key", "qualifier", "cell_kind")
     errors = []
