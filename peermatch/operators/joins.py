@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from peermatch.session import BROADCAST_BYTES, HOT_KEY_ROWS
 from peermatch.storage.scratch import Measured, measure, stage
 
-# A key outside the heaviest 10,000 holds under a ten-thousandth of the rows.
-MAX_SALTED_KEYS = 10_000
+# What a row costs in a broadcast hash table, beyond its values.
+HASHED_ROW_BYTES = 64
 # Up to this many keys are worth naming in a filter, so that a scan can skip folders and files.
 FEW_KEYS = 64
 
 
 def fits_broadcast(table: Measured) -> bool:
-    return table.n_bytes <= BROADCAST_BYTES.of(table.frame.sparkSession)
+    return table.n_bytes + HASHED_ROW_BYTES * table.n_rows <= BROADCAST_BYTES.of(table.frame.sparkSession)
 
 
 def slice_of(spread_by: Sequence[str], n_slices: Column) -> Column:
@@ -41,35 +41,42 @@ def join_lookup(
     spread_by: Sequence[str],
     how: str = "inner",
     reused: bool = False,
+    key_size: str | None = None,
 ) -> DataFrame:
     """Join `rows` to a table with one row per key.
 
     The lookup is measured first and broadcast if it is small. Otherwise both sides are
     shuffled, with the rows of each hot key spread over slices by their `spread_by` columns
     and the key's lookup row copied to every slice. A shuffled result that will be `reused`
-    is staged.
+    is staged. If the lookup knows each key's number of rows, naming that column as
+    `key_size` saves a pass over them.
     """
     lookup = lookup if isinstance(lookup, Measured) else measure(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup.frame), list(keys), how)
-    joined = _salted_join(rows, lookup.frame, list(keys), spread_by, how)
-    return stage(joined) if reused else joined
-
-
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], spread_by: Sequence[str], how: str) -> DataFrame:
-    key_hash = F.xxhash64(*keys)
+    counted, size = (lookup.frame, F.sum(key_size)) if key_size else (rows, F.count("*"))
     hot_keys = measure(
-        rows.groupBy(key_hash.alias("_key_hash"))
-        .agg(F.ceil(F.count("*") / HOT_KEY_ROWS.of(rows.sparkSession)).cast("int").alias("_n_slices"))
+        counted.groupBy(F.xxhash64(*keys).alias("_key_hash"))
+        .agg(F.ceil(size / HOT_KEY_ROWS.of(rows.sparkSession)).cast("int").alias("_n_slices"))
         .where(F.col("_n_slices") > 1)
-        .orderBy(F.desc("_n_slices"), "_key_hash")
-        .limit(MAX_SALTED_KEYS)
     )
+    joined = _salted_join(rows, lookup.frame, list(keys), hot_keys, spread_by, how)
+    return stage(joined) if reused else joined
+
+
+def sized(table: Measured) -> DataFrame:
+    """The table as one side of a join: broadcast if it is small enough, else shuffled."""
+    return F.broadcast(table.frame) if fits_broadcast(table) else table.frame.hint("merge")
+
+
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], hot_keys: Measured, spread_by: Sequence[str], how: str
+) -> DataFrame:
     if not hot_keys.n_rows:
         return rows.join(lookup.hint("merge"), keys, how)
 
     def sliced(side: DataFrame, slices: Column) -> DataFrame:
-        marked = side.withColumn("_key_hash", key_hash).join(F.broadcast(hot_keys.frame), "_key_hash", "left")
+        marked = side.withColumn("_key_hash", F.xxhash64(*keys)).join(sized(hot_keys), "_key_hash", "left")
         return marked.withColumn("_slice", slices).drop("_key_hash", "_n_slices")
 
     n_slices = F.coalesce("_n_slices", F.lit(1))

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark import SparkConf, SparkContext
+from pyspark import Broadcast, SparkConf, SparkContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -68,6 +69,16 @@ def spread(files: DataFrame, key: str = "row_key") -> DataFrame:
     return files if 2 * files.select(key).rdd.getNumPartitions() > n_cores else files.repartition(n_cores, key)
 
 
+def broadcast_object(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of bounded size together with its class, which executors need not have installed."""
+
+    class WithClass:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(WithClass())
+
+
 @contextmanager
 def settings(spark: SparkSession, overrides: Mapping[str, object]) -> Iterator[None]:
     """Override session settings for the duration of a block."""

@@ -31,6 +31,10 @@ class SharedPath:
     def _file_system(self):
         return self._path.getFileSystem(self._spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The path with its file system's scheme, percent-encoded."""
+        return self._file_system.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
@@ -38,12 +42,7 @@ class SharedPath:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
             return []
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._file_system.listStatus(self._path))
-        if not len(paths):
-            return []
-        # Fetched as one text, "{path,path}", since a call per entry would be slow for a long history.
-        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
-        return sorted(f",{listing[1:-1]}".split(f",{paths[0].getParent()}/")[1:])
+        return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._path))
 
     def read_text(self) -> str:
         stream = self._file_system.open(self._path)

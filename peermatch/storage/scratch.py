@@ -7,24 +7,30 @@ lets each later reader prune the columns it does not need.
 
 from __future__ import annotations
 
-import atexit
-import shutil
-import tempfile
+import os
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
-from functools import cache
-from typing import Any
+from functools import cache, wraps
+from typing import Any, Concatenate, ParamSpec
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from peermatch.session import settings
 from peermatch.storage.files import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Where a one-machine session without that setting works, instead of in its warehouse.
+LOCAL_FOLDER_VARIABLE = "PEERMATCH_LOCAL_DIR"
+FREE_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+Arguments = ParamSpec("Arguments")
+Operator = Callable[Concatenate[DataFrame, Arguments], DataFrame]
 
 _staged_in_scope: ContextVar[list[SharedPath] | None] = ContextVar("staged_in_scope", default=None)
 
@@ -53,11 +59,9 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    folder = tempfile.mkdtemp(prefix="peermatch-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    context.setCheckpointDir(folder)
+    context.setCheckpointDir(os.environ.get(LOCAL_FOLDER_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir"))
     return context.getCheckpointDir()
 
 
@@ -95,6 +99,21 @@ def stage(frame: DataFrame, spark: SparkSession | None = None, schema: T.StructT
     return spark.read.schema(schema or frame.schema).parquet(str(folder))
 
 
+def staged_result(operator: Operator[Arguments]) -> Operator[Arguments]:
+    """Make an operator of many steps stage its result and free all the tables and shuffles that led to it."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, /, *arguments: Arguments.args, **options: Arguments.kwargs) -> DataFrame:
+        spark = rows.sparkSession
+        folder = scratch_folder(spark)
+        with scratch_scope(), settings(spark, FREE_FINISHED_SHUFFLES):
+            result = operator(rows, *arguments, **options)
+            result.write.parquet(str(folder))
+        return spark.read.schema(result.schema).parquet(str(folder))
+
+    return run
+
+
 def measure(frame: DataFrame, **figures: Column) -> Measured:
     """Stage `frame`, taking its size and the given aggregates in the same pass."""
     row_bytes = " + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in frame.schema)
