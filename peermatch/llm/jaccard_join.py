@@ -1,6 +1,6 @@
 """An exact Jaccard self-join on word shingles, by a token-group matrix (Li, Yu and Koudas 2021).
 
-1. Documents with equal sets become one set, and tokens that a single set holds are left out.
+1. Documents with equal sets become one set, and tokens that a single document holds are left out.
 2. Similar sets are put in one group, by the least of their typical tokens.
 3. The matrix stores the union of each group's tokens.
 4. Each set looks up its rarest tokens there. Its hits in a group, plus the tokens that it did not
@@ -25,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from peermatch.graph.clusters import roots_by_joins, roots_in_task
 from peermatch.llm.arrays import bounds_of, flat_values, list_lengths
@@ -92,23 +93,12 @@ def drop_near_duplicates(docs: DataFrame, rule: JaccardRule = JaccardRule()) ->
 def _components(docs: DataFrame, rule: JaccardRule, count_links: bool) -> DataFrame:
     digests = set_digests(docs, rule.shingle_words)
     rows = stage(digests.withColumn("digest", F.when(F.col("doc.doc_id").isNotNull(), F.col("digest"))))
-    distinct = measure(
-        rows.where("digest IS NOT NULL")
-        .groupBy("digest", "size", "doc")
-        .count()
-        .groupBy("digest", "size")
-        .agg(F.min("doc").alias("doc"), F.sum("count").alias("n_rows"), F.min_by("count", "doc").alias("n_repeats"))
-        .withColumn("set_id", F.monotonically_increasing_id()),
-        most_repeats=F.max("n_repeats"),
-    )
-    texts = with_facts(docs, distinct.select("doc", "set_id"), "inner").select("set_id", "row.text")
-    if (distinct.figures["most_repeats"] or 0) > 1:
-        texts = texts.dropDuplicates(["set_id"])
-    known = distinct.frame.select("set_id", "n_rows", "size")
+    distinct, texts = _distinct_sets(docs, rows.where("digest IS NOT NULL"))
+    known = distinct.select("set_id", "n_rows", "size")
     sets = stage(_with_families(shared_tokens(texts, known, rule.shingle_words, rule.threshold), rule))
     linked = measure(_linked_sets(sets, rule, count_links))
 
-    members = distinct.frame.join(sized(linked), "set_id", "left").where("n_rows > 1 OR root IS NOT NULL")
+    members = distinct.join(sized(linked), "set_id", "left").where("n_rows > 1 OR root IS NOT NULL")
     members = stage(members.withColumn("root", F.coalesce("root", "set_id")))
     firsts = members.groupBy("root").agg(F.min("doc").alias("first"), F.count("*").alias("n_sets"))
     facts = join_lookup(members, firsts, ["root"], ["set_id"], key_size="n_sets")
@@ -123,6 +113,21 @@ def _components(docs: DataFrame, rule: JaccardRule, count_links: bool) -> DataFr
     )
 
 
+def _distinct_sets(docs: DataFrame, digests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each `digest` with its first `doc`, its `n_rows` and a `set_id`; and texts that cover those numbers.
+
+    Unique integer ids can serve as the numbers, and then no text is shuffled to learn its own.
+    """
+    distinct = digests.groupBy("digest", "size").agg(F.min("doc").alias("doc"), F.count("*").alias("n_rows"))
+    reused_ids = digests.groupBy("doc.doc_id").count().where("count > 1")
+    if isinstance(docs.schema["doc_id"].dataType, IntegralType) and reused_ids.isEmpty():
+        texts = docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS set_id", "text")
+        return stage(distinct.withColumn("set_id", F.col("doc.doc_id").cast("long"))), texts
+    numbered = measure(distinct.withColumn("set_id", F.monotonically_increasing_id()))
+    texts = with_facts(docs, numbered.select("doc", "set_id"), "inner").select("doc", "set_id", "row.text")
+    return numbered.frame, texts.dropDuplicates(["doc"])
+
+
 def _linked_sets(sets: DataFrame, rule: JaccardRule, count_links: bool) -> DataFrame:
     """Each linked `set_id` with the `root` set of its component and, if counted, the rows of others it links with."""
     # The members of a core are known to be connected and need not open it, unless each link must be counted.
@@ -130,7 +135,7 @@ def _linked_sets(sets: DataFrame, rule: JaccardRule, count_links: bool) -> DataF
     grouped = sets.withColumn("group", F.col("family"))
     if cores:
         grouped = sets.join(sized(cores), "set_id", "left")
-        grouped = grouped.withColumn("group", F.coalesce(F.col("root") * 2 + 1, "family"))
+        grouped = grouped.withColumn("group", F.coalesce(F.shiftleft("root", 1) + 1, "family"))
     found = stage(_open_groups(grouped, _qualifying_groups(grouped, rule), rule))
     forest = found.select("set_id", "root").union(cores.frame) if cores else found
     links = forest.where("set_id != root").selectExpr("stack(2, set_id, root, root, set_id) AS (src, dst)")

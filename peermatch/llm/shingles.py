@@ -26,6 +26,8 @@ from peermatch.session import HOT_KEY_ROWS, broadcast_object
 TASK_TOKENS = 1_000_000
 # The most tokens that are broadcast as too common for one task. Any further ones are counted like the rest.
 MAX_HOT_TOKENS = 1_000_000
+# A multiplicative hash that Spark and numpy compute alike, so that evenly spaced ids spread over the tasks.
+MODULUS, MULTIPLIER = 2**31 - 1, 1_327_217_885
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -73,15 +75,15 @@ def set_digests(docs: DataFrame, width: int) -> DataFrame:
 
 
 def shared_tokens(texts: DataFrame, sets: DataFrame, width: int, min_share: float) -> DataFrame:
-    """The `sets` that share at least `min_share` of their tokens with others, with those `tokens`, rarest first.
+    """The `sets` that share at least `min_share` of their tokens with other texts, with those `tokens`, rarest first.
 
-    `counts` tells for each token how many sets hold it. `sets` has `set_id`, `size` and any other
-    columns, and `texts` has one `text` for each `set_id`.
+    `counts` tells for each token how many texts hold it. `texts` has a `text` under each unique `set_id`.
+    `sets` lists some of those with their `size` and with `n_rows`, how many equal ones they stand for.
     """
     spark = sets.sparkSession
-    n_sets, n_tokens = sets.agg(F.count("*"), F.sum("size")).first()
+    n_texts, n_tokens = sets.agg(F.sum("n_rows"), F.sum(F.col("n_rows") * F.col("size"))).first()
     n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil((n_tokens or 0) / TASK_TOKENS))
-    hot = broadcast_object(spark, _hot_tokens(texts, width, n_sets))
+    hot = broadcast_object(spark, _hot_tokens(texts, width, n_texts or 0))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
@@ -101,7 +103,8 @@ def shared_tokens(texts: DataFrame, sets: DataFrame, width: int, min_share: floa
     def gather(own_sets: pa.Table, blocks: pa.Table) -> pa.Table:
         own_sets = own_sets.drop_columns("task").sort_by("set_id")
         tokens, owners, counts = (flat_values(blocks[name]) for name in ("tokens", "owners", "counts"))
-        rows = np.searchsorted(own_sets["set_id"].to_numpy(), owners)
+        rows = pc.index_in(owners, own_sets["set_id"]).fill_null(-1).to_numpy()
+        tokens, counts, rows = (column[rows >= 0] for column in (tokens, counts, rows))
         n_shared = np.bincount(rows, minlength=own_sets.num_rows)
         enough = n_shared >= np.floor(min_share * own_sets["size"].to_numpy()).clip(min=1)
         tokens, counts, rows = (column[enough[rows]] for column in (tokens, counts, rows))
@@ -112,7 +115,7 @@ def shared_tokens(texts: DataFrame, sets: DataFrame, width: int, min_share: floa
     block = "task int, tokens array<long>, owners array<long>"
     dealt = texts.select("set_id", F.col("text").cast("string")).mapInArrow(deal, block)
     counted = dealt.repartitionById(n_tasks, "task").groupBy("task").applyInArrow(count, f"{block}, counts array<long>")
-    homes = sets.withColumn("task", F.pmod("set_id", F.lit(n_tasks)).cast("int"))
+    homes = sets.withColumn("task", (F.pmod("set_id", F.lit(MODULUS)) * MULTIPLIER % MODULUS % n_tasks).cast("int"))
     homes, counted = (side.repartitionById(n_tasks, "task").groupBy("task") for side in (homes, counted))
     found_fields = T.StructType.fromDDL("tokens array<long>, counts array<long>")
     return homes.cogroup(counted).applyInArrow(gather, T.StructType([*sets.schema, *found_fields]))
@@ -131,10 +134,10 @@ class _HotTokens:
         return np.where(self._tokens[places] == tokens, self._counts[places], 0)
 
 
-def _hot_tokens(texts: DataFrame, width: int, n_sets: int) -> _HotTokens:
-    """The tokens that too many sets hold for one task. Only repeats within a batch are summed to find them."""
+def _hot_tokens(texts: DataFrame, width: int, n_texts: int) -> _HotTokens:
+    """The tokens that too many texts hold for one task. Only repeats within a batch are summed to find them."""
     limit = HOT_KEY_ROWS.of(texts.sparkSession)
-    if n_sets <= limit:
+    if n_texts <= limit:
         return _HotTokens()
 
     def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,7 +151,7 @@ def _hot_tokens(texts: DataFrame, width: int, n_sets: int) -> _HotTokens:
 
 def _task_of(keys: np.ndarray, n_tasks: int) -> np.ndarray:
     # In the narrowest type, which numpy sorts by radix.
-    return (keys % n_tasks).astype(np.min_scalar_type(n_tasks))
+    return (keys % MODULUS * MULTIPLIER % MODULUS % n_tasks).astype(np.min_scalar_type(n_tasks))
 
 
 def _blocks(task: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:

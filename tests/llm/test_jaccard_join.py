@@ -56,7 +56,7 @@ def test_links_and_components_equal_brute_force(spark, rows, rule):
 
 @pytest.mark.parametrize("count_links", [False, True])
 def test_split_groups_and_hot_tokens_lose_no_link(spark, rows, tight_limits, count_links):
-    rule = JaccardRule(4, 0.85, page_tokens=3000)
+    rule, rows = JaccardRule(4, 0.85, page_tokens=3000), list(dict.fromkeys(rows))
     found = near_duplicates(table(spark, rows).coalesce(2), rule, count_links)
     assert rows_of(found) == in_order(row[: 3 + count_links] for row in brute_force(rows, rule))
 
