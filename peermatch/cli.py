@@ -25,9 +25,10 @@ from peermatch.rules import DEFAULT_RULES, Rules
 from peermatch.session import build_session
 from peermatch.sources.dataset import read_as
 from peermatch.sources.lines import judge_lines
-from peermatch.sources.raw_rows import decode, judge_decoded
-from peermatch.sources.scans import LoadWindow
-from peermatch.sources.wide import judge_wide, read_scores, stream_scores
+from peermatch.sources.raw_rows import decode, judge_decoded, only_columns
+from peermatch.sources.scans import LoadWindow, scan
+from peermatch.sources.wide import FIXED_COLUMNS, judge_wide, read_scores, stream_scores
+from peermatch.storage.named import folder_of
 from peermatch.storage.scratch import scratch_scope
 from peermatch.storage.tables import KeyedTable
 from peermatch.streaming.similarity import maintain_pairs
@@ -37,8 +38,8 @@ log = logging.getLogger(__name__)
 PROFILES = ("online", "test")
 PATHS = {
     "source": "where to read; a wide score table may also be table:<catalog name>",
-    "target": "the folder of the result",
-    "rejects": "the folder for rows that cannot be used (default: <target>/_rejects)",
+    "target": "the folder of the result; a result table may also be table:<catalog name>",
+    "rejects": "the folder for rows that cannot be used (default: _rejects in the target's folder)",
 }
 
 
@@ -80,7 +81,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace, rules: Rules) -> None:
-    """Find similar people and upsert them into a typed table."""
+    """Find similar people and upsert them into a result table."""
     judged = _judged(spark, options, rules)
     if options.run_id:
         ResumableRun(spark, options.target, options.run_id).publish(judged, options.rejects, rules)
@@ -89,24 +90,24 @@ def _publish(spark: SparkSession, options: argparse.Namespace, rules: Rules) ->
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace, rules: Rules) -> None:
-    """Upsert the pairs of recently loaded tests, or of all, into a result store."""
-    scores = read_scores(spark, options.source, options.format)
+    """Upsert the pairs of recently loaded tests, or of all, into a result table."""
     window = LoadWindow.looking_back(options.lookback_days, options.run_time)
-    pairs = pairs_of_touched_tests(scores, window, options.rejects, rules)
-    ResultStore(spark, options.target, rules).refresh(result_rows(pairs, rules))
+    pairs = pairs_of_touched_tests(_scores(spark, options), window, options.rejects, rules)
+    ResultStore(spark, options.target, rules).write(result_rows(pairs, rules), options.run_time)
 
 
 def _sync(spark: SparkSession, options: argparse.Namespace, rules: Rules) -> None:
-    """Make a result store equal to a fresh run, deleting stale pairs."""
+    """Make a result table equal to a fresh run, deleting stale pairs."""
     pairs = find_similar_people(_judged(spark, options, rules), options.rejects, rules)
     changes = ResultStore(spark, options.target, rules).sync(result_rows(pairs, rules))
     log.info("changed keys: %s", dict(changes.groupBy("action").count().collect()))
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace, rules: Rules) -> None:
-    """Keep a typed table of similar people current while files of wide scores arrive in a folder."""
+    """Keep a result table current while files of wide scores arrive in a folder."""
     judged = judge_wide(stream_scores(spark, options.source, options.format), rules)
-    writer = maintain_pairs(judged, options.target, options.rejects, f"{options.target}/_checkpoint", rules)
+    checkpoint = f"{folder_of(spark, options.target)}/_checkpoint"
+    writer = maintain_pairs(judged, options.target, options.rejects, checkpoint, rules)
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     writer.trigger(**trigger).start().awaitTermination()
 
@@ -119,19 +120,19 @@ def _query(spark: SparkSession, options: argparse.Namespace, rules: Rules) -> No
 
 
 def _load(spark: SparkSession, options: argparse.Namespace, rules: Rules) -> None:
-    """Create a result store if it is absent and load stored rows into it."""
+    """Create a result table if it is absent and load stored rows into it."""
     rows = read_as(spark, options.source, "stored_pairs", options.format)
     ResultStore(spark, options.target, rules).load(rows, options.rejects)
 
 
 def _upsert(spark: SparkSession, options: argparse.Namespace, rules: Rules) -> None:
-    """Apply timed puts to a result store."""
+    """Apply timed puts to a result table."""
     puts = read_as(spark, options.source, "pair_puts", options.format)
     log.info("changed keys: %d", ResultStore(spark, options.target, rules).apply(puts, options.rejects))
 
 
 def _delete(spark: SparkSession, options: argparse.Namespace, rules: Rules) -> None:
-    """Delete a list of keys from a result store."""
+    """Delete a list of keys from a result table."""
     keys = read_as(spark, options.source, "row_keys", options.format)
     if not ResultStore(spark, options.target, rules).delete(keys):
         raise RuntimeError(f"nothing was deleted from {options.target}")
@@ -141,7 +142,7 @@ def _lookup(spark: SparkSession, options: argparse.Namespace, rules: Rules) -> N
     """Print the people similar to one person, most similar first."""
     if unfinished := unfinished_runs(spark, options.target):
         log.warning("the answer may be incomplete; unfinished runs: %s", ", ".join(unfinished))
-    table = KeyedTable.open(spark, options.target).read()
+    table = KeyedTable.open(spark, folder_of(spark, options.target)).read()
     people = similar_to(table, options.tenant, options.test, options.user, rules)
     for user, similarity in people.orderBy(people.similarity.desc(), "similar_user_id").toLocalIterator():
         print(f"{user}\t{similarity}")
@@ -149,17 +150,27 @@ def _lookup(spark: SparkSession, options: argparse.Namespace, rules: Rules) -> N
 
 def _compact(spark: SparkSession, options: argparse.Namespace, rules: Rules) -> None:
     """Fold a table's change sets into a snapshot, and print the folders that it no longer needs."""
-    table = KeyedTable.open(spark, options.target)
+    table = KeyedTable.open(spark, folder_of(spark, options.target))
     table.compact()
     print(*table.superseded_folders(), sep="\n")
 
 
-def _judged(spark: SparkSession, options: argparse.Namespace, rules: Rules) -> DataFrame:
+def _scores(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """The wide table or the raw rows, with only the listed dimensions if there is a list."""
     if options.shape == "raw":
-        return judge_decoded(decode(read_as(spark, options.source, "raw_score_rows", options.format), rules), rules)
+        columns = options.dimensions and [*map(str.upper, FIXED_COLUMNS), *options.dimensions]
+        return only_columns(read_as(spark, options.source, "raw_score_rows", options.format), columns)
+    columns = options.dimensions and [*FIXED_COLUMNS, *options.dimensions]
+    return scan(read_scores(spark, options.source, options.format), columns)
+
+
+def _judged(spark: SparkSession, options: argparse.Namespace, rules: Rules) -> DataFrame:
     if options.shape == "lines":
+        if options.dimensions:
+            raise UsageError("lines have no named dimensions")
         return judge_lines(read_as(spark, options.source, "score_lines", options.format), rules)
-    return judge_wide(read_scores(spark, options.source, options.format), rules)
+    scores = _scores(spark, options)
+    return judge_decoded(decode(scores, rules), rules) if options.shape == "raw" else judge_wide(scores, rules)
 
 
 def _resolve_paths(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -168,7 +179,7 @@ def _resolve_paths(spark: SparkSession, options: argparse.Namespace) -> None:
         if path is None and options.profile:
             path = spark.conf.get(f"spark.peermatch.profile.{options.profile}.{name}", None)
         if path is None and name == "rejects":
-            path = f"{options.target}/_rejects"
+            path = f"{folder_of(spark, options.target)}/_rejects"
         if path is None:
             raise UsageError(f"give --{name}, or a --profile for which spark.peermatch.profile.<profile>.{name} is set")
         setattr(options, name, path)
@@ -199,6 +210,9 @@ def _parser() -> argparse.ArgumentParser:
     publishing, refreshing, syncing = (command(function, *PATHS) for function in (_publish, _refresh, _sync))
     for sub in (publishing, syncing):
         sub.add_argument("--shape", choices=("wide", "raw", "lines"), default="wide", help="how the scores are stored")
+    refreshing.add_argument("--shape", choices=("wide", "raw"), default="wide", help="how the scores are stored")
+    for sub in (publishing, refreshing, syncing):
+        sub.add_argument("--dimensions", nargs="+", help="read only these dimensions (default: all)")
     publishing.add_argument("--run-id", help="publish in steps; repeat the command to resume this run")
     refreshing.add_argument("--lookback-days", type=int, default=0, help="0 recomputes every test")
     refreshing.add_argument("--run-time", type=datetime.fromisoformat, help="the end of the window (default: now)")

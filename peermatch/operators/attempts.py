@@ -87,11 +87,17 @@ def stage_valid(judged: DataFrame, *extra_columns: str, rejects: str | None = No
     """The valid attempts, staged, so that the source is scanned and parsed only once.
 
     Only `ATTEMPT_COLUMNS` and the `extra_columns` are computed. If `rejects` names a folder,
-    the invalid attempts are appended to it with their reasons.
+    the invalid attempts are kept there.
     """
     columns = [*ATTEMPT_COLUMNS, *extra_columns]
     if rejects is None:
         return stage(valid(judged).select(*columns))
     staged = stage(judged.select(*columns, *VERDICT))
-    AppendTable(staged.sparkSession, rejects).append(invalid(staged).select("row_key", *PERSON, *VERDICT), label)
+    keep_rejects(staged, rejects, label)
     return valid(staged).select(*columns)
+
+
+def keep_rejects(judged: DataFrame, rejects: str, label: str = "") -> None:
+    """Add the invalid attempts with their reasons to a folder, unless an earlier run has."""
+    rows = invalid(judged).select("row_key", *PERSON, *VERDICT)
+    AppendTable(judged.sparkSession, rejects).append_new(rows, "row_key", label)

@@ -28,3 +28,8 @@ def require_columns(frame: DataFrame, names: Sequence[str], what: str) -> None:
 def quoted(name: str) -> str:
     """A column name made safe to use in SQL text and in `F.col`."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def text_literal(text: str) -> str:
+    """A text made safe to use as a value in SQL text."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -26,14 +26,20 @@ def slice_of(spread_by: Sequence[str], n_slices: Column) -> Column:
 
 
 def narrowed(rows: DataFrame, lookup: Measured, *columns: str) -> DataFrame:
-    """Ahead of an inner join with a tiny lookup, keep only the rows that have its values in these columns."""
-    if lookup.n_rows <= FEW_KEYS:
-        wanted = lookup.frame.select(*columns).collect()
-        for name in columns:
-            rows = rows.where(F.col(name).isin(list({row[name] for row in wanted})))
+    """Ahead of an inner join, read only the salts that a lookup has and, if it is tiny, its values in these columns."""
+    if lookup.n_rows > FEW_KEYS:
+        return in_salts(rows, lookup.frame)
+    wanted = lookup.frame.select("salt", *columns).collect()
+    for name in ("salt", *columns):
+        rows = rows.where(F.col(name).isin(list({row[name] for row in wanted})))
     return rows
 
 
+def in_salts(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows whose `salt` one of the `others` has. Salts are few, so they can be named for the scan to skip."""
+    return rows.where(F.col("salt").isin([salt for (salt,) in others.select("salt").distinct().collect()]))
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame | Measured,
@@ -45,22 +51,13 @@ def join_lookup(
 ) -> DataFrame:
     """Join `rows` to a table with one row per key.
 
-    The lookup is measured first and broadcast if it is small. Otherwise both sides are
-    shuffled, with the rows of each hot key spread over slices by their `spread_by` columns
-    and the key's lookup row copied to every slice. A shuffled result that will be `reused`
-    is staged. If the lookup knows each key's number of rows, naming that column as
-    `key_size` saves a pass over them.
+    The lookup is measured first and broadcast if it is small. Otherwise this is `join_salted`,
+    whose result is staged if it will be `reused`.
     """
     lookup = lookup if isinstance(lookup, Measured) else measure(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup.frame), list(keys), how)
-    counted, size = (lookup.frame, F.sum(key_size)) if key_size else (rows, F.count("*"))
-    hot_keys = measure(
-        counted.groupBy(F.xxhash64(*keys).alias("_key_hash"))
-        .agg(F.ceil(size / HOT_KEY_ROWS.of(rows.sparkSession)).cast("int").alias("_n_slices"))
-        .where(F.col("_n_slices") > 1)
-    )
-    joined = _salted_join(rows, lookup.frame, list(keys), hot_keys, spread_by, how)
+    joined = join_salted(rows, lookup.frame, keys, spread_by, how, key_size)
     return stage(joined) if reused else joined
 
 
@@ -69,11 +66,29 @@ def sized(table: Measured) -> DataFrame:
     return F.broadcast(table.frame) if fits_broadcast(table) else table.frame.hint("merge")
 
 
-def _salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], hot_keys: Measured, spread_by: Sequence[str], how: str
+def join_salted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    key_size: str | None = None,
 ) -> DataFrame:
+    """Join `rows` to a staged table with one row per key by shuffling both.
+
+    The rows of each hot key are spread over slices by their `spread_by` columns, and the key's lookup
+    row is copied to every slice. If the lookup knows each key's number of rows, naming that column as
+    `key_size` saves a pass over them.
+    """
+    limit = HOT_KEY_ROWS.of(rows.sparkSession)
+    counted, size = (lookup.where(F.col(key_size) > limit), F.sum(key_size)) if key_size else (rows, F.count("*"))
+    hot_keys = measure(
+        counted.groupBy(F.xxhash64(*keys).alias("_key_hash"))
+        .agg(F.ceil(size / limit).cast("int").alias("_n_slices"))
+        .where(F.col("_n_slices") > 1)
+    )
     if not hot_keys.n_rows:
-        return rows.join(lookup.hint("merge"), keys, how)
+        return rows.join(lookup.hint("merge"), list(keys), how)
 
     def sliced(side: DataFrame, slices: Column) -> DataFrame:
         marked = side.withColumn("_key_hash", F.xxhash64(*keys)).join(sized(hot_keys), "_key_hash", "left")

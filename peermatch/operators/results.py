@@ -12,7 +12,7 @@ from peermatch.functions.keys import KEY_SEPARATOR, SALT_WIDTH, joined_key, key_
 from peermatch.functions.numbers import parse_percent, percent_text
 from peermatch.operators.attempts import PERSON
 from peermatch.operators.columns import computed_once
-from peermatch.operators.joins import FEW_KEYS
+from peermatch.operators.joins import FEW_KEYS, in_salts, join_lookup
 from peermatch.operators.pairs import mirrored
 from peermatch.operators.tiles import join_many
 from peermatch.rules import DEFAULT_RULES, Rules
@@ -75,13 +75,15 @@ def answers_by_prefix(stored: DataFrame, asked: Measured) -> DataFrame:
 
     Ids may hold the separator, so a key is cut after its fourth separator and after each later
     one. That turns a search by prefix into an equi-join; nearly all keys give a single row.
-    If few prefixes are asked for, only their salts and ranges of keys are read.
+    Of a table that is divided by salt only the salts asked for are read, and for few prefixes only their keys.
     """
     if asked.n_rows <= FEW_KEYS:
         prefixes = {row.prefix for row in asked.frame.collect()}
         stored = stored.where(reduce(or_, map(F.col("row_key").startswith, prefixes), F.lit(False)))
         if "salt" in stored.columns:
             stored = stored.where(F.col("salt").isin([prefix[:SALT_WIDTH] for prefix in prefixes]))
+    elif "salt" in stored.columns:
+        stored = in_salts(stored, asked.frame.select(F.substring("prefix", 1, SALT_WIDTH).alias("salt")))
     n_prefix_parts = len(KEY_PARTS) - 1
     return (
         stored.withColumn("n_separators", F.size(F.split("row_key", KEY_SEPARATOR)) - 1)
@@ -107,6 +109,17 @@ def answer_requests(requests: DataFrame, stored: DataFrame, rules: Rules = DEFAU
     return answers.select("request_id", "similar_user_id", "similarity")
 
 
+def with_lookup_counts(stored: DataFrame, requests: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Add `n_lookups`, how many distinct requests each row answers. Requests are counted before they meet the rows."""
+    asked = measure(request_prefixes(requests, rules).dropna(subset="prefix").distinct().groupBy("prefix").count())
+    counts = (
+        join_lookup(answers_by_prefix(stored, asked), asked, ["prefix"], ["similar_user_id"])
+        .groupBy(F.concat("prefix", "similar_user_id").alias("row_key"))
+        .agg(F.sum("count").alias("n_lookups"))
+    )
+    return stored.join(counts, "row_key", "left").fillna({"n_lookups": 0})
+
+
 def similar_to(
     table: DataFrame, tenantid: str, testid: str | None, userid: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

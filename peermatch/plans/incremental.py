@@ -20,6 +20,7 @@ from peermatch.plans.scores import CHANGE_ORDER
 from peermatch.plans.store import SIMILARITY_TOLERANCE
 from peermatch.rules import DEFAULT_RULES, Rules
 from peermatch.sources.changes import known_changes
+from peermatch.sources.raw_rows import decode, judge_decoded, with_test_and_time
 from peermatch.sources.scans import LoadWindow
 from peermatch.sources.wide import LOAD_TIME, judge_wide
 from peermatch.storage.scratch import stage
@@ -29,10 +30,16 @@ from peermatch.storage.tables import DELETED
 def pairs_of_touched_tests(
     scores: DataFrame, window: LoadWindow, rejects: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """The matching pairs of people in the tests that received a valid attempt in the window."""
-    judged = judge_wide(scores, rules)
+    """The matching pairs of people in the tests that received a valid attempt in the window.
+
+    `scores` is the wide table or raw rows. Tests are picked by the ids and load times alone, so only the
+    scores of touched tests are parsed.
+    """
+    is_raw = "cells" in scores.columns
     if not window.is_unbounded:
-        judged = join_lookup(judged, _tests_of(scores.where(window.contains())), TEST, ["row_key"], "left_semi")
+        rows = with_test_and_time(scores) if is_raw else scores
+        scores = in_tests(rows, rows.where(window.contains()))
+    judged = judge_decoded(decode(scores, rules), rules) if is_raw else judge_wide(scores, rules)
     attempts = stage_valid(judged, LOAD_TIME, rejects=rejects)
     touched = group_facts(attempts, rules, is_touched=F.bool_or(window.contains())).where("is_touched")
     return similar_people(qualify(attempts, rules, touched), rules)
@@ -43,9 +50,9 @@ def pair_changes(scores: DataFrame, feed: DataFrame, rules: Rules = DEFAULT_RULE
     winners = stage(greatest_per_key(known_changes(feed, rules), ["row_key"], CHANGE_ORDER))
     changed_keys, puts = winners.select("row_key"), winners.where(~F.col(DELETED))
     replaced = scores.select("row_key", "tenantid", "testid").join(changed_keys, "row_key", "left_semi")
-    touched = _tests_of(replaced.unionByName(puts.select(*replaced.columns)))
+    touched = in_tests(scores, replaced.unionByName(puts.select(*replaced.columns)))
 
-    before = stage_valid(join_lookup(judge_wide(scores, rules), touched, TEST, ["row_key"], "left_semi"))
+    before = stage_valid(judge_wide(touched, rules))
     after = stage(before.join(changed_keys, "row_key", "left_anti").unionByName(stage_valid(judge(puts, rules))))
     old, new = (
         similar_people(qualify(attempts, rules), rules).withColumnRenamed("similarity", name)
@@ -62,10 +69,13 @@ def pair_changes(scores: DataFrame, feed: DataFrame, rules: Rules = DEFAULT_RULE
 
 
 def table_changes(changes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """`pair_changes` as puts and deletes in both directions, ready for `KeyedTable.merge`."""
+    """`pair_changes` as puts and deletes in both directions, ready for `ResultStore.change`."""
     pairs = changes.selectExpr(*PERSON_PAIR, "new_similarity AS similarity", f"action = 'delete' AS {DELETED}")
     return result_rows(pairs, rules)
 
 
-def _tests_of(rows: DataFrame) -> DataFrame:
-    return rows.select(F.col("tenantid").alias("tenant_id"), named_test("testid").alias("test_id")).distinct()
+def in_tests(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows whose unparsed `tenantid` and `testid` name a test that one of the `others` belongs to."""
+    test = {"tenant_id": F.col("tenantid").cast("string"), "test_id": named_test(F.col("testid").cast("string"))}
+    tests = others.withColumns(test).select(*TEST).distinct()
+    return join_lookup(rows.withColumns(test), tests, TEST, ["row_key"], "left_semi").drop(*TEST)

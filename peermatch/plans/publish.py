@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import uuid
 from dataclasses import asdict
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,23 +13,14 @@ from pyspark.sql import functions as F
 from peermatch.functions.keys import tenant_salt
 from peermatch.operators.groups import qualify_judged
 from peermatch.operators.pairs import similar_people
-from peermatch.operators.results import KEY_PARTS, result_rows
+from peermatch.operators.results import result_rows
+from peermatch.plans.store import ResultStore
 from peermatch.rules import DEFAULT_RULES, Rules
 from peermatch.storage.files import SharedPath
+from peermatch.storage.named import folder_of
 from peermatch.storage.scratch import scratch_scope
-from peermatch.storage.tables import AppendTable, KeyedTable, Layout
-
-PAIR_TABLE = Layout(
-    columns={
-        **dict.fromkeys(KEY_PARTS, "string"),
-        "similarity": "double",
-        "row_key": "string",
-        "similarity_text": "string",
-    },
-    key=KEY_PARTS,
-    sort_by=["row_key"],
-    partition_by=["salt"],
-)
+from peermatch.storage.tables import AppendTable
+
 NOT_STARTED, UNFINISHED, FINISHED = "not_started", "unfinished", "finished"
 
 
@@ -39,12 +31,14 @@ def find_similar_people(
     return similar_people(qualify_judged(judged, rules=rules, rejects=rejects, label=label), rules)
 
 
-def publish(judged: DataFrame, target: str, rejects: str, rules: Rules = DEFAULT_RULES) -> KeyedTable:
-    """Upsert both directions of every matching pair into the table at `target`, in one commit."""
-    table = KeyedTable.create(judged.sparkSession, target, PAIR_TABLE)
+def publish(
+    judged: DataFrame, target: str, rejects: str, rules: Rules = DEFAULT_RULES, at: datetime | None = None
+) -> ResultStore:
+    """Upsert both directions of every matching pair into the result table at `target`, in one commit."""
+    store = ResultStore(judged.sparkSession, target, rules)
     with scratch_scope():
-        table.upsert(result_rows(find_similar_people(judged, rejects, rules), rules))
-    return table
+        store.write(result_rows(find_similar_people(judged, rejects, rules), rules), at)
+    return store
 
 
 class ResumableRun:
@@ -57,7 +51,7 @@ class ResumableRun:
 
     def __init__(self, spark: SparkSession, target: str, run_id: str) -> None:
         self.spark, self.target, self.run_id = spark, target, run_id
-        self._folder = SharedPath(spark, target) / "_runs" / run_id
+        self._folder = SharedPath(spark, folder_of(spark, target)) / "_runs" / run_id
 
     def status(self) -> str:
         """`NOT_STARTED`, `UNFINISHED` or `FINISHED`; what a reader asks before trusting the table."""
@@ -72,12 +66,12 @@ class ResumableRun:
         rules: Rules = DEFAULT_RULES,
         n_steps: int = 4,
         stop_after: int | None = None,
-    ) -> KeyedTable:
+    ) -> ResultStore:
         """Do the steps that are left, or only `stop_after` of them."""
-        table = KeyedTable.create(self.spark, self.target, PAIR_TABLE)
+        store = ResultStore(self.spark, self.target, rules)
         self._pin_arguments({**asdict(rules), "n_steps": n_steps})
         if self.status() == FINISHED:
-            return table
+            return store
 
         saved = AppendTable(self.spark, str(self._folder / "pairs"))
         if not saved.has(self.run_id):
@@ -88,14 +82,15 @@ class ResumableRun:
 
         pairs = saved.read()
         labels = [f"{self.run_id}.{step}" for step in range(n_steps)]
-        left = [step for step, label in enumerate(labels) if not table.has(label)]
+        left = [step for step, label in enumerate(labels) if not store.table.has(label)]
         # Steps share no salt, so in a table that only this run has written, all of a step's keys are new.
-        write = table.insert if all(version.label in labels for version in table.versions()) else table.upsert
+        all_new = all(version.label in labels for version in store.table.versions())
         for step in left[:stop_after]:
-            write(result_rows(pairs.where(F.col("step") == step), rules), labels[step])
+            with scratch_scope():
+                store.write(result_rows(pairs.where(F.col("step") == step), rules), None, labels[step], all_new)
         if left == left[:stop_after]:
             (self._folder / "_FINISHED").create()
-        return table
+        return store
 
     def _pin_arguments(self, arguments: dict) -> None:
         pinned = self._folder / "arguments.json"
@@ -109,5 +104,5 @@ class ResumableRun:
 
 def unfinished_runs(spark: SparkSession, target: str) -> list[str]:
     """The ids of the resumable runs that have begun to write to a table and not finished."""
-    run_ids = (SharedPath(spark, target) / "_runs").names()
+    run_ids = (SharedPath(spark, folder_of(spark, target)) / "_runs").names()
     return [run_id for run_id in run_ids if ResumableRun(spark, target, run_id).status() != FINISHED]

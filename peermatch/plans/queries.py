@@ -6,28 +6,49 @@ a new folder inside the shared checkpoint folder, and returns what it wrote or c
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peermatch import cli
 from peermatch.functions.keys import salt_text
 from peermatch.functions.numbers import parse_percent
-from peermatch.operators.results import DIRECTED_PAIR, KEY_PARTS, answer_requests, failed_puts, result_rows, typed_rows
+from peermatch.operators.results import (
+    DIRECTED_PAIR,
+    KEY_PARTS,
+    answer_requests,
+    failed_puts,
+    result_rows,
+    typed_rows,
+    with_lookup_counts,
+)
+from peermatch.plans.backfill import pairs_after_nightly_runs
 from peermatch.plans.incremental import pair_changes, pairs_of_touched_tests, table_changes
-from peermatch.plans.publish import PAIR_TABLE, ResumableRun, find_similar_people, publish
+from peermatch.plans.publish import ResumableRun, find_similar_people, publish
 from peermatch.plans.scores import ScoreStore, repeated_loads
 from peermatch.plans.store import STORED_COLUMNS, ResultStore
 from peermatch.session import spread
 from peermatch.sources.dataset import SCORES, load_attempts, read_judged, read_table, read_wide, table_path
 from peermatch.sources.lines import judge_lines
 from peermatch.sources.queries import DEFAULT_LOOKBACK_DAYS, DEFAULT_RUN_TIME
-from peermatch.sources.raw_rows import decode, judge_decoded
+from peermatch.sources.raw_rows import decode, judge_decoded, only_columns
 from peermatch.sources.scans import LoadWindow
-from peermatch.sources.wide import FIXED_COLUMNS
+from peermatch.sources.wide import FIXED_COLUMNS, LOAD_TIME, judge_wide
+from peermatch.storage.named import CATALOG_PREFIX
 from peermatch.storage.scratch import new_folder, stage
-from peermatch.storage.tables import AppendTable, KeyedTable
+from peermatch.storage.tables import FIRST_LOAD, AppendTable, KeyedTable, Layout
+
+TYPED_PAIRS = Layout(
+    columns={**dict.fromkeys(KEY_PARTS, "string"), "similarity": "double", "row_key": "string"},
+    key=KEY_PARTS,
+    sort_by=["row_key"],
+    partition_by=["salt"],
+)
+# Stands for the fixed columns and all those of the folder's dimension list.
+KNOWN_COLUMNS = ("*known*",)
 
 
 def publish_similar_people(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -52,7 +73,7 @@ def run_from_command_line(spark: SparkSession, data_dir: str, out_dir: str | Non
     target = f"{out_dir or new_folder(spark, 'strict-run')}/pairs"
     paths = ["--source", table_path(data_dir, SCORES), "--target", target]
     cli.run(["publish", *paths, "--max-diff", "1", "--min-similarity", "90"], spark)
-    return KeyedTable.open(spark, target).read().select(*DIRECTED_PAIR, "similarity")
+    return ResultStore(spark, target).pairs().select(*DIRECTED_PAIR, "similarity")
 
 
 def resume_stopped_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -60,9 +81,9 @@ def resume_stopped_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir = out_dir or new_folder(spark, "resumed-run")
     judged = read_judged(spark, data_dir)
     ResumableRun(spark, f"{out_dir}/pairs", "full").publish(judged, f"{out_dir}/rejects", stop_after=2)
-    table = ResumableRun(spark, f"{out_dir}/pairs", "full").publish(judged, f"{out_dir}/rejects")
+    store = ResumableRun(spark, f"{out_dir}/pairs", "full").publish(judged, f"{out_dir}/rejects")
     return (
-        table.read()
+        store.pairs()
         .groupBy("tenant_id", "test_id")
         .agg(
             F.count("*").alias("n_rows"),
@@ -97,7 +118,7 @@ def refresh_result_table(spark: SparkSession, data_dir: str, out_dir: str | None
         .join(written, "row_key", "left")
         .select(
             "row_key",
-            parse_percent(F.col("similarity_text")).alias("similarity"),
+            _similarity(),
             F.expr("CASE was_stored WHEN true THEN 'overwritten' WHEN false THEN 'inserted' ELSE 'kept' END AS origin"),
         )
     )
@@ -114,10 +135,74 @@ def incremental_similarity_run(
     out_dir = out_dir or new_folder(spark, "daily-run")
     window = LoadWindow.looking_back(lookback_days, run_time)
     pairs = pairs_of_touched_tests(read_wide(spark, data_dir), window, f"{out_dir}/rejects")
-    written = _copy_of_store(spark, data_dir, out_dir).refresh(result_rows(pairs))
+    written = _copy_of_store(spark, data_dir, out_dir).refresh(result_rows(pairs), run_time)
     return written.select(*DIRECTED_PAIR, "similarity", "row_key", "was_stored")
 
 
+def incremental_run_from_raw_rows(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    columns: Sequence[str] | None = KNOWN_COLUMNS,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    lookback_days: int = DEFAULT_LOOKBACK_DAYS,
+) -> DataFrame:
+    """The daily run on raw byte cells, of which only the listed columns count; without a list, all do."""
+    out_dir = out_dir or new_folder(spark, "raw-daily-run")
+    if columns is KNOWN_COLUMNS:
+        listed = read_table(spark, data_dir, "dimension_list").select("qualifier").collect()
+        columns = [*map(str.upper, FIXED_COLUMNS), *(row.qualifier for row in listed)]
+    raw_rows = only_columns(spread(read_table(spark, data_dir, "raw_score_rows")), columns)
+    pairs = pairs_of_touched_tests(raw_rows, LoadWindow.looking_back(lookback_days, run_time), f"{out_dir}/rejects")
+    written = _copy_of_store(spark, data_dir, out_dir).write(result_rows(pairs), run_time)
+    return written.frame.select(*DIRECTED_PAIR, "similarity", "row_key")
+
+
+def backfill_daily_runs(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, lookback_days: int = DEFAULT_LOOKBACK_DAYS
+) -> DataFrame:
+    """The result table as the nightly runs over the change feed would have left it, with each row's last run."""
+    store = ResultStore(spark, f"{out_dir or new_folder(spark, 'backfill')}/store")
+    feed = read_table(spark, data_dir, "score_changes")
+    pairs = pairs_after_nightly_runs(read_wide(spark, data_dir), feed, lookback_days)
+    store.write(result_rows(pairs), at=F.col("last_run_at"))
+    return store.read().select("row_key", _similarity(), F.col("written_at").alias("last_run_at"))
+
+
+def maintain_result_table(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    first_run: datetime = datetime(2024, 6, 21),
+    run_time: datetime = DEFAULT_RUN_TIME,
+    lookback_days: int = DEFAULT_LOOKBACK_DAYS,
+) -> DataFrame:
+    """One table through a first run, a daily run, puts and deletes, with the number of lookups each row answers."""
+    out_dir = out_dir or new_folder(spark, "table-life")
+    scores, rejects = read_wide(spark, data_dir), f"{out_dir}/rejected_attempts"
+    loaded_by_then = F.isnull(LOAD_TIME) | (F.col(LOAD_TIME) < first_run.isoformat(" ", "milliseconds"))
+    store = publish(judge_wide(scores.where(loaded_by_then)), f"{out_dir}/store", rejects, at=first_run)
+    window = LoadWindow.looking_back(lookback_days, run_time)
+    store.write(result_rows(pairs_of_touched_tests(scores, window, rejects)), run_time)
+    store.apply(read_table(spark, data_dir, "pair_puts"), f"{out_dir}/rejected_puts")
+    _delete_listed_keys(store, data_dir)
+    answering = with_lookup_counts(store.table.read(), read_table(spark, data_dir, "lookup_requests"))
+    return answering.select("row_key", _similarity(), "written_at", "n_lookups")
+
+
+def publish_named_table(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, table: str | None = None
+) -> DataFrame:
+    """Load, refresh and delete from a table in the catalog, by default a new one, and read it as any program would."""
+    out_dir = out_dir or new_folder(spark, "named-table")
+    table = table or f"similar_people_{hashlib.sha256(out_dir.encode()).hexdigest()[:12]}"
+    store = ResultStore(spark, CATALOG_PREFIX + table, location=f"{out_dir}/store")
+    store.load(read_table(spark, data_dir, "stored_pairs"), f"{out_dir}/rejected_rows", FIRST_LOAD)
+    store.write(result_rows(find_similar_people(read_judged(spark, data_dir), f"{out_dir}/rejected_attempts")))
+    _delete_listed_keys(store, data_dir)
+    return spark.table(table).select("row_key", "salt", _similarity())
+
+
 def sync_result_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Make a copy of the stored pairs equal to a fresh run, and list each change."""
     out_dir = out_dir or new_folder(spark, "sync")
@@ -136,8 +221,7 @@ def upsert_by_key(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def delete_by_key(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A copy of the stored pairs after the listed keys are deleted."""
     store = _copy_of_store(spark, data_dir, out_dir or new_folder(spark, "delete"))
-    if not store.delete(read_table(spark, data_dir, "pair_deletes")):
-        raise RuntimeError(f"nothing was deleted from {store.table.path}")
+    _delete_listed_keys(store, data_dir)
     return store.read()
 
 
@@ -166,8 +250,8 @@ def typed_result_rows(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Migrate the stored pairs to a typed table; rows that cannot be trusted go to the rejects."""
     out_dir = out_dir or new_folder(spark, "migration")
     typed = stage(typed_rows(read_table(spark, data_dir, "stored_pairs")))
-    KeyedTable.create(spark, f"{out_dir}/pairs", PAIR_TABLE).upsert(typed.where("status = 'ok'"))
-    AppendTable(spark, f"{out_dir}/rejects").append(typed.where("status != 'ok'").select(*STORED_COLUMNS, "status"))
+    KeyedTable.create(spark, f"{out_dir}/pairs", TYPED_PAIRS).upsert(typed.where("status = 'ok'"))
+    AppendTable(spark, f"{out_dir}/rejects").replace(typed.where("status != 'ok'").select(*STORED_COLUMNS, "status"))
     return typed.select("row_key", "status", *KEY_PARTS, "similarity")
 
 
@@ -179,7 +263,7 @@ def similar_to_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_score_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A copy of the score table after its change feed, with each row's `origin`."""
     out_dir = out_dir or new_folder(spark, "score-merge")
-    store = ScoreStore(spark, f"{out_dir}/scores").load(read_wide(spark, data_dir))
+    store = ScoreStore(spark, f"{out_dir}/scores").load(read_wide(spark, data_dir), FIRST_LOAD)
     store.apply(read_table(spark, data_dir, "score_changes"), f"{out_dir}/rejects")
     merged, columns = store.read(), ["row_key", *FIXED_COLUMNS, "dimensions", "score_texts"]
     earlier_keys = read_table(spark, data_dir, SCORES).selectExpr("row_key", "true AS existed")
@@ -191,7 +275,7 @@ def apply_score_changes(spark: SparkSession, data_dir: str, out_dir: str | None
 def pair_changes_from_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The pairs that the change feed adds, revalues or withdraws; writes the matching puts and deletes."""
     changes = stage(pair_changes(read_wide(spark, data_dir), read_table(spark, data_dir, "score_changes")))
-    AppendTable(spark, f"{out_dir or new_folder(spark, 'pair-changes')}/changes").append(table_changes(changes))
+    AppendTable(spark, f"{out_dir or new_folder(spark, 'pair-changes')}/changes").replace(table_changes(changes))
     return changes
 
 
@@ -199,14 +283,23 @@ def remove_repeated_loads(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Write the score table without the attempts that were loaded twice, and list those."""
     surplus = stage(repeated_loads(load_attempts(spark, data_dir, "dimensions", "etlinserttime")))
     remaining = read_wide(spark, data_dir).join(surplus.select("row_key"), "row_key", "left_anti")
-    remaining.write.parquet(f"{out_dir or new_folder(spark, 'single-loads')}/scores")
+    AppendTable(spark, f"{out_dir or new_folder(spark, 'single-loads')}/scores").replace(remaining)
     return surplus
 
 
 def _copy_of_store(spark: SparkSession, data_dir: str, out_dir: str) -> ResultStore:
-    return ResultStore(spark, f"{out_dir}/store").load(read_table(spark, data_dir, "stored_pairs"))
+    return ResultStore(spark, f"{out_dir}/store").load(read_table(spark, data_dir, "stored_pairs"), label=FIRST_LOAD)
 
 
 def _published(judged: DataFrame, out_dir: str | None) -> DataFrame:
     out_dir = out_dir or new_folder(judged.sparkSession, "run")
-    return publish(judged, f"{out_dir}/pairs", f"{out_dir}/rejects").read()
+    return publish(judged, f"{out_dir}/pairs", f"{out_dir}/rejects").pairs()
+
+
+def _delete_listed_keys(store: ResultStore, data_dir: str) -> None:
+    if not store.delete(read_table(store.spark, data_dir, "pair_deletes")):
+        raise RuntimeError(f"nothing was deleted from {store.table.path}")
+
+
+def _similarity() -> Column:
+    return parse_percent(F.col("similarity_text")).alias("similarity")

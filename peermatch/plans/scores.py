@@ -10,7 +10,6 @@ from peermatch.operators.joins import join_lookup
 from peermatch.rules import DEFAULT_RULES, Rules
 from peermatch.sources.changes import known_changes, unknown_changes
 from peermatch.sources.wide import FIXED_COLUMNS, LOAD_TIME, text_attempts
-from peermatch.storage.scratch import scratch_scope, stage
 from peermatch.storage.tables import AppendTable, KeyedTable, Layout
 
 SCORE_TABLE = Layout(
@@ -43,10 +42,9 @@ class ScoreStore:
         """The current rows as judged attempts, which is what the main job takes."""
         return judge(self.read(), self.rules)
 
-    def load(self, scores: DataFrame) -> ScoreStore:
+    def load(self, scores: DataFrame, label: str = "") -> ScoreStore:
         """Store a snapshot of the wide table. Its rows count as older than any change."""
-        with scratch_scope():
-            self.table.upsert(stage(text_attempts(scores, self.rules)))
+        self.table.upsert(text_attempts(scores, self.rules), label)
         return self
 
     def apply(self, feed: DataFrame, rejects: str, label: str = "") -> int:
@@ -54,7 +52,7 @@ class ScoreStore:
 
         Changes of any other type go to `rejects`.
         """
-        AppendTable(self.spark, rejects).append(unknown_changes(feed), label)
+        AppendTable(self.spark, rejects).append_new(unknown_changes(feed), "change_id", label)
         return self.table.merge_newest(known_changes(feed, self.rules), CHANGE_ORDER, label)
 
 

@@ -1,36 +1,41 @@
-"""The result store: pairs as a key and a text, the form in which lookup services read them.
+"""The result table, which every job that publishes, changes or looks up pairs works on.
 
-Unlike the typed table of `publish`, it also takes writes from outside, so its rows may be
-malformed. The jobs here load it, change it by key, and bring it in line with the scores.
+A pair is a key and a text, the form in which lookup services read it. The table also takes writes
+from outside, so its rows may be malformed.
 """
 
 from __future__ import annotations
 
 import logging
+from datetime import datetime
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peermatch.functions.keys import KEY_SEPARATOR, joined_key, key_salt, named_test, padded_user, tenant_salt
 from peermatch.functions.numbers import parse_percent, percent_text
 from peermatch.operators.attempts import PERSON, TEST
-from peermatch.operators.joins import join_lookup
+from peermatch.operators.joins import in_salts, join_lookup, narrowed
 from peermatch.operators.results import DIRECTED_PAIR, KEY_PARTS, failed_puts, judge_puts, typed_rows
 from peermatch.rules import DEFAULT_RULES, Rules
-from peermatch.storage.scratch import measure, stage
+from peermatch.storage.named import CATALOG_PREFIX, NamedTable
+from peermatch.storage.scratch import Measured, measure, stage
 from peermatch.storage.tables import DELETED, AppendTable, KeyedTable, Layout
 
 log = logging.getLogger(__name__)
 
-STORE_TABLE = Layout(
+PAIR = "struct<tenant_id: string, test_id: string, user_id: string, similar_user_id: string, similarity: double>"
+RESULT_TABLE = Layout(
     columns={
         "salt": "string",
         "row_key": "string",
         "similarity_text": "string",
         "written_at": "timestamp_ntz",
         "put_id": "bigint",
+        # Where ids hold the separator, the key does not tell them, and several pairs may share it.
+        "pairs": f"array<{PAIR}>",
     },
     key=["salt", "row_key"],
     sort_by=["row_key"],
@@ -45,31 +50,69 @@ SIMILARITY_TOLERANCE = 1e-9
 
 
 class ResultStore:
-    """The store at one path, created if it is absent."""
+    """The result table in a folder or, as ``table:<name>``, in the catalog. It is created if it is absent."""
 
-    def __init__(self, spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES) -> None:
+    def __init__(
+        self, spark: SparkSession, target: str, rules: Rules = DEFAULT_RULES, location: str | None = None
+    ) -> None:
         self.spark, self.rules = spark, rules
-        self.table = KeyedTable.create(spark, path, STORE_TABLE)
+        if target.startswith(CATALOG_PREFIX):
+            self.table = NamedTable(spark, target.removeprefix(CATALOG_PREFIX), RESULT_TABLE, location)
+        else:
+            self.table = KeyedTable.create(spark, target, RESULT_TABLE)
 
     def read(self) -> DataFrame:
         return self.table.read().select(*STORED_COLUMNS)
 
-    def load(self, rows: DataFrame, rejects: str | None = None) -> ResultStore:
+    def pairs(self, tests: Measured | None = None) -> DataFrame:
+        """The stored pairs as typed result rows. Given `tests` with their salts, other salts are not read."""
+        parts = F.split("row_key", KEY_SEPARATOR)
+        number = F.substring_index("similarity_text", "%", 1).try_cast("double")
+        spelled = F.struct(*(F.get(parts, place) for place in range(1, len(KEY_PARTS))), number).cast(PAIR)
+        pairs = F.coalesce("pairs", F.when(F.size(parts) == len(KEY_PARTS), F.array(spelled)))
+        rows = self.table.read().select("salt", F.inline(pairs), "row_key")
+        rows = rows if tests is None else narrowed(rows, tests, *TEST)
+        return rows.withColumn("similarity_text", percent_text(F.col("similarity")))
+
+    def load(self, rows: DataFrame, rejects: str | None = None, label: str = "") -> ResultStore:
         """Store rows unchanged. If `rejects` is given, those without a salt go there instead."""
         salted = self._salted(rows)
         if rejects is not None:
             unsalted = salted.where(F.col("salt") == NO_SALT).drop("salt")
-            AppendTable(self.spark, rejects).append(unsalted.withColumn("reason", F.lit("bad_salt")))
+            AppendTable(self.spark, rejects).append_new(unsalted.withColumn("reason", F.lit("bad_salt")), "row_key")
             salted = salted.where(F.col("salt") != NO_SALT)
-        self.table.upsert(salted)
+        self.table.upsert(salted, label)
         return self
 
+    def write(
+        self, results: DataFrame, at: datetime | Column | None = None, label: str = "", all_new: bool = False
+    ) -> Measured:
+        """Upsert result rows over whatever is stored, as written `at` a time or now, and return them staged.
+
+        Of rows that share a key, the latest and then the highest gives its text.
+        """
+        fresh = measure(results.withColumn("written_at", _time(at)))
+        self.table.merge(fresh.view(_entries(fresh.frame.withColumn(DELETED, F.lit(False)))), label, all_new)
+        return fresh
+
+    def change(self, changes: DataFrame, label: str = "") -> int:
+        """Upsert and delete single pairs: result rows with `is_deleted`. Other pairs under the same key stay."""
+        changes = measure(changes.withColumn("written_at", _time(None)), n_ambiguous=F.count_if(_is_ambiguous()))
+        rows = changes.frame
+        if changes.figures["n_ambiguous"]:
+            ambiguous = rows.where(_is_ambiguous())
+            sharing = in_salts(self.pairs(), ambiguous).join(ambiguous, "row_key", "left_semi")
+            staying = sharing.join(ambiguous, KEY_PARTS, "left_anti")
+            stamp = {"written_at": ambiguous.select(F.max("written_at")).scalar(), DELETED: F.lit(False)}
+            rows = rows.unionByName(staying.withColumns(stamp), allowMissingColumns=True)
+        return self.table.merge(changes.view(_entries(rows)), label)
+
     def apply(self, puts: DataFrame, rejects: str, deletes: DataFrame | None = None, label: str = "") -> int:
         """Apply timed puts and deletes so that the newest action on each key holds.
 
         Puts that cannot be stored go to `rejects`. Returns the number of keys that changed.
         """
-        AppendTable(self.spark, rejects).append(failed_puts(puts, self.rules), label)
+        AppendTable(self.spark, rejects).append_new(failed_puts(puts, self.rules), "put_id", label)
         usable = judge_puts(puts, self.rules).where("reason IS NULL")
         actions = usable.selectExpr("row_key", "similarity_text", "put_at AS written_at", "put_id", f"false {DELETED}")
         if deletes is not None:
@@ -78,25 +121,25 @@ class ResultStore:
         return self.table.merge_newest(self._salted(actions), PRECEDENCE, label)
 
     def delete(self, keys: DataFrame) -> bool:
-        """Delete the listed `row_key`s, all or none, and say whether that succeeded."""
+        """Delete the listed `row_key`s, all or none, and say whether that succeeded. No earlier put revives them."""
         try:
-            self.table.delete(self._salted(keys.select("row_key")))
+            self._remove(keys)
         except (PySparkException, Py4JJavaError, RuntimeError):
             log.exception("could not delete from %s", self.table.path)
             return False
         return True
 
-    def refresh(self, results: DataFrame) -> DataFrame:
-        """Upsert fresh result rows over whatever is stored, and return them with `was_stored`."""
-        stored_keys = self.read().select("row_key", F.lit(True).alias("was_stored"))
-        fresh = stage(results.join(stored_keys, "row_key", "left").fillna({"was_stored": False}))
-        self.table.upsert(self._stamped(_best_per_key(fresh), "similarity"))
-        return fresh
+    def refresh(self, results: DataFrame, at: datetime | None = None) -> DataFrame:
+        """`write` result rows and return them with `was_stored`, for which only their salts are read."""
+        before = self.table.read()
+        fresh = self.write(results, at).frame
+        stored_keys = in_salts(before, fresh).select("row_key", F.lit(True).alias("was_stored"))
+        return fresh.drop("written_at").join(stored_keys, "row_key", "left").fillna({"was_stored": False})
 
     def sync(self, results: DataFrame) -> DataFrame:
         """Make the store hold exactly the fresh result rows, and return a log of the changes."""
         stored = self.read().selectExpr("row_key", "similarity_text AS old_text", "true AS was_stored")
-        fresh = _best_per_key(results).withColumnRenamed("similarity", "new_similarity")
+        fresh = results.groupBy("row_key").agg(F.max("similarity").alias("new_similarity"), _pairs_of_key())
         drift = F.abs(parse_percent(F.col("old_text")) - F.col("new_similarity"))
         action = (
             F.when(F.isnull("was_stored"), "insert")
@@ -104,16 +147,16 @@ class ResultStore:
             .when(drift.isNull() | (drift > SIMILARITY_TOLERANCE), "update")
         )
         compared = stored.join(fresh, "row_key", "full")
-        changes = stage(
-            compared.select("row_key", action.alias("action"), "old_text", "new_similarity").where("action IS NOT NULL")
-        )
-        self.table.merge(self._stamped(changes, "new_similarity").withColumn(DELETED, F.col("action") == "delete"))
-        return changes
+        changes = measure(compared.withColumn("action", action).where("action IS NOT NULL"))
+        stamp = {"similarity_text": percent_text(F.col("new_similarity")), "written_at": _time(None)}
+        entries = self._salted(changes.frame).withColumns({**stamp, DELETED: F.col("action") == "delete"})
+        self.table.merge(changes.view(entries))
+        return changes.frame.select("row_key", "action", "old_text", "new_similarity")
 
     def purge_departed(self, scores: DataFrame) -> DataFrame:
         """Delete the pairs that name someone without any attempt at the test, and return them."""
         departed = stage(departed_pairs(self.read(), scores, self.rules))
-        self.table.delete(self._salted(departed))
+        self._remove(departed)
         return departed
 
     def repair_mirrors(self) -> DataFrame:
@@ -133,9 +176,9 @@ class ResultStore:
     def _salted(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("salt", F.coalesce(key_salt("row_key", self.rules), F.lit(NO_SALT)))
 
-    def _stamped(self, rows: DataFrame, similarity: str) -> DataFrame:
-        stamp = {"similarity_text": percent_text(F.col(similarity)), "written_at": F.localtimestamp()}
-        return self._salted(rows).withColumns(stamp)
+    def _remove(self, keys: DataFrame) -> None:
+        tombstones = self._salted(keys.select("row_key").dropna().distinct())
+        self.table.merge(tombstones.withColumns({"written_at": _time(None), DELETED: F.lit(True)}))
 
 
 def departed_pairs(stored: DataFrame, scores: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -193,6 +236,25 @@ def missalted_rows(stored: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     ).where("fault IS NOT NULL AND right_key != row_key")
 
 
-def _best_per_key(results: DataFrame) -> DataFrame:
-    """Ids may hold the key separator, so different pairs can share a key; the highest value wins."""
-    return results.groupBy("row_key").agg(F.max("similarity").alias("similarity"))
+def _time(at: datetime | Column | None) -> Column:
+    if at is None:
+        return F.localtimestamp()
+    return F.lit(at.isoformat()).cast("timestamp_ntz") if isinstance(at, datetime) else at
+
+
+def _is_ambiguous() -> Column:
+    return F.substring_index("row_key", KEY_SEPARATOR, len(KEY_PARTS)) != F.col("row_key")
+
+
+def _pairs_of_key() -> Column:
+    pairs = F.collect_list(F.when(F.isnotnull("similarity"), F.struct(*DIRECTED_PAIR, "similarity")))
+    return F.when(_is_ambiguous(), F.sort_array(pairs)).alias("pairs")
+
+
+def _entries(results: DataFrame) -> DataFrame:
+    """One entry per key, from result rows with `written_at` and `is_deleted`. Only ambiguous keys are shuffled."""
+    entry = ["similarity_text", "written_at", DELETED]
+    winner = F.max_by(F.struct(*entry), F.struct(~F.col(DELETED), "written_at", "similarity")).alias("winner")
+    shared = results.where(_is_ambiguous()).groupBy("salt", "row_key").agg(winner, _pairs_of_key())
+    plain = results.where(~_is_ambiguous()).select("salt", "row_key", *entry)
+    return plain.unionByName(shared.select("salt", "row_key", "winner.*", "pairs"), allowMissingColumns=True)

@@ -7,7 +7,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark import Broadcast, SparkConf, SparkContext, cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -24,6 +24,8 @@ class Limit:
 
 # A table is broadcast only if its measured, uncompressed size is within this.
 BROADCAST_BYTES = Limit("spark.peermatch.broadcastBytes", 64 * 1024 * 1024)
+# A task that compares, solves or writes rows gets about this many uncompressed bytes of them.
+TASK_BYTES = Limit("spark.peermatch.taskBytes", 256 * 1024 * 1024)
 # A key with more rows than this is split over several tasks.
 HOT_KEY_ROWS = Limit("spark.peermatch.hotKeyRows", 250_000)
 # About this many rows meet as many others in one tile; larger tests get a grid and tiles.
@@ -43,15 +45,9 @@ STARTUP_SETTINGS = {
 
 
 def build_session(app_name: str = "peermatch") -> SparkSession:
-    """Get the active session or start one. Whatever ``spark-submit`` sets has precedence."""
-    if active := SparkSession.getActiveSession():
-        return active
-    # The submitted settings can be seen only once the JVM is connected.
-    SparkContext._ensure_initialized()
-    conf = SparkConf().setAppName(app_name)
-    for key, value in {**STARTUP_SETTINGS, "spark.ui.enabled": "false"}.items():
-        conf.setIfMissing(key, value)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Get the active session or start one, with the `STARTUP_SETTINGS` and without the web page."""
+    builder = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, "spark.ui.enabled": "false"})
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -60,6 +56,11 @@ def parallelism(spark: SparkSession) -> int:
     return max(int(adaptive or spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(spark: SparkSession, n_bytes: int) -> int:
+    """The number of tasks for a stage over so many measured bytes."""
+    return max(parallelism(spark), -(-n_bytes // TASK_BYTES.of(spark)))
+
+
 def spread(files: DataFrame, key: str = "row_key") -> DataFrame:
     """Deal out freshly read rows if they come in too few splits to keep the cores busy parsing them.
 

@@ -13,8 +13,8 @@ from peermatch.storage.tables import DELETED
 PUT, DELETE = "put", "delete"
 
 
-def known_changes(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Puts and deletes as text attempts, with `change_id`, `changed_at` and `is_deleted`.
+def known_changes(feed: DataFrame, rules: Rules = DEFAULT_RULES, *extra_columns: str) -> DataFrame:
+    """Puts and deletes as text attempts, with `change_id`, `changed_at`, `is_deleted` and the `extra_columns`.
 
     If a put lists a dimension more than once, its last cell with a text counts.
     """
@@ -38,6 +38,7 @@ def known_changes(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
             "change_id",
             "changed_at",
             (F.col("change_type") == DELETE).alias(DELETED),
+            *extra_columns,
         )
     )
 

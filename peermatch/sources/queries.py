@@ -65,8 +65,8 @@ def decode_raw_rows(spark: SparkSession, data_dir: str, rejects: str | None = No
     """Raw byte cells as text attempts. Rows that are not UTF-8 go whole to a rejects folder."""
     decoded = stage(decode(spread(read_table(spark, data_dir, "raw_score_rows"))))
     undecodable = decoded.where(F.col("bad_qualifier").isNotNull())
-    AppendTable(spark, rejects or new_folder(spark, "rejects")).append(
-        undecodable.select("row_key", "cells", F.lit("undecodable").alias("reason"), "bad_qualifier")
+    AppendTable(spark, rejects or new_folder(spark, "rejects")).append_new(
+        undecodable.select("row_key", "cells", F.lit("undecodable").alias("reason"), "bad_qualifier"), "row_key"
     )
     return decoded.where(F.col("bad_qualifier").isNull()).select("row_key", *FIXED_COLUMNS, "dimensions", "score_texts")
 
@@ -84,5 +84,5 @@ def score_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_attempts(spark: SparkSession, data_dir: str, rejects: str | None = None) -> DataFrame:
     """Quarantine the score rows that cannot be keyed or parsed, whole, and list their reasons."""
     quarantine = AppendTable(spark, rejects or new_folder(spark, "rejects"))
-    quarantine.append(rejected_rows(read_wide(spark, data_dir)))
+    quarantine.replace(rejected_rows(read_wide(spark, data_dir)))
     return quarantine.read().select("row_key", *VERDICT)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peermatch.operators.attempts import judge
 from peermatch.rules import DEFAULT_RULES, Rules
-from peermatch.sources.wide import FIXED_COLUMNS
+from peermatch.sources.wide import FIXED_COLUMNS, LOAD_TIME
 
 DATA_FAMILY = "0"
 
@@ -17,6 +19,25 @@ def first_per_qualifier(sorted_cells: Column) -> Column:
     return F.filter(sorted_cells, lambda cell, i: ~cell.qualifier.eqNullSafe(F.get(sorted_cells, i - 1).qualifier))
 
 
+def only_columns(raw_rows: DataFrame, qualifiers: Sequence[str] | None) -> DataFrame:
+    """The rows with only the cells of the listed qualifiers, compared exactly. No list means all."""
+    if not qualifiers:
+        return raw_rows
+    return raw_rows.withColumn("cells", F.filter("cells", lambda cell: cell.qualifier.isin(*qualifiers)))
+
+
+def with_test_and_time(raw_rows: DataFrame, family: str = DATA_FAMILY) -> DataFrame:
+    """Add `tenantid`, `testid` and the load time as `decode` finds them, without touching the scores."""
+
+    def newest(qualifier: str) -> Column:
+        def is_version(cell: Column) -> Column:
+            return (cell.qualifier == qualifier) & (cell.col_family == family) & cell.cell_bytes.isNotNull()
+
+        return F.make_valid_utf8(F.array_min(F.transform(F.filter("cells", is_version), _by_precedence)).text)
+
+    return raw_rows.withColumns({name: newest(name.upper()) for name in ("tenantid", "testid", LOAD_TIME)})
+
+
 def decode(raw_rows: DataFrame, rules: Rules = DEFAULT_RULES, family: str = DATA_FAMILY) -> DataFrame:
     """Raw rows as text attempts, made from the newest version of each cell of one family.
 
@@ -29,21 +50,12 @@ def decode(raw_rows: DataFrame, rules: Rules = DEFAULT_RULES, family: str = DATA
         named = cell.qualifier.startswith(rules.dim_prefix) | cell.qualifier.isin(*fixed.values())
         return (cell.col_family == family) & named & cell.cell_bytes.isNotNull()
 
-    def by_precedence(cell: Column, place: Column) -> Column:
-        return F.struct(
-            cell.qualifier.alias("qualifier"),
-            cell.version_ms.isNull().alias("undated"),
-            F.bitwise_not(cell.version_ms).alias("age"),
-            place.alias("place"),
-            cell.cell_bytes.cast("string").alias("text"),
-        )
-
     def text_of(qualifier: str) -> Column:
         return F.get(F.filter("winners", lambda cell: cell.qualifier == qualifier), 0).text
 
     undecodable = F.filter("winners", lambda cell: ~F.is_valid_utf8(cell.text))
     return (
-        raw_rows.withColumn("ranked", F.sort_array(F.transform(F.filter("cells", is_wanted), by_precedence)))
+        raw_rows.withColumn("ranked", F.sort_array(F.transform(F.filter("cells", is_wanted), _by_precedence)))
         .withColumn("winners", first_per_qualifier(F.col("ranked")))
         .withColumn("scored", F.filter("winners", lambda cell: cell.qualifier.startswith(rules.dim_prefix)))
         .withColumn("bad_qualifier", F.get(undecodable, 0).qualifier)
@@ -67,3 +79,13 @@ def judge_decoded(decoded: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
             "bad_dimension": F.coalesce("bad_qualifier", "bad_dimension"),
         }
     )
+
+
+def _by_precedence(cell: Column, place: Column) -> Column:
+    return F.struct(
+        cell.qualifier.alias("qualifier"),
+        cell.version_ms.isNull().alias("undated"),
+        F.bitwise_not(cell.version_ms).alias("age"),
+        place.alias("place"),
+        cell.cell_bytes.cast("string").alias("text"),
+    )

@@ -11,14 +11,14 @@ from peermatch.functions.keys import is_saltable
 from peermatch.functions.numbers import all_finite, cast_scores
 from peermatch.functions.vectors import NAME_SEPARATOR
 from peermatch.operators.attempts import VERDICT, first_bad_cell, judge, judge_parsed
-from peermatch.operators.columns import quoted, require_columns
+from peermatch.operators.columns import quoted, require_columns, text_literal
 from peermatch.rules import DEFAULT_RULES, Rules
 from peermatch.session import spread
+from peermatch.storage.named import CATALOG_PREFIX
 
 ID_COLUMNS = ["tenantid", "testid", "userid"]
 LOAD_TIME = "etlinserttime"
 FIXED_COLUMNS = [*ID_COLUMNS, LOAD_TIME]
-CATALOG_PREFIX = "table:"
 # Reader options under which text formats give named columns of unparsed text.
 TEXT_OPTIONS = {"csv": {"header": True}, "json": {"primitivesAsString": True}}
 
@@ -141,7 +141,7 @@ def _joined_and_split(cells: str, n_columns: int) -> Column:
 
 
 def _joined_names(columns: list[str]) -> Column:
-    names = "".join(f", if({quoted(name)} IS NULL, NULL, {_text_literal(name.upper())})" for name in columns)
+    names = "".join(f", if({quoted(name)} IS NULL, NULL, {text_literal(name.upper())})" for name in columns)
     return F.expr(f"concat_ws(chr({ord(NAME_SEPARATOR)}){names})")
 
 
@@ -149,7 +149,3 @@ def _text_list(scores: DataFrame, columns: list[str]) -> str:
     types = dict(scores.dtypes)
     texts = (quoted(name) if types[name] == "string" else f"string({quoted(name)})" for name in columns)
     return ", ".join(texts) or "string(NULL)"
-
-
-def _text_literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

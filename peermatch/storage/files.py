@@ -42,7 +42,8 @@ class SharedPath:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._path))
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._file_system.listStatus(self._path))
+        return sorted(path.getName() for path in paths)
 
     def read_text(self) -> str:
         stream = self._file_system.open(self._path)

@@ -83,6 +83,27 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+class Iterations:
+    """The steps of a loop. What one step stages is removed once the next is over, so two at most take up space."""
+
+    def __init__(self) -> None:
+        self._previous: list[SharedPath] = []
+
+    @contextmanager
+    def step(self) -> Iterator[None]:
+        outer, staged = _staged_in_scope.get(), []
+        token = _staged_in_scope.set(staged)
+        try:
+            yield
+        finally:
+            _staged_in_scope.reset(token)
+            if outer is not None:
+                outer += staged
+        for folder in self._previous:
+            folder.remove()
+        self._previous = staged
+
+
 def scratch_folder(spark: SparkSession) -> SharedPath:
     """The path of an unused folder that is removed with the `scratch_scope` or the application."""
     folder = _scratch_root(spark, shared_folder(spark)) / uuid.uuid4().hex
@@ -91,12 +112,12 @@ def scratch_folder(spark: SparkSession) -> SharedPath:
     return folder
 
 
-def stage(frame: DataFrame, spark: SparkSession | None = None, schema: T.StructType | None = None) -> DataFrame:
-    """Compute `frame` once and return a reader of the written rows, in `spark` and as `schema` if given."""
+def stage(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute `frame` once and return a reader of the written rows, in `spark` if given."""
     spark = spark or frame.sparkSession
     folder = scratch_folder(spark)
     frame.write.parquet(str(folder))
-    return spark.read.schema(schema or frame.schema).parquet(str(folder))
+    return spark.read.schema(frame.schema).parquet(str(folder))
 
 
 def staged_result(operator: Operator[Arguments]) -> Operator[Arguments]:

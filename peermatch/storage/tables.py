@@ -4,7 +4,8 @@ Plain Parquet cannot be changed in place, so every write goes to a new version f
 and counts only once an empty marker file names that folder. A write that fails leaves
 no marker, and readers go on seeing the rows from before. A write may carry a label,
 such as the number of a stream's batch; one whose label is already committed is skipped.
-A table takes one writer at a time and any number of readers.
+A table takes any number of readers and one writer at a time: of two that race for a
+version number, only the one whose claim to it is created first commits.
 """
 
 from __future__ import annotations
@@ -15,19 +16,22 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from peermatch.operators.ordering import greatest_per_key
-from peermatch.session import parallelism, settings
+from peermatch.session import parallelism, settings, tasks_for
 from peermatch.storage.files import SharedPath
-from peermatch.storage.scratch import measure
+from peermatch.storage.scratch import Measured, measure, scratch_scope
 
 # A write replaces all rows, adds rows under new keys, changes any keys, or sums up the changes so far.
 SNAPSHOT, ADDITIONS, CHANGES, ALL_CHANGES = "snapshot", "additions", "changes", "allchanges"
 DELETED = "is_deleted"
-# Many change sets are folded into one; a few that outgrow the snapshot, into a new snapshot.
-MANY_CHANGE_SETS, FEW_CHANGE_SETS = 30, 4
+# The label of the write that fills a table at first, so that a repeated job does not reset it.
+FIRST_LOAD = "first-load"
+# So many change sets are folded into one.
+MANY_CHANGE_SETS = 30
 
 
 @dataclass(frozen=True)
@@ -70,17 +74,29 @@ class _VersionedFolder:
     def _commit(self, rows: DataFrame, kind: str, label: str, partition_by: Sequence[str] = ()) -> int:
         if not re.fullmatch(r"[\w.-]*", label, re.ASCII):
             raise ValueError(f"a label may hold only letters, digits, '.', '_' and '-', got {label!r}")
-        number = max((version.number for version in self.versions()), default=0) + 1
+        # A writer that fails between its claim and its marker leaves that number unused.
+        before = self.versions()
+        number = max([0, *(version.number for version in before), *map(int, (self.path / "_claimed").names())]) + 1
         token = uuid.uuid4().hex[:12]
         folder = self.path / Version(number, token, kind, 0, label).folder
         written = Observation()
         rows.observe(written, F.expr("count(1) AS n_rows")).write.parquet(str(folder), partitionBy=list(partition_by))
         version = Version(number, token, kind, written.get["n_rows"], label)
-        if any(other.number >= number for other in self.versions()):
+        if not self._claim(number) or self.versions() != before:
             raise RuntimeError(f"another writer changed {self.path} meanwhile; this write was not committed")
         (self.path / "_committed" / version.marker).create()
         return version.n_rows
 
+    def _claim(self, number: int) -> bool:
+        claim = self.path / "_claimed" / f"{number:09d}"
+        try:
+            claim.create()
+        except Py4JJavaError:
+            if not claim.exists():
+                raise
+            return False
+        return True
+
     def _read(self, versions: Sequence[Version], schema: str) -> DataFrame:
         """The rows of some versions, with a `version` column that sorts in commit order."""
         schema = f"{schema}, version string"
@@ -94,20 +110,31 @@ class _VersionedFolder:
 
 
 class AppendTable(_VersionedFolder):
-    """A table that only grows: rejects, change logs and replies."""
+    """A table without keys: rejects, change logs, replies, and results that each run replaces."""
 
     def append(self, rows: DataFrame, label: str = "") -> int:
         """Add rows and return how many were added."""
         return 0 if self.has(label) else self._commit(rows, ADDITIONS, label)
 
+    def append_new(self, rows: DataFrame, source_id: str, label: str = "") -> int:
+        """Add the rows whose `source_id` is not there yet, so that a repeated run adds nothing."""
+        if _n_rows(self.versions()):
+            there = self.read(rows.select(source_id).schema.toDDL()).toDF("_known_id")
+            rows = rows.join(there, F.col(source_id).eqNullSafe(F.col("_known_id")), "left_anti")
+        return self.append(rows, label)
+
+    def replace(self, rows: DataFrame) -> int:
+        """Make these the table's only rows."""
+        return self._commit(rows, SNAPSHOT, "")
+
     def read(self, schema: str | None = None) -> DataFrame:
         """The rows so far. Giving their `schema` spares a look at every file, and allows an empty table."""
+        versions = _from_last(SNAPSHOT, self.versions())
         if schema is not None:
-            return self._read(self.versions(), schema).drop("version")
-        folders = [str(self.path / version.folder) for version in self.versions()]
-        if not folders:
+            return self._read(versions, schema).drop("version")
+        if not versions:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        return self.spark.read.option("mergeSchema", True).parquet(*folders)
+        return self.spark.read.parquet(*(str(self.path / version.folder) for version in versions), mergeSchema=True)
 
 
 @dataclass(frozen=True)
@@ -118,7 +145,7 @@ class Layout:
         columns: Column name to SQL type, in order.
         key: The columns that identify a row; never null.
         sort_by: The order of rows within each file.
-        partition_by: Key columns that divide a snapshot into folders.
+        partition_by: Key columns of few values that divide every write into folders.
     """
 
     columns: dict[str, str]
@@ -132,7 +159,7 @@ class KeyedTable(_VersionedFolder):
 
     The first write is a snapshot. Later writes store only the changed keys, so their cost
     follows the batch and not the table; readers lay them over the snapshot, which is
-    rewritten only once they outgrow it.
+    rewritten once they hold half as many rows.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout) -> None:
@@ -168,30 +195,23 @@ class KeyedTable(_VersionedFolder):
         """Add or overwrite rows, which must be unique by key."""
         return self.merge(rows.withColumn(DELETED, F.lit(False)), label)
 
-    def insert(self, rows: DataFrame, label: str = "") -> int:
-        """Like `upsert`, for rows whose keys the caller knows to be new. They join the snapshot as they are."""
-        snapshot, change_sets = self._live_versions()
-        if not snapshot or change_sets or self.has(label):
-            return self.upsert(rows, label)
-        return self._write_arranged(self._conform(rows.withColumn(DELETED, F.lit(False))), ADDITIONS, label)
+    def merge(self, changes: DataFrame | Measured, label: str = "", all_new: bool = False) -> int:
+        """Commit upserts and deletes together: one row per key, with an `is_deleted` flag.
 
-    def delete(self, keys: DataFrame, label: str = "") -> int:
-        """Remove the rows with these keys. Null, unknown and repeated keys are harmless."""
-        return self.merge(keys.select(*self.layout.key).dropna().distinct().withColumn(DELETED, F.lit(True)), label)
-
-    def merge(self, changes: DataFrame, label: str = "") -> int:
-        """Commit upserts and deletes together: one row per key, with an `is_deleted` flag."""
+        If the caller knows the keys to be `all_new`, the rows join the snapshot as they are.
+        """
         if self.has(label):
             return 0
-        entries = self._conform(changes)
-        if not any(map(_n_rows, self._live_versions())):
-            return self._write_arranged(entries, SNAPSHOT, label)
-        n_rows = self._commit(entries.sortWithinPartitions(*self.layout.sort_by), CHANGES, label)
         snapshot, change_sets = self._live_versions()
-        if len(change_sets) >= FEW_CHANGE_SETS and _n_rows(change_sets) > _n_rows(snapshot):
-            self.compact()
-        elif len(change_sets) >= MANY_CHANGE_SETS:
-            self._commit(self._latest(change_sets).sortWithinPartitions(*self.layout.sort_by), ALL_CHANGES, "")
+        kind = ADDITIONS if all_new and not change_sets else CHANGES
+        with scratch_scope():
+            entries = changes if isinstance(changes, Measured) else measure(self._conform(changes))
+            n_rows = self._write_arranged(entries, kind if _n_rows(snapshot + change_sets) else SNAPSHOT, label)
+            snapshot, change_sets = self._live_versions()
+            if 2 * _n_rows(change_sets) > _n_rows(snapshot):
+                self.compact()
+            elif len(change_sets) >= MANY_CHANGE_SETS:
+                self._write_arranged(measure(self._latest(change_sets)), ALL_CHANGES, "")
         return n_rows
 
     def merge_newest(self, changes: DataFrame, order: Sequence[str], label: str = "") -> int:
@@ -200,22 +220,29 @@ class KeyedTable(_VersionedFolder):
         Deleted keys are remembered with their `order` values, so changes may arrive late,
         repeated and in any sequence. The first `order` column of a change is never null.
         """
-        if self.has(label):
-            return 0
         key, leading = self.layout.key, order[0]
-        batch = measure(greatest_per_key(self._conform(changes), key, order), oldest=F.min(leading).cast("string"))
-        # Only stored rows at least as new as the batch can win; file statistics skip the rest.
-        oldest = F.lit(batch.figures["oldest"]).cast(self.layout.columns[leading])
-        rivals = self._entries().where(F.col(leading) >= oldest).alias("rival")
-        beaten = [F.col(f"change.{name}") == F.col(f"rival.{name}") for name in key]
-        beaten.append(_fields("rival", order) >= _fields("change", order))
-        return self.merge(batch.frame.alias("change").join(rivals, beaten, "left_anti"), label)
+        with scratch_scope():
+            batch = measure(
+                greatest_per_key(self._conform(changes), key, order),
+                oldest=F.min(leading).cast("string"),
+                **{name: F.collect_set(name) for name in self.layout.partition_by},
+            )
+            # Only stored rows at least as new as the batch can win; file statistics skip the rest.
+            oldest = F.lit(batch.figures["oldest"]).cast(self.layout.columns[leading])
+            rivals = self._entries().where(F.col(leading) >= oldest)
+            for name in self.layout.partition_by:
+                rivals = rivals.where(F.col(name).isin(batch.figures[name]))
+            beaten = [F.col(f"change.{name}") == F.col(f"rival.{name}") for name in key]
+            beaten.append(_fields("rival", order) >= _fields("change", order))
+            winners = batch.frame.alias("change").join(rivals.alias("rival"), beaten, "left_anti")
+            return self.merge(batch.view(winners), label)
 
     def compact(self) -> None:
         """Fold all change sets into a new snapshot."""
         _, change_sets = self._live_versions()
         if change_sets:
-            self._write_arranged(self._entries(), SNAPSHOT, "")
+            with scratch_scope():
+                self._write_arranged(measure(self._entries()), SNAPSHOT, "")
 
     def superseded_folders(self) -> list[str]:
         """Folders that no new reader needs, for a retention job to clear when it sees fit."""
@@ -265,11 +292,14 @@ class KeyedTable(_VersionedFolder):
             *(f"CAST({name if name in given else 'NULL'} AS {kind}) AS {name}" for name, kind in columns), DELETED
         )
 
-    def _write_arranged(self, entries: DataFrame, kind: str, label: str) -> int:
+    def _write_arranged(self, entries: Measured, kind: str, label: str) -> int:
+        rows = self._arranged(entries.view(self._conform(entries.frame)))
+        return self._commit(rows, kind, label, self.layout.partition_by)
+
+    def _arranged(self, rows: Measured) -> DataFrame:
         # Ranges, not hashes: a hot partition is cut into several files with disjoint keys.
         order = [*self.layout.partition_by, *self.layout.sort_by]
-        arranged = entries.repartitionByRange(parallelism(self.spark), *order).sortWithinPartitions(*order)
-        return self._commit(arranged, kind, label, self.layout.partition_by)
+        return rows.frame.repartitionByRange(tasks_for(self.spark, rows.n_bytes), *order).sortWithinPartitions(*order)
 
 
 def _from_last(kind: str, versions: list[Version]) -> list[Version]:

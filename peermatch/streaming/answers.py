@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from peermatch.functions.keys import tenant_salt
 from peermatch.operators.attempts import ATTEMPT_COLUMNS, PERSON, TEST, judge, valid
 from peermatch.operators.groups import is_high_scorer
-from peermatch.operators.joins import join_lookup
+from peermatch.operators.joins import join_lookup, narrowed
 from peermatch.operators.pairs import close_pairs_between, matches
 from peermatch.operators.results import answers_by_prefix, request_prefixes
 from peermatch.rules import DEFAULT_RULES, Rules
@@ -30,20 +31,25 @@ def match_arrivals(
     rules: Rules = DEFAULT_RULES,
     horizon: str | None = None,
 ) -> DataStreamWriter:
-    """Append, for each put that would qualify, the people among the `qualified` who are similar to it."""
+    """Append, for each put that would qualify, the people among the `qualified` who are similar to it.
+
+    Those are stored in an `attempt_layout`, so that a batch reads only the salts or tests that it touches.
+    """
     table = AppendTable(feed.sparkSession, target)
-    tests = measure(qualified.select(*TEST, "is_percent", "group_size").distinct())
     puts = valid(judge(known_changes(feed.where(F.col("change_type") == PUT), rules), rules))
     complete = puts.where(F.col("n_dims") >= rules.min_dims).select(*ATTEMPT_COLUMNS, "change_id", "changed_at")
 
     def answer(batch: DataFrame, label: str) -> None:
+        arriving = measure(batch.groupBy(tenant_salt("tenant_id", rules).alias("salt"), *TEST).count())
+        nearby = narrowed(qualified, arriving, *TEST)
+        tests = nearby.select(*TEST, "is_percent", "group_size").distinct()
         touched = measure(
-            join_lookup(batch.groupBy(*TEST).count(), tests, TEST, TEST).selectExpr(
+            join_lookup(tests, arriving, TEST, TEST).selectExpr(
                 *TEST, "is_percent", "greatest(count, group_size) AS group_size"
             )
         )
         arrivals = join_lookup(batch, touched, TEST, ["change_id"], reused=True).where(is_high_scorer(rules))
-        known = join_lookup(qualified.select(*ATTEMPT_COLUMNS), touched, TEST, ["row_key"], reused=True)
+        known = join_lookup(nearby.select(*ATTEMPT_COLUMNS), touched, TEST, ["row_key"], reused=True)
         table.append(_matches_of_arrivals(arrivals, known, rules), label)
 
     return for_each_batch(without_repeats(complete, "change_id", "changed_at", horizon), checkpoint, answer)
@@ -78,7 +84,8 @@ def answer_lookups(
 ) -> DataStreamWriter:
     """Append one reply per request: the people stored as similar, most similar first, or none.
 
-    A batch gathers only the lists that it asks for, each once however often it is asked for.
+    A batch gathers only the lists that it asks for, each once however often it is asked for. If
+    `stored` is divided by salt, it reads only their salts.
     """
     table = AppendTable(requests.sparkSession, target)
 

@@ -1,35 +1,38 @@
 """The streaming jobs, run over the stored tables of a data folder.
 
 Each replays its tables in several batches, with a stop and a restart between them, and returns
-the table that the job has kept. Tables, rejects and the checkpoint go under `out_dir`, by default
-a new folder inside the shared checkpoint folder.
+the table that the job has kept. Tables, rejects, deliveries and the checkpoint go under `out_dir`, by
+default a new folder inside the shared checkpoint folder. Called again with the same `out_dir`, a
+job finishes what is left and otherwise changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from peermatch.functions.keys import tenant_salt
 from peermatch.operators.results import DIRECTED_PAIR
 from peermatch.plans.scores import ScoreStore
 from peermatch.plans.store import ResultStore
 from peermatch.sources.dataset import load_qualified, read_table, read_wide
 from peermatch.sources.wide import FIXED_COLUMNS, judge_wide
 from peermatch.storage.scratch import new_folder
-from peermatch.storage.tables import AppendTable, KeyedTable
+from peermatch.storage.tables import FIRST_LOAD, AppendTable, KeyedTable
 from peermatch.streaming.answers import MATCHES, REPLIES, answer_lookups, match_arrivals
 from peermatch.streaming.monitors import count_hourly_puts, track_tests
 from peermatch.streaming.replay import replay
-from peermatch.streaming.similarity import maintain_pairs
+from peermatch.streaming.similarity import attempt_layout, maintain_pairs
 from peermatch.streaming.tables import ingest_scores, mutate_results
 
 
 def stream_score_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A copy of the score table, kept current from the stream of its changes."""
     out = out_dir or new_folder(spark, "score-ingest")
-    store = ScoreStore(spark, f"{out}/scores").load(read_wide(spark, data_dir))
+    store = ScoreStore(spark, f"{out}/scores").load(read_wide(spark, data_dir), FIRST_LOAD)
     replay(
         lambda feed: ingest_scores(feed, store, f"{out}/rejects", f"{out}/checkpoint"),
         [read_table(spark, data_dir, "score_changes")],
+        f"{out}/deliveries",
     )
     return store.read().selectExpr("row_key", *FIXED_COLUMNS, "size(dimensions) AS n_cells", "change_id", "changed_at")
 
@@ -37,10 +40,11 @@ def stream_score_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
 def stream_result_mutations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A copy of the stored pairs after streams of puts and deletes; the newest action on a key holds."""
     out = out_dir or new_folder(spark, "mutations")
-    store = ResultStore(spark, f"{out}/store").load(read_table(spark, data_dir, "stored_pairs"))
+    store = ResultStore(spark, f"{out}/store").load(read_table(spark, data_dir, "stored_pairs"), label=FIRST_LOAD)
     replay(
         lambda puts, deletes: mutate_results(puts, deletes, store, f"{out}/rejects", f"{out}/checkpoint"),
         [read_table(spark, data_dir, "pair_puts"), read_table(spark, data_dir, "pair_deletes")],
+        f"{out}/deliveries",
     )
     return store.read()
 
@@ -51,16 +55,21 @@ def stream_similar_people(spark: SparkSession, data_dir: str, out_dir: str | Non
     replay(
         lambda scores: maintain_pairs(judge_wide(scores), f"{out}/pairs", f"{out}/rejects", f"{out}/checkpoint"),
         [read_wide(spark, data_dir)],
+        f"{out}/deliveries",
     )
-    return KeyedTable.open(spark, f"{out}/pairs").read().select(*DIRECTED_PAIR, "similarity")
+    return ResultStore(spark, f"{out}/pairs").pairs().select(*DIRECTED_PAIR, "similarity")
 
 
 def stream_match_arrivals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """For each attempt that arrives in the change feed, the known high scorers similar to it."""
     out = out_dir or new_folder(spark, "arrivals")
+    known = KeyedTable.create(spark, f"{out}/known", attempt_layout(is_percent="boolean", group_size="bigint"))
+    if not known.has(FIRST_LOAD):
+        known.upsert(load_qualified(spark, data_dir).withColumn("salt", tenant_salt("tenant_id")), FIRST_LOAD)
     replay(
-        lambda feed: match_arrivals(feed, load_qualified(spark, data_dir), f"{out}/matches", f"{out}/checkpoint"),
+        lambda feed: match_arrivals(feed, known.read(), f"{out}/matches", f"{out}/checkpoint"),
         [read_table(spark, data_dir, "score_changes")],
+        f"{out}/deliveries",
     )
     return AppendTable(spark, f"{out}/matches").read(MATCHES)
 
@@ -68,10 +77,11 @@ def stream_match_arrivals(spark: SparkSession, data_dir: str, out_dir: str | Non
 def stream_lookup_answers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One reply from the stored pairs to every request in a stream of lookups."""
     out = out_dir or new_folder(spark, "replies")
-    stored = read_table(spark, data_dir, "stored_pairs")
+    store = ResultStore(spark, f"{out}/store").load(read_table(spark, data_dir, "stored_pairs"), label=FIRST_LOAD)
     replay(
-        lambda requests: answer_lookups(requests, stored, f"{out}/replies", f"{out}/checkpoint"),
+        lambda requests: answer_lookups(requests, store.table.read(), f"{out}/replies", f"{out}/checkpoint"),
         [read_table(spark, data_dir, "lookup_requests")],
+        f"{out}/deliveries",
     )
     return AppendTable(spark, f"{out}/replies").read(REPLIES)
 
@@ -82,6 +92,7 @@ def stream_group_status(spark: SparkSession, data_dir: str, out_dir: str | None
     replay(
         lambda scores: track_tests(judge_wide(scores), f"{out}/status", f"{out}/checkpoint"),
         [read_wide(spark, data_dir)],
+        f"{out}/deliveries",
     )
     return KeyedTable.open(spark, f"{out}/status").read()
 
@@ -92,5 +103,6 @@ def stream_hourly_changes(spark: SparkSession, data_dir: str, out_dir: str | Non
     replay(
         lambda feed: count_hourly_puts(feed, f"{out}/counts", f"{out}/checkpoint"),
         [read_table(spark, data_dir, "score_changes")],
+        f"{out}/deliveries",
     )
     return KeyedTable.open(spark, f"{out}/counts").read()

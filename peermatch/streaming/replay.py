@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -9,28 +10,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from peermatch.operators.joins import slice_of
-from peermatch.storage.scratch import scratch_folder
+from peermatch.storage.files import SharedPath
 
 
-def replay(job: Callable[..., DataStreamWriter], tables: Sequence[DataFrame], n_deliveries: int = 3) -> None:
+def replay(
+    job: Callable[..., DataStreamWriter], tables: Sequence[DataFrame], folder: str, n_deliveries: int = 3
+) -> None:
     """Call `job` with one file stream per table, and run it until it has seen all their rows.
 
     Rows are dealt into deliveries by a hash of their first column, so they arrive out of order.
-    The job is stopped after each delivery and resumed from its checkpoint for the next.
+    The job is stopped after each delivery and resumed from its checkpoint for the next. The
+    deliveries are dealt once and kept in `folder`, so a replay that is called again with that
+    folder and the job's checkpoint goes on where it was stopped.
     """
     spark = tables[0].sparkSession
-    folders = [scratch_folder(spark) for _ in tables]
+    sources = [SharedPath(spark, folder) / f"source-{number}" for number in range(len(tables))]
     streams = []
-    for table, folder in zip(tables, folders):
-        dealt = table.withColumn("delivery", slice_of(table.columns[:1], F.lit(n_deliveries)))
-        dealt.write.parquet(str(folder / "waiting"), partitionBy="delivery")
-        (folder / "inbox").mkdirs()
-        streams.append(spark.readStream.schema(table.schema).parquet(str(folder / "inbox"), recursiveFileLookup=True))
+    for table, source in zip(tables, sources):
+        if not (source / "waiting").exists():
+            draft = source / f"dealing-{uuid.uuid4().hex}"
+            dealt = table.withColumn("delivery", slice_of(table.columns[:1], F.lit(n_deliveries)))
+            dealt.write.parquet(str(draft), partitionBy="delivery")
+            draft.rename(source / "waiting")
+        (source / "inbox").mkdirs()
+        streams.append(spark.readStream.schema(table.schema).parquet(str(source / "inbox"), recursiveFileLookup=True))
 
     writer = job(*streams).trigger(availableNow=True)
     for number in range(n_deliveries):
-        for folder in folders:
-            delivery = folder / "waiting" / f"delivery={number}"
+        for source in sources:
+            delivery = source / "waiting" / f"delivery={number}"
             if delivery.exists():
-                delivery.rename(folder / "inbox" / str(number))
+                delivery.rename(source / "inbox" / str(number))
         writer.start().awaitTermination()

@@ -1,9 +1,10 @@
 """Keep the table of similar people equal to a batch run over all attempts that have arrived.
 
-The valid attempts so far are kept in a table. A batch compares its own attempts with each other
-and with the earlier ones of their tests; earlier attempts never meet again. The exception is a
-test that the batch *upsets*, by closing its dimension gate or changing its scale: all its pairs
-are withdrawn, and whatever still qualifies is compared afresh.
+The valid attempts so far are kept in a table that is divided by salt, like the pairs. A batch reads
+the salts that it touches and compares its own attempts with each other and with the earlier ones of
+their tests; earlier attempts never meet again. The exception is a test that the batch *upsets*, by
+closing its dimension gate or changing its scale: all its pairs are withdrawn, and whatever still
+qualifies is compared afresh.
 """
 
 from __future__ import annotations
@@ -13,42 +14,48 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from peermatch.functions.keys import tenant_salt
-from peermatch.operators.attempts import ATTEMPT_COLUMNS, PERSON, TEST, VERDICT, invalid, valid
+from peermatch.operators.attempts import ATTEMPT_COLUMNS, PERSON, TEST, VERDICT, keep_rejects, valid
 from peermatch.operators.groups import group_facts, passes_dimension_gate, qualify
 from peermatch.operators.joins import join_lookup, narrowed
 from peermatch.operators.pairs import best_per_person_pair, close_pairs_added, matches
 from peermatch.operators.results import KEY_PARTS, result_rows
-from peermatch.plans.publish import PAIR_TABLE
+from peermatch.plans.store import ResultStore
 from peermatch.rules import DEFAULT_RULES, Rules
 from peermatch.storage.scratch import measure
-from peermatch.storage.tables import DELETED, AppendTable, KeyedTable
+from peermatch.storage.tables import DELETED, KeyedTable, Layout
 from peermatch.streaming.sinks import for_each_batch
 
 
+def attempt_layout(**more_columns: str) -> Layout:
+    """Valid attempts by salt and in order of their tests, so that a scan can skip the other folders and files."""
+    ids = dict.fromkeys(["salt", "row_key", *PERSON], "string")
+    facts = {"scores": "array<double>", "n_dims": "int", "mean_score": "double", "top_score": "double"}
+    return Layout(ids | facts | more_columns, key=["salt", *PERSON, "row_key"], sort_by=PERSON, partition_by=["salt"])
+
+
 def maintain_pairs(
     judged: DataFrame, target: str, rejects: str, checkpoint: str, rules: Rules = DEFAULT_RULES
 ) -> DataStreamWriter:
-    """Upsert and delete rows of the pair table at `target` as judged attempts stream in."""
-    spark = judged.sparkSession
-    pairs = KeyedTable.create(spark, target, PAIR_TABLE)
-    history = AppendTable(spark, f"{target}/_attempts")
+    """Upsert and delete rows of the result table at `target` as judged attempts stream in."""
+    store = ResultStore(judged.sparkSession, target, rules)
+    history = KeyedTable.create(judged.sparkSession, f"{store.table.path}/_attempts", attempt_layout())
 
     def update(batch: DataFrame, label: str) -> None:
         # The history is written last, so a repeated batch either finds itself done or not in it.
         if history.has(label):
             return
-        AppendTable(spark, rejects).append(invalid(batch).select("row_key", *PERSON, *VERDICT), label)
-        new = valid(batch).select(*ATTEMPT_COLUMNS)
-        pairs.merge(_changes(new, history.read(new.schema.toDDL()), pairs.read(), rules), label)
-        history.append(new.sortWithinPartitions(*TEST), label)
+        keep_rejects(batch, rejects, label)
+        new = valid(batch).select(tenant_salt("tenant_id", rules).alias("salt"), *ATTEMPT_COLUMNS)
+        store.change(_changes(new, history.read(), store, rules), label)
+        history.upsert(new, label)
 
     return for_each_batch(judged.select(*ATTEMPT_COLUMNS, *VERDICT), checkpoint, update)
 
 
-def _changes(new: DataFrame, old: DataFrame, stored: DataFrame, rules: Rules) -> DataFrame:
-    """The upserts and deletes that `new` attempts make to the `stored` pairs of the `old` ones."""
-    touched = measure(new.select(*TEST).distinct().withColumn("salt", tenant_salt("tenant_id", rules)))
-    old, stored = narrowed(old, touched, *TEST), narrowed(stored, touched, "salt", *TEST)
+def _changes(new: DataFrame, old: DataFrame, store: ResultStore, rules: Rules) -> DataFrame:
+    """The upserts and deletes that `new` attempts make to the stored pairs of the `old` ones."""
+    touched = measure(new.select("salt", *TEST).distinct())
+    old, stored = narrowed(old, touched, *TEST), store.pairs(touched)
     peers = join_lookup(old, touched, TEST, ["row_key"], "left_semi", reused=True)
     attempts = new.withColumn("is_new", F.lit(True)).unionByName(peers.withColumn("is_new", F.lit(False)))
     was_percent = F.bool_or(~F.col("is_new") & (F.col("top_score") > rules.percent_above))
@@ -62,7 +69,7 @@ def _changes(new: DataFrame, old: DataFrame, stored: DataFrame, rules: Rules) ->
 
     before = join_lookup(stored, facts.select(*TEST, "is_upset"), TEST, ["row_key"])
     compared = result_rows(found, rules).join(
-        before.selectExpr(*KEY_PARTS, "similarity AS stored", "is_upset"), KEY_PARTS, "full"
+        before.selectExpr(*KEY_PARTS, "row_key", "similarity AS stored", "is_upset"), [*KEY_PARTS, "row_key"], "full"
     )
     changed = compared.where("stored IS NULL OR similarity > stored OR is_upset AND NOT similarity <=> stored")
     return changed.withColumn(DELETED, F.isnull("similarity"))

@@ -11,6 +11,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from peermatch.storage.files import SharedPath
 from peermatch.storage.scratch import scratch_scope, stage
 
+# State on the executors' disks, of which a batch uploads only its changes.
+OFF_HEAP_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def for_each_batch(stream: DataFrame, checkpoint: str, write: Callable[[DataFrame, str], object]) -> DataStreamWriter:
     """A writer that calls ``write(batch, label)``; the caller sets a trigger and starts it.
@@ -37,7 +45,11 @@ def without_repeats(stream: DataFrame, key: str, time: str, horizon: str | None)
 
     By default every key is remembered, so nothing is lost however late it comes. A `horizon`
     such as ``30 days`` bounds the state, at the price of dropping rows that are later than that.
+    Either way that is too much for the heap, so the session gets `OFF_HEAP_STATE` where it has no setting.
     """
+    conf = stream.sparkSession.conf
+    for setting, value in OFF_HEAP_STATE.items():
+        conf.set(setting, conf.get(setting, value))
     if horizon is None:
         return stream.dropDuplicates([key])
     timed = stream.withColumn("_event_time", stream[time].cast("timestamp")).withWatermark("_event_time", horizon)

@@ -153,6 +153,12 @@ def _raw_row(chance: random.Random, attempt: dict) -> dict:
 def _odd_raw_rows() -> list[dict]:
     long = [_cell("TENANTID", 1, b"777777"), *(_cell(f"D_X{number}", None, b"8") for number in range(520))]
     rows = [{"row_key": user, "cells": [_cell("USERID", 1, user.encode()), *long]} for user in ("long1", "long2")]
+    # A recently loaded test whose attempts match only once their unlisted cells are left out.
+    recent = [_cell("TENANTID", 1, b"888888"), _cell("ETLINSERTTIME", 1, b"2024-06-25 00:00:00.000")]
+    recent += [_cell(name.upper(), 1, b"8") for name in DIMENSIONS]
+    for user, unlisted in (("low", b"1"), ("high", b"9"), ("spoiled", b"\xff")):
+        cells = [_cell("USERID", 1, user.encode()), _cell("D_NEW", 1, unlisted), *recent]
+        rows.append({"row_key": user, "cells": cells})
     return [*rows, {"row_key": "empty", "cells": []}]
 
 

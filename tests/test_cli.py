@@ -65,7 +65,7 @@ def test_an_unusable_source_fails_before_anything_is_written(spark, odd_data, ta
 def test_other_shapes_of_source(case, target, shape, table, query):
     assert run(f"publish --shape {shape} --source {case.data_dir}/{table}.parquet --target {target}") == 0
     expected = case.expected(query)
-    assert_same_rows(KeyedTable.open(case.spark, str(target)).read().select(*expected.column_names), expected)
+    assert_same_rows(ResultStore(case.spark, str(target)).pairs().select(*expected.column_names), expected)
 
 
 @on(ODD)
@@ -85,6 +85,35 @@ def test_the_upkeep_of_a_store(case, source, target, capsys):
     assert_rows(store.read().select("row_key"), keys)
 
 
+@on(ODD)
+@pytest.mark.parametrize(
+    "shape, table, query",
+    [("wide", "assessment_scores", "publish_similar_people"), ("raw", "raw_score_rows", "similarity_from_raw_rows")],
+)
+def test_all_jobs_work_on_one_named_table_that_plain_sql_reads(case, tmp_path, capsys, shape, table, query):
+    source, target = f"--shape {shape} --source {case.data_dir}/{table}.parquet", f"--target table:pairs_{shape}"
+
+    def live_keys():
+        return case.spark.newSession().sql(f"SELECT row_key FROM pairs_{shape} WHERE salt = left(row_key, 3)").toArrow()
+
+    expected = {row["row_key"] for row in case.expected(query).to_pylist()}
+    assert run(f"publish {source} {target}") == 0
+    assert_rows(live_keys(), zip(expected))
+    assert run(f"refresh {source} {target} --lookback-days 7 --run-time 2024-06-28T12:00") == 0
+    assert_rows(live_keys(), zip(expected))
+    kept = {key for key in expected if key.startswith("064_123456_big_copied***_")}
+    case.spark.createDataFrame(zip(expected - kept), "row_key string").write.parquet(f"{tmp_path}/keys")
+    assert run(f"delete --source {tmp_path}/keys {target}") == 0
+    assert_rows(live_keys(), zip(kept))
+    assert run(f"lookup {target} --tenant 123456 --test big --user copied") == 0
+    assert len(capsys.readouterr().out.splitlines()) == len(kept) > 0
+
+
+def test_only_the_listed_dimensions_are_compared(spark, source, target):
+    assert run(f"refresh --source {source} --target {target} --max-diff 0 --min-dims 2 --dimensions D_000 D_001") == 0
+    assert ResultStore(spark, str(target)).read().count() == 6
+
+
 def test_watching_a_folder_picks_up_where_it_left_off(spark, source, target):
     assert run(f"watch --source {source} --target {target}") == 0
     assert KeyedTable.open(spark, str(target)).read().count() == 6

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from datetime import datetime
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -22,7 +23,7 @@ from peermatch.plans.publish import (
 )
 from peermatch.plans.scores import ScoreStore
 from peermatch.plans.store import ResultStore
-from peermatch.sources.dataset import SCORES, read_judged, read_table
+from peermatch.sources.dataset import SCHEMAS, SCORES, read_judged, read_table
 from peermatch.sources.wide import judge_wide
 from peermatch.storage.files import SharedPath
 from peermatch.storage.tables import AppendTable, KeyedTable
@@ -62,11 +63,81 @@ def assert_divided_by_salt_and_ordered(folder):
 
 def test_publishing_lays_out_the_table_keeps_rejects_and_can_be_repeated(case, out, tmp_path):
     case.run("publish_similar_people", out_dir=out)
-    assert_divided_by_salt_and_ordered(tmp_path / "pairs")
     assert len(list(tmp_path.glob("pairs/*/salt=064/*.parquet"))) > 4, "a hot salt is written by many tasks"
+    again = case.run("publish_similar_people", out_dir=out)
+    assert_same_rows(again, case.expected("publish_similar_people"))
+    assert "Join" not in plan_of(again), "a write as large as the table is folded in at once"
+    assert_divided_by_salt_and_ordered(tmp_path / "pairs")
     rejected = case.expected("rejected_attempts")
     assert_same_rows(appended(case, f"{out}/rejects").select(*rejected.column_names), rejected)
-    assert_same_rows(case.run("publish_similar_people", out_dir=out), case.expected("publish_similar_people"))
+
+
+@pytest.mark.parametrize(
+    "query, folder",
+    [
+        ("rejected_attempts", "rejects"),
+        ("remove_repeated_loads", "out_dir"),
+        ("predict_hiring", "out_dir"),
+        ("apply_score_changes", "out_dir"),
+        ("backfill_daily_runs", "out_dir"),
+        ("publish_named_table", "out_dir"),
+    ],
+)
+def test_a_job_run_again_into_its_own_folder_gives_the_same_rows(case, out, query, folder):
+    first = case.run(query, **{folder: out}).toArrow()
+    assert_same_rows(case.run(query, **{folder: out}), first)
+
+
+def test_one_table_stays_divided_by_salt_through_its_life_and_rejects_stand_once(case, out, tmp_path):
+    case.run("maintain_result_table", out_dir=out)
+    files = ResultStore(case.spark, f"{out}/store").read().inputFiles()
+    assert files and all("/salt=" in file for file in files)
+    keys = appended(case, f"{out}/rejected_attempts").select("row_key")
+    assert 0 < keys.count() == keys.distinct().count()
+    assert appended(case, f"{out}/rejected_puts").count() == len(case.expected("failed_put_report"))
+
+
+def test_a_put_from_before_a_bulk_delete_does_not_revive_the_key(spark, out):
+    def put(day):
+        return spark.createDataFrame([(day.day, "000_a", "90%", day)], SCHEMAS["pair_puts"])
+
+    store = ResultStore(spark, f"{out}/store")
+    store.apply(put(datetime(2024, 7, 10)), f"{out}/rejects")
+    assert store.delete(store.read())
+    assert store.apply(put(datetime(2024, 7, 1)), f"{out}/rejects") == 0
+    assert store.apply(put(datetime(9999, 1, 2)), f"{out}/rejects") == store.read().count() == 1
+
+
+def test_changing_one_pair_leaves_another_under_the_same_key(spark, out):
+    def changes(*rows):
+        schema = "tenant_id string, test_id string, user_a string, user_b string, similarity double, is_deleted boolean"
+        return result_rows(spark.createDataFrame(rows, schema)).where("user_id = 'a'")
+
+    store = ResultStore(spark, out)
+    store.change(changes(("000001_b", "x", "a", "b", 95.0, False)))
+    store.change(changes(("000001", "b_x", "a", "b", 90.0, False)))
+    assert_rows(store.read().select("row_key", "similarity_text"), [("001_000001_b_x_a_b", "95.0%")])
+    store.change(changes(("000001_b", "x", "a", "b", None, True)))
+    assert_rows(store.read().select("similarity_text"), [("90.0%",)])
+    assert_rows(store.pairs().select("tenant_id", "test_id", "similarity"), [("000001", "b_x", 90.0)])
+
+
+@pytest.mark.parametrize("query", ["incremental_similarity_run", "pair_changes_from_feed"])
+def test_only_the_scores_of_touched_tests_are_parsed(case, monkeypatch, query):
+    def stop_at_parsing(judged, *columns, **options):
+        raise InterruptedError(plan_of(judged))
+
+    monkeypatch.setattr("peermatch.plans.incremental.stage_valid", stop_at_parsing)
+    with pytest.raises(InterruptedError) as stopped:
+        case.run(query)
+    above, below = str(stopped.value).split("LeftSemi")
+    assert "Generate" in above and "split(" in above and "split(" not in below
+
+
+def test_a_refresh_reads_only_the_salts_that_it_writes(case, out):
+    store = ResultStore(case.spark, out).load(table_of(case, "stored_pairs"))
+    written = store.refresh(fresh_results(case).where("salt = '000'"))
+    assert re.search(r"PartitionFilters: \[[^\]]*salt#\d+ = 000", plan_of(written))
 
 
 def test_a_lookup_reads_one_salt_and_one_range_of_keys(case, out):
@@ -108,7 +179,7 @@ def test_a_run_that_crashes_is_finished_by_starting_it_again(case, out, tmp_path
     create, n_created = SharedPath.create, count()
 
     def create_or_crash(path, text=""):
-        if next(n_created) == n_markers:
+        if "/_claimed/" not in str(path) and next(n_created) == n_markers:
             raise ConnectionError("the file system went away")
         create(path, text)
 
@@ -117,14 +188,14 @@ def test_a_run_that_crashes_is_finished_by_starting_it_again(case, out, tmp_path
         run.publish(judged, f"{out}/rejects")
     assert run.status() == UNFINISHED and unfinished_runs(case.spark, f"{out}/pairs") == ["june"]
 
-    table = run.publish(judged, f"{out}/rejects")
+    store = run.publish(judged, f"{out}/rejects")
     assert run.status() == FINISHED and not unfinished_runs(case.spark, f"{out}/pairs")
-    assert_same_rows(table.read(), case.expected("publish_similar_people"))
+    assert_same_rows(store.pairs(), case.expected("publish_similar_people"))
     assert_divided_by_salt_and_ordered(tmp_path / "pairs")
     assert appended(case, f"{out}/rejects").count() == len(case.expected("rejected_attempts"))
 
-    commits = table.versions()
-    assert run.publish(judged, f"{out}/rejects").versions() == commits
+    commits = store.table.versions()
+    assert run.publish(judged, f"{out}/rejects").table.versions() == commits
     with pytest.raises(ValueError, match="other arguments"):
         run.publish(judged, f"{out}/rejects", Rules(max_diff=1))
 
@@ -132,8 +203,8 @@ def test_a_run_that_crashes_is_finished_by_starting_it_again(case, out, tmp_path
 def test_a_resumable_run_overwrites_the_rows_of_an_earlier_run(case, out):
     judged = read_judged(case.spark, case.data_dir)
     publish(judged, f"{out}/pairs", f"{out}/rejects", Rules(max_diff=1, distance_weight=0.01))
-    table = ResumableRun(case.spark, f"{out}/pairs", "july").publish(judged, f"{out}/rejects", n_steps=2)
-    assert_same_rows(table.read(), case.expected("publish_similar_people"))
+    store = ResumableRun(case.spark, f"{out}/pairs", "july").publish(judged, f"{out}/rejects", n_steps=2)
+    assert_same_rows(store.pairs(), case.expected("publish_similar_people"))
 
 
 def test_loaded_and_rejected_rows_add_up_to_the_input(case, out, tmp_path):
@@ -145,11 +216,11 @@ def test_loaded_and_rejected_rows_add_up_to_the_input(case, out, tmp_path):
 
 def test_puts_applied_again_change_nothing(case, out):
     case.run("upsert_by_key", out_dir=out)
-    failed = case.expected("failed_put_report")
-    assert_same_rows(appended(case, f"{out}/rejects").select(*failed.column_names), failed)
     store = ResultStore(case.spark, f"{out}/store")
     assert store.apply(table_of(case, "pair_puts"), f"{out}/rejects") == 0
     assert_same_rows(store.read(), case.expected("upsert_by_key"))
+    failed = case.expected("failed_put_report")
+    assert_same_rows(appended(case, f"{out}/rejects").select(*failed.column_names), failed)
 
 
 def test_a_delete_can_be_repeated_and_one_that_fails_says_so_and_deletes_nothing(case, out):
@@ -220,10 +291,10 @@ def test_the_migration_writes_each_row_to_the_table_or_the_rejects(case, out, tm
 def test_the_changes_from_a_feed_turn_the_old_pairs_into_those_of_the_merged_scores(case, out):
     for query in ("publish_similar_people", "pair_changes_from_feed", "apply_score_changes"):
         case.run(query, out_dir=f"{out}/{query}")
-    pairs = KeyedTable.open(case.spark, f"{out}/publish_similar_people/pairs")
-    pairs.merge(appended(case, f"{out}/pair_changes_from_feed/changes"))
+    store = ResultStore(case.spark, f"{out}/publish_similar_people/pairs")
+    store.change(appended(case, f"{out}/pair_changes_from_feed/changes"))
     scores = ScoreStore(case.spark, f"{out}/apply_score_changes/scores")
-    assert_same_rows(pairs.read(), result_rows(find_similar_people(scores.judged())))
+    assert_same_rows(store.pairs(), result_rows(find_similar_people(scores.judged())))
 
     feed = table_of(case, "score_changes")
     unknown = feed.where(~F.col("change_type").isin("put", "delete")).distinct()
@@ -233,6 +304,6 @@ def test_the_changes_from_a_feed_turn_the_old_pairs_into_those_of_the_merged_sco
 
 def test_removing_repeated_loads_keeps_the_columns_and_the_published_pairs(case, out):
     removed = case.run("remove_repeated_loads", out_dir=out)
-    remaining = case.spark.read.parquet(f"{out}/scores")
+    remaining = appended(case, f"{out}/scores")
     assert_same_rows(remaining, table_of(case, SCORES).join(removed, "row_key", "left_anti"))
     assert_same_rows(result_rows(find_similar_people(judge_wide(remaining))), case.expected("publish_similar_people"))

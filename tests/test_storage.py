@@ -10,7 +10,8 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from peermatch.storage.scratch import CHECKPOINT_SETTING, measure, scratch_scope, stage
+from peermatch.session import TASK_BYTES, settings
+from peermatch.storage.scratch import CHECKPOINT_SETTING, Iterations, measure, scratch_scope, stage, staged_result
 from peermatch.storage.tables import ALL_CHANGES, CHANGES, DELETED, SNAPSHOT, AppendTable, KeyedTable, Layout
 from tests.support import assert_rows
 
@@ -43,7 +44,8 @@ def test_merges_behave_like_a_dictionary_across_compactions(spark, table, monkey
         model |= {key: None if is_deleted else time for key, time, is_deleted in batch}
         expected = [(f"00{key % 3}", key, time) for key, time in model.items() if time is not None]
         assert_rows(table.read(), expected)
-    assert [version.kind for version in table.versions() if version.kind != CHANGES] == [SNAPSHOT, folded_into]
+    assert {version.kind for version in table.versions()[1:]} - {CHANGES} == {folded_into}
+    assert all("/part=00" in file for file in table.read().inputFiles())
 
 
 def test_the_newest_change_wins_in_any_order_even_after_compaction(spark, table):
@@ -55,10 +57,10 @@ def test_the_newest_change_wins_in_any_order_even_after_compaction(spark, table)
 
 
 def test_inserted_rows_can_be_changed_like_any_other(spark, table):
-    table.insert(entries(spark, (1, 1, False)))
-    table.insert(entries(spark, (2, 1, False), (3, 1, False)))
+    table.merge(entries(spark, (1, 1, False)), all_new=True)
+    table.merge(entries(spark, (2, 1, False), (3, 1, False)), all_new=True)
     table.merge(entries(spark, (2, 2, False), (3, 2, True)))
-    table.insert(entries(spark, (4, 3, False)))
+    table.merge(entries(spark, (4, 3, False)), all_new=True)
     assert_rows(table.read().select("id", "time"), [(1, 1), (2, 2), (4, 3)])
 
 
@@ -71,9 +73,10 @@ def test_a_failed_write_leaves_the_earlier_rows(spark, table):
     assert contents(table) == {1: 1, 2: 2}
 
 
-def test_a_write_that_another_overtakes_is_not_committed(spark, table, tmp_path):
+@pytest.mark.parametrize("trace", ["_committed/000000002-rival-changes-0-", "_claimed/000000002"])
+def test_a_write_that_another_overtakes_is_not_committed(spark, table, tmp_path, trace):
     table.upsert(entries(spark, (1, 1, False)))
-    rival = tmp_path / "table" / "_committed" / "000000002-rival-changes-0-"
+    rival = tmp_path / "table" / trace
     overtaken = F.udf(lambda time: rival.touch() or time, "int")
     with pytest.raises(RuntimeError, match="another writer"):
         table.upsert(entries(spark, (1, 2, False)).withColumn("time", overtaken("time")))
@@ -127,3 +130,42 @@ def test_figures_are_taken_while_staging(spark, n_rows, top):
     measured = measure(rows, top=F.max("id"))
     assert (measured.n_rows, measured.frame.count(), measured.figures) == (n_rows, n_rows, {"top": top})
     assert 100 * n_rows <= measured.n_bytes <= 300 * n_rows
+
+
+def exists(frame):
+    return Path(urlparse(frame.inputFiles()[0]).path).exists()
+
+
+def test_a_loop_keeps_only_its_last_steps_tables(spark):
+    iterations, states = Iterations(), [spark.range(3)]
+    with scratch_scope():
+        for _ in range(3):
+            with iterations.step():
+                states.append(stage(states[-1]))
+        assert list(map(exists, states[1:])) == [False, False, True]
+    assert not exists(states[-1])
+
+
+def test_a_staged_result_outlives_the_tables_that_led_to_it(spark):
+    steps = []
+
+    @staged_result
+    def doubled(rows):
+        steps.append(stage(rows))
+        return steps[0].selectExpr("2 * id AS id")
+
+    assert_rows(doubled(spark.range(2)), [(0,), (2,)])
+    assert not exists(steps[0])
+
+
+def test_the_number_of_writing_tasks_follows_the_measured_size(spark, table):
+    with settings(spark, {TASK_BYTES.key: 4000}):
+        table.upsert(spark.range(4000).selectExpr("'000' AS part", "id", "id AS time"))
+    assert 30 < len(table.read().inputFiles()) < 60
+
+
+def test_rows_with_a_known_source_id_are_not_appended_again_and_a_replacement_hides_all(spark, tmp_path):
+    log = AppendTable(spark, str(tmp_path))
+    assert [log.append_new(spark.range(n).selectExpr("nullif(id, 0) AS id"), "id") for n in (2, 3, 3)] == [2, 1, 0]
+    log.replace(spark.range(7, 8))
+    assert_rows(log.read(), [(7,)])

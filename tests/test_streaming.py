@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
-from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql.streaming import DataStreamWriter
 
+from peermatch.operators.joins import narrowed
 from peermatch.plans.store import ResultStore
 from peermatch.session import settings
 from peermatch.sources.dataset import SCHEMAS
 from peermatch.sources.wide import judge_wide
 from peermatch.storage.files import SharedPath
-from peermatch.storage.tables import AppendTable, KeyedTable
+from peermatch.storage.scratch import measure
+from peermatch.storage.tables import SNAPSHOT, AppendTable, KeyedTable
 from peermatch.streaming.monitors import count_hourly_puts
 from peermatch.streaming.similarity import maintain_pairs
 from peermatch.streaming.tables import mutate_results
-from tests.support import ODD, assert_rows, assert_same_rows, on, score_table
+from tests.support import ODD, assert_rows, assert_same_rows, on, plan_of, score_table
 
 
 class Inbox:
@@ -39,8 +40,8 @@ def catch_up(writer):
 
 @pytest.fixture
 def crashes(monkeypatch):
-    """Make the second batch of a stream crash right after each of its commits, and restart the stream each time."""
-    create, start, seen = SharedPath.create, DataStreamWriter.start, []
+    """Make the second batch of a stream crash right after each of its commits."""
+    create, seen = SharedPath.create, []
 
     def create_and_crash(path, text=""):
         create(path, text)
@@ -48,17 +49,7 @@ def crashes(monkeypatch):
             seen.append(path)
             raise ConnectionError("the machine went away")
 
-    def start_until_done(writer):
-        for n_crashes in count(len(seen) + 1):
-            query = start(writer)
-            try:
-                query.awaitTermination()
-                return query
-            except StreamingQueryException:
-                assert len(seen) == n_crashes
-
     monkeypatch.setattr(SharedPath, "create", create_and_crash)
-    monkeypatch.setattr(DataStreamWriter, "start", start_until_done)
     return seen
 
 
@@ -75,9 +66,15 @@ def crashes(monkeypatch):
         ("stream_group_status", 1, None),
     ],
 )
-def test_crashes_within_a_batch_lose_and_double_nothing(case, crashes, tmp_path, query, n_commits, rejects):
+def test_a_job_resumed_after_crashes_loses_and_doubles_nothing(case, crashes, tmp_path, query, n_commits, rejects):
+    for _ in range(n_commits):
+        with pytest.raises(StreamingQueryException):
+            case.run(query, out_dir=str(tmp_path))
     assert_same_rows(case.run(query, out_dir=str(tmp_path)), case.expected(query))
     assert len(crashes) == n_commits
+    commits = sorted(tmp_path.glob("**/_committed/*"))
+    assert_same_rows(case.run(query, out_dir=str(tmp_path)), case.expected(query))
+    assert sorted(tmp_path.glob("**/_committed/*")) == commits, "a finished job that is called again changes nothing"
     assert len(list(tmp_path.glob("checkpoint/commits/[0-9]*"))) >= 3
     if rejects:
         expected = case.expected(rejects)
@@ -103,11 +100,30 @@ def test_pairs_appear_rise_and_vanish_as_attempts_arrive(spark, tmp_path):
     for batch, pairs in zip(batches, expected):
         inbox.deliver(*(waiting.pop(0) for _ in batch))
         catch_up(writer)
-        table = KeyedTable.open(spark, f"{tmp_path}/pairs").read()
+        table = ResultStore(spark, f"{tmp_path}/pairs").pairs()
         found = table.selectExpr("test_id", "left(user_id, 1)", "left(similar_user_id, 1)", "similarity")
         assert_rows(found, [*pairs, *((test, b, a, similarity) for test, a, b, similarity in pairs)])
 
 
+def test_a_batch_of_many_tests_reads_only_their_salts_and_the_history_is_compacted(spark, tmp_path):
+    def attempts(tenant, user):
+        return [(tenant, test, user, [8] * 10) for test in range(70)]
+
+    scores = score_table(spark, attempts("1", "a") + attempts("2", "a") + attempts("2", "b") + attempts("1", "b") * 2)
+    inbox, rows = Inbox(spark, tmp_path / "in", scores.schema), scores.collect()
+    writer = maintain_pairs(judge_wide(inbox.stream), *(f"{tmp_path}/{name}" for name in ("pairs", "rejects", "state")))
+    inbox.deliver(*rows[:210])
+    catch_up(writer)
+    store, history = ResultStore(spark, f"{tmp_path}/pairs"), KeyedTable.open(spark, f"{tmp_path}/pairs/_attempts")
+    touched = measure(history.read().where("tenant_id = '1'").select("salt", "tenant_id", "test_id"))
+    for read in (store.pairs(touched), narrowed(history.read(), touched, "tenant_id", "test_id")):
+        assert re.search(r"PartitionFilters: \[[^\]]*salt#\d+ = 001", plan_of(read))
+    inbox.deliver(*rows[210:])
+    catch_up(writer)
+    assert store.pairs().count() == 280 and history.read().count() == 350
+    assert history.versions()[-1].kind == SNAPSHOT
+
+
 def test_a_late_put_does_not_revive_a_deleted_key_but_a_newer_one_does(spark, tmp_path):
     puts, deletes = (Inbox(spark, tmp_path / name, SCHEMAS[name]) for name in ("pair_puts", "pair_deletes"))
     store, noon = ResultStore(spark, f"{tmp_path}/store"), datetime(2024, 7, 1, 12)
@@ -133,3 +149,4 @@ def test_hourly_counts_ignore_repeats_and_the_sessions_time_zone(spark, tmp_path
             feed.deliver(*batch)
             catch_up(writer)
     assert_rows(KeyedTable.open(spark, f"{tmp_path}/counts").read(), [("1", datetime(2024, 3, 31, 2), 2, 1, next_day)])
+    assert "RocksDB" in (tmp_path / "state" / "offsets" / "0").read_text(), "the ids are kept off the heap"
