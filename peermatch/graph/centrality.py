@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from peermatch.graph.solver import Algorithm, LocalGraph, from_senders, solve
 from peermatch.operators.attempts import PERSON, TEST
 from peermatch.operators.joins import join_lookup
-from peermatch.storage.scratch import Measured, measure
+from peermatch.storage.scratch import Iterations, Measured, measure
 
 DAMPING = 0.85
 # Iteration ends when nobody's equation is off by more than this share of their score.
@@ -51,19 +51,21 @@ def _in_task(graph: LocalGraph) -> dict[str, np.ndarray]:
 
 def _by_joins(people: Measured, links: DataFrame) -> DataFrame:
     state = people.select("id", "strength", "1D AS score", "1D AS before")
+    iterations = Iterations()
     for size in _step_sizes():
-        shares = from_senders(links, state.select("id", "score / strength AS share"))
-        targets = shares.groupBy(F.col("dst").alias("id")).agg(
-            (1 - DAMPING + DAMPING * F.sum(F.col("share") * F.col("weight"))).alias("target")
-        )
-        stepped = state.frame.join(targets, "id").selectExpr(
-            "id",
-            "strength",
-            f"before + {size!r}D * (target - before) AS score",
-            "score AS before",
-            f"abs(target - score) <= {TOLERANCE!r}D * score AS was_settled",
-        )
-        state = measure(stepped, is_settled=F.bool_and("was_settled"))
+        with iterations.step():
+            shares = from_senders(links, state.select("id", "score / strength AS share"))
+            targets = shares.groupBy(F.col("dst").alias("id")).agg(
+                (1 - DAMPING + DAMPING * F.sum(F.col("share") * F.col("weight"))).alias("target")
+            )
+            stepped = state.frame.join(targets, "id").selectExpr(
+                "id",
+                "strength",
+                f"before + {size!r}D * (target - before) AS score",
+                "score AS before",
+                f"abs(target - score) <= {TOLERANCE!r}D * score AS was_settled",
+            )
+            state = measure(stepped, is_settled=F.bool_and("was_settled"))
         if state.figures["is_settled"]:
             break
     counted = join_lookup(people.frame.select("id", *TEST), people.frame.groupBy(*TEST).count(), TEST, ["id"])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from peermatch.graph.solver import SOMEBODY, Algorithm, LocalGraph, from_senders, solve
 from peermatch.operators.attempts import PERSON
 from peermatch.operators.joins import join_lookup
-from peermatch.storage.scratch import Measured, measure, stage
+from peermatch.storage.scratch import Iterations, Measured, measure, stage
 
 
 def clusters(pairs: DataFrame) -> DataFrame:
@@ -37,15 +37,18 @@ def roots_by_joins(links: DataFrame) -> DataFrame:
     chain takes few iterations, and the number of links never grows.
     """
     sender = F.col("src").alias("id")
+    iterations = Iterations()
     while True:
-        stars = links.groupBy(sender).agg(F.expr("min(least(src, dst)) AS root"), F.expr("count(*) AS n"))
-        lowest = measure(stars, n_unsettled=F.expr("count_if(root < id AND n > 1)"))
-        if not lowest.figures["n_unsettled"]:
-            return lowest.frame.select("id", "root")
-        downward = stage(from_senders(links.where("dst > src"), lowest).selectExpr("dst src", "root dst").distinct())
-        lowest = measure(downward.groupBy(sender).agg(F.min("dst").alias("root")))
-        rehung = from_senders(downward, lowest).selectExpr("if(dst = root, src, dst) AS leaf", "root").distinct()
-        links = stage(rehung.selectExpr("stack(2, leaf, root, root, leaf) AS (src, dst)"))
+        with iterations.step():
+            stars = links.groupBy(sender).agg(F.expr("min(least(src, dst)) AS root"), F.expr("count(*) AS n"))
+            lowest = measure(stars, n_unsettled=F.expr("count_if(root < id AND n > 1)"))
+            if not lowest.figures["n_unsettled"]:
+                return lowest.frame.select("id", "root")
+            upward = from_senders(links.where("dst > src"), lowest)
+            downward = stage(upward.selectExpr("dst AS src", "root AS dst").distinct())
+            lowest = measure(downward.groupBy(sender).agg(F.min("dst").alias("root")))
+            rehung = from_senders(downward, lowest).selectExpr("if(dst = root, src, dst) AS leaf", "root").distinct()
+            links = stage(rehung.selectExpr("stack(2, leaf, root, root, leaf) AS (src, dst)"))
 
 
 def _in_task(graph: LocalGraph) -> dict[str, np.ndarray]:

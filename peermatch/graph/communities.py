@@ -1,9 +1,12 @@
 """Densely linked communities, by the Louvain method (Blondel et al., 2008) with simultaneous moves.
 
 In each pass, every node works out which neighbouring community would raise its test's modularity
-most, and half of the nodes, picked by a fixed hash, move there. The communities then become the
-nodes of the next level, until a level merges nothing. Finally each community is split into its
-connected parts. Both forms of the algorithm make the same moves.
+most. The best move that touches a community, ties going to the larger id, decides whether that
+community takes or gives nodes in this pass, so no two nodes swap. Passes go on while the modularity
+rises. If a pass overshoots, only those of its moves count that were best at both ends; as they share
+no community, they are sure to help. The connected parts of the communities then become the nodes of
+the next level, until a level merges nothing. By then no two communities gain by merging, so nobody
+with a link is alone. Both forms of the algorithm make the same moves.
 """
 
 from __future__ import annotations
@@ -18,11 +21,7 @@ from peermatch.graph.clusters import roots_by_joins, roots_in_task
 from peermatch.graph.solver import SOMEBODY, Algorithm, LocalGraph, by_receiver, from_senders, solve, to_receivers
 from peermatch.operators.attempts import PERSON, TEST
 from peermatch.operators.joins import join_lookup
-from peermatch.storage.scratch import Measured, measure, stage
-
-PASSES_PER_LEVEL = 8
-# The modulus and multiplier of the Park-Miller generator.
-MODULUS, MULTIPLIER = 2**31 - 1, 48271
+from peermatch.storage.scratch import Iterations, Measured, measure, stage
 
 Values = TypeVar("Values", np.ndarray, Column)
 
@@ -33,106 +32,149 @@ def communities(pairs: DataFrame) -> DataFrame:
     return solve(pairs, Algorithm(columns, _in_task, _by_joins)).select(*PERSON, *columns, "n_similar")
 
 
-def _has_turn(place: Values, pass_no: int) -> Values:
-    return (place % MODULUS + 1) * pow(MULTIPLIER, pass_no + 2, MODULUS) % MODULUS % 2 == 0
-
+def _fit(n_links: Values, volume: Values, others_volume: Values, test_volume: Values) -> Values:
+    """A node's links to a community beyond those expected by chance, scaled to a whole number.
 
-def _gain(n_links: Values, volume: Values, others_volume: Values, test_volume: Values) -> Values:
-    """A node's links to a community beyond those expected by chance. A volume is a sum of degrees."""
-    return n_links - volume * others_volume / test_volume
+    A volume is a sum of degrees. Summed over a test's nodes in their own communities, this rises with modularity.
+    """
+    return n_links * test_volume - volume * others_volume
 
 
 def _in_task(graph: LocalGraph) -> dict[str, np.ndarray]:
-    n, ids = graph.n, np.arange(graph.n)
-    test_volume = np.bincount(graph.test, graph.degree)[graph.test]
-    place = ids - np.searchsorted(graph.test, graph.test)
-
-    def summed(src: np.ndarray, dst: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, ...]:
-        distinct, inverse = np.unique(src * n + dst, return_inverse=True)
-        return distinct // n, distinct % n, np.bincount(inverse, weight)
-
-    def move(src: np.ndarray, dst: np.ndarray, weight: np.ndarray, volume: np.ndarray) -> np.ndarray:
-        label = ids.copy()
-        for pass_no in range(PASSES_PER_LEVEL):
-            node, option, n_links = summed(src, label[dst], weight)
-            stays = option == label[node]
-            others_volume = np.bincount(label, volume)[option] - stays * volume[node]
-            order = np.lexsort((-option, stays, _gain(n_links, volume[node], others_volume, test_volume[node]), node))
-            best = order[np.flatnonzero(np.diff(node, append=n))]
-            if stays[best].all():
-                break
-            moves = best[_has_turn(place[node[best]], pass_no)]
-            label[node[moves]] = option[moves]
-        _, smallest, inverse = np.unique(label, return_index=True, return_inverse=True)
-        return smallest[inverse]
-
-    node_of = ids
+    node_of = np.arange(graph.n)
     while True:
-        src, dst = np.append(node_of[graph.src], node_of), np.append(node_of[graph.dst], node_of)
-        merged = move(*summed(src, dst, src != dst), np.bincount(node_of, graph.degree, n))
-        if (merged == ids).all():
+        nodes, node = np.unique(node_of, return_inverse=True)
+        src, dst = np.append(node[graph.src], node), np.append(node[graph.dst], node)
+        src, dst, weight = _summed(src, dst, src != dst)
+        label = _move_in_task(src, dst, weight, np.bincount(node, graph.degree), graph.test[nodes])
+        inside = (label[src] == label[dst]) & (src != dst)
+        if not inside.any():
             break
-        node_of = merged[node_of]
-    inside = node_of[graph.src] == node_of[graph.dst]
-    root = roots_in_task(n, graph.src[inside], graph.dst[inside])
-    n_inside = np.bincount(graph.src[inside], minlength=n)
-    return {"community_id": root, "community_size": np.bincount(root)[root], "n_inside": n_inside}
+        node_of = nodes[roots_in_task(len(nodes), src[inside], dst[inside])][node]
+    n_inside = np.bincount(graph.src[node_of[graph.src] == node_of[graph.dst]], minlength=graph.n)
+    return {"community_id": node_of, "community_size": np.bincount(node_of)[node_of], "n_inside": n_inside}
+
+
+def _summed(src: np.ndarray, dst: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, ...]:
+    n = dst.max() + 1
+    distinct, inverse = np.unique(src * n + dst, return_inverse=True)
+    return distinct // n, distinct % n, np.bincount(inverse, weight)
+
+
+def _move_in_task(
+    src: np.ndarray, dst: np.ndarray, weight: np.ndarray, volume: np.ndarray, test: np.ndarray
+) -> np.ndarray:
+    """Each node's label at the end of a level. Its link of weight 0 to itself makes staying one of its options."""
+    n, test_volume = len(volume), np.bincount(test, volume)[test]
+    label, fallback, last_quality = np.arange(n), np.arange(n), -np.inf
+    while len(src):
+        node, option, n_links = _summed(src, label[dst], weight)
+        stays = option == label[node]
+        fit = _fit(n_links, volume[node], np.bincount(label, volume)[option] - stays * volume[node], test_volume[node])
+        best = np.lexsort((-option, stays, fit, node))[np.flatnonzero(np.diff(node, append=n))]
+        node, own, option, gain = node[best], option[stays], option[best], fit[best] - fit[stays]
+        quality = np.bincount(test[node], fit[stays], test.max() + 1)
+        rose, last_quality = quality > last_quality, quality
+        priority = np.where(rose[test[node]] & (gain > 0), np.argsort(np.lexsort((node, gain))), -1)
+        arriving, leaving = np.full((2, n), -1)
+        np.maximum.at(arriving, option, priority)
+        np.maximum.at(leaving, own, priority)
+        moves = (priority >= 0) & (arriving[option] > leaving[option]) & (leaving[own] > arriving[own])
+        leads = moves & (priority == arriving[option]) & (priority == leaving[own])
+        label[node] = np.where(rose[test[node]], np.where(moves, option, own), fallback[node])
+        fallback[node] = np.where(leads, option, own)
+        going_on = np.isin(test[src], test[node[moves]])
+        src, dst, weight = src[going_on], dst[going_on], weight[going_on]
+    return label
 
 
 def _by_joins(people: Measured, links: DataFrame) -> DataFrame:
-    tests = people.frame.groupBy(*TEST).agg(F.min("id").alias("first_id"), F.sum("n_similar").alias("test_volume"))
+    tests = people.frame.groupBy(*TEST).agg(F.min("id").alias("test"), F.expr("double(sum(n_similar)) AS test_volume"))
     everybody = join_lookup(people.frame, tests, TEST, ["id"])
-    members = measure(everybody.selectExpr("id", "id AS node", "n_similar", "first_id", "test_volume"))
+    members = measure(everybody.selectExpr("id", "id AS node", "n_similar", "test", "test_volume"))
+    levels = Iterations()
     while True:
-        ends = to_receivers(from_senders(links, members.select("id", "node a")), members.select("id", "node b"))
-        between_nodes = ends.select("a", "b").union(members.frame.select("node", "node"))
-        weights = between_nodes.groupBy("a", "b").agg(F.expr("count_if(a != b)")).toDF("src", "dst", "weight")
-        nodes = members.frame.groupBy(F.col("node").alias("id"), "first_id", "test_volume").agg(
-            F.expr("double(sum(n_similar)) AS volume")
-        )
-        merged = measure(_move_by_joins(nodes, by_receiver(weights)), n_merged=F.expr("count_if(merged != node)"))
-        if not merged.figures["n_merged"]:
-            break
-        moved_on = join_lookup(members.frame, merged, ["node"], ["id"]).drop("node").withColumnRenamed("merged", "node")
-        members = measure(moved_on)
-
-    inside = stage(ends.where("a = b").select("src", "dst"))
-    parts = stage(
-        members.frame.join(roots_by_joins(inside), "id", "left")
-        .join(inside.groupBy(F.col("src").alias("id")).count(), "id", "left")
-        .selectExpr("id", "nvl(root, id) AS community_id", "nvl(count, 0) AS n_inside")
-    )
-    sizes = parts.groupBy("community_id").agg(F.count("*").alias("community_size"))
-    return join_lookup(parts, sizes, ["community_id"], ["id"])
-
-
-def _move_by_joins(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Each `node` with the smallest node of the community that it ends the level in, `merged`.
-
-    Every node has a link of weight 0 to itself, which makes staying one of its options.
-    """
-    facts = ["id", "first_id", "test_volume", "volume"]
-    state = measure(nodes.selectExpr(*facts, "id AS label"))
+        ends = _with_ends(links, members, "node")
+        with levels.step():
+            between_nodes = ends.select("a", "b").union(members.frame.select("node", "node"))
+            weights = between_nodes.groupBy("a", "b").agg(F.expr("count_if(a != b)")).toDF("src", "dst", "weight")
+            weights = by_receiver(weights)
+            nodes = members.frame.groupBy(F.col("node").alias("id"), "test", "test_volume")
+            labels = _move_by_joins(nodes.agg(F.expr("double(sum(n_similar)) AS volume")), weights)
+            inside = measure(_with_ends(weights, labels, "label").where("a = b AND src != dst").select("src", "dst"))
+            if not inside.n_rows:
+                return stage(_described(ends))
+            roots = roots_by_joins(inside.frame).withColumnRenamed("id", "node")
+            merged = join_lookup(members.frame, roots, ["node"], ["id"], "left")
+            members = measure(merged.withColumn("node", F.coalesce("root", "node")).drop("root"))
+
+
+def _with_ends(links: DataFrame, facts: Measured, name: str) -> DataFrame:
+    """The links with one fact about their ends, as `a` and `b`."""
+    return to_receivers(from_senders(links, facts.select("id", f"{name} AS a")), facts.select("id", f"{name} AS b"))
+
+
+def _described(ends: DataFrame) -> DataFrame:
+    """The result, from the links with the communities `a` and `b` of their ends."""
+    members = stage(ends.groupBy("src", "a").agg(F.expr("count_if(a = b)")).toDF("id", "community_id", "n_inside"))
+    sizes = members.groupBy("community_id").agg(F.count("*").alias("community_size"))
+    return join_lookup(members, sizes, ["community_id"], ["id"], key_size="community_size")
+
+
+def _move_by_joins(nodes: DataFrame, links: DataFrame) -> Measured:
+    """`_move_in_task` as each `id` with its `label`."""
+    start = ["id AS label", "id AS fallback", "double('-inf') AS last_quality"]
+    state, passes = measure(nodes.selectExpr("*", *start)), Iterations()
     stays, volume = F.col("option") == F.col("label"), F.col("volume")
     others_volume = F.col("option_volume") - F.when(stays, volume).otherwise(0)
-    gain = _gain(F.col("n_links"), volume, others_volume, F.col("test_volume"))
-    for pass_no in range(PASSES_PER_LEVEL):
-        volumes = state.frame.groupBy("label").agg(F.sum("volume").alias("option_volume"))
-        offers = join_lookup(state.frame, volumes, ["label"], ["id"]).selectExpr("id", "label option", "option_volume")
-        options = (
-            from_senders(links, measure(offers))
-            .groupBy(F.col("dst").alias("id"), "option", "option_volume")
-            .agg(F.sum("weight").alias("n_links"))
-        )
-        choices = (
-            join_lookup(options, state, ["id"], ["option"])
-            .groupBy(*facts, "label")
-            .agg(F.max_by("option", F.struct(gain, stays, -F.col("option"))).alias("best"))
-        )
-        label = F.when(_has_turn(F.col("id") - F.col("first_id"), pass_no), F.col("best")).otherwise(F.col("label"))
-        moved = choices.select(*facts, label.alias("label"), F.expr("best = label AS stays"))
-        state = measure(moved, all_stay=F.bool_and("stays"))
-        if state.figures["all_stay"]:
-            break
-    smallest = state.frame.groupBy("label").agg(F.min("id").alias("merged"))
-    return join_lookup(state.frame, smallest, ["label"], ["id"]).selectExpr("id AS node", "merged")
+    fit = _fit(F.col("n_links"), volume, others_volume, F.col("test_volume"))
+    while True:
+        with passes.step():
+            volumes = state.frame.groupBy("label").agg(F.sum("volume").alias("option_volume"), F.count("*").alias("n"))
+            offers = join_lookup(state.frame, volumes, ["label"], ["id"], key_size="n")
+            options = (
+                from_senders(links, state.view(offers.selectExpr("id", "label AS option", "option_volume")))
+                .groupBy(F.col("dst").alias("id"), "option", "option_volume")
+                .agg(F.sum("weight").alias("n_links"))
+            )
+            choices = stage(
+                join_lookup(options, state, ["id"], ["option"])
+                .groupBy(*state.frame.columns)
+                .agg(
+                    F.max_by("option", F.struct(fit, stays, -F.col("option"))).alias("best"),
+                    F.max(F.when(stays, fit)).alias("own_fit"),
+                    F.max(fit).alias("best_fit"),
+                )
+                .withColumn("priority", F.expr("if(best_fit > own_fit, struct(best_fit - own_fit AS gain, id), NULL)"))
+            )
+            state = measure(_moved(choices, nodes.columns), n_moves=F.count_if("moves"))
+        if not state.figures["n_moves"]:
+            return state
+        state = state.view(state.frame.drop("moves"))
+
+
+def _moved(choices: DataFrame, facts: list[str]) -> DataFrame:
+    """The state after a pass, from each node's `best` option and the `priority` of moving there."""
+    qualities = choices.groupBy("test").agg(F.sum("own_fit").alias("quality"))
+    touches = choices.where("priority IS NOT NULL").selectExpr(
+        "priority", "stack(2, best, true, label, false) AS (community, takes)"
+    )
+    leaders = measure(touches.groupBy("community").agg(F.max(F.struct("priority", "takes")).alias("leader")))
+    joined = join_lookup(choices, qualities, ["test"], ["id"])
+    for end, name in (("best", "target"), ("label", "source")):
+        joined = join_lookup(joined, leaders.select(f"community AS {end}", f"leader AS {name}"), [end], ["id"], "left")
+    decided = joined.selectExpr(
+        "*",
+        "quality > last_quality AS rose",
+        "rose AND priority IS NOT NULL AND target.takes AND NOT source.takes AS moves",
+        "moves AND priority = target.priority AND priority = source.priority AS leads",
+        "if(rose, label, fallback) AS settled",
+    )
+    # A test that has fallen back is done with this level: nothing rises above infinity.
+    return decided.selectExpr(
+        *facts,
+        "if(moves, best, settled) AS label",
+        "if(leads, best, settled) AS fallback",
+        "if(rose, quality, double('inf')) AS last_quality",
+        "moves",
+    )

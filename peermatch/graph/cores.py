@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from peermatch.graph.solver import Algorithm, LocalGraph, from_senders, solve, to_receivers
 from peermatch.operators.attempts import PERSON
-from peermatch.storage.scratch import Measured, measure
+from peermatch.storage.scratch import Iterations, Measured, measure
 
 # The levels at which an estimate is tried: this much below it, and these shares of it.
 DROPS = (0, 1, 2, 3, 5, 8, 12)
@@ -46,10 +46,12 @@ def _by_joins(people: Measured, links: DataFrame) -> DataFrame:
     levels = [*(f"own - {drop}" for drop in DROPS), *(f"int(own * {share}D)" for share in SHARES)]
     bounds = ", ".join(f"greatest({level} - 1, sum(int(core_number >= {level})))" for level in levels)
     state, last_total = people.select("id", "int(n_similar) AS core_number"), None
+    iterations = Iterations()
     while True:
-        messages = to_receivers(from_senders(links, state), state.select("id", "core_number AS own"))
-        lowered = messages.groupBy("dst", "own").agg(F.expr(f"int(least(own, {bounds})) AS core_number"))
-        state = measure(lowered.selectExpr("dst AS id", "core_number"), total=F.sum("core_number"))
+        with iterations.step():
+            messages = to_receivers(from_senders(links, state), state.select("id", "core_number AS own"))
+            lowered = messages.groupBy("dst", "own").agg(F.expr(f"int(least(own, {bounds})) AS core_number"))
+            state = measure(lowered.selectExpr("dst AS id", "core_number"), total=F.sum("core_number"))
         if state.figures["total"] == last_total:
             return state.frame
         last_total = state.figures["total"]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -41,16 +42,14 @@ def _in_task(graph: LocalGraph) -> dict[str, np.ndarray]:
 
 
 def _by_joins(people: Measured, links: DataFrame) -> DataFrame:
-    reached = measure(people.frame.where("merit IS NOT NULL").selectExpr("id", "0 AS hops", "id AS nearest_hire"))
-    for distance in count():
-        frontier = reached.view(reached.frame.where(F.col("hops") == distance))
+    """Links go both ways, so a level's partners are in the level before, in itself, or new."""
+    levels = [measure(people.frame.where("merit IS NOT NULL").selectExpr("id", "0 AS hops", "id AS nearest_hire"))]
+    while levels[-1].n_rows:
         offers = (
-            from_senders(links, frontier)
+            from_senders(links, levels[-1])
             .groupBy(F.col("dst").alias("id"))
-            .agg(F.lit(distance + 1).alias("hops"), F.min("nearest_hire").alias("nearest_hire"))
+            .agg(F.lit(len(levels)).alias("hops"), F.min("nearest_hire").alias("nearest_hire"))
         )
-        grown = measure(reached.frame.unionByName(offers.join(reached.frame, "id", "left_anti")))
-        if grown.n_rows == reached.n_rows:
-            break
-        reached = grown
-    return reached.frame
+        recent = reduce(DataFrame.union, (level.frame for level in levels[-2:]))
+        levels.append(measure(offers.join(recent, "id", "left_anti")))
+    return reduce(DataFrame.union, (level.frame for level in levels))

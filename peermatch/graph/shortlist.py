@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from peermatch.graph.solver import SOMEBODY, Algorithm, LocalGraph, from_senders, solve, to_receivers
 from peermatch.operators.attempts import PERSON
-from peermatch.storage.scratch import Measured, measure
+from peermatch.storage.scratch import Iterations, Measured, measure
 
 
 def shortlist(pairs: DataFrame, qualified: DataFrame) -> DataFrame:
@@ -34,11 +34,13 @@ def _by_joins(people: Measured, links: DataFrame) -> DataFrame:
     """Choose at once all who wait for no earlier partner, which gives the same list (Blelloch et al., 2012)."""
     listed = people.select("id")
     undecided = measure(links.where("src < dst").select("src", "dst"))
+    iterations = Iterations()
     while undecided.n_rows:
-        ends = undecided.frame.selectExpr("stack(2, src, false, dst, true) AS (id, waits)")
-        leaders = measure(ends.groupBy("id").agg(F.bool_or("waits").alias("waits")).where("NOT waits"))
-        beaten = measure(from_senders(undecided.frame, leaders, "left_semi").selectExpr("dst AS id").distinct())
-        listed = measure(listed.frame.join(beaten.frame, "id", "left_anti"))
-        undecided = measure(from_senders(to_receivers(undecided.frame, beaten, "left_anti"), beaten, "left_anti"))
+        with iterations.step():
+            ends = undecided.frame.selectExpr("stack(2, src, false, dst, true) AS (id, waits)")
+            leaders = measure(ends.groupBy("id").agg(F.bool_or("waits").alias("waits")).where("NOT waits"))
+            beaten = measure(from_senders(undecided.frame, leaders, "left_semi").selectExpr("dst AS id").distinct())
+            listed = measure(listed.frame.join(beaten.frame, "id", "left_anti"))
+            undecided = measure(from_senders(to_receivers(undecided.frame, beaten, "left_anti"), beaten, "left_anti"))
     offers = from_senders(links, listed).select("src", "dst").union(listed.frame.select("id", "id"))
     return offers.groupBy(F.col("dst").alias("id")).agg(F.min("src").alias("represented_by"))

@@ -24,7 +24,7 @@ from peermatch.operators.blocks import dense_ranks, map_blocks, ranges
 from peermatch.operators.joins import join_lookup
 from peermatch.operators.ordering import with_global_rank
 from peermatch.operators.pairs import PERSON_PAIR, mirrored
-from peermatch.session import GRAPH_BLOCK_PAIRS, parallelism
+from peermatch.session import GRAPH_BLOCK_PAIRS, parallelism, tasks_for
 from peermatch.storage.scratch import Measured, measure, stage
 
 # The type of a result column that holds a person's number; it is returned as their id.
@@ -69,12 +69,12 @@ def solve(pairs: DataFrame, algorithm: Algorithm, merits: DataFrame | None = Non
         # A merit travels as the weight of a person's pair with themself.
         rows = rows.unionByName(merits.selectExpr(*TEST, "user_id AS user_a", "user_id AS user_b", "merit AS weight"))
     staged, limit = measure(rows), GRAPH_BLOCK_PAIRS.of(pairs.sparkSession)
-    rows = staged.frame
+    rows, n_tasks = staged.frame, tasks_for(pairs.sparkSession, staged.n_bytes)
     large = measure(rows.groupBy(*TEST).count().where(F.col("count") > limit)) if staged.n_rows > limit else None
     if large is None or not large.n_rows:
-        return _solve_in_tasks(rows, algorithm)
+        return _solve_in_tasks(rows, algorithm, n_tasks)
     few, many = (join_lookup(rows, large, TEST, PERSON_PAIR, how, reused=True) for how in ("left_anti", "left_semi"))
-    return _solve_in_tasks(few, algorithm).unionByName(_solve_by_joins(many, algorithm))
+    return _solve_in_tasks(few, algorithm, n_tasks).unionByName(_solve_by_joins(many, algorithm))
 
 
 def by_receiver(links: DataFrame) -> DataFrame:
@@ -93,7 +93,7 @@ def to_receivers(links: DataFrame, receivers: Measured, how: str = "inner") -> D
     return join_lookup(links, receivers.view(receivers.frame.withColumnRenamed("id", "dst")), ["dst"], ["src"], how)
 
 
-def _solve_in_tasks(rows: DataFrame, algorithm: Algorithm) -> DataFrame:
+def _solve_in_tasks(rows: DataFrame, algorithm: Algorithm, n_tasks: int) -> DataFrame:
     columns, in_task = algorithm.columns, algorithm.in_task
 
     def solve_tests(pairs: pa.Table, edges: np.ndarray) -> Iterator[dict]:
@@ -110,7 +110,7 @@ def _solve_in_tasks(rows: DataFrame, algorithm: Algorithm) -> DataFrame:
 
     types = {**dict.fromkeys(PERSON, "string"), "merit": "double", "n_similar": "bigint", **columns}
     schema = ", ".join(f"{name} {'string' if kind == SOMEBODY else kind}" for name, kind in types.items())
-    return map_blocks(rows, TEST, solve_tests, schema)
+    return map_blocks(rows, TEST, solve_tests, schema, n_tasks=n_tasks)
 
 
 def _local_graph(pairs: pa.Table, edges: np.ndarray) -> tuple[LocalGraph, pa.ChunkedArray]:

@@ -111,12 +111,12 @@ def test_communities_are_connected_and_more_modular_than_clusters(case):
         assert sorted(row["user_id"] for row in rows[test]) == sorted(graph)
         for part in found:
             inside = {user: dict.fromkeys(graph[user].keys() & part) for user in part}
-            assert distances_from(min(part), inside).keys() == part
+            assert len(part) > 1 and distances_from(min(part), inside).keys() == part
             for row in (row for row in rows[test] if row["user_id"] in part):
                 described = key_of(row, "community_id", "community_size", "n_inside", "n_similar")
                 assert described == (min(part), len(part), len(inside[row["user_id"]]), len(graph[row["user_id"]]))
         gains.append(modularity(graph, found) - modularity(graph, parts(pools[test], "cluster_id")))
-    assert sum(gains) > 0 and min(gains) > -0.05
+    assert sum(gains) > 0 and min(gains) > -1e-12
 
 
 def test_communities_find_cliques_that_single_links_join(spark):
@@ -128,6 +128,18 @@ def test_communities_find_cliques_that_single_links_join(spark):
     assert_rows(communities(pairs).select("user_id", "community_id"), expected)
 
 
+@pytest.mark.parametrize("limits", [{}, BY_JOINS], ids=["in_task", "by_joins"])
+def test_nobody_among_many_disjoint_pairs_is_left_alone(spark, limits):
+    pairs = spark.range(1000).selectExpr("'1'", "'t'", "id || 'a'", "id || 'b'", "90D")
+    with settings(spark, limits):
+        found = communities(pairs.toDF(*TEST, "user_a", "user_b", "similarity"))
+        assert_rows(found.groupBy("community_size", "n_inside").count(), [(2, 1, 2000)])
+
+
+def test_nobody_in_the_largest_sample_is_left_alone(spark):
+    assert Case(spark, sample_data("sf0.1")).run("similarity_communities").where("n_inside = 0").isEmpty()
+
+
 @on(ODD)
 @pytest.mark.parametrize("query", ["similarity_clusters", "similarity_communities"])
 def test_joins_give_what_one_task_gives(case, query):
