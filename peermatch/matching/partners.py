@@ -9,8 +9,10 @@ from peermatch.functions.numbers import rank_value
 from peermatch.operators.attempts import PERSON, TEST
 from peermatch.operators.joins import join_lookup
 from peermatch.operators.ordering import first_per_key
-from peermatch.operators.pairs import PERSON_PAIR, mirrored
+from peermatch.operators.pairs import PERSON_PAIR
+from peermatch.operators.summaries import top_candidates
 from peermatch.operators.tiles import join_many
+from peermatch.rules import DEFAULT_RULES, Rules
 from peermatch.storage.scratch import stage
 
 TENANT_PAIR = ["tenant_id", "user_a", "user_b"]
@@ -28,9 +30,11 @@ def traced_pairs(attempt_pairs: DataFrame) -> DataFrame:
     )
 
 
-def top_partners(pairs: DataFrame, k: int = 5) -> DataFrame:
+def top_partners(qualified: DataFrame, k: int = 5, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each person's `k` most similar people by `place`, and whether that choice `is_mutual`."""
-    chosen = first_per_key(mirrored(pairs), PERSON, [rank_value("similarity").desc(), "similar_user_id"], k)
+    candidates = top_candidates(qualified, k, rules).groupBy(*PERSON, "similar_user_id")
+    partners = candidates.agg(F.max("similarity").alias("similarity"))
+    chosen = first_per_key(partners, PERSON, [rank_value("similarity").desc(), "similar_user_id"], k)
     users = ("user_id", "similar_user_id")
     both_directions = Window.partitionBy(*TEST, F.least(*users), F.greatest(*users))
     return chosen.withColumn("is_mutual", F.count("*").over(both_directions) == 2)

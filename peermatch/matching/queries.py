@@ -78,7 +78,7 @@ def similarity_of_latest_attempts(spark: SparkSession, data_dir: str) -> DataFra
 
 def top_similar_people(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Each person's most similar people in a test, with the mutual choices marked."""
-    return top_partners(similar_people(load_qualified(spark, data_dir)), k)
+    return top_partners(load_qualified(spark, data_dir), k)
 
 
 def pairs_across_tests(spark: SparkSession, data_dir: str) -> DataFrame:

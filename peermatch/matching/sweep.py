@@ -6,14 +6,14 @@ from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
 from itertools import islice
-from operator import or_
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from peermatch.operators.attempts import TEST
 from peermatch.operators.groups import qualify
-from peermatch.operators.pairs import PERSON_PAIR, close_pairs
+from peermatch.operators.pairs import PERSON_PAIR
+from peermatch.operators.summaries import setting_tallies
 from peermatch.rules import DEFAULT_RULES, Rules
 
 # Each setting adds counter columns, so a longer list is taken in several joins.
@@ -36,29 +36,16 @@ def _count_matches(attempts: DataFrame, settings: Sequence[Row], rules: Rules) -
         max_diff=max(0.0, *(setting.max_diff for setting in settings)),
         min_dims=max(0, min(setting.min_dims for setting in settings)),
     )
-    pairs = close_pairs(qualify(attempts, loosest), loosest, carry=["min_dims"], merge_copies=True)
-    verdicts = [_passes(setting) for setting in settings]
+    limits = [(setting.max_diff, setting.min_similarity, setting.min_dims) for setting in settings]
     numbers = range(len(settings))
-    per_person_pair = (
-        pairs.where(reduce(or_, verdicts))
-        .groupBy(*PERSON_PAIR)
-        .agg(*(F.sum(F.when(verdicts[i], F.col("n_pairs"))).alias(f"attempts{i}") for i in numbers))
-    )
-    per_test = per_person_pair.groupBy(*TEST).agg(
-        *(F.expr(f"sum(attempts{i}) AS attempts{i}") for i in numbers),
-        *(F.expr(f"count_if(attempts{i} > 0) AS people{i}") for i in numbers),
-    )
+    sums = [F.expr(f"sum(attempts{i}) AS attempts{i}") for i in numbers]
+    # Without retakes, and so without ids, every pair of attempts is another pair of people.
+    people = (F.expr(f"sum(if(user_a IS NULL, attempts{i}, least(attempts{i}, 1))) AS people{i}") for i in numbers)
+    tallies = setting_tallies(qualify(attempts, loosest), limits, loosest)
+    per_test = tallies.groupBy(*PERSON_PAIR).agg(*sums).groupBy(*TEST).agg(*sums, *people)
     totals = (
         f"struct({setting.setting_id}L, nvl(sum(attempts{i}), 0), nvl(sum(people{i}), 0), count_if(people{i} > 0))"
         for i, setting in enumerate(settings)
     )
     all_totals = F.expr(f"array({', '.join(totals)})").cast(f"array<struct<{SCHEMA}>>")
     return per_test.agg(all_totals.alias("totals")).select(F.inline("totals"))
-
-
-def _passes(setting: Row) -> Column:
-    return (
-        (F.col("max_diff") <= setting.max_diff)
-        & (F.col("similarity") > setting.min_similarity)
-        & (F.col("min_dims_a") >= setting.min_dims)
-    )

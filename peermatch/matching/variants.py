@@ -11,10 +11,10 @@ from peermatch.operators.attempts import ATTEMPT_COLUMNS, PERSON, TEST
 from peermatch.operators.groups import passes_dimension_gate
 from peermatch.operators.joins import join_lookup
 from peermatch.operators.ordering import greatest_per_key, in_order, value_at_rank
-from peermatch.operators.pairs import close_pairs, matches, mirrored
+from peermatch.operators.summaries import match_tallies
 from peermatch.rules import DEFAULT_RULES, Rules
 from peermatch.sources.wide import LOAD_TIME
-from peermatch.storage.scratch import measure, stage
+from peermatch.storage.scratch import stage
 
 
 def latest_attempts(attempts: DataFrame) -> DataFrame:
@@ -54,21 +54,14 @@ def on_common_scale(qualified: DataFrame) -> DataFrame:
 
 
 def partner_counts(qualified: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Every qualified person with `n_similar`, their number of similar people, and `best_similarity`.
-
-    Two people without retakes meet only once, so their matches are counted before the shuffle.
-    Only the other matches travel with the partner's id.
-    """
-    people = measure(qualified.groupBy(*PERSON, "is_percent").agg(F.expr("count(*) > 1 AS has_retakes")))
-    marked = join_lookup(qualified, people.select(*PERSON, "has_retakes"), PERSON, ["row_key"], reused=True)
-    pairs = matches(close_pairs(marked, rules, carry=["has_retakes"], merge_copies=True), rules)
+    """Every qualified person with `n_similar`, their number of similar people, and `best_similarity`."""
     partners = (
-        mirrored(pairs)
-        .groupBy(*PERSON, F.expr("if(has_retakes_a OR has_retakes_b, similar_user_id, NULL) AS partner"))
-        .agg(F.count("*").alias("n_matches"), F.max("similarity").alias("similarity"))
+        match_tallies(qualified, rules)
+        .groupBy(*PERSON, "partner")
+        .agg(F.sum("n_matches").alias("n_matches"), F.max("similarity").alias("similarity"))
     )
     return (
-        partners.unionByName(people.frame, allowMissingColumns=True)
+        partners.unionByName(qualified.select(*PERSON, "is_percent"), allowMissingColumns=True)
         .groupBy(*PERSON)
         .agg(
             F.bool_or("is_percent").alias("is_percent"),

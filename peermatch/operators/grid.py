@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peermatch.operators.attempts import TEST
@@ -80,10 +80,11 @@ def with_axes(
     return planned.withColumn("axes", F.coalesce("axes", F.array()))
 
 
-def in_cells(attempts: DataFrame, cap: float, recall: float = 1.0) -> DataFrame:
+def in_cells(attempts: DataFrame, cap: float) -> DataFrame:
     """Copy attempts, which have `axes` and a `role`, into each `cell` that they reside in or visit.
 
-    Hosts stay at home. Of two members only the one in the lesser cell needs to visit.
+    Hosts stay at home. Of two members only the one in the lesser cell needs to visit. A visit crosses
+    `n_borders` borders at once, and is skipped if the attempt has a lower `max_borders`.
     """
 
     def coordinate(offset: float) -> str:
@@ -100,8 +101,9 @@ def in_cells(attempts: DataFrame, cap: float, recall: float = 1.0) -> DataFrame:
     # Every subset of the steps leads to one cell; the bits of its index say which were taken.
     cells = "aggregate(steps, array(home), (cells, step) -> concat(cells, transform(cells, cell -> cell + step)))"
     visits = homed.selectExpr("*", f"posexplode_outer(if(role = {HOST}, array(home), {cells})) AS (taken, cell)")
-    if recall < 1:
-        visits = visits.where(F.bit_count("taken") <= _steps_for_recall(recall))
+    visits = visits.withColumn("n_borders", F.bit_count("taken"))
+    if "max_borders" in attempts.columns:
+        visits = visits.where("n_borders <= coalesce(max_borders, n_borders)")
     return (
         visits.where(f"role != {MEMBER} OR cell >= home")
         .withColumn("role", F.expr(f"if(taken = 0, role, {VISITOR})"))
@@ -109,24 +111,5 @@ def in_cells(attempts: DataFrame, cap: float, recall: float = 1.0) -> DataFrame:
     )
 
 
-def _steps_for_recall(recall: float) -> Column:
-    """How many borders a visit must be able to cross at once to find this share of the matches.
-
-    A match differs by half the cap on average, so it straddles a border on each axis with a
-    known chance, and the number of straddled axes is binomial.
-    """
-    chance = 0.5 / CAPS_PER_CELL
-
-    def needed(n_axes: int) -> int:
-        found = 0.0
-        for steps in range(n_axes):
-            found += math.comb(n_axes, steps) * chance**steps * (1 - chance) ** (n_axes - steps)
-            if found >= recall:
-                return steps
-        return n_axes
-
-    return F.expr(f"array({', '.join(str(needed(n_axes)) for n_axes in range(MAX_AXES + 1))})[size(axes)]")
-
-
 def _cell_width(cap: float) -> float:
     return float(max(CAPS_PER_CELL * cap, MIN_CELL_WIDTH))

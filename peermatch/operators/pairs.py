@@ -11,13 +11,15 @@ a person is never paired with themself.
 
 Callers that only count pairs, or keep the best, ask to `merge_copies`. In a large test, a person's
 attempts with equal scores are then compared once, under their smallest key. A row stands for
-`n_pairs` pairs of attempts, the product of its sides' `n_copies`.
+`n_pairs` pairs of attempts, the product of its sides' `n_copies`. Callers that need no pairs at all pass
+a `Summary`, which is taken inside each tile.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -32,12 +34,30 @@ from peermatch.operators.comparison import PAIRS_PER_BATCH, candidates, measure_
 from peermatch.operators.joins import join_lookup
 from peermatch.operators.tiles import HOST, MEMBER, VISITOR, Tiles, tile
 from peermatch.rules import DEFAULT_RULES, Rules
-from peermatch.session import TILE_ROWS
+from peermatch.session import TILE_ROWS, tasks_for
 from peermatch.storage.scratch import stage
 
 PERSON_PAIR = [*TEST, "user_a", "user_b"]
 # Every pattern of missing axes adds a copy of the test, so comparing by name uses fewer axes.
 AXES_BY_NAME = 7
+# To measure recall, this many attempts of a test, or this share if that is more, visit all their cells.
+N_PROBES, PROBE_SHARE = 2000, 0.02
+# A test in which fewer of them find a match is joined exactly.
+MIN_MATCHED_PROBES = 200
+# What an attempt takes up in a shuffle besides its scores.
+ATTEMPT_BYTES = 128
+
+# Yields, for some tiles' rows and the edges between the tiles, row numbers a and b of close pairs with their figures.
+ClosePairs = Callable[[pa.Table, np.ndarray], Iterator[tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]]]
+
+
+@dataclass(frozen=True)
+class Summary:
+    """What leaves a tile instead of its pairs: the columns of `schema`, from rows with `n_copies` and `carry`."""
+
+    function: Callable[[ClosePairs, pa.Table, np.ndarray], Iterator[dict]]
+    schema: str
+    carry: Sequence[str] = ()
 
 
 def close_pairs(
@@ -50,11 +70,16 @@ def close_pairs(
     """The pairs within the cap, compared by position over the length of side a.
 
     Positions that side b lacks count as 0. With a `recall` below 1, attempts of large tests
-    skip their least promising cells, and about that share of those tests' pairs is found.
+    skip the farthest cells, as far as a sample of the test's own matches shows that this share is still found.
     """
     return _Join(rules, carry, merge_copies, recall).run(_members(attempts), _on_grid)
 
 
+def summarise_close_pairs(attempts: DataFrame, summary: Summary, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The rows that `summary` makes of each tile. Each of the `close_pairs` is in exactly one tile."""
+    return _Join(rules, summary.carry, merge_copies=True, summary=summary).run(_members(attempts), _on_grid)
+
+
 def close_pairs_between(
     few: DataFrame, many: DataFrame, rules: Rules = DEFAULT_RULES, carry: Sequence[str] = ()
 ) -> DataFrame:
@@ -133,6 +158,8 @@ class _Join:
     n_wide: int = 0
     min_shared: int = 1
     weighted: bool = False
+    summary: Summary | None = None
+    n_tasks: int = 0
 
     @property
     def vectors(self) -> list[str]:
@@ -146,57 +173,89 @@ class _Join:
         is_large = F.col("group_size") > TILE_ROWS.of(attempts.sparkSession)
         sheet = [name for name in dict.fromkeys([*PERSON, "role", *self.vectors, *self.carry]) if name != "row_key"]
         small, large = (attempts.where(part).select("row_key", *sheet) for part in (~is_large, is_large))
-        has_large = large.limit(1).count() > 0
-        pairs = self.compare(Tiles(small, TEST))
-        if not self.merge_copies:
-            return pairs.unionByName(join_large(stage(large), self)) if has_large else pairs
-
-        pairs = pairs.selectExpr("*", "1L AS n_copies_a", "1L AS n_copies_b")
-        if has_large:
-            merged = large.groupBy(*sheet).agg(F.min("row_key").alias("row_key"), F.count("*").alias("n_copies"))
-            pairs = pairs.unionByName(join_large(stage(merged), self.carrying("n_copies")))
-        return pairs.selectExpr("*", "n_copies_a * n_copies_b AS n_pairs")
+        n_bytes = dict(attempts.groupBy(is_large).agg(F.sum(ATTEMPT_BYTES + 8 * F.size("scores"))).collect())
+        for_small, for_large = (
+            replace(self, n_tasks=tasks_for(attempts.sparkSession, n_bytes.get(side) or 0)) for side in (False, True)
+        )
+        if self.merge_copies:
+            small = small.withColumn("n_copies", F.lit(1).cast("long"))
+            large = large.groupBy(*sheet).agg(F.min("row_key").alias("row_key"), F.count("*").alias("n_copies"))
+            for_small, for_large = for_small.carrying("n_copies"), for_large.carrying("n_copies")
+        found = for_small.compare(Tiles(small, TEST))
+        if True in n_bytes:
+            found = found.unionByName(join_large(stage(large), for_large))
+        counts_copies = self.merge_copies and not self.summary
+        return found.selectExpr("*", "n_copies_a * n_copies_b AS n_pairs") if counts_copies else found
 
     def compare_cells(self, attempts: DataFrame, *lane: str) -> DataFrame:
         """The pairs that meet in a cell of the grid of their `axes`."""
-        visits = grid.in_cells(attempts, self.rules.max_diff, self.recall)
+        visits = grid.in_cells(attempts, self.rules.max_diff)
         return self.compare(tile(visits, [*TEST, *lane, "cell"], ["row_key"], owner="user_id"))
 
     def compare(self, tiles: Tiles) -> DataFrame:
-        """The pairs that meet in a tile."""
-        cap, n_wide, min_shared = float(self.rules.max_diff), self.n_wide, max(self.min_shared, 1)
-        vectors = self.vectors
+        """The pairs that meet in a tile, or their summary."""
+        close = partial(_close_in_tiles, self.vectors, float(self.rules.max_diff), self.n_wide, self.min_shared)
         # Each copied column of the result, with the side and the input column that it comes from.
         copied = {name: ("a", name) for name in TEST} | {f"user_{side}": (side, "user_id") for side in "ab"}
         copied |= {f"{name}_{side}": (side, name) for name in self.carry for side in "ab"}
-        figures = {"max_diff": "double", "distance": "double"} | ({"widest_position": "int"} if n_wide else {})
-
-        def compare_tiles(rows: pa.Table, edges: np.ndarray) -> Iterator[dict]:
-            scores, *weighting = (Vectors(rows[name]) for name in vectors)
-            users = dense_ranks(rows["user_id"])
-            for one, other in candidates(scores, rows["role"].to_numpy(), edges, cap, n_wide):
-                ordered = np.where(users[one] < users[other], (one, other), (other, one))[:, users[one] != users[other]]
-                for a, b in np.array_split(ordered, ordered.shape[1] // PAIRS_PER_BATCH + 1, axis=1):
-                    measured = measure_pairs(scores, a, b, cap, weighting)
-                    kept = (measured["n_wide"] == n_wide) & (measured["n_shared"] >= min_shared)
-                    sides = {"a": a[kept], "b": b[kept]}
-                    columns = {name: rows[source].take(sides[side]) for name, (side, source) in copied.items()}
-                    yield columns | {name: measured[name][kept] for name in figures}
-
-        rows = tiles.rows.selectExpr(*dict.fromkeys([*tiles.keys, "role", "user_id", *vectors, *self.carry]))
+        figures = {"max_diff": "double", "distance": "double"} | ({"widest_position": "int"} if self.n_wide else {})
+
+        def list_pairs(rows: pa.Table, edges: np.ndarray) -> Iterator[dict]:
+            for a, b, measured in close(rows, edges):
+                columns = {name: rows[source].take(a if side == "a" else b) for name, (side, source) in copied.items()}
+                yield columns | {name: measured[name] for name in figures}
+
+        rows = tiles.rows.selectExpr(*dict.fromkeys([*tiles.keys, "role", "user_id", *self.vectors, *self.carry]))
+        in_tiles = partial(map_blocks, rows, tiles.keys, order=["role"], n_tasks=max(tiles.n_tasks, self.n_tasks))
+        if self.summary:
+            return in_tiles(partial(self.summary.function, close), self.summary.schema)
         types = dict(rows.dtypes)
         columns = {name: types[source] for name, (_, source) in copied.items()} | figures
-        schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
-        pairs = map_blocks(rows, tiles.keys, compare_tiles, schema, order=["role"], n_tasks=tiles.n_tasks)
+        pairs = in_tiles(list_pairs, ", ".join(f"{name} {kind}" for name, kind in columns.items()))
         return pairs.withColumn("similarity", similarity(F.col("distance"), self.rules))
 
 
+def _close_in_tiles(
+    vectors: Sequence[str], cap: float, n_wide: int, min_shared: int, rows: pa.Table, edges: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]]:
+    scores, *weighting = (Vectors(rows[name]) for name in vectors)
+    users = dense_ranks(rows["user_id"])
+    for one, other in candidates(scores, rows["role"].to_numpy(), edges, cap, n_wide):
+        ordered = np.where(users[one] < users[other], (one, other), (other, one))[:, users[one] != users[other]]
+        for a, b in np.array_split(ordered, ordered.shape[1] // PAIRS_PER_BATCH + 1, axis=1):
+            measured = measure_pairs(scores, a, b, cap, weighting)
+            kept = (measured["n_wide"] == n_wide) & (measured["n_shared"] >= max(min_shared, 1))
+            yield a[kept], b[kept], {name: values[kept] for name, values in measured.items()}
+
+
 def _members(attempts: DataFrame) -> DataFrame:
     return attempts.where("group_size > 1").withColumn("role", F.lit(MEMBER))
 
 
 def _on_grid(attempts: DataFrame, join: _Join) -> DataFrame:
-    return join.compare_cells(grid.with_axes(attempts, join.rules.max_diff))
+    attempts = grid.with_axes(attempts, join.rules.max_diff)
+    if join.recall < 1:
+        attempts = join_lookup(attempts, _borders_for_recall(attempts, join), TEST, ["row_key"], "left", reused=True)
+    return join.compare_cells(attempts)
+
+
+def _borders_for_recall(attempts: DataFrame, join: _Join) -> DataFrame:
+    """Per test, the `max_borders` that visits must cross to find the wanted share of a sample's matches."""
+    gridded = attempts.where(F.size("axes") > 0)
+    sized = join_lookup(gridded, gridded.groupBy(*TEST).count(), TEST, ["row_key"], key_size="count")
+    drawn = F.pmod(F.xxhash64(F.lit("probe"), "row_key"), F.col("count"))
+    probes = sized.where(drawn < F.greatest(F.lit(N_PROBES), F.col("count") * PROBE_SHARE)).drop("count")
+    both = probes.withColumn("role", F.lit(VISITOR)).unionByName(gridded.withColumn("role", F.lit(HOST)))
+    found = matches(join.carrying("role", "n_borders").compare_cells(both), join.rules)
+    return (
+        found.groupBy(*TEST)
+        .agg(
+            F.ceil(F.percentile(F.greatest("n_borders_a", "n_borders_b"), join.recall)).alias("max_borders"),
+            F.expr(f"approx_count_distinct(if(role_a = {VISITOR}, user_a, user_b)) AS n_matched"),
+        )
+        .where(F.col("n_matched") >= MIN_MATCHED_PROBES)
+        .drop("n_matched")
+    )
 
 
 def _on_two_grids(attempts: DataFrame, join: _Join) -> DataFrame:

@@ -107,10 +107,13 @@ def tile(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], owner:
 def join_many(left: DataFrame, right: DataFrame | Measured, keys: Sequence[str]) -> DataFrame:
     """An inner many-to-many equi-join in which a key may be hot on both sides.
 
-    `right` is measured and broadcast if it is small; otherwise the sides meet in tiles.
+    `right` is broadcast if it is small and no key has so many rows there that a task's output would
+    dwarf its input; otherwise the sides meet in tiles.
     """
     measured = right if isinstance(right, Measured) else measure(right)
-    if fits_broadcast(measured):
+    most_per_key = TILE_ROWS.of(left.sparkSession) // TILES_PER_TASK
+    repeated = measured.frame.groupBy(*keys).count().where(F.col("count") > most_per_key)
+    if fits_broadcast(measured) and (measured.n_rows <= most_per_key or repeated.isEmpty()):
         return left.join(F.broadcast(measured.frame), list(keys))
     both = left.withColumn("role", F.lit(VISITOR)).unionByName(measured.frame.withColumn("role", F.lit(HOST)), True)
     tiles = tile(both, keys, both.columns)

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peermatch.operators.attempts import TEST
-from peermatch.operators.joins import join_lookup
+from peermatch.operators.joins import join_lookup, sized
 from peermatch.operators.ordering import with_global_rank
 from peermatch.operators.pairs import close_pairs, matches
 from peermatch.rules import DEFAULT_RULES, Rules
@@ -16,6 +14,8 @@ from peermatch.sources.wide import LOAD_TIME
 from peermatch.storage.scratch import measure
 
 SAMPLE_GROWTH = 4
+# An estimate is settled once this many standard errors fit into the error that is allowed.
+STANDARD_ERRORS = 3
 # Ranks are off by at most one part in this many.
 QUANTILE_ACCURACY = 1000
 # 2 ** 14 registers give a standard error under 1%; small counts are kept nearly exactly.
@@ -23,31 +23,43 @@ SKETCH_BITS = 14
 
 
 def expected_matches(
-    qualified: DataFrame, rules: Rules = DEFAULT_RULES, sample_size: int = 3000, error: float = 0.015
+    qualified: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    sample_size: int = 3000,
+    tenant_error: float = 0.2,
+    total_error: float = 0.05,
+    least_error: float = 30.0,
 ) -> DataFrame:
     """Estimate each tenant's number of matching pairs of attempts without comparing large tests in full.
 
-    Matches are counted among a repeatable sample of each test and scaled up. A test whose
-    estimate has a relative standard error above `error` is sampled again, more densely. So a
-    test with many matches, which is the costly kind, is settled by a small sample.
+    A tenant's estimate may be off by the share `tenant_error`, their sum by `total_error`, and either by
+    `least_error` matches. Matches are counted among a repeatable sample of each test and scaled up. A test
+    that takes more than its part of either allowance is sampled again, more densely. So a test with many
+    matches is settled by a small sample, and so is one with too few to matter.
     """
-    settled = []
-    while True:
-        estimates = measure(_estimate(qualified, rules, sample_size, error), n_open=F.count_if(~F.col("is_settled")))
-        settled.append(estimates.frame.where("is_settled"))
-        if not estimates.figures["n_open"]:
+    sums = {"estimated": F.sum("estimate"), "n_sampled": F.count_if(F.col("variance") > 0)}
+
+    def allowance(error: float, estimated: Column, n_sampled: Column) -> Column:
+        share = (F.col("estimate") / F.greatest(estimated, F.lit(1)) + 1 / F.greatest(n_sampled, F.lit(1))) / 2
+        return share * (F.greatest(error * estimated, F.lit(least_error)) / STANDARD_ERRORS) ** 2
+
+    tests = measure(_estimate(qualified, rules, sample_size), **sums)
+    while tests.figures["n_sampled"]:
+        tenants = tests.frame.groupBy("tenant_id").agg(*(figure.alias(name) for name, figure in sums.items()))
+        of_total = allowance(total_error, *map(F.lit, tests.figures.values()))
+        too_uncertain = F.col("variance") > F.least(of_total, allowance(tenant_error, *map(F.col, sums)))
+        open_tests = measure(join_lookup(tests.frame, tenants, ["tenant_id"], TEST).where(too_uncertain).select(*TEST))
+        if not open_tests.n_rows:
             break
-        open_tests = estimates.frame.where("NOT is_settled").select(*TEST)
-        qualified = join_lookup(qualified, open_tests, TEST, ["row_key"], "left_semi", reused=True)
         sample_size *= SAMPLE_GROWTH
-    return (
-        reduce(DataFrame.unionByName, settled)
-        .groupBy("tenant_id")
-        .agg(F.sum("n_qualified").alias("n_qualified"), F.expr("bigint(rint(sum(estimate))) AS estimated_matches"))
+        again = _estimate(join_lookup(qualified, open_tests, TEST, ["row_key"], reused=True), rules, sample_size)
+        tests = measure(tests.frame.join(sized(open_tests), TEST, "left_anti").unionByName(again), **sums)
+    return tests.frame.groupBy("tenant_id").agg(
+        F.sum("n_qualified").alias("n_qualified"), F.expr("bigint(rint(sum(estimate))) AS estimated_matches")
     )
 
 
-def _estimate(qualified: DataFrame, rules: Rules, sample_size: int, error: float) -> DataFrame:
+def _estimate(qualified: DataFrame, rules: Rules, sample_size: int) -> DataFrame:
     sample = qualified.where(F.pmod(F.xxhash64(F.lit("sample"), "row_key"), F.col("group_size")) < sample_size)
     counts = [F.max("group_size").alias("n_qualified"), F.count("*").alias("group_size")]
     sizes = measure(sample.groupBy(*TEST).agg(*counts))
@@ -61,13 +73,11 @@ def _estimate(qualified: DataFrame, rules: Rules, sample_size: int, error: float
         .agg(F.expr("sum(degree) / 2 AS n_matches"), F.expr("sum(degree * degree) AS squares"))
     )
     # The count is a U-statistic, whose variance follows from that of the attempts' match counts.
-    variance = "(1 - group_size / n_qualified) * (squares - 4 * n_matches * n_matches / group_size)"
-    scale = "if(n_matches > 0, n_qualified / group_size * (n_qualified - 1) / (group_size - 1), 0)"
+    # One match more is assumed, as a sample without any proves little.
+    variance = "(1 - group_size / n_qualified) * (2 + nvl(squares - 4 * n_matches * n_matches / group_size, 0))"
+    scale = "n_qualified / group_size * (n_qualified - 1) / greatest(group_size - 1, 1)"
     return sizes.frame.join(degrees, TEST, "left").selectExpr(
-        *TEST,
-        "n_qualified",
-        f"nvl(n_matches, 0) * {scale} AS estimate",
-        f"group_size = n_qualified OR nvl({variance} < pow({error!r}D * n_matches, 2), false) AS is_settled",
+        *TEST, "n_qualified", f"nvl(n_matches, 0) * {scale} AS estimate", f"{variance} * pow({scale}, 2) AS variance"
     )
 
 

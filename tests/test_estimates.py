@@ -7,11 +7,16 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from peermatch.operators import grid
 from peermatch.operators.groups import qualify_judged
+from peermatch.operators.pairs import similar_people
+from peermatch.reports import estimates
 from peermatch.reports.estimates import even_key_ranges, expected_matches
 from peermatch.sources.wide import judge_wide
+from peermatch.storage.scratch import stage
 from tests.support import ODD, SAMPLE, assert_rows, grouped, on, score_table
 
 PERSON_PAIR = ("tenant_id", "test_id", "user_a", "user_b")
@@ -32,9 +37,39 @@ def test_approximate_pairs_are_true_and_nearly_all(case):
         assert n_exact < 200 or found_per_test[test] >= 0.9 * n_exact
 
 
+def one_large_test(spark, scores):
+    ids = pa.array(np.arange(len(scores)).astype(str))
+    rows = spark.createDataFrame(pa.table({"row_key": ids, "user_id": ids, "scores": list(scores)}))
+    return stage(rows.selectExpr("*", "'1' AS tenant_id", "'t' AS test_id", f"{len(scores)}L AS group_size"))
+
+
+@pytest.mark.parametrize("piled", [True, False], ids=["piled_near_cell_borders", "spread"])
+def test_approximate_pairs_of_a_large_test_keep_their_recall_and_save_visits(spark, monkeypatch, piled):
+    chance, n_visits, in_cells = np.random.default_rng(0), [], grid.in_cells
+    profiles = chance.choice([77, 85, 93], (2000, 12)) if piled else chance.uniform(70, 100, (2000, 12))
+    attempts = one_large_test(spark, profiles.repeat(20, axis=0) + chance.normal(0, 0.5, (40_000, 12)))
+
+    def counting(*arguments):
+        n_visits.append(in_cells(*arguments).count())
+        return in_cells(*arguments)
+
+    monkeypatch.setattr(grid, "in_cells", counting)
+    n_exact, n_found = (similar_people(attempts, recall=recall).count() for recall in (1, 0.98))
+    assert 0.95 * n_exact <= n_found <= n_exact
+    assert piled or n_visits[-1] < n_visits[0]
+
+
+def test_a_large_sparse_test_is_settled_without_a_full_join(spark, monkeypatch):
+    scores, sample_sizes, estimate = np.random.default_rng(0).uniform(70, 100, (20_000, 12)), [], estimates._estimate
+    scores[:7] = scores[-7:]
+    monkeypatch.setattr(estimates, "_estimate", lambda *given: sample_sizes.append(given[-1]) or estimate(*given))
+    assert expected_matches(one_large_test(spark, scores)).first().estimated_matches <= 7 + 30
+    assert sum(sample_sizes) < len(scores)
+
+
 def test_approximate_neighbours_are_mostly_the_nearest(case):
     found = grouped(case.rows("approx_nearest_in_tenant"), "row_key")
-    hits = []
+    hits = defaultdict(list)
     for pool in grouped(case.qualified(), "tenant_id", "is_percent", "dimensions").values():
         points = np.array([attempt["scores"] for attempt in pool])
         for attempt, point in zip(pool, points):
@@ -46,9 +81,10 @@ def test_approximate_neighbours_are_mostly_the_nearest(case):
             assert len({row["near_row_key"] for row in rows}) == len(rows)
             assert all(abs(row["distance"] - true[row["near_row_key"]]) < 1e-9 for row in rows)
             fifth = max(sorted(true.values())[:5], default=0)
-            hits += [row["distance"] <= fifth + 1e-9 for row in rows]
+            hits[attempt["tenant_id"]] += [row["distance"] <= fifth + 1e-9 for row in rows]
     assert not found
-    assert np.mean(hits) >= 0.9
+    assert np.mean(sum(hits.values(), [])) >= 0.9
+    assert all(np.mean(own) >= 0.8 for own in hits.values() if own)
 
 
 @on(SAMPLE, ODD)
@@ -63,9 +99,9 @@ def test_result_size_of_large_tests_is_estimated_from_samples(spark):
     tests = {"1": chance.normal(85, 0.6, (3000, 10)).round(1), "2": chance.normal(85, 2.5, (1500, 10)).round(1)}
     attempts = [(tenant, "t", user, row) for tenant, scores in tests.items() for user, row in enumerate(scores)]
     qualified = qualify_judged(judge_wide(score_table(spark, attempts)))
-    estimates = expected_matches(qualified, sample_size=400, error=0.03).collect()
-    assert len(estimates) == 2
-    for tenant, n_qualified, estimate in estimates:
+    tenants = expected_matches(qualified, sample_size=400, tenant_error=0.09, least_error=0).collect()
+    assert len(tenants) == 2
+    for tenant, n_qualified, estimate in tenants:
         scores = tests[tenant]
         n_matches = sum((np.abs(scores[:place] - row) <= 2).all(axis=1).sum() for place, row in enumerate(scores))
         assert n_qualified == len(scores)

@@ -7,10 +7,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from peermatch import Rules
+from peermatch.matching.partners import top_partners
+from peermatch.matching.variants import partner_counts
 from peermatch.operators import grid
-from peermatch.operators.pairs import close_pairs, close_pairs_added, close_pairs_between, near_misses
+from peermatch.operators.ordering import first_per_key
+from peermatch.operators.pairs import (
+    close_pairs,
+    close_pairs_added,
+    close_pairs_between,
+    mirrored,
+    near_misses,
+    similar_people,
+)
+from peermatch.operators.summaries import match_tallies, setting_tallies, top_candidates
 from peermatch.operators.tiles import MEMBER, VISITOR, join_many, tile
 from peermatch.session import TILE_ROWS, settings
+from peermatch.storage.scratch import stage
 from tests.support import assert_rows, assert_same_rows
 
 ATTEMPTS = "row_key string, tenant_id string, test_id string, user_id string, scores array<double>, group_size long"
@@ -115,3 +127,33 @@ def test_many_to_many_join_with_a_key_hot_on_both_sides(spark, tight_limits):
     left = spark.range(150).selectExpr("nullif(greatest(id, 100), 149) AS key", "id % 120 AS ours")
     right = spark.range(60, 170).selectExpr("nullif(greatest(id, 100), 149) AS key", "id AS theirs")
     assert_same_rows(join_many(left, right, ["key"]), left.join(right, "key"))
+
+
+def test_a_much_requested_key_is_spread_over_tasks_though_its_requests_are_few_bytes(spark):
+    left, right = (spark.range(300).selectExpr("'hot' AS key", f"id AS {name}").coalesce(1) for name in "ab")
+    with settings(spark, {TILE_ROWS.key: 100}):
+        loads = join_many(left, right, ["key"]).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(row["count"] for row in loads) == 300 * 300 and len(loads) > 3
+
+
+def test_summaries_equal_what_the_pairs_give_with_equal_ragged_and_retaken_sheets(spark, tile_rows):
+    chance = np.random.default_rng(2)
+    vectors = [sheet for sheet in clustered(120) for _ in range(chance.choice([1, 1, 2, 9]))]
+    attempts = one_test(spark, vectors, chance.integers(0, 4 * len(vectors), len(vectors)).tolist())
+    attempts = stage(attempts.withColumn("is_percent", F.lit(True)))
+    pairs = stage(mirrored(similar_people(attempts)))
+    counts = pairs.groupBy("user_id").agg(F.count("*").alias("n_similar"), F.max("similarity").alias("best_similarity"))
+    assert_same_rows(partner_counts(attempts).where("n_similar > 0").select(*counts.columns), counts)
+    best = first_per_key(pairs, ["user_id"], [F.round("similarity", 9).desc(), "similar_user_id"], 3)
+    assert_same_rows(top_partners(attempts, 3).drop("is_mutual"), best)
+
+
+def test_thirty_thousand_people_with_one_sheet_leave_their_tiles_as_a_few_rows_each(spark):
+    n = 30_000
+    attempts = stage(one_test(spark, [[8] * 10] * n).withColumn("min_dims", F.lit(10)))
+    n_rows, n_matches = match_tallies(attempts, Rules()).agg(F.count("*"), F.sum("n_matches")).first()
+    assert n_rows <= 8 * n and n_matches == n * (n - 1)
+    tallies = setting_tallies(attempts, [(2.0, 80.0, 10)], Rules())
+    n_rows, n_pairs = tallies.agg(F.count("*"), F.sum("attempts0")).first()
+    assert n_rows < 100 and n_pairs == n * (n - 1) // 2
+    assert top_candidates(attempts, 5, Rules()).count() <= 8 * 6 * n
