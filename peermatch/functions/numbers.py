@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 _FOREIGN_CHARACTER = r"[^0-9eE.+\- ]"
 _PERCENT_TEXT = r"\A[0-9]+(\.[0-9]+)?%\z"
 RANK_DECIMALS = 9
+# Any count of squares of numbers below 2 ** 480 sums to a finite double.
+SQUARABLE_BITS = 480
 
 
 def parse_score(text: Column) -> Column:
@@ -51,3 +53,8 @@ def rank_value(name: str) -> Column:
     This is how numpy rounds, so tasks and Spark agree; it also spares `F.round`'s big decimals.
     """
     return F.rint(F.col(name) * 10.0**RANK_DECIMALS) / 10.0**RANK_DECIMALS
+
+
+def safe_unit(largest: Column) -> Column:
+    """A power of two by which to divide numbers up to `largest`, so that their squares can be summed; mostly 1."""
+    return F.pow(F.lit(2.0), F.greatest(F.ceil(F.log2(largest)) - SQUARABLE_BITS, F.lit(0)))

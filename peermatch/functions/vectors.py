@@ -15,6 +15,10 @@ def mean_score(scores: Column | str) -> Column:
     return F.try_divide(F.aggregate(scores, F.lit(0.0), lambda total, score: total + score), F.array_size(scores))
 
 
+def largest_magnitude(scores: Column | str) -> Column:
+    return F.greatest(F.array_max(scores), -F.array_min(scores))
+
+
 def layout_id(dimensions: Column | str) -> Column:
     """A short stand-in for a list of dimension names, cheaper to group and join by."""
     return F.md5(F.array_join(dimensions, NAME_SEPARATOR))

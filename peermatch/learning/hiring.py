@@ -1,8 +1,8 @@
 """Which score profiles get hired: a logistic regression on an attempt's level and shape.
 
 The level is its mean score out of ten; the shape is how far each named dimension lies from that.
-Features are sparse, so one model serves every questionnaire, and dimensions that were seldom
-labelled are pulled towards having no effect.
+A dimension that an attempt lacks counts as 0, so one model serves every questionnaire, and
+dimensions that were seldom labelled are pulled towards having no effect.
 """
 
 from __future__ import annotations
@@ -13,20 +13,20 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from peermatch.functions.vectors import mean_score, scale_factor, within_ten_points
 from peermatch.learning.holdout import is_held_out
 from peermatch.operators.joins import join_lookup
-from peermatch.storage.files import SharedPath
 from peermatch.storage.scratch import measure, stage
+from peermatch.storage.tables import AppendTable
 
 # The L2 penalty, as the precision of a Gaussian prior on each coefficient.
 PENALTY = 10.0
-MAX_ITERATIONS, TOLERANCE = 30, 1e-4
+# A fit that has not converged after so many iterations is an error.
+MAX_ITERATIONS, TOLERANCE = 1000, 1e-4
 # Levels are counted from here, which keeps them from mimicking the intercept.
 USUAL_LEVEL = 7.0
 
@@ -46,29 +46,32 @@ class HiringModel:
         Attempts have `is_percent`, `layout` and `dimensions`; `qualifiers` names all dimensions, in
         byte order. Unless both outcomes occur there is nothing to learn, and the level alone counts.
         """
-        places = {name: place for place, name in enumerate(qualifiers, 1)}
-        decided = _per_dimension(attempts, places, "int").join(_decided(labels).where(~is_held_out()), "row_key")
-        features = f"""named_struct(
-            'type', 0Y, 'size', {len(places) + 1}, 'indices', array_prepend(per_dimension, 0),
-            'values', array_prepend(transform(points, score -> score - level), level - {USUAL_LEVEL}D)) AS features"""
-        # Parquet stores a sparse vector as just this struct, so no Python has to build one per row.
-        as_vectors = StructType().add("label", "double").add("features", VectorUDT())
-        examples = stage(_with_level(decided).selectExpr("label", features), schema=as_vectors)
+        decided = attempts.join(_decided(labels).where(~is_held_out()), "row_key")
+        names = F.from_json(F.lit(json.dumps(list(qualifiers))), "array<string>")
+        places = F.transform(names, lambda name: F.array_position("dimensions", name).cast("int") - 1)
+        layouts = attempts.select("layout", "dimensions").distinct().select("layout", places.alias("places"))
+        shape = "transform(places, place -> nvl(get(points, place) - level, 0))"
+        features = array_to_vector(F.expr(f"array_prepend({shape}, level - {USUAL_LEVEL}D)")).alias("features")
+        examples = stage(_with_level(join_lookup(decided, layouts, ["layout"], ["row_key"])).select("label", features))
         n_examples, n_hired = examples.selectExpr("count(*)", "count_if(label = 1)").first()
         if not 0 < n_hired < n_examples:
             return cls(0.0, 1.0, dict.fromkeys(qualifiers, 0.0))
         regression = LogisticRegression(
             regParam=PENALTY / n_examples, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE
         ).fit(examples)
+        if regression.summary.totalIterations >= MAX_ITERATIONS:
+            raise RuntimeError(f"the hiring model did not converge in {MAX_ITERATIONS} iterations")
         level, *shape = regression.coefficients.toArray().tolist()
         return cls(regression.intercept, level, dict(zip(qualifiers, shape)))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        SharedPath(spark, path).create(json.dumps(vars(self), indent=2))
+        """Write the model as one row of JSON, in place of any that was saved there before."""
+        row = spark.range(1, numPartitions=1).select(F.lit(json.dumps(vars(self))).alias("model"))
+        AppendTable(spark, path).replace(row)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> HiringModel:
-        return cls(**json.loads(SharedPath(spark, path).read_text()))
+        return cls(**json.loads(AppendTable(spark, path).read().first().model))
 
     def score(self, attempts: DataFrame) -> DataFrame:
         """Add `hire_probability`. Dimensions that the model has not seen count only towards the level."""

@@ -1,39 +1,47 @@
 """Typical score profiles: k-means for every questionnaire at once.
 
-A few of a questionnaire's matrices give the starting centres, by k-means++ with restarts. Lloyd's
-algorithm then runs over all attempts, one pass without a shuffle of scores per iteration.
+Every matrix of a questionnaire is summed up by a few weighted points, drawn by their squared distance
+so that rare, distant attempts keep a point of their own, and these summaries are merged in a tree
+(Ailon et al., 2009). Restarts of k-means++ on the last one propose starting centres, and the proposal
+with the least cost over all attempts wins. Lloyd's algorithm then runs over all attempts, one pass
+without a shuffle of scores per iteration, for as long as each questionnaire needs it.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peermatch.learning.matrices import MODEL, on_arrays, sum_per_model, with_models
 from peermatch.learning.questionnaires import Questionnaires
-from peermatch.session import MATRIX_CELLS, parallelism
+from peermatch.session import parallelism
 from peermatch.storage.scratch import Measured, measure
 
-N_RESTARTS, MAX_ITERATIONS = 6, 50
-# About this many attempts choose the starting centres, or one matrix if that holds more.
-SEED_ROWS = 2000
+N_RESTARTS = 6
+# A summary has this many points, and this many summaries are merged at a time.
+SUMMARY_POINTS, SUMMARIES_MERGED = 64, 64
 
 
 class ProfileTypes:
-    """Up to `n_types` types per questionnaire, refined until at most the share `unsettled` would change type."""
+    """Up to `n_types` types per questionnaire, each refined until at most the share `unsettled` would change type.
+
+    The questionnaires must have been made with `one_unit`.
+    """
 
     def __init__(self, questionnaires: Questionnaires, n_types: int = 6, unsettled: float = 0.02) -> None:
-        self._questionnaires = questionnaires
-        matrices = questionnaires.matrices
-        models = _lloyd_step(matrices, _seeded(matrices, n_types))
-        for _ in range(MAX_ITERATIONS):
+        self._matrices = matrices = questionnaires.matrices
+        models, settled = _lloyd_step(matrices, _seeded(matrices, n_types)), []
+        while models.n_rows or not settled:
             refined = _lloyd_step(matrices, models)
-            if (refined.figures["share_moved"] or 0) <= unsettled:
-                break
-            models = refined
+            is_settled = F.col("n_moved") <= unsettled * F.col("n_seen")
+            settled.append(models.frame.join(refined.frame.where(is_settled), MODEL, "left_semi"))
+            models = measure(refined.frame.where(~is_settled))
         # Attempts belong to the nearest of the `centres`; `means` are the true means of those types.
-        self._models = models
+        described = questionnaires.models.frame.selectExpr(MODEL, "dimensions", "units[0] AS unit")
+        self._models = measure(reduce(DataFrame.union, settled).join(described, MODEL))
 
     def assignments(self) -> DataFrame:
         """Each attempt's `type_id`, and its `distance` from the mean of that type."""
@@ -45,39 +53,59 @@ class ProfileTypes:
 
         returns = "struct<types: array<bigint>, distances: array<double>>"
         return (
-            with_models(self._questionnaires.matrices, self._models)
+            with_models(self._matrices, self._models)
             .withColumn("fit", on_arrays(assign, returns, "scores", "n_dims", "centres", "means"))
-            .select(MODEL, F.inline_outer(F.arrays_zip("row_keys", "fit.types", "fit.distances")))
-            .selectExpr("row_keys row_key", f"{MODEL} questionnaire_id", "int(types) type_id", "distances distance")
+            .select(MODEL, "unit", F.inline_outer(F.arrays_zip("row_keys", "fit.types", "fit.distances")))
+            .selectExpr("row_keys", MODEL, "int(types)", "distances * unit")
+            .toDF("row_key", "questionnaire_id", "type_id", "distance")
         )
 
     def profiles(self) -> DataFrame:
         """Each type's size and its mean score on every dimension."""
         return (
-            with_models(self._models.frame.withColumn("slice", F.lit(0)), self._questionnaires.models)
-            .select("*", F.posexplode("means"))
+            self._models.frame.select("*", F.posexplode("means"))
             .selectExpr(
                 f"{MODEL} AS questionnaire_id",
                 "int(pos DIV n_dims) AS type_id",
                 "bigint(sizes[int(pos DIV n_dims)]) AS n_members",
                 "dimensions[int(pos % n_dims)] AS qualifier",
-                "col AS mean_score",
+                "col * unit AS mean_score",
             )
             .where("n_members > 0")
         )
 
 
 def _seeded(matrices: DataFrame, n_types: int) -> Measured:
-    spark = matrices.sparkSession
-    samples = (
-        matrices.withColumn("n_dims", F.expr("size(scores) DIV size(row_keys)"))
-        .where(F.col("slice") < F.col("n_dims") * SEED_ROWS / MATRIX_CELLS.of(spark))
-        .repartition(parallelism(spark), MODEL)
-        .groupBy(MODEL, "n_dims")
-        .agg(F.expr("flatten(sort_array(collect_list(struct(slice, scores))).scores) AS scores"))
-    )
-    seeds = on_arrays(_starting_centres, "array<double>", "scores", "n_dims", F.lit(n_types))
-    return measure(samples.select(MODEL, "n_dims", seeds.alias("centres"), seeds.alias("means")))
+    """Each questionnaire's starting `centres`, which are also its `means`."""
+    n_tasks = parallelism(matrices.sparkSession)
+    weights = "array_repeat(1D, size(row_keys)) AS weights"
+    parts = matrices.selectExpr(MODEL, "slice", "size(scores) DIV size(row_keys) AS n_dims", "scores", weights)
+    parts = with_models(parts, matrices.groupBy(MODEL).agg(F.max("slice").alias("last_slice")))
+    returns = "struct<scores: array<double>, weights: array<double>>"
+    summary = on_arrays(_summary, returns, "scores", "weights", "n_dims", F.col("last_slice") == 0)
+    merged = F.sort_array(F.collect_list(F.struct("slice", "summary.*")))
+    while True:
+        above = (F.expr(f"{name} DIV {SUMMARIES_MERGED} AS {name}_above") for name in ("slice", "last_slice"))
+        level = measure(
+            parts.withColumn("summary", summary)
+            .groupBy(MODEL, "n_dims", *above)
+            .agg(F.flatten(merged["scores"]), F.flatten(merged["weights"]))
+            .toDF(MODEL, "n_dims", "slice", "last_slice", "scores", "weights"),
+            last_slice=F.max("slice"),
+        )
+        parts = level.frame
+        if not level.figures["last_slice"]:
+            break
+
+    proposed = on_arrays(_proposals, "array<double>", "scores", "weights", "n_dims", F.lit(n_types))
+    proposals = measure(parts.repartition(n_tasks, MODEL).select(MODEL, "n_dims", proposed.alias("proposals")))
+    partial = on_arrays(_costs, "array<double>", "scores", "n_dims", "proposals")
+    costs = sum_per_model(with_models(matrices, proposals), partial, "costs")
+    width = f"int(size(proposals) DIV {N_RESTARTS})"
+    best = f"slice(proposals, 1 + {width} * int(array_position(costs, array_min(costs)) - 1), {width})"
+    chosen = costs.join(proposals.frame, MODEL).selectExpr(MODEL, "n_dims", f"{best} AS centres")
+    distinct = on_arrays(_distinct_centres, "array<double>", "centres", "n_dims")
+    return measure(chosen.select(MODEL, "n_dims", distinct.alias("centres"), distinct.alias("means")))
 
 
 def _lloyd_step(matrices: DataFrame, models: Measured) -> Measured:
@@ -106,37 +134,62 @@ def _lloyd_step(matrices: DataFrame, models: Measured) -> Measured:
             "tally[1] AS n_seen",
         )
     )
-    return measure(updated, share_moved=F.expr("sum(n_moved) / sum(n_seen)"))
+    return measure(updated)
+
+
+def _summary(scores: np.ndarray, weights: np.ndarray, n_dims: int, is_whole: bool) -> dict:
+    """The weighted means of the cells around spread-out points. A questionnaire's only part needs no summary."""
+    if not is_whole:
+        points = scores.reshape(-1, n_dims)
+        centres = _spread_out(points, weights, SUMMARY_POINTS, np.random.default_rng(0))
+        scores, weights = _cell_means(points, weights, _nearest(points, centres))
+    return {"scores": scores.ravel(), "weights": weights}
 
 
-def _starting_centres(scores: np.ndarray, n_dims: int, n_types: int) -> np.ndarray:
+def _proposals(scores: np.ndarray, weights: np.ndarray, n_dims: int, n_types: int) -> np.ndarray:
+    """The centres of each restart, end to end. One that finds fewer than `n_types` repeats some."""
     points, random = scores.reshape(-1, n_dims), np.random.default_rng(0)
-    runs = [_settled(points, _spread_out(points, n_types, random)) for _ in range(N_RESTARTS)]
-    return min(runs, key=lambda centres: np.square(points - centres[_nearest(points, centres)]).sum()).ravel()
+    runs = (_settled(points, weights, _spread_out(points, weights, n_types, random)) for _ in range(N_RESTARTS))
+    return np.concatenate([np.resize(centres, n_types * n_dims) for centres in runs])
 
 
-def _spread_out(points: np.ndarray, n_types: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++: of three points drawn by their squared distance, keep the one that helps most."""
-    centres = [random.choice(points)]
-    squares = np.square(points - centres[0]).sum(axis=1)
-    while len(centres) < n_types and 0 < squares.sum() < np.inf:
-        drawn = random.choice(points, 3, p=squares / squares.sum())
-        trials = np.minimum(squares, np.square(points - drawn[:, None]).sum(axis=2))
+def _costs(scores: np.ndarray, n_dims: int, proposals: np.ndarray) -> list[float]:
+    points, runs = scores.reshape(-1, n_dims), proposals.reshape(N_RESTARTS, -1, n_dims)
+    return [np.square(points - centres[_nearest(points, centres)]).sum() for centres in runs]
+
+
+def _distinct_centres(centres: np.ndarray, n_dims: int) -> np.ndarray:
+    return np.unique(centres.reshape(-1, n_dims), axis=0).ravel()
+
+
+def _spread_out(points: np.ndarray, weights: np.ndarray, n_centres: int, random: np.random.Generator) -> np.ndarray:
+    """Greedy k-means++: of three points drawn by their weighted squared distance, keep the one that helps most."""
+    centres = [random.choice(points, p=weights / weights.sum())]
+    costs = weights * np.square(points - centres[0]).sum(axis=1)
+    while len(centres) < n_centres and costs.any():
+        drawn = random.choice(points, 3, p=costs / costs.sum())
+        trials = np.minimum(costs, weights * np.square(points - drawn[:, None]).sum(axis=2))
         best = trials.sum(axis=1).argmin()
         centres.append(drawn[best])
-        squares = trials[best]
+        costs = trials[best]
     return np.array(centres)
 
 
-def _settled(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    types = np.full(len(points), -1)
-    for _ in range(MAX_ITERATIONS):
-        before, types = types, _nearest(points, centres)
-        if np.mean(types != before) < 0.002:
-            break
-        members = types == np.unique(types)[:, None]
-        centres = members @ points / members.sum(axis=1, keepdims=True)
-    return centres
+def _settled(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Lloyd's algorithm, until the cost stops falling."""
+    last_cost = np.inf
+    while True:
+        types = _nearest(points, centres)
+        cost = weights @ np.square(points - centres[types]).sum(axis=1)
+        if not cost < last_cost:
+            return centres
+        (centres, _), last_cost = _cell_means(points, weights, types), cost
+
+
+def _cell_means(points: np.ndarray, weights: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    shares = (cells == np.unique(cells)[:, None]) * weights
+    totals = shares.sum(axis=1)
+    return shares @ points / totals[:, None], totals
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:

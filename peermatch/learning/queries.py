@@ -28,8 +28,8 @@ def learn_profile_types(spark: SparkSession, data_dir: str, out_dir: str | None
     """Assign every attempt to one of its questionnaire's typical profiles, and write those profiles."""
     attempts = _complete(_load(spark, data_dir))
     out_of_ten = attempts.withColumn("scores", on_ten_point_scale(F.col("scores"), F.col("is_percent")))
-    types = ProfileTypes(Questionnaires.of(out_of_ten))
-    AppendTable(spark, f"{out_dir or new_folder(spark, 'profile-types')}/profiles").append(types.profiles())
+    types = ProfileTypes(Questionnaires.of(out_of_ten, one_unit=True))
+    AppendTable(spark, f"{out_dir or new_folder(spark, 'profile-types')}/profiles").replace(types.profiles())
     return types.assignments()
 
 
@@ -55,8 +55,8 @@ def predict_hiring(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Every attempt's chance of leading to a hire, by a model that is saved, reloaded and judged."""
     out_dir = out_dir or new_folder(spark, "hiring")
     attempts = _complete(_load(spark, data_dir))
-    _hiring_model(spark, data_dir, attempts).save(spark, f"{out_dir}/model.json")
-    scored = HiringModel.load(spark, f"{out_dir}/model.json").score(attempts)
+    _hiring_model(spark, data_dir, attempts).save(spark, f"{out_dir}/model")
+    scored = HiringModel.load(spark, f"{out_dir}/model").score(attempts)
     report(spark, f"{out_dir}/report", held_out_areas(scored, read_table(spark, data_dir, "hiring_labels")))
     return scored.select("row_key", is_held_out().alias("is_held_out"), "hire_probability")
 

@@ -12,49 +12,64 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from peermatch.functions.numbers import safe_unit
+from peermatch.functions.vectors import largest_magnitude
 from peermatch.learning.matrices import MODEL, mean_and_scatter, on_arrays, pack, with_models, with_moments
 from peermatch.operators.joins import join_lookup
 from peermatch.storage.scratch import Measured, measure
 
 # Added to every variance, so that a constant or duplicated dimension does not make all else look odd.
 RIDGE = 0.01
-# Larger scores count as this, since their squares would overflow and leave no model at all.
-LARGEST_SCORE = 1e100
 
 
 @dataclass(frozen=True)
 class Questionnaires:
-    """A `model_id`, `is_percent`, `dimensions` and `origin` per questionnaire, and its packed attempts."""
+    """A `model_id`, `is_percent`, `dimensions`, `origin` and `units` per questionnaire, and its packed attempts.
+
+    Packed scores and the origin are divided by their dimension's unit, which is 1 unless squares would overflow.
+    """
 
     models: Measured
     matrices: DataFrame
 
     @classmethod
-    def of(cls, attempts: DataFrame, min_attempts: int = 30) -> Questionnaires:
-        """Those with attempts enough to learn from. Attempts have `is_percent`, `layout` and `dimensions`."""
+    def of(cls, attempts: DataFrame, min_attempts: int = 30, one_unit: bool = False) -> Questionnaires:
+        """Those with attempts enough to learn from. Attempts have `is_percent`, `layout` and `dimensions`.
+
+        With `one_unit`, all dimensions of a questionnaire get the same unit, which keeps distances in proportion.
+        """
         keys = ["layout", "is_percent"]
-        attempts = attempts.withColumn("scores", _bounded(F.col("scores")))
         first = F.min_by(F.struct("row_key", "dimensions", "scores"), "row_key")
+        unit = safe_unit(F.max(largest_magnitude("scores")))
         models = measure(
             attempts.groupBy(*keys)
-            .agg(F.count("*").alias("n_attempts"), first.alias("first"))
+            .agg(F.count("*").alias("n_attempts"), first.alias("first"), unit.alias("unit"))
             .where(F.col("n_attempts") >= min_attempts)
-            .selectExpr(*keys, "n_attempts", f"first.row_key AS {MODEL}", "first.dimensions", "first.scores AS origin")
+            .select(*keys, "n_attempts", "first.*", F.array_repeat("unit", F.size("first.scores")).alias("units"))
+            .withColumnsRenamed({"row_key": MODEL, "scores": "origin"}),
+            largest_unit=F.max(F.array_max("units")),
         )
+        if (models.figures["largest_unit"] or 1) > 1:
+            described = models.frame if one_unit else models.frame.drop("units").join(_own_units(attempts, keys), keys)
+            models = measure(described.withColumn("origin", F.zip_with("origin", "units", _divided)))
+            attempts = join_lookup(attempts, models.select(*keys, "units"), keys, ["row_key"])
+            attempts = attempts.withColumn("scores", F.zip_with("scores", "units", _divided))
         return cls(models, pack(join_lookup(attempts, models.select(*keys, MODEL, "n_attempts"), keys, ["row_key"])))
 
 
 def principal_components(questionnaires: Questionnaires, n_components: int = 3) -> DataFrame:
     """The leading eigenvectors of each questionnaire's covariance, one row per dimension's `loading`."""
 
-    def decompose(moments: np.ndarray, origin: np.ndarray) -> list[dict]:
+    def decompose(moments: np.ndarray, origin: np.ndarray, units: np.ndarray) -> list[dict]:
         n, _, scatter = mean_and_scatter(moments, origin)
+        unit = float(units.max())
+        scatter = scatter * np.outer(units / unit, units / unit)
         values, vectors = np.linalg.eigh(scatter)
         total = scatter.trace()
         return [
             {
                 "component": number,
-                "eigenvalue": value / (n - 1),
+                "eigenvalue": float(value) / float(n - 1) * unit * unit,
                 "explained_share": value / total if total else None,
                 "loadings": vector * np.sign(vector[np.abs(vector).argmax()]),
             }
@@ -64,7 +79,7 @@ def principal_components(questionnaires: Questionnaires, n_components: int = 3)
     returns = "array<struct<component: int, eigenvalue: double, explained_share: double, loadings: array<double>>>"
     return (
         with_moments(questionnaires.matrices, questionnaires.models)
-        .select(MODEL, "dimensions", F.inline_outer(on_arrays(decompose, returns, "moments", "origin")))
+        .select(MODEL, "dimensions", F.inline_outer(on_arrays(decompose, returns, "moments", "origin", "units")))
         .select("*", F.inline(F.arrays_zip("dimensions", "loadings")).alias("qualifier", "loading"))
         .select(MODEL, "component", "qualifier", "eigenvalue", "explained_share", "loading")
         .withColumnRenamed(MODEL, "questionnaire_id")
@@ -74,17 +89,21 @@ def principal_components(questionnaires: Questionnaires, n_components: int = 3)
 def oddness(questionnaires: Questionnaires, limit: float = 3.0) -> DataFrame:
     """Each attempt's squared Mahalanobis distance per dimension; about 1 is usual, above `limit` unusual."""
 
-    def fit(moments: np.ndarray, origin: np.ndarray) -> dict:
+    def fit(moments: np.ndarray, origin: np.ndarray, units: np.ndarray) -> dict:
         n, mean, scatter = mean_and_scatter(moments, origin)
-        variances, axes = np.linalg.eigh(scatter / (n - 1))
-        return {"mean": mean, "whitening": (axes / np.sqrt(np.maximum(variances, 0) + RIDGE)).ravel()}
+        covariance = scatter / (n - 1) + np.diag(np.maximum(RIDGE / units / units, np.finfo(float).tiny))
+        # Decomposed as correlations, so that a huge variance does not drown the others in rounding error.
+        spread = np.sqrt(covariance.diagonal())
+        variances, axes = np.linalg.eigh(covariance / spread / spread[:, None])
+        whitening = axes / spread[:, None] / np.sqrt(np.maximum(variances, np.finfo(float).eps))
+        return {"mean": mean, "whitening": whitening.ravel()}
 
     def score(scores: np.ndarray, mean: np.ndarray, whitening: np.ndarray) -> np.ndarray:
         # Unlike a matrix product, einsum gives equal rows equal bits wherever they stand.
         whitened = np.einsum("ij,jk", scores.reshape(-1, len(mean)) - mean, whitening.reshape(len(mean), -1))
         return np.square(whitened).mean(axis=1)
 
-    fitted = on_arrays(fit, "struct<mean: array<double>, whitening: array<double>>", "moments", "origin")
+    fitted = on_arrays(fit, "struct<mean: array<double>, whitening: array<double>>", "moments", "origin", "units")
     models = with_moments(questionnaires.matrices, questionnaires.models).select(MODEL, fitted.alias("usual"))
     values = on_arrays(score, "array<double>", "scores", "usual.mean", "usual.whitening")
     return (
@@ -95,6 +114,15 @@ def oddness(questionnaires: Questionnaires, limit: float = 3.0) -> DataFrame:
     )
 
 
-def _bounded(scores: Column) -> Column:
-    clipped = F.transform(scores, lambda score: F.signum(score) * F.least(F.abs(score), F.lit(LARGEST_SCORE)))
-    return F.when(F.greatest(F.array_max(scores), -F.array_min(scores)) > LARGEST_SCORE, clipped).otherwise(scores)
+def _own_units(attempts: DataFrame, keys: list[str]) -> DataFrame:
+    return (
+        attempts.select(*keys, F.posexplode("scores"))
+        .groupBy(*keys, "pos")
+        .agg(safe_unit(F.max(F.abs("col"))).alias("unit"))
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(F.struct("pos", "unit")))["unit"].alias("units"))
+    )
+
+
+def _divided(score: Column, unit: Column) -> Column:
+    return score / unit

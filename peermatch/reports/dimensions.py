@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from peermatch.functions.numbers import rank_value
+from peermatch.functions.numbers import SQUARABLE_BITS, rank_value, safe_unit
 from peermatch.operators.attempts import score_cells
 from peermatch.operators.blocks import Vectors, block_edges
 from peermatch.operators.joins import join_lookup
@@ -20,7 +20,7 @@ from peermatch.storage.scratch import stage
 DIMENSION = ["is_percent", "qualifier"]
 DIMENSION_PAIR = ["is_percent", "qualifier_a", "qualifier_b"]
 PARTIAL_MOMENTS = """is_percent boolean, qualifier_a string, qualifier_b string, n bigint,
-    mean_a double, mean_b double, squares_a double, squares_b double, products double"""
+    unit_a double, unit_b double, mean_a double, mean_b double, squares_a double, squares_b double, products double"""
 
 
 def norms(attempts: DataFrame) -> DataFrame:
@@ -29,14 +29,16 @@ def norms(attempts: DataFrame) -> DataFrame:
     Everything follows from the counts of distinct scores, which combine before the shuffle.
     """
     counts = stage(score_cells(attempts, "is_percent").groupBy(*DIMENSION, "score").agg(F.count("*").alias("n")))
-    means = counts.groupBy(*DIMENSION).agg(F.expr("sum(n * score) / sum(n) AS mean_score"))
+    # Dividing by a power of two changes no digit and keeps the sum finite.
+    mean = F.expr("sum(n * (score / pow(2, 64))) / sum(n) * pow(2, 64) AS mean_score")
+    means = counts.groupBy(*DIMENSION).agg(mean, safe_unit(F.max(F.abs("score"))).alias("unit"))
     walked = in_order(join_lookup(counts, means, DIMENSION, ["score"], reused=True), DIMENSION, ["score"], F.col("n"))
     lower, upper = (value_at_rank("score", "n", F.expr(f"(total + {step}) DIV 2")) for step in (1, 2))
-    squares = "if(min(score) = max(score), 0D, sum(n * pow(score - mean_score, 2)))"
+    squares = "if(min(score) = max(score), 0D, sum(n * pow(score / unit - mean_score / unit, 2)))"
     return walked.groupBy(*DIMENSION).agg(
         F.sum("n").alias("n_scores"),
         F.min("mean_score").alias("mean_score"),
-        F.expr(f"sqrt(try_divide({squares}, sum(n) - 1)) AS stddev_score"),
+        F.expr(f"sqrt(try_divide({squares}, sum(n) - 1)) * min(unit) AS stddev_score"),
         F.min("score").alias("min_score"),
         (lower / 2 + upper / 2).alias("median_score"),
         F.max("score").alias("max_score"),
@@ -67,6 +69,9 @@ def correlations(attempts: DataFrame, qualifiers: Sequence[str], min_attempts: i
 
     # A pair of dimensions has at most one row per task.
     pair, n = Window.partitionBy(*DIMENSION_PAIR), F.col("n")
+    a, b = (F.col(f"unit_{side}") / F.max(f"unit_{side}").over(pair) for side in "ab")
+    factors = {"mean_a": a, "mean_b": b, "squares_a": a * a, "squares_b": b * b, "products": a * b}
+    partial = partial.withColumns({name: F.col(name) * factor for name, factor in factors.items()})
     offsets = {
         f"offset_{side}": F.col(f"mean_{side}") - F.sum(n * F.col(f"mean_{side}")).over(pair) / F.sum(n).over(pair)
         for side in "ab"
@@ -89,19 +94,29 @@ def correlations(attempts: DataFrame, qualifiers: Sequence[str], min_attempts: i
 class _PairMoments:
     """Centred moments; entry [a, b] describes dimension a over the attempts that also have b.
 
-    Updates follow Chan, Golub and LeVeque, which leaves a constant's squares at exactly 0.
+    Updates follow Chan, Golub and LeVeque, which leaves a constant's squares at exactly 0. An entry
+    counts in its `unit`, which grows from 1 only when a score arrives whose square would overflow.
     """
 
     def __init__(self, size: int) -> None:
         self.n, self.mean, self.squares, self.products = np.zeros((4, size, size))
+        self.unit = np.ones((size, size))
 
     def add(self, columns: Sequence[int], scores: np.ndarray) -> None:
         cells = np.ix_(columns, columns)
+        own_unit = 2.0 ** np.maximum(np.frexp(np.abs(scores).max(axis=0))[1] - SQUARABLE_BITS, 0)
+        scores, unit = scores / own_unit, np.maximum(self.unit[cells], own_unit[:, None])
+        old, new = self.unit[cells] / unit, own_unit[:, None] / unit
+        if (old < 1).any():
+            self.unit[cells] = unit
+            self.mean[cells] *= old
+            self.squares[cells] *= old * old
+            self.products[cells] *= old * old.T
         mean = scores[0] + (scores - scores[0]).mean(axis=0)
         products = (scores - mean).T @ (scores - mean)
-        step, share = mean[:, None] - self.mean[cells], len(scores) / (self.n[cells] + len(scores))
-        self.squares[cells] += products.diagonal()[:, None] + step * step * self.n[cells] * share
-        self.products[cells] += products + step * step.T * self.n[cells] * share
+        step, share = mean[:, None] * new - self.mean[cells], len(scores) / (self.n[cells] + len(scores))
+        self.squares[cells] += products.diagonal()[:, None] * new * new + step * step * self.n[cells] * share
+        self.products[cells] += products * new * new.T + step * step.T * self.n[cells] * share
         self.mean[cells] += step * share
         self.n[cells] += len(scores)
 
@@ -113,6 +128,8 @@ class _PairMoments:
                 "qualifier_a": names.take(a),
                 "qualifier_b": names.take(b),
                 "n": self.n[a, b].astype(np.int64),
+                "unit_a": self.unit[a, b],
+                "unit_b": self.unit[b, a],
                 "mean_a": self.mean[a, b],
                 "mean_b": self.mean[b, a],
                 "squares_a": self.squares[a, b],

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from peermatch.learning.holdout import is_held_out
 from peermatch.learning.imputation import impute
 from peermatch.operators.groups import with_scale
+from peermatch.session import MATRIX_CELLS, settings
 from peermatch.sources.dataset import SCORES, load_attempts, read_table, table_path
 from peermatch.storage.tables import AppendTable
 from tests.support import (
@@ -130,6 +131,45 @@ def test_one_absurd_score_is_flagged_and_stops_no_model(spark, tmp_path):
     assert case.run("learn_score_components").where("component = 1 AND qualifier = 'D_003'").first().loading == 1
 
 
+def one_questionnaire(spark, folder, scores):
+    table = score_table(spark, [("1", "t", user, row) for user, row in enumerate(scores)])
+    table.write.parquet(table_path(folder, SCORES))
+    return Case(spark, str(folder))
+
+
+@pytest.mark.parametrize("extreme", [1e120, 1e150])
+def test_an_extreme_score_counts_in_full(spark, tmp_path, extreme):
+    scores = np.random.default_rng(0).normal(70, 9, (60, 10)).round(1)
+    scores[7, 3] = extreme
+    case = one_questionnaire(spark, tmp_path, scores)
+    eigenvalue = case.run("learn_score_components").where("component = 1").first().eigenvalue
+    assert eigenvalue == pytest.approx(np.linalg.eigvalsh(np.cov(scores.T))[-1], rel=1e-9)
+    units = np.abs(scores).max(axis=0)
+    deviations = scores / units - (scores / units).mean(axis=0)
+    oddness = (deviations @ np.linalg.inv(np.cov(deviations.T) + np.diag(0.01 / units**2)) * deviations).mean(axis=1)
+    assert_rows(case.run("flag_unusual_attempts").select("row_key", "oddness"), zip(map(str, range(60)), oddness))
+    case.run("learn_profile_types", out_dir=str(tmp_path / "out"))
+    assert max(row["mean_score"] for row in written(case, tmp_path / "out" / "profiles")) == extreme / 10
+
+
+def test_norms_and_correlations_stay_finite_near_the_largest_double(spark, tmp_path):
+    scores = np.random.default_rng(0).normal(70, 9, (60, 10)).round(1)
+    scores[7:9, 3] = 1e308
+    case, shrunk = one_questionnaire(spark, tmp_path, scores), scores[:, 3] / 1e308
+    norm = case.run("dimension_norms").where("qualifier = 'D_003'").first()
+    assert (norm.mean_score, norm.stddev_score) == pytest.approx((shrunk.mean() * 1e308, shrunk.std(ddof=1) * 1e308))
+    found = case.run("dimension_correlations").where("qualifier_a = 'D_003' AND qualifier_b = 'D_004'").first()
+    assert found.correlation == pytest.approx(np.corrcoef(shrunk, scores[:, 4])[0, 1], abs=1e-8)
+
+
+def test_rare_distant_types_are_found_in_whichever_matrix_they_lie(spark, tmp_path):
+    scores = np.random.default_rng(0).normal(50, 1, (6000, 10)).round(1)
+    scores[range(5), range(5)] = 5000
+    with settings(spark, {MATRIX_CELLS.key: 800}):
+        types = one_questionnaire(spark, tmp_path, scores).run("learn_profile_types").groupBy("type_id").count()
+    assert sorted(row["count"] for row in types.collect()) == [1, 1, 1, 1, 1, 5995]
+
+
 def test_imputation_fills_the_right_cells_and_beats_the_mean(case, tmp_path):
     rows = grouped(case.rows("impute_missing_scores", out_dir=str(tmp_path)), "row_key", "qualifier", "cell_kind")
     errors = []
