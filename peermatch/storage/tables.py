@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -71,7 +71,8 @@ class _VersionedFolder:
         """Whether a write with this label is committed."""
         return bool(label) and any(version.label == label for version in self.versions())
 
-    def _commit(self, rows: DataFrame, kind: str, label: str, partition_by: Sequence[str] = ()) -> int:
+    def _commit(self, compute: Callable[[], DataFrame], kind: str, label: str, partition_by: Sequence[str] = ()) -> int:
+        """Write the rows of `compute` as the next version, unless another was committed since that was called."""
         if not re.fullmatch(r"[\w.-]*", label, re.ASCII):
             raise ValueError(f"a label may hold only letters, digits, '.', '_' and '-', got {label!r}")
         # A writer that fails between its claim and its marker leaves that number unused.
@@ -79,7 +80,7 @@ class _VersionedFolder:
         number = max([0, *(version.number for version in before), *map(int, (self.path / "_claimed").names())]) + 1
         token = uuid.uuid4().hex[:12]
         folder = self.path / Version(number, token, kind, 0, label).folder
-        written = Observation()
+        rows, written = compute(), Observation()
         rows.observe(written, F.expr("count(1) AS n_rows")).write.parquet(str(folder), partitionBy=list(partition_by))
         version = Version(number, token, kind, written.get["n_rows"], label)
         if not self._claim(number) or self.versions() != before:
@@ -114,7 +115,7 @@ class AppendTable(_VersionedFolder):
 
     def append(self, rows: DataFrame, label: str = "") -> int:
         """Add rows and return how many were added."""
-        return 0 if self.has(label) else self._commit(rows, ADDITIONS, label)
+        return 0 if self.has(label) else self._commit(lambda: rows, ADDITIONS, label)
 
     def append_new(self, rows: DataFrame, source_id: str, label: str = "") -> int:
         """Add the rows whose `source_id` is not there yet, so that a repeated run adds nothing."""
@@ -125,7 +126,7 @@ class AppendTable(_VersionedFolder):
 
     def replace(self, rows: DataFrame) -> int:
         """Make these the table's only rows."""
-        return self._commit(rows, SNAPSHOT, "")
+        return self._commit(lambda: rows, SNAPSHOT, "")
 
     def read(self, schema: str | None = None) -> DataFrame:
         """The rows so far. Giving their `schema` spares a look at every file, and allows an empty table."""
@@ -204,14 +205,12 @@ class KeyedTable(_VersionedFolder):
             return 0
         snapshot, change_sets = self._live_versions()
         kind = ADDITIONS if all_new and not change_sets else CHANGES
-        with scratch_scope():
-            entries = changes if isinstance(changes, Measured) else measure(self._conform(changes))
-            n_rows = self._write_arranged(entries, kind if _n_rows(snapshot + change_sets) else SNAPSHOT, label)
-            snapshot, change_sets = self._live_versions()
-            if 2 * _n_rows(change_sets) > _n_rows(snapshot):
-                self.compact()
-            elif len(change_sets) >= MANY_CHANGE_SETS:
-                self._write_arranged(measure(self._latest(change_sets)), ALL_CHANGES, "")
+        n_rows = self._write_arranged(changes, kind if _n_rows(snapshot + change_sets) else SNAPSHOT, label)
+        snapshot, change_sets = self._live_versions()
+        if 2 * _n_rows(change_sets) > _n_rows(snapshot):
+            self.compact()
+        elif len(change_sets) >= MANY_CHANGE_SETS:
+            self._write_arranged(self._latest(change_sets), ALL_CHANGES, "")
         return n_rows
 
     def merge_newest(self, changes: DataFrame, order: Sequence[str], label: str = "") -> int:
@@ -241,8 +240,7 @@ class KeyedTable(_VersionedFolder):
         """Fold all change sets into a new snapshot."""
         _, change_sets = self._live_versions()
         if change_sets:
-            with scratch_scope():
-                self._write_arranged(measure(self._entries()), SNAPSHOT, "")
+            self._write_arranged(self._entries(), SNAPSHOT, "")
 
     def superseded_folders(self) -> list[str]:
         """Folders that no new reader needs, for a retention job to clear when it sees fit."""
@@ -292,9 +290,14 @@ class KeyedTable(_VersionedFolder):
             *(f"CAST({name if name in given else 'NULL'} AS {kind}) AS {name}" for name, kind in columns), DELETED
         )
 
-    def _write_arranged(self, entries: Measured, kind: str, label: str) -> int:
-        rows = self._arranged(entries.view(self._conform(entries.frame)))
-        return self._commit(rows, kind, label, self.layout.partition_by)
+    def _write_arranged(self, entries: DataFrame | Measured, kind: str, label: str) -> int:
+        def arrange() -> DataFrame:
+            if isinstance(entries, Measured):
+                return self._arranged(entries.view(self._conform(entries.frame)))
+            return self._arranged(measure(self._conform(entries)))
+
+        with scratch_scope():
+            return self._commit(arrange, kind, label, self.layout.partition_by)
 
     def _arranged(self, rows: Measured) -> DataFrame:
         # Ranges, not hashes: a hot partition is cut into several files with disjoint keys.

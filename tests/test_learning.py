@@ -10,11 +10,16 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from peermatch.learning.hiring import HiringModel
 from peermatch.learning.holdout import is_held_out
 from peermatch.learning.imputation import impute
+from peermatch.learning.metric import example_gaps, held_out_rates, learn_metric
+from peermatch.operators.attempts import stage_valid
 from peermatch.operators.groups import with_scale
 from peermatch.session import MATRIX_CELLS, settings
 from peermatch.sources.dataset import SCORES, load_attempts, read_table, table_path
+from peermatch.sources.raw_rows import decode, judge_decoded
+from peermatch.storage.scratch import stage
 from peermatch.storage.tables import AppendTable
 from tests.support import (
     ODD,
@@ -238,6 +243,16 @@ def test_learned_metric_tells_retakes_from_strangers_better_than_the_hand_set_ru
     assert learned > hand_set > 0
 
 
+def test_learned_metric_also_wins_on_attempts_that_played_no_part_in_its_design(spark):
+    raw_rows = read_table(spark, sample_data("sf0.1"), "raw_score_rows")
+    valid = stage_valid(judge_decoded(decode(raw_rows)), "layout", "dimensions", "etlinserttime")
+    attempts = with_scale(valid).where("n_dims >= 10")
+    gaps = example_gaps(attempts)
+    rates = held_out_rates(stage(learn_metric(attempts, gaps, HiringModel(0.0, 1.0, {}))), gaps)
+    learned, hand_set = (rates[f"{by}retakes_matched"] - rates[f"{by}strangers_matched"] for by in ("", "baseline_"))
+    assert learned > hand_set > 0
+
+
 @on(ODD, SPLIT)
 def test_matching_by_the_learned_metric_equals_comparing_every_pair(case):
     metric = {key_of(row, "is_percent", "qualifier"): row for row in case.rows("learn_similarity_weights")}
