@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from peermatch.llm.arrays import map_slices, text_batches
 from peermatch.llm.documents import document_key, or_empty, with_facts
-from peermatch.operators.joins import join_lookup
+from peermatch.operators.joins import join_salted
 from peermatch.storage.scratch import measure, stage, staged_result
 
 # A sentence ends at a line break, at a stop that white space follows, or at an ideographic stop.
@@ -64,7 +64,7 @@ class SpanRule:
 
 @staged_result
 def repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
-    """Each `doc` that repeats earlier spans, with their `ranges` of code points in ascending order.
+    """Each `doc` that repeats earlier spans, with the disjoint `ranges` of code points that they cover, in order.
 
     Earlier means a smaller id, null first, or an earlier place in the same text. Spans are equal if
     their words are, which is judged by a 96-bit hash.
@@ -74,8 +74,14 @@ def repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     spans = stage(texts.mapInArrow(lambda batches: (_hashed(batch, rule) for batch in text_batches(batches)), schema))
     place = F.struct("doc", "start")
     firsts = spans.groupBy("hash", "check").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = join_lookup(spans, firsts, ["hash", "check"], ["doc", "start"], key_size="n").where(place != F.col("first"))
-    return later.groupBy("doc").agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("ranges"))
+    # The repeated spans grow with the corpus, so they are never broadcast.
+    joined = join_salted(spans, stage(firsts), ["hash", "check"], ["doc", "start"], key_size="n")
+    ordered = F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans")
+    # Later spans never end earlier, so a range ends wherever the next span leaves a gap.
+    starts = "filter(spans, (span, i) -> nvl(span.start > get(spans, i - 1).stop, true)).start"
+    stops = "filter(spans, (span, i) -> nvl(span.stop < get(spans, i + 1).start, true)).stop"
+    ranges = f"CAST(arrays_zip({starts}, {stops}) AS array<struct<start: int, stop: int>>) AS ranges"
+    return joined.where(place != F.col("first")).groupBy("doc").agg(ordered).selectExpr("doc", ranges)
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -133,5 +139,5 @@ def _outside(text: str | None, ranges: list[dict[str, int]] | None) -> str | Non
     kept, position = [], 0
     for cut in ranges:
         kept.append(text[position : cut["start"]])
-        position = max(position, cut["stop"])
+        position = cut["stop"]
     return "".join([*kept, text[position:]])
