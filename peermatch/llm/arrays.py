@@ -13,21 +13,21 @@ import pyarrow.compute as pc
 SLICE_BYTES = 2 * 1024 * 1024
 
 
-def slices_by_bytes(texts: pa.Array) -> list[slice]:
-    """Consecutive runs of rows that hold about `SLICE_BYTES` each. A row is never cut."""
+def slices_by_bytes(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> list[slice]:
+    """Consecutive runs of rows that hold about `n_bytes` each. A row is never cut."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(ends // n_bytes)) + 1
     return [slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)])]
 
 
-def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_batches(batches: Iterable[pa.RecordBatch], n_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows, in batches that are bounded by the bytes of their `text`."""
     for batch in batches:
-        yield from (batch[rows] for rows in slices_by_bytes(batch["text"]))
+        yield from (batch[rows] for rows in slices_by_bytes(batch["text"], n_bytes))
 
 
-def map_slices(function: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
-    return pa.concat_arrays([function(texts[rows]) for rows in slices_by_bytes(texts)])
+def map_slices(function: Callable[[pa.Array], pa.Array], texts: pa.Array, n_bytes: int = SLICE_BYTES) -> pa.Array:
+    return pa.concat_arrays([function(texts[rows]) for rows in slices_by_bytes(texts, n_bytes)])
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from peermatch.llm.arrays import bounds_of, cut_bytes, places_within, text_batches
-from peermatch.llm.word_cache import PACKED_ID, WordCache
+from peermatch.llm.word_cache import BATCH_BYTES, PACKED_ID, WordCache
 from peermatch.operators.joins import join_lookup, slice_of
 from peermatch.session import HOT_KEY_ROWS, broadcast_object, parallelism
 from peermatch.storage.scratch import stage
@@ -56,7 +56,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, separator_id
     words = broadcast_object(docs.sparkSession, WordCache(partial(_encode_words, _load_tokenizer(tokenizer_path))))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
+        for batch in text_batches(batches, BATCH_BYTES):
             ids, n_ids = words.value.encode(batch["text"])
             ids = np.insert(ids, np.cumsum(n_ids), separator_id)
             n_pieces = n_ids // capacity + 1

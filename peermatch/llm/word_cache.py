@@ -12,6 +12,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from peermatch.llm.arrays import cut_bytes, flat_bytes
 
@@ -19,8 +20,10 @@ from peermatch.llm.arrays import cut_bytes, flat_bytes
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Token ids are packed as little-endian unsigned 32-bit numbers.
 PACKED_ID = np.dtype("<u4")
-# A worker remembers this many words, each of at most this many bytes, in about 100 MB.
-CACHED_WORDS, CACHED_WORD_BYTES = 600_000, 64
+# What a worker's words and their ids may take up, which is room for about three million.
+CACHE_BYTES = 96 * 1024 * 1024
+# Each batch passes over the whole cache once, so batches should be about this large.
+BATCH_BYTES = 8 * 1024 * 1024
 
 _BYTES = np.arange(256)
 _ASCII_LETTER = ((_BYTES | 0x20) >= ord("a")) & ((_BYTES | 0x20) <= ord("z"))
@@ -42,7 +45,8 @@ class WordCache:
 
     def __init__(self, encode_words: Callable[[list[bytes]], list[bytes]]) -> None:
         self._encode_words = encode_words
-        self._known: dict[bytes, bytes] = {}
+        self._words: list[pa.Array] = []
+        self._ids: list[pa.Array] = []
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each has. A null text has none."""
@@ -53,19 +57,21 @@ class WordCache:
         cut[text_bounds] = True
         word_bounds = np.flatnonzero(cut)
         words = cut_bytes(data, word_bounds).dictionary_encode()
-        packed = pa.array(self._packed(words.dictionary.to_pylist()), pa.binary())
-        ids, id_bounds = flat_bytes(packed.take(words.indices))
+        ids, id_bounds = flat_bytes(self._packed(words.dictionary).take(words.indices))
         return ids.view(PACKED_ID), np.diff(id_bounds[np.searchsorted(word_bounds, text_bounds)]) // PACKED_ID.itemsize
 
-    def _packed(self, words: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        if len(self._known) + len(missing) > CACHED_WORDS:
-            # Frequent words are met early, so the latest arrivals are the ones to forget.
-            while len(self._known) > CACHED_WORDS * 3 // 4:
-                self._known.popitem()
-        for place, ids in zip(missing, self._encode_words([words[place] for place in missing]), strict=True):
-            found[place] = ids
-            if len(words[place]) <= CACHED_WORD_BYTES and len(self._known) < CACHED_WORDS:
-                self._known[words[place]] = ids
-        return found
+    def _packed(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words. A cache that has grown too large starts again from these."""
+        found = pc.index_in(pa.chunked_array(self._words, pa.binary()), words).combine_chunks()
+        places = found.drop_null().to_numpy()
+        missing = np.flatnonzero(np.bincount(places, minlength=len(words)) == 0)
+        known_ids = pa.chunked_array(self._ids, pa.binary()).filter(found.is_valid()).chunks
+        new_words = words.take(missing)
+        new_ids = pa.array(self._encode_words(new_words.to_pylist()), pa.binary())
+        ids = pa.concat_arrays([*known_ids, new_ids]).take(np.argsort(np.concatenate([places, missing])))
+        if len(missing):
+            self._words.append(new_words)
+            self._ids.append(new_ids)
+        if sum(part.nbytes for part in self._words + self._ids) > CACHE_BYTES:
+            self._words, self._ids = [words], [ids]
+        return ids

@@ -46,7 +46,7 @@ def test_merges_that_make_lower_ranked_pairs(rng):
 
 
 def test_a_full_cache_changes_nothing(rng, monkeypatch):
-    monkeypatch.setattr(word_cache, "CACHED_WORDS", 20)
+    monkeypatch.setattr(word_cache, "CACHE_BYTES", 1500)
     cache = WordCache(PairMerger(RANKS).encode_words)
     for text in (prose(rng, 5) for _ in range(5)):
         assert encode(cache, [text]) == [EXPECTED(text)]
