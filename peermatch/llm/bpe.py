@@ -4,14 +4,14 @@ The symbols of a pre-token form a linked list. Each adjacent pair that the vocab
 the bucket of its rank, a tree of bitmaps finds the lowest bucket that is not empty, and entries that
 a neighbouring merge has outdated are skipped when they come up. A pre-token of n bytes thus takes
 about n queue operations, where searching for the best pair after each merge takes n² steps.
+All new words of a batch share one list and one queue, so a whole bucket is merged in one step.
 """
 
 from __future__ import annotations
 
 import base64
-import struct
-from collections.abc import Iterator, Mapping
-from heapq import heappop, heappush
+from array import array
+from collections.abc import Iterable, Iterator, Mapping
 from pathlib import Path
 
 import numpy as np
@@ -20,11 +20,12 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from peermatch.llm.arrays import as_lists, bounds_of, cut_bytes, flat_bytes, list_lengths, map_slices
-from peermatch.llm.word_cache import SPLIT_PATTERN, WordCache
+from peermatch.llm.arrays import as_lists, bounds_of, cut_bytes, flat_bytes, list_lengths, map_slices, slices_by_bytes
+from peermatch.llm.word_cache import BATCH_BYTES, PACKED_ID, SPLIT_PATTERN, WordCache
 from peermatch.session import broadcast_object
 
-ROWS_DECODED_AT_ONCE = 512
+ROWS_DECODED_AT_ONCE, BYTES_MERGED_AT_ONCE = 512, 1024 * 1024
+NO_RANK = -1
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -53,7 +54,7 @@ class BytePairCodec:
 
         @F.arrow_udf("array<int>")
         def encode_texts(texts: pa.Array) -> pa.Array:
-            return map_slices(ids_of, texts)
+            return map_slices(ids_of, texts, BATCH_BYTES)
 
         return encode_texts(text)
 
@@ -75,47 +76,41 @@ class BytePairCodec:
 
 
 class RankQueue:
-    """Positions by rank, lowest rank first and leftmost first within a rank.
+    """Buckets of positions, lowest rank first.
 
     Three levels of bitmaps say which buckets hold entries: a leaf word covers 64 ranks, a branch word
     64 leaves, and the root all branches.
     """
 
     def __init__(self, n_ranks: int) -> None:
-        self._buckets: dict[int, list[int]] = {}
+        self._buckets: dict[int, array] = {}
         self._leaves = [0] * ((n_ranks >> 6) + 1)
         self._branches = [0] * ((n_ranks >> 12) + 1)
         self._root = 0
 
-    def push(self, rank: int, position: int) -> None:
-        if bucket := self._buckets.get(rank):
-            heappush(bucket, position)
-            return
-        self._buckets[rank] = [position]
-        self._leaves[rank >> 6] |= 1 << (rank & 63)
-        self._branches[rank >> 12] |= 1 << (rank >> 6 & 63)
-        self._root |= 1 << (rank >> 12)
-
-    def drain(self) -> Iterator[tuple[int, int]]:
-        """Take out ranks and positions until none is left; entries may be pushed meanwhile."""
-        buckets, leaves, branches = self._buckets, self._leaves, self._branches
-        while root := self._root:
-            # x & -x is the first set bit of x, and x & (x - 1) is x without it.
-            branch = (root & -root).bit_length() - 1
-            branch_bits = branches[branch]
-            leaf = (branch << 6) + (branch_bits & -branch_bits).bit_length() - 1
-            leaf_bits = leaves[leaf]
-            rank = (leaf << 6) + (leaf_bits & -leaf_bits).bit_length() - 1
-            bucket = buckets[rank]
-            position = heappop(bucket)
-            if not bucket:
-                del buckets[rank]
-                leaves[leaf] = leaf_bits = leaf_bits & (leaf_bits - 1)
-                if not leaf_bits:
-                    branches[branch] = branch_bits = branch_bits & (branch_bits - 1)
-                    if not branch_bits:
-                        self._root = root & (root - 1)
-            yield rank, position
+    def push(self, ranks: Iterable[int], positions: Iterable[int]) -> None:
+        buckets = self._buckets
+        for rank, position in zip(ranks, positions):
+            if rank in buckets:
+                buckets[rank].append(position)
+            else:
+                buckets[rank] = array("q", [position])
+                self._leaves[rank >> 6] |= 1 << (rank & 63)
+                self._branches[rank >> 12] |= 1 << (rank >> 6 & 63)
+                self._root |= 1 << (rank >> 12)
+
+    def drain(self) -> Iterator[tuple[int, array]]:
+        """Take out the lowest rank with its bucket until none is left; entries may be pushed meanwhile."""
+        while self._root:
+            branch = _first_set(self._root)
+            leaf = (branch << 6) + _first_set(self._branches[branch])
+            rank = (leaf << 6) + _first_set(self._leaves[leaf])
+            self._leaves[leaf] ^= 1 << (rank & 63)
+            if not self._leaves[leaf]:
+                self._branches[branch] ^= 1 << (leaf & 63)
+                if not self._branches[branch]:
+                    self._root ^= 1 << branch
+            yield rank, self._buckets.pop(rank)
 
 
 class PairMerger:
@@ -123,45 +118,97 @@ class PairMerger:
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self._ranks = ranks
-        self._n_ranks = max(ranks.values()) + 1
+        # One more than any rank: the symbol that stands between pre-tokens and pairs with nothing.
+        self._gap = max(ranks.values()) + 1
+        self._byte_ranks = np.array([ranks[bytes([byte])] for byte in range(256)])
+        pairs = sorted(
+            (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        )
+        self._pair_keys, self._pair_ranks = np.array([*pairs, (2**62, NO_RANK)]).T.copy()
 
     def encode_words(self, words: list[bytes]) -> list[bytes]:
-        split, queue = regex.compile(SPLIT_PATTERN).findall, RankQueue(self._n_ranks)
-        packed = []
+        """The packed ids of each UTF-8 text."""
+        runs = slices_by_bytes(pa.array(words, pa.binary()), BYTES_MERGED_AT_ONCE)
+        return [ids for run in runs for ids in self._encode_together(words[run])]
+
+    def _encode_together(self, words: list[bytes]) -> list[bytes]:
+        split = regex.compile(SPLIT_PATTERN).findall
+        pieces, first_pieces = [], [0]
         for word in words:
-            ids = []
-            for piece in split(word.decode(errors="surrogateescape")):
-                ids += self._merge(piece.encode(errors="surrogateescape"), queue)
-            packed.append(struct.pack(f"<{len(ids)}I", *ids))
-        return packed
-
-    def _merge(self, piece: bytes, queue: RankQueue) -> list[int]:
-        rank_of, push, n = self._ranks.get, queue.push, len(piece)
-        if (whole := rank_of(piece)) is not None:
-            return [whole]
-        # A symbol is known by the position of its first byte; `pending` is the rank of the pair that it starts.
-        following, preceding = list(range(1, n + 1)), list(range(-1, n))
-        pending = [rank_of(piece[start : start + 2]) for start in range(n - 1)] + [None]
-        for start, rank in enumerate(pending):
-            if rank is not None:
-                push(rank, start)
-        for rank, start in queue.drain():
-            if pending[start] != rank:
+            pieces += split(word.decode(errors="surrogateescape"))
+            first_pieces.append(len(pieces))
+        pieces = [piece.encode(errors="surrogateescape") for piece in pieces]
+        # A pre-token that is a token stays whole, whether or not merges lead to it.
+        whole = np.array([self._ranks.get(piece, NO_RANK) for piece in pieces], np.int64)
+        for place in np.flatnonzero(whole != NO_RANK).tolist():
+            pieces[place] = b"?"
+        gaps = bounds_of(np.array([len(piece) + 1 for piece in pieces]))
+        symbols = self._byte_ranks[np.frombuffer(b" ".join([b"", *pieces, b""]), np.uint8)]
+        symbols[gaps] = self._gap
+        symbols[gaps[:-1][whole != NO_RANK] + 1] = whole[whole != NO_RANK]
+        self._merge(symbols, gaps)
+        is_token = symbols != self._gap
+        bounds = bounds_of(is_token)[gaps[first_pieces]] * PACKED_ID.itemsize
+        return cut_bytes(symbols[is_token].astype(PACKED_ID).view(np.uint8), bounds).to_pylist()
+
+    def _rank_of(self, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray:
+        keys = left << 32 | right
+        places = self._pair_keys.searchsorted(keys)
+        return np.where(self._pair_keys[places] == keys, self._pair_ranks[places], NO_RANK)
+
+    def _merge(self, symbols: np.ndarray, gaps: np.ndarray) -> None:
+        """Merge in place. A symbol keeps the position of its first byte, and a swallowed one turns into a gap."""
+        positions = np.arange(len(symbols))
+        following, preceding = positions + 1, positions - 1
+        # The rank of the pair that each symbol starts; a queued entry that disagrees is stale.
+        pending = np.full(len(symbols), NO_RANK)
+        queue = RankQueue(self._gap)
+
+        def enqueue(starts: np.ndarray, ranks: np.ndarray) -> None:
+            pending[starts] = ranks
+            mergeable = ranks != NO_RANK
+            queue.push(ranks[mergeable].data, starts[mergeable].data)
+
+        enqueue(positions[:-1], self._rank_of(symbols[:-1], symbols[1:]))
+        for rank, bucket in queue.drain():
+            live = np.frombuffer(bucket, np.int64)
+            live = live[pending[live] == rank]
+            if not len(live):
                 continue
-            swallowed = following[start]
-            following[start] = stop = following[swallowed]
-            preceding[stop] = start
-            pending[swallowed] = None
-            pending[start] = rank = rank_of(piece[start : following[stop]]) if stop < n else None
-            if rank is not None:
-                push(rank, start)
-            if start:
-                before = preceding[start]
-                pending[before] = rank = rank_of(piece[before:stop])
-                if rank is not None:
-                    push(rank, before)
-        ids, start = [], 0
-        while start < n:
-            ids.append(rank_of(piece[start : following[start]]))
-            start = following[start]
-        return ids
+            live.sort()
+            starts = _without_overlaps(live, following)
+            lefts, swallowed = preceding[starts], following[starts]
+            stops, left_symbols = following[swallowed], symbols[lefts]
+            adjoining = np.flatnonzero(stops[:-1] == starts[1:])
+            lefts[adjoining + 1], left_symbols[adjoining + 1] = starts[adjoining], rank
+            left_ranks, right_ranks = self._rank_of(left_symbols, rank), self._rank_of(rank, symbols[stops])
+            urgent = (left_ranks < rank) & (left_ranks != NO_RANK) | (right_ranks < rank) & (right_ranks != NO_RANK)
+            if urgent.any():
+                # A merge that makes a pair of lower rank holds up the later ones of its pre-token.
+                pre_tokens, n_before = gaps.searchsorted(starts), np.cumsum(urgent) - urgent
+                due = n_before == n_before[pre_tokens.searchsorted(pre_tokens)]
+                enqueue(live, pending[live])
+                starts, lefts, swallowed, stops, left_ranks, right_ranks = (
+                    column[due] for column in (starts, lefts, swallowed, stops, left_ranks, right_ranks)
+                )
+            symbols[starts], symbols[swallowed], pending[swallowed] = rank, self._gap, NO_RANK
+            following[starts], preceding[stops] = stops, starts
+            enqueue(starts, right_ranks)
+            enqueue(lefts, left_ranks)
+
+
+def _first_set(bits: int) -> int:
+    return (bits & -bits).bit_length() - 1
+
+
+def _without_overlaps(starts: np.ndarray, following: np.ndarray) -> np.ndarray:
+    """Of each run of pairs that share a symbol with the next, as in ``aaaa``, the first, third and so on."""
+    overlaps = following[starts[:-1]] == starts[1:]
+    if not overlaps.any():
+        return starts
+    places = np.arange(len(starts))
+    run_starts = np.maximum.accumulate(np.where(np.append(False, overlaps), 0, places))
+    return starts[(places - run_starts) % 2 == 0]

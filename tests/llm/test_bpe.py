@@ -38,7 +38,7 @@ def test_any_texts_are_encoded_as_the_library_does(texts):
 
 
 def test_merges_that_make_lower_ranked_pairs(rng):
-    for _ in range(30):
+    for _ in range(200):
         tokens = dict.fromkeys("".join(rng.choices("ab", k=rng.randint(2, 5))).encode() for _ in range(25))
         ranks = {token: rank for rank, token in enumerate([*(bytes([byte]) for byte in range(256)), *tokens])}
         texts = ["".join(rng.choices("ab", k=rng.randrange(60))) for _ in range(20)]
@@ -52,12 +52,11 @@ def test_a_full_cache_changes_nothing(rng, monkeypatch):
         assert encode(cache, [text]) == [EXPECTED(text)]
 
 
-def test_the_queue_gives_entries_by_rank_and_position(rng):
+def test_the_queue_gives_its_buckets_by_rank(rng):
     queue = RankQueue(300_000)
-    entries = [(rng.choice([0, 63, 64, 4096, rng.randrange(300_000)]), -i) for i in range(999)]
-    for entry in entries:
-        queue.push(*entry)
-    assert list(queue.drain()) == sorted(entries)
+    ranks = [rng.choice([0, 63, 64, 4096, rng.randrange(300_000)]) for _ in range(999)]
+    queue.push(ranks, range(999))
+    assert [(rank, place) for rank, bucket in queue.drain() for place in bucket] == sorted(zip(ranks, range(999)))
 
 
 @pytest.mark.parametrize("vocabulary", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
