@@ -1,6 +1,6 @@
 """Removing repeated passages by sliding spans of sentences.
 
-Every sentence starts one span of a few consecutive sentences. Spans are hashed and joined across
+Every sentence starts and ends a span of a few consecutive sentences. Spans are hashed and joined across
 the whole corpus; the first occurrence of each stays, and every sentence that a later occurrence
 covers is cut out. Only hashes and offsets are shuffled to find the repeats.
 """
@@ -27,6 +27,9 @@ from peermatch.storage.scratch import measure, stage, staged_result
 
 # A sentence ends at a line break, at a stop that white space follows, or at an ideographic stop.
 SENTENCE_END = re.compile(r"""[\n.!?…。！？](?:(?<=[\n。！？])\s*|["')\]”’»]*\s+)""")
+WORD = re.compile(r"(\S+)\s+(?=\S)")
+# A run-on sentence is cut after one word in this many, chosen by its hash so that copies are cut alike.
+RUN_ON_WORDS = 8
 SPAN_FIELDS = "hash long, check int, start int, stop int"
 
 
@@ -35,7 +38,8 @@ class SpanRule:
     """A span is the shortest run of `n_sentences` or more that has `min_words`, or any run with `long_words`.
 
     The floor keeps runs of curt sentences, which recur by chance, from counting as copies. The other
-    bound catches a copied passage that is long but has few sentences.
+    bound catches a copied passage that is long but has few sentences. Text that runs on for more than
+    `long_words` without a sentence end is cut into parts that count as sentences.
     """
 
     n_sentences: int = 3
@@ -48,18 +52,29 @@ class SpanRule:
 
     def spans(self, text: str) -> Iterator[tuple[str, int, int]]:
         """Each span's words, joined by single spaces, and its range in the text with the white space after it."""
+        sentences = list(self._sentences(text))
+        joined = [" ".join(words) for words, _, _ in sentences]
+        before = [0, *accumulate(len(words) for words, _, _ in sentences)]
+
+        def shortest(first: int) -> int:
+            usual = max(first + self.n_sentences, bisect_left(before, before[first] + self.min_words))
+            return min(usual, bisect_left(before, before[first] + self.long_words))
+
+        for first, (end, next_end) in enumerate(pairwise(map(shortest, range(len(before))))):
+            # The further ends are those for which this is the shortest span that ends there.
+            for last in range(end - 1, min(max(end, next_end - 1), len(sentences))):
+                yield " ".join(joined[first : last + 1]), sentences[first][1], sentences[last][2]
+
+    def _sentences(self, text: str) -> Iterator[tuple[list[str], int, int]]:
         first = len(text) - len(text.lstrip())
-        bounds = [first, *(end.end() for end in SENTENCE_END.finditer(text, first))]
-        if bounds[-1] < len(text):
-            bounds.append(len(text))
-        words = [text[start:stop].split() for start, stop in pairwise(bounds)]
-        sentences = [" ".join(sentence) for sentence in words]
-        before = [0, *accumulate(map(len, words))]
-        for start in range(len(sentences)):
-            usual = max(start + self.n_sentences, bisect_left(before, before[start] + self.min_words))
-            stop = min(usual, bisect_left(before, before[start] + self.long_words))
-            if stop <= len(sentences):
-                yield " ".join(sentences[start:stop]), bounds[start], bounds[stop]
+        for start, stop in pairwise([first, *(end.end() for end in SENTENCE_END.finditer(text, first)), len(text)]):
+            words = text[start:stop].split()
+            if len(words) > self.long_words:
+                inner = WORD.finditer(text, start, stop)
+                cuts = (word.end() for word in inner if xxhash.xxh32_intdigest(word[1].encode()) % RUN_ON_WORDS == 0)
+                yield from ((text[begin:end].split(), begin, end) for begin, end in pairwise([start, *cuts, stop]))
+            elif words:
+                yield words, start, stop
 
 
 @staged_result

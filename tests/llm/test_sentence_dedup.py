@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from peermatch.llm.queries import texts_without_repeats
 from peermatch.llm.sentence_dedup import SpanRule, drop_repeated_spans, remove_repeated_spans
-from tests.llm.corpus import CLASHING, ODD_TEXTS, in_order, prose, rows_of, sample_rows, table
+from tests.llm.corpus import CLASHING, ODD_TEXTS, in_order, prose, rows_of, sample_rows, table, words
 from tests.support import sample_data
 
 
@@ -26,7 +26,7 @@ def test_passages_go_and_chance_repeats_stay(spark, rng):
     a, b, c, d = (prose(rng, 3) for _ in range(4))
     long = prose(rng, 20_000)
     cases = [
-        (f"{passage}\n{one_sentence}\n{curt}",) * 2,
+        (f"{curt}\n{passage}\n{one_sentence}",) * 2,
         (f"😀 {a} {passage.replace(' ', '  ')} {b}", f"😀 {a} {b}"),
         (f"{c}\n{one_sentence}\n{curt} {d}", f"{c}\n{curt} {d}"),
         (passage, ""),
@@ -36,6 +36,16 @@ def test_passages_go_and_chance_repeats_stay(spark, rng):
     assert rows_of(found, "doc_id", "text") == list(enumerate(left for _, left in cases))
 
 
+def test_a_passage_goes_with_its_curt_last_sentences_and_is_found_without_punctuation(spark, rng):
+    passage, run_on = f"{prose(rng, 3)} So. It is.", " ".join(words(rng, 120))
+    a, b, c, d = (" ".join(words(rng, 30)) for _ in range(4))
+    texts = [f"{passage} {a} {run_on} {b}", f"{passage} {prose(rng, 3)}", f"{c} {run_on} {d}"]
+    _, (_, after_passage, _), (_, around, n_removed) = rows_of(remove_repeated_spans(table(spark, enumerate(texts))))
+    assert f"{passage} {after_passage}" == texts[1]
+    # What lies before the first cut and after the last is part of the neighbouring text, and stays.
+    assert around.startswith(c) and around.endswith(d) and n_removed > len(run_on) / 2
+
+
 def test_odd_rows(spark, rng):
     one, other = prose(rng, 4), prose(rng, 4)
     unchanged = [*enumerate(ODD_TEXTS * 2), (None, one), (50, other), (50, other), (50, "same id")]
