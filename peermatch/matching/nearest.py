@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from peermatch.functions.numbers import RANK_DECIMALS, rank_value
 from peermatch.matching import regions
-from peermatch.operators.blocks import Vectors, dense_ranks, map_blocks
+from peermatch.operators.blocks import Vectors, dense_ranks, map_blocks, ranges
+from peermatch.operators.comparison import FEW_PARTNERS, RowPairs, measure_pairs
 from peermatch.operators.joins import join_lookup
 from peermatch.operators.ordering import first_per_key
 from peermatch.operators.tiles import HOST, MEMBER, VISITOR, Tiles, tile
@@ -86,29 +87,37 @@ def _search(tiles: Tiles, identity: str, k: int) -> DataFrame:
     def search_tiles(rows: pa.Table, edges: np.ndarray) -> Iterator[dict]:
         vectors, roles = Vectors(rows["scores"]), rows["role"].to_numpy()
         users, ids = dense_ranks(rows["user_id"]), dense_ranks(rows[identity])
-        found = []
-        for block in map(np.arange, edges, edges[1:]):
-            seekers, hosts = block[roles[block] != HOST], block[roles[block] != VISITOR]
-            if len(block) > 1 and len(seekers) and len(hosts):
-                found.extend(_search_tile(vectors, users, ids, seekers, hosts, k))
-        if found:
-            seeker, host, distance, place = map(np.concatenate, zip(*found))
-            near = rows[identity].take(host)
-            yield {"row_key": rows["row_key"].take(seeker), "near": near, "distance": distance, "place": place}
+        for seeker, host in _shortlists(vectors, users, ids, roles, edges, k):
+            seeker, host = (side[users[seeker] != users[host]] for side in (seeker, host))
+            distance = measure_pairs(vectors, seeker, host, np.inf)["distance"]
+            best, place = _nearest_ids(seeker, ids[host], distance, k)
+            named = {"row_key": rows["row_key"].take(seeker[best]), "near": rows[identity].take(host[best])}
+            yield named | {"distance": distance[best], "place": place}
 
     rows = tiles.rows.select(*tiles.keys, "role", "row_key", "user_id", "scores")
     schema = "row_key string, near string, distance double, place int"
     return map_blocks(rows, tiles.keys, search_tiles, schema, order=[identity], n_tasks=tiles.n_tasks)
 
 
-def _search_tile(
-    vectors: Vectors, users: np.ndarray, ids: np.ndarray, seekers: np.ndarray, hosts: np.ndarray, k: int
-) -> Iterator[tuple[np.ndarray, ...]]:
-    """Seekers, hosts, distances and places. Hosts come sorted by id.
+def _shortlists(
+    vectors: Vectors, users: np.ndarray, ids: np.ndarray, roles: np.ndarray, edges: np.ndarray, k: int
+) -> Iterator[RowPairs]:
+    """Seekers with the hosts that may be nearest to them. All small tiles come at once, with all their pairs."""
+    sizes = np.diff(edges)
+    n_partners = np.repeat(np.where(sizes <= FEW_PARTNERS, sizes, 0), sizes) * (roles != HOST)
+    seeker, host = np.repeat(np.arange(len(roles)), n_partners), ranges(np.repeat(edges[:-1], sizes), n_partners)
+    yield seeker[roles[host] != VISITOR], host[roles[host] != VISITOR]
+    for large in np.flatnonzero(sizes > FEW_PARTNERS):
+        block = np.arange(edges[large], edges[large + 1])
+        seekers, hosts = block[roles[block] != HOST], block[roles[block] != VISITOR]
+        if len(seekers) and len(hosts):
+            yield from _shortlist_tile(vectors, users, ids, seekers, hosts, k)
 
-    A matrix product shortlists the hosts, generously enough to cover its rounding error, and
-    the shortlist is then measured exactly.
-    """
+
+def _shortlist_tile(
+    vectors: Vectors, users: np.ndarray, ids: np.ndarray, seekers: np.ndarray, hosts: np.ndarray, k: int
+) -> Iterator[RowPairs]:
+    """Shortlist hosts, which come sorted by id, by a matrix product, generously enough to cover its rounding error."""
     targets = vectors.matrix(hosts)
     firsts = np.flatnonzero(np.diff(ids[hosts], prepend=-1))
     kth = min(k, len(firsts)) - 1
@@ -122,10 +131,14 @@ def _search_tile(
             limit = np.partition(per_id, kth, axis=1)[:, kth]
             limit += 1e-8 * (1 + norms + np.abs(limit))
             row, column = np.nonzero(~((rough > limit[:, None]) | is_own))
-            distance = np.sqrt(sum(np.square(points[row] - targets[column]).T, np.zeros(len(row))))
-            order = np.lexsort((distance, ids[hosts[column]], distance.round(RANK_DECIMALS), row))
-        _, first_of_id = np.unique(row[order] * len(ids) + ids[hosts[column[order]]], return_index=True)
-        order = order[np.sort(first_of_id)]
-        place = np.arange(len(order)) - np.searchsorted(row[order], row[order]) + 1
-        best = order[place <= k]
-        yield step[row[best]], hosts[column[best]], distance[best], place[place <= k].astype(np.int32)
+        yield step[row], hosts[column]
+
+
+def _nearest_ids(seeker: np.ndarray, near: np.ndarray, distance: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which pairs give each seeker its `k` nearest different ids, and their places."""
+    with np.errstate(over="ignore"):
+        order = np.lexsort((distance, near, distance.round(RANK_DECIMALS), seeker))
+    _, first_of_id = np.unique(seeker[order] * (near.max(initial=0) + 1) + near[order], return_index=True)
+    order = order[np.sort(first_of_id)]
+    place = np.arange(len(order)) - np.searchsorted(seeker[order], seeker[order]) + 1
+    return order[place <= k], place[place <= k].astype(np.int32)
