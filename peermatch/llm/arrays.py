@@ -8,9 +8,19 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 # Arrays with an entry per word take about twenty times the bytes of their text.
 SLICE_BYTES = 2 * 1024 * 1024
+TRANSFER_SETTING, TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
+
+
+def use_small_transfers(spark: SparkSession) -> None:
+    """Unless the session has its own setting, pass texts to Python a few megabytes at a time.
+
+    Both sides hold several copies of a batch outside the heap, and their allocators keep that memory.
+    """
+    spark.conf.set(TRANSFER_SETTING, spark.conf.get(TRANSFER_SETTING, str(TRANSFER_BYTES)))
 
 
 def slices_by_bytes(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> list[slice]:
@@ -24,6 +34,8 @@ def text_batches(batches: Iterable[pa.RecordBatch], n_bytes: int = SLICE_BYTES)
     """The same rows, in batches that are bounded by the bytes of their `text`."""
     for batch in batches:
         yield from (batch[rows] for rows in slices_by_bytes(batch["text"], n_bytes))
+    # The worker lives on, and its next task may need the memory for numpy instead.
+    pa.default_memory_pool().release_unused()
 
 
 def map_slices(function: Callable[[pa.Array], pa.Array], texts: pa.Array, n_bytes: int = SLICE_BYTES) -> pa.Array:

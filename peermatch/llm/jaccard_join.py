@@ -14,7 +14,6 @@ costs linear time as far as its members are linked to a common leader; the other
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
@@ -30,7 +29,7 @@ from pyspark.sql.types import IntegralType
 from peermatch.graph.clusters import roots_by_joins, roots_in_task
 from peermatch.llm.arrays import bounds_of, flat_values, list_lengths
 from peermatch.llm.documents import keep_only, with_facts
-from peermatch.llm.shingles import set_digests, shared_tokens
+from peermatch.llm.shingles import map_shared_tokens, set_digests
 from peermatch.operators.joins import join_lookup, sized, slice_of
 from peermatch.session import parallelism
 from peermatch.storage.scratch import Measured, measure, stage, staged_result
@@ -95,7 +94,7 @@ def _components(docs: DataFrame, rule: JaccardRule, count_links: bool) -> DataFr
     rows = stage(digests.withColumn("digest", F.when(F.col("doc.doc_id").isNotNull(), F.col("digest"))))
     distinct, texts = _distinct_sets(docs, rows.where("digest IS NOT NULL"))
     known = distinct.select("set_id", "n_rows", "size")
-    sets = stage(_with_families(shared_tokens(texts, known, rule.shingle_words, rule.threshold), rule))
+    sets = stage(_linkable_sets(texts, known, rule))
     linked = measure(_linked_sets(sets, rule, count_links))
 
     members = distinct.join(sized(linked), "set_id", "left").where("n_rows > 1 OR root IS NOT NULL")
@@ -145,8 +144,8 @@ def _linked_sets(sets: DataFrame, rule: JaccardRule, count_links: bool) -> DataF
     return roots.join(found.groupBy("set_id").agg(F.sum("n_linked").alias("n_linked")), "set_id")
 
 
-def _with_families(sets: DataFrame, rule: JaccardRule) -> DataFrame:
-    """Replace each set's `counts` by what follows from them.
+def _linkable_sets(texts: DataFrame, sets: DataFrame, rule: JaccardRule) -> DataFrame:
+    """The sets that share `tokens` enough for a link, with what follows from how common those are.
 
     Typical tokens are about as common as the set's median one, which leaves out both its own edits and
     boilerplate. Its `family` is the least of them, made even, and `n_rare` counts the rarer ones. Any
@@ -161,16 +160,15 @@ def _with_families(sets: DataFrame, rule: JaccardRule) -> DataFrame:
         n_probes = min(np.searchsorted(counts, counts[needed - 1], side="right"), 2 * needed) if needed > 0 else 0
         return tokens[low:high].min() & ~1, size - len(tokens) + low, n_probes
 
-    def profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tokens, counts = flat_values(batch["tokens"]), flat_values(batch["counts"])
-            spans = zip(pairwise(bounds_of(list_lengths(batch["tokens"]))), batch["size"].to_pylist())
-            rows = [profile(tokens[start:stop], counts[start:stop], size) for (start, stop), size in spans]
-            columns = [*batch.select(SET_COLUMNS).columns, *np.array(rows, np.int64).reshape(-1, 3).T]
-            yield pa.record_batch(columns, names=[*SET_COLUMNS, "family", "n_rare", "n_probes"])
+    def profiles(batch: pa.Table) -> pa.Table:
+        tokens, counts = flat_values(batch["tokens"]), flat_values(batch["counts"])
+        spans = zip(pairwise(bounds_of(list_lengths(batch["tokens"]))), batch["size"].to_pylist())
+        rows = [profile(tokens[start:stop], counts[start:stop], size) for (start, stop), size in spans]
+        columns = [*batch.select(SET_COLUMNS).columns, *np.array(rows, np.int64).reshape(-1, 3).T]
+        return pa.table(columns, names=[*SET_COLUMNS, "family", "n_rare", "n_probes"])
 
-    kept = sets.select(SET_COLUMNS).schema.toDDL()
-    return sets.mapInArrow(profiles, f"{kept}, family long, n_rare long, n_probes long")
+    schema = "set_id long, n_rows long, size long, tokens array<long>, family long, n_rare long, n_probes long"
+    return map_shared_tokens(texts, sets, rule.shingle_words, rule.threshold, profiles, schema)
 
 
 def _weight() -> Column:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from peermatch.llm.arrays import bounds_of, cut_bytes, places_within, text_batches
+from peermatch.llm.arrays import bounds_of, cut_bytes, places_within, text_batches, use_small_transfers
 from peermatch.llm.word_cache import BATCH_BYTES, PACKED_ID, WordCache
 from peermatch.operators.joins import join_lookup, slice_of
 from peermatch.session import HOT_KEY_ROWS, broadcast_object, parallelism
@@ -53,6 +53,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, separator_id
     """
     if capacity < 1:
         raise ValueError("the capacity must be positive")
+    use_small_transfers(docs.sparkSession)
     words = broadcast_object(docs.sparkSession, WordCache(partial(_encode_words, _load_tokenizer(tokenizer_path))))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

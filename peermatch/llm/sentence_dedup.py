@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from peermatch.llm.arrays import map_slices, text_batches
+from peermatch.llm.arrays import map_slices, text_batches, use_small_transfers
 from peermatch.llm.documents import document_key, or_empty, with_facts
 from peermatch.operators.joins import join_salted
 from peermatch.storage.scratch import measure, stage, staged_result
@@ -84,6 +84,7 @@ def repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     Earlier means a smaller id, null first, or an earlier place in the same text. Spans are equal if
     their words are, which is judged by a 96-bit hash.
     """
+    use_small_transfers(docs.sparkSession)
     texts = docs.select(document_key(), or_empty("text").alias("text"))
     schema = T.StructType([texts.schema["doc"], *T.StructType.fromDDL(SPAN_FIELDS)])
     spans = stage(texts.mapInArrow(lambda batches: (_hashed(batch, rule) for batch in text_batches(batches)), schema))

@@ -7,7 +7,7 @@ shuffle as rows, so they travel in blocks: one row of arrays from each batch to
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -18,7 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from peermatch.llm.arrays import as_lists, bounds_of, flat_values, list_lengths, places_within, text_batches
+from peermatch.llm.arrays import (
+    as_lists,
+    bounds_of,
+    flat_values,
+    list_lengths,
+    places_within,
+    text_batches,
+    use_small_transfers,
+)
 from peermatch.llm.documents import document_key
 from peermatch.session import HOT_KEY_ROWS, broadcast_object
 
@@ -70,15 +78,24 @@ def set_digests(docs: DataFrame, width: int) -> DataFrame:
             digests = pa.array([xxhash.xxh3_128_digest(one) if len(one) else None for one in sets], pa.binary())
             yield pa.record_batch({"doc": batch["doc"], "size": sizes, "digest": digests})
 
+    use_small_transfers(docs.sparkSession)
     texts = docs.select(document_key(), F.col("text").cast("string"))
     return texts.mapInArrow(digest, T.StructType([texts.schema["doc"]]).add("size", "long").add("digest", "binary"))
 
 
-def shared_tokens(texts: DataFrame, sets: DataFrame, width: int, min_share: float) -> DataFrame:
-    """The `sets` that share at least `min_share` of their tokens with other texts, with those `tokens`, rarest first.
+def map_shared_tokens(
+    texts: DataFrame,
+    sets: DataFrame,
+    width: int,
+    min_share: float,
+    function: Callable[[pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Apply `function` to batches of the `sets` that share at least `min_share` of their tokens with other texts.
 
-    `counts` tells for each token how many texts hold it. `texts` has a `text` under each unique `set_id`.
-    `sets` lists some of those with their `size` and with `n_rows`, how many equal ones they stand for.
+    They come with those `tokens`, rarest first, and the `counts` of texts that hold each. `texts` has a
+    `text` under each unique `set_id`. `sets` lists some of those with their `size` and with `n_rows`, how
+    many equal ones they stand for. A step of its own for `function` would double the Python workers.
     """
     spark = sets.sparkSession
     n_texts, n_tokens = sets.agg(F.sum("n_rows"), F.sum(F.col("n_rows") * F.col("size"))).first()
@@ -110,15 +127,14 @@ def shared_tokens(texts: DataFrame, sets: DataFrame, width: int, min_share: floa
         tokens, counts, rows = (column[enough[rows]] for column in (tokens, counts, rows))
         order = np.lexsort((tokens, counts, rows))
         found = own_sets.filter(enough).append_column("tokens", as_lists(tokens[order], n_shared[enough]))
-        return found.append_column("counts", as_lists(counts[order], n_shared[enough]))
+        return function(found.append_column("counts", as_lists(counts[order], n_shared[enough])))
 
     block = "task int, tokens array<long>, owners array<long>"
     dealt = texts.select("set_id", F.col("text").cast("string")).mapInArrow(deal, block)
     counted = dealt.repartitionById(n_tasks, "task").groupBy("task").applyInArrow(count, f"{block}, counts array<long>")
     homes = sets.withColumn("task", (F.pmod("set_id", F.lit(MODULUS)) * MULTIPLIER % MODULUS % n_tasks).cast("int"))
     homes, counted = (side.repartitionById(n_tasks, "task").groupBy("task") for side in (homes, counted))
-    found_fields = T.StructType.fromDDL("tokens array<long>, counts array<long>")
-    return homes.cogroup(counted).applyInArrow(gather, T.StructType([*sets.schema, *found_fields]))
+    return homes.cogroup(counted).applyInArrow(gather, schema)
 
 
 class _HotTokens:

@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peermatch.llm.arrays import as_lists, flat_values, list_lengths, map_slices, text_batches
+from peermatch.llm.arrays import as_lists, flat_values, list_lengths, map_slices, text_batches, use_small_transfers
 from peermatch.llm.documents import or_empty
 from peermatch.operators.joins import sized
 from peermatch.storage.scratch import measure, scratch_scope
@@ -85,6 +85,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     labels are passed over, a null text is empty, a repeated row counts once, and a document with both
     labels is toxic. Without examples of each label the model scores every text 0.5.
     """
+    use_small_transfers(docs.sparkSession)
     with scratch_scope():
         examples = measure(_sample(docs, labels, training.max_examples), n_toxic=F.count_if("toxic"))
         n_toxic = examples.figures["n_toxic"]

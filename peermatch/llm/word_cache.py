@@ -20,10 +20,10 @@ from peermatch.llm.arrays import cut_bytes, flat_bytes
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Token ids are packed as little-endian unsigned 32-bit numbers.
 PACKED_ID = np.dtype("<u4")
-# What a worker's words and their ids may take up, which is room for about three million.
-CACHE_BYTES = 96 * 1024 * 1024
+# What a worker's words and their ids may take up, which is room for about two million.
+CACHE_BYTES = 64 * 1024 * 1024
 # Each batch passes over the whole cache once, so batches should be about this large.
-BATCH_BYTES = 8 * 1024 * 1024
+BATCH_BYTES = 4 * 1024 * 1024
 
 _BYTES = np.arange(256)
 _ASCII_LETTER = ((_BYTES | 0x20) >= ord("a")) & ((_BYTES | 0x20) <= ord("z"))
