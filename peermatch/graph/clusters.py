@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peermatch.graph.solver import SOMEBODY, Algorithm, LocalGraph, from_senders, solve
-from peermatch.operators.attempts import PERSON
+from peermatch.operators.attempts import PERSON, TEST
+from peermatch.operators.blocks import roots_in_task
 from peermatch.operators.joins import join_lookup
+from peermatch.operators.summaries import by_partner, match_tallies
+from peermatch.rules import DEFAULT_RULES, Rules
 from peermatch.storage.scratch import Iterations, Measured, measure, stage
 
 
@@ -18,20 +21,17 @@ def clusters(pairs: DataFrame) -> DataFrame:
     return solve(pairs, algorithm).select(*PERSON, "cluster_id", "cluster_size", "n_similar")
 
 
-def roots_in_task(n: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
-    """The smallest number that each person is connected to, by hooking trees and flattening them."""
-    root = np.arange(n)
-    while len(src):
-        np.minimum.at(root, root[src], root[dst])
-        while (root != root[root]).any():
-            root = root[root]
-        apart = root[src] != root[dst]
-        src, dst = src[apart], dst[apart]
-    return root
+def clusters_of_similar(qualified: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The `clusters` of the similar people among qualified attempts, from each tile's spanning forest."""
+    tallies = stage(match_tallies(qualified, rules))
+    ends = "least(user_id, connected_to) AS user_a", "greatest(user_id, connected_to) AS user_b"
+    forest = tallies.where("user_id != connected_to").selectExpr(*TEST, *ends, "1D AS similarity").distinct()
+    counts = by_partner(tallies).groupBy(*PERSON).agg(F.sum("n_similar").alias("n_similar"))
+    return clusters(forest).drop("n_similar").join(counts, PERSON)
 
 
 def roots_by_joins(links: DataFrame) -> DataFrame:
-    """The same as `id` and `root`, for everybody with a link.
+    """The `id` of everybody with a link, and as `root` the smallest one that they are connected to.
 
     This alternates the large-star and small-star steps of Kiveris et al. (2014), so even a long
     chain takes few iterations, and the number of links never grows.

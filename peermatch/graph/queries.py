@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from peermatch.graph.centrality import centrality
-from peermatch.graph.clusters import clusters
+from peermatch.graph.clusters import clusters_of_similar
 from peermatch.graph.communities import communities
 from peermatch.graph.cores import cores
 from peermatch.graph.hops import hired_people, hops_to
@@ -17,7 +17,7 @@ from peermatch.sources.dataset import load_attempts, load_qualified, read_table
 
 def similarity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pools of people that chains of similar pairs link within a test."""
-    return clusters(similar_people(load_qualified(spark, data_dir)))
+    return clusters_of_similar(load_qualified(spark, data_dir))
 
 
 def similarity_communities(spark: SparkSession, data_dir: str) -> DataFrame:

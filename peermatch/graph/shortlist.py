@@ -22,16 +22,24 @@ def shortlist(pairs: DataFrame, qualified: DataFrame) -> DataFrame:
 
 
 def _in_task(graph: LocalGraph) -> dict[str, np.ndarray]:
+    """Choose at once all who wait for no earlier partner, which gives the same list (Blelloch et al., 2012)."""
     stand_in = np.arange(graph.n)
-    for person in np.flatnonzero(graph.degree):
-        if stand_in[person] == person:
-            partners = graph.dst[graph.first_link[person] : graph.first_link[person + 1]]
-            stand_in[partners] = np.minimum(stand_in[partners], person)
+    n_awaited = np.bincount(graph.src[graph.dst < graph.src], minlength=graph.n)
+    chosen = np.flatnonzero(n_awaited == 0)
+    while len(chosen):
+        offers = graph.links_of(chosen)
+        partners = graph.dst[offers]
+        beaten = np.unique(partners[stand_in[partners] == partners])
+        np.minimum.at(stand_in, partners, graph.src[offers])
+        onward = graph.links_of(beaten)
+        released = graph.dst[onward[graph.dst[onward] > graph.src[onward]]]
+        np.subtract.at(n_awaited, released, 1)
+        chosen = np.unique(released[(n_awaited[released] == 0) & (stand_in[released] == released)])
     return {"represented_by": stand_in}
 
 
 def _by_joins(people: Measured, links: DataFrame) -> DataFrame:
-    """Choose at once all who wait for no earlier partner, which gives the same list (Blelloch et al., 2012)."""
+    """The same steps, on the links between people who are still undecided."""
     listed = people.select("id")
     undecided = measure(links.where("src < dst").select("src", "dst"))
     iterations = Iterations()

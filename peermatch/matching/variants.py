@@ -11,7 +11,7 @@ from peermatch.operators.attempts import ATTEMPT_COLUMNS, PERSON, TEST
 from peermatch.operators.groups import passes_dimension_gate
 from peermatch.operators.joins import join_lookup
 from peermatch.operators.ordering import greatest_per_key, in_order, value_at_rank
-from peermatch.operators.summaries import match_tallies
+from peermatch.operators.summaries import by_partner, match_tallies
 from peermatch.rules import DEFAULT_RULES, Rules
 from peermatch.sources.wide import LOAD_TIME
 from peermatch.storage.scratch import stage
@@ -55,17 +55,13 @@ def on_common_scale(qualified: DataFrame) -> DataFrame:
 
 def partner_counts(qualified: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every qualified person with `n_similar`, their number of similar people, and `best_similarity`."""
-    partners = (
-        match_tallies(qualified, rules)
-        .groupBy(*PERSON, "partner")
-        .agg(F.sum("n_matches").alias("n_matches"), F.max("similarity").alias("similarity"))
-    )
     return (
-        partners.unionByName(qualified.select(*PERSON, "is_percent"), allowMissingColumns=True)
+        by_partner(match_tallies(qualified, rules))
+        .unionByName(qualified.select(*PERSON, "is_percent"), allowMissingColumns=True)
         .groupBy(*PERSON)
         .agg(
             F.bool_or("is_percent").alias("is_percent"),
-            F.expr("nvl(sum(if(partner IS NULL, n_matches, 1)), 0) AS n_similar"),
+            F.expr("nvl(sum(n_similar), 0) AS n_similar"),
             F.max("similarity").alias("best_similarity"),
         )
     )

@@ -82,6 +82,18 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(counts.sum()) + np.repeat(starts - (np.cumsum(counts) - counts), counts)
 
 
+def roots_in_task(n: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    """The smallest of `n` nodes that each is connected to by two-way links, by hooking trees and flattening them."""
+    root = np.arange(n)
+    while len(src):
+        np.minimum.at(root, root[src], root[dst])
+        while (root != root[root]).any():
+            root = root[root]
+        apart = root[src] != root[dst]
+        src, dst = src[apart], dst[apart]
+    return root
+
+
 class Vectors:
     """A column of score vectors of any lengths. A null score reads as NaN."""
 

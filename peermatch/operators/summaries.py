@@ -1,4 +1,4 @@
-"""Counting and ranking matches inside the tiles of the similarity join, so that no pairs have to leave them.
+"""Counting, ranking and connecting matches inside the tiles of the similarity join, so that no pairs leave them.
 
 People with equal sheets are compared once per tile, as one class. A tile's output is linear in its rows,
 except for the matches of people with retakes: those can meet in several tiles, so counts need their ids.
@@ -17,34 +17,76 @@ from pyspark.sql import functions as F
 from peermatch.functions.numbers import RANK_DECIMALS
 from peermatch.functions.vectors import similarity
 from peermatch.operators.attempts import PERSON, TEST
-from peermatch.operators.blocks import dense_ranks, ranges
+from peermatch.operators.blocks import dense_ranks, ranges, roots_in_task
 from peermatch.operators.joins import join_lookup
 from peermatch.operators.pairs import ClosePairs, Summary, summarise_close_pairs
 from peermatch.operators.tiles import MEMBER
 from peermatch.rules import Rules
 
 TEST_SCHEMA = "tenant_id string, test_id string"
+# Whole-number bands of similarity, from 0 through 100.
+N_BANDS = 101
 
 
 def match_tallies(qualified: DataFrame, rules: Rules) -> DataFrame:
-    """Per tile, each person's `n_matches` and best `similarity`. Matches with retakes come singly, by `partner`."""
+    """Per tile, each matched attempt's `n_matches` and best `similarity`. Those with retakes come singly, by `partner`.
+
+    A row stands for `n_copies` equal attempts under one `row_key`. The links from each person to the one
+    they are `connected_to` join the same people as all the matches do.
+    """
+    attempt = [*PERSON, "row_key", "n_copies"]
 
     def tally(close_pairs: ClosePairs, rows: pa.Table, edges: np.ndarray) -> Iterator[dict]:
         sheets = _Sheets(rows, edges)
-        n_matches, best = np.zeros(sheets.n, np.int64), np.zeros(sheets.n)
+        n_matches, best, root = np.zeros(sheets.n, np.int64), np.zeros(sheets.n), np.arange(sheets.n)
         for one, other, similar in sheets.directed_matches(close_pairs, rules):
             named = sheets.has_retakes[one] | sheets.has_retakes[other]
             pair, person, partner = sheets.row_pairs(one[named], other[named])
+            people = dict.fromkeys(["partner", "connected_to"], rows["user_id"].take(partner))
             figures = {"n_matches": np.ones(len(pair), np.int64), "similarity": similar[named][pair]}
-            yield _taken(rows, person, PERSON) | {"partner": rows["user_id"].take(partner), **figures}
-            np.add.at(n_matches, one[~named], (sheets.size[other] - (one == other))[~named])
-            np.maximum.at(best, one[~named], similar[~named])
+            yield _taken(rows, person, attempt) | people | figures
+            one, other = one[~named], other[~named]
+            np.add.at(n_matches, one, sheets.size[other] - (one == other))
+            np.maximum.at(best, one, similar[~named])
+            apart = root[one] != root[other]
+            root = roots_in_task(sheets.n, root[one[apart]], root[other[apart]])[root]
         person = np.flatnonzero(n_matches[sheets.of_row])
-        figures = {"n_matches": n_matches[sheets.of_row[person]], "similarity": best[sheets.of_row[person]]}
-        yield _taken(rows, person, PERSON) | {"partner": pa.nulls(len(person), pa.string()), **figures}
+        sheet = sheets.of_row[person]
+        yield _taken(rows, person, attempt) | {
+            "partner": pa.nulls(len(person), pa.string()),
+            "connected_to": rows["user_id"].take(sheets.first_row[root[sheet]]),
+            "n_matches": n_matches[sheet],
+            "similarity": best[sheet],
+        }
+
+    schema = f"""{TEST_SCHEMA}, user_id string, row_key string, n_copies bigint,
+        partner string, connected_to string, n_matches bigint, similarity double"""
+    return summarise_close_pairs(_with_retakes(qualified), Summary(tally, schema, ["has_retakes", "row_key"]), rules)
+
+
+def by_partner(tallies: DataFrame) -> DataFrame:
+    """`match_tallies` with each named partner once, so that a person's `n_similar` add up to their similar people."""
+    n_similar = F.when(F.isnull("partner"), F.sum("n_matches")).otherwise(1).alias("n_similar")
+    return tallies.groupBy(*PERSON, "partner").agg(n_similar, F.max("similarity").alias("similarity"))
 
-    schema = f"{TEST_SCHEMA}, user_id string, partner string, n_matches bigint, similarity double"
-    return summarise_close_pairs(_with_retakes(qualified), Summary(tally, schema, ["has_retakes"]), rules)
+
+def band_tallies(qualified: DataFrame, rules: Rules) -> DataFrame:
+    """Per tile and whole-number `band` of similarity, `n_pairs`: its number of close pairs of attempts."""
+
+    def tally(close_pairs: ClosePairs, rows: pa.Table, edges: np.ndarray) -> Iterator[dict]:
+        sheets, n_copies = _Sheets(rows, edges), rows["n_copies"].to_numpy()
+        n_attempts = sheets.totals(n_copies)
+        n_within = (n_attempts**2 - sheets.totals(n_copies**2)) // 2
+        totals = np.zeros((len(edges) - 1) * N_BANDS, np.int64)
+        for a, b, _, similar in sheets.close_classes(close_pairs, rules):
+            band = similar.round(RANK_DECIMALS).astype(np.int64)
+            n_pairs = np.where(a == b, n_within[a], n_attempts[a] * n_attempts[b])
+            np.add.at(totals, sheets.tile[a] * N_BANDS + band, n_pairs)
+        tile, band = np.divmod(np.flatnonzero(totals), N_BANDS)
+        yield _taken(rows, edges[tile], [*TEST, "is_percent"]) | {"band": band, "n_pairs": totals[totals > 0]}
+
+    schema = f"{TEST_SCHEMA}, is_percent boolean, band int, n_pairs bigint"
+    return summarise_close_pairs(qualified, Summary(tally, schema, ["is_percent"]), rules)
 
 
 def top_candidates(qualified: DataFrame, k: int, rules: Rules) -> DataFrame:
@@ -148,6 +190,9 @@ class _Sheets:
             back = forth & (a != b)
             yield np.append(a[forth], b[back]), np.append(b[forth], a[back]), np.append(similar[forth], similar[back])
 
+    def totals(self, by_row: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(by_row[self._by_class], self._starts)
+
     def members(self, classes: np.ndarray, limit: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """For each class's rows, or the `limit` with the smallest ids: the class's place in the list, and the row."""
         sizes = self.size[classes].clip(max=limit)

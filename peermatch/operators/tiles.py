@@ -44,27 +44,23 @@ def tile(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], owner:
     visits = F.col("role") == VISITOR
     counts = [F.count_if(~visits).alias("n_residents"), F.count_if(visits).alias("n_visitors")]
     is_crowded = f"greatest(n_residents, n_visitors) > {tile_rows}"
-    crowded = measure(
-        rows.groupBy(*keys).agg(*counts).where(is_crowded),
-        n_tiles=F.expr(f"sum(ceil(n_residents / {tile_rows}) * ceil((n_residents + n_visitors) / {tile_rows}))"),
-    )
-    if not crowded.n_rows:
-        return Tiles(rows, keys)
-
     if owner is None:
-        planned = join_lookup(rows, crowded, keys, spread_by, "left")
+        sizes = rows.groupBy(*keys).agg(*counts)
         in_heap, heaped_residents, heaped_visitors = "false", "0", "0"
     else:
-        heaps = (
-            rows.groupBy(*keys, owner)
-            .agg(*counts)
-            .where(is_crowded)
-            .groupBy(*keys)
-            .agg(F.expr(f"max(struct(n_residents + n_visitors AS size, {owner}, n_residents, n_visitors)) AS heap"))
-        )
-        planned = join_lookup(rows, crowded.frame.join(heaps, keys, "left"), keys, spread_by, "left")
+        heap = f"struct(n_residents + n_visitors AS size, {owner}, n_residents, n_visitors)"
+        totals = [F.sum(name).alias(name) for name in ("n_residents", "n_visitors")]
+        by_owner = rows.groupBy(*keys, owner).agg(*counts)
+        sizes = by_owner.groupBy(*keys).agg(*totals, F.expr(f"max(if({is_crowded}, {heap}, NULL)) AS heap"))
         in_heap = f"coalesce({owner} = heap.{owner}, false)"
         heaped_residents, heaped_visitors = "coalesce(heap.n_residents, 0)", "coalesce(heap.n_visitors, 0)"
+    crowded = measure(
+        sizes.where(is_crowded),
+        n_tiles=F.expr(f"sum(ceil(n_residents / {tile_rows}) * ceil((n_residents + n_visitors) / {tile_rows}))"),
+    )
+    if not crowded.n_rows:
+        return Tiles(rows, keys)
+    planned = join_lookup(rows, crowded, keys, spread_by, "left")
 
     # Slices are numbered: heaped residents, mixed residents, mixed visitors, heaped visitors.
     # The slices that a row is hashed into, and those that it meets, are then both ranges.

@@ -9,7 +9,8 @@ from peermatch.functions.numbers import rank_value
 from peermatch.operators.attempts import ATTEMPT_COLUMNS, PERSON, TEST, invalid, valid
 from peermatch.operators.groups import group_facts, passes_dimension_gate, qualify
 from peermatch.operators.joins import join_lookup
-from peermatch.operators.pairs import close_pairs, matches, near_misses
+from peermatch.operators.pairs import close_pairs, near_misses
+from peermatch.operators.summaries import band_tallies, match_tallies
 from peermatch.rules import DEFAULT_RULES, Rules
 from peermatch.storage.scratch import measure, stage
 
@@ -85,24 +86,32 @@ def funnel(judged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         F.when(is_open, F.col("n_attempts")).alias("n_past_gate"),
         F.when(is_open, F.col("n_high")).alias("n_qualified"),
     )
-    # A match names two attempts and one pair of people; one pass counts the distinct ones of both.
-    mentions = """stack(3, row_key_a, NULL, n_copies_a, 0, row_key_b, NULL, n_copies_b, 0, user_a, user_b, 0L, 2)
-        AS (one, other, n_matched, n_result_rows)"""
-    matched = (
-        matches(close_pairs(qualify(valid(rows), rules, facts), rules, ["row_key"], merge_copies=True), rules)
-        .selectExpr(*TEST, mentions)
-        .distinct()
-        .select("tenant_id", "n_matched", "n_result_rows")
-    )
+    matched = match_totals(qualify(valid(rows), rules, facts), rules)
     counts = rejected.unionByName(gated, allowMissingColumns=True).unionByName(matched, allowMissingColumns=True)
     return counts.groupBy("tenant_id").agg(*(F.expr(f"nvl(sum({name}), 0) AS {name}") for name in FUNNEL_STAGES))
 
 
+def match_totals(qualified: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each tenant's attempts with a match, `n_matched`, and its similar people both ways round, `n_result_rows`."""
+    # Several tiles may name the same attempt, or the same person and partner; one pass counts each of both once.
+    mentions = """stack(2, row_key, NULL, n_copies, if(partner IS NULL, n_matches, 0), user_id, partner, 0L, 0L)
+        AS (one, other, n_matched, n_unnamed)"""
+    return (
+        match_tallies(qualified, rules)
+        .selectExpr(*TEST, mentions)
+        .where("n_matched > 0 OR other IS NOT NULL")
+        .groupBy(*TEST, "one", "other", "n_matched")
+        .agg(F.expr("if(other IS NULL, sum(n_unnamed), 1) AS n_result_rows"))
+        .groupBy("tenant_id")
+        .agg(F.sum("n_matched").alias("n_matched"), F.sum("n_result_rows").alias("n_result_rows"))
+    )
+
+
 def similarity_bands(qualified: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The close pairs of each scale by whole-number `band` of similarity, with running totals."""
-    pairs = close_pairs(qualified, rules, carry=["is_percent"], merge_copies=True)
     bands = (
-        pairs.groupBy(F.col("is_percent_a").alias("is_percent"), _band(), *TEST)
+        band_tallies(qualified, rules)
+        .groupBy("is_percent", "band", *TEST)
         .agg(F.sum("n_pairs").alias("n_pairs"))
         .groupBy("is_percent", "band")
         .agg(F.sum("n_pairs").alias("n_pairs"), F.count("*").alias("n_groups"))

@@ -7,20 +7,24 @@ import pytest
 from pyspark.sql import functions as F
 
 from peermatch import Rules
+from peermatch.graph.clusters import clusters, clusters_of_similar
 from peermatch.matching.partners import top_partners
 from peermatch.matching.variants import partner_counts
 from peermatch.operators import grid
 from peermatch.operators.ordering import first_per_key
 from peermatch.operators.pairs import (
+    best_per_person_pair,
     close_pairs,
     close_pairs_added,
     close_pairs_between,
+    matches,
     mirrored,
     near_misses,
     similar_people,
 )
-from peermatch.operators.summaries import match_tallies, setting_tallies, top_candidates
+from peermatch.operators.summaries import band_tallies, match_tallies, setting_tallies, top_candidates
 from peermatch.operators.tiles import MEMBER, VISITOR, join_many, tile
+from peermatch.reports.runs import match_totals, similarity_bands
 from peermatch.session import TILE_ROWS, settings
 from peermatch.storage.scratch import stage
 from tests.support import assert_rows, assert_same_rows
@@ -148,6 +152,21 @@ def test_summaries_equal_what_the_pairs_give_with_equal_ragged_and_retaken_sheet
     assert_same_rows(top_partners(attempts, 3).drop("is_mutual"), best)
 
 
+def test_bands_totals_and_clusters_equal_what_the_pairs_give_with_repeated_loads(spark, tile_rows):
+    chance = np.random.default_rng(3)
+    vectors = [sheet for sheet in clustered(120) for _ in range(chance.choice([1, 1, 2, 9]))]
+    users = chance.integers(0, 4 * len(vectors), len(vectors)).tolist()
+    attempts = one_test(spark, vectors + vectors[::7], users + users[::7])
+    attempts = stage(attempts.withColumn("is_percent", F.lit(True)))
+    pairs = stage(close_pairs(attempts, carry=["row_key"]))
+    bands = pairs.groupBy(F.floor(F.round("similarity", 9))).count().collect()
+    assert_rows(similarity_bands(attempts).select("band", "n_pairs"), map(tuple, bands))
+    people = stage(best_per_person_pair(matches(pairs)))
+    matched = {key for pair in matches(pairs).select(*KEYS).collect() for key in pair}
+    assert_rows(match_totals(attempts), [("1", len(matched), 2 * people.count())])
+    assert_same_rows(clusters_of_similar(attempts), clusters(people))
+
+
 def test_thirty_thousand_people_with_one_sheet_leave_their_tiles_as_a_few_rows_each(spark):
     n = 30_000
     attempts = stage(one_test(spark, [[8] * 10] * n).withColumn("min_dims", F.lit(10)))
@@ -157,3 +176,8 @@ def test_thirty_thousand_people_with_one_sheet_leave_their_tiles_as_a_few_rows_e
     n_rows, n_pairs = tallies.agg(F.count("*"), F.sum("attempts0")).first()
     assert n_rows < 100 and n_pairs == n * (n - 1) // 2
     assert top_candidates(attempts, 5, Rules()).count() <= 8 * 6 * n
+    bands = band_tallies(attempts.withColumn("is_percent", F.lit(False)), Rules())
+    n_rows, lowest, n_pairs = bands.agg(F.count("*"), F.min("band"), F.sum("n_pairs")).first()
+    assert n_rows < 100 and (lowest, n_pairs) == (100, n * (n - 1) // 2)
+    pools = clusters_of_similar(attempts).groupBy("cluster_id", "cluster_size", "n_similar").count()
+    assert_rows(pools, [("00000", n, n - 1, n)])
