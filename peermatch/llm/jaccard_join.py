@@ -9,11 +9,13 @@
 6. The tiles' spanning forests are joined into connected components.
 
 Grouping affects the cost alone: no link is lost however the sets are grouped. A crowd of near copies
-costs linear time as far as its members are linked to a common leader; the others meet it in tiles.
+costs linear time as far as leaders, or one page of each group, connect its members. Only the sets that
+stay outside and that the bound cannot rule out meet all of it.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
@@ -26,10 +28,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from peermatch.graph.clusters import roots_by_joins, roots_in_task
+from peermatch.graph.clusters import roots_by_joins
 from peermatch.llm.arrays import bounds_of, flat_values, list_lengths
 from peermatch.llm.documents import keep_only, with_facts
 from peermatch.llm.shingles import map_shared_tokens, set_digests
+from peermatch.operators.blocks import roots_in_task
 from peermatch.operators.joins import join_lookup, sized, slice_of
 from peermatch.session import parallelism
 from peermatch.storage.scratch import Measured, measure, stage, staged_result
@@ -40,6 +43,8 @@ SET_COLUMNS = ["set_id", "n_rows", "size", "tokens"]
 # On a page, a set weighs its tokens plus this, which also bounds the number of sets.
 SET_WEIGHT = 256
 TILES_PER_TASK = 16
+# If opening the groups would copy the average set more often than this, crowds are first connected by a trial.
+COPIES_WORTH_A_TRIAL = 4
 # The most cells of a 0/1 matrix that a tile holds at a time.
 DENSE_CELLS = 4_000_000
 
@@ -94,7 +99,7 @@ def _components(docs: DataFrame, rule: JaccardRule, count_links: bool) -> DataFr
     rows = stage(digests.withColumn("digest", F.when(F.col("doc.doc_id").isNotNull(), F.col("digest"))))
     distinct, texts = _distinct_sets(docs, rows.where("digest IS NOT NULL"))
     known = distinct.select("set_id", "n_rows", "size")
-    sets = stage(_linkable_sets(texts, known, rule))
+    sets = measure(_linkable_sets(texts, known, rule), weight=F.sum(_weight()))
     linked = measure(_linked_sets(sets, rule, count_links))
 
     members = distinct.join(sized(linked), "set_id", "left").where("n_rows > 1 OR root IS NOT NULL")
@@ -127,23 +132,41 @@ def _distinct_sets(docs: DataFrame, digests: DataFrame) -> tuple[DataFrame, Data
     return numbered.frame, texts.dropDuplicates(["doc"])
 
 
-def _linked_sets(sets: DataFrame, rule: JaccardRule, count_links: bool) -> DataFrame:
+def _linked_sets(sets: Measured, rule: JaccardRule, count_links: bool) -> DataFrame:
     """Each linked `set_id` with the `root` set of its component and, if counted, the rows of others it links with."""
     # The members of a core are known to be connected and need not open it, unless each link must be counted.
-    cores = None if count_links else _cores(sets, rule)
-    grouped = sets.withColumn("group", F.col("family"))
-    if cores:
-        grouped = sets.join(sized(cores), "set_id", "left")
-        grouped = grouped.withColumn("group", F.coalesce(F.shiftleft("root", 1) + 1, "family"))
-    found = stage(_open_groups(grouped, _qualifying_groups(grouped, rule), rule))
-    forest = found.select("set_id", "root").union(cores.frame) if cores else found
-    links = forest.where("set_id != root").selectExpr("stack(2, set_id, root, root, set_id) AS (src, dst)")
-    roots = roots_by_joins(stage(links.distinct())).withColumnRenamed("id", "set_id")
+    cores = None if count_links else _cores(sets.frame, rule)
+    last_work = math.inf
+    while True:
+        grouped = _grouped(sets.frame, cores)
+        visits = _qualifying_groups(grouped, rule)
+        work = visits.figures["work"] or 0
+        if not cores or not COPIES_WORTH_A_TRIAL * sets.figures["weight"] < work < last_work / 2:
+            break
+        tried = _open_groups(grouped, visits.view(visits.frame.where("n_pages > 1")), rule, is_trial=True)
+        cores, last_work = measure(_roots(tried, cores)), work
+    found = stage(_open_groups(grouped, visits, rule))
+    roots = _roots(found, cores)
     if not count_links:
         return roots.withColumn("n_linked", F.lit(None).cast("long"))
     return roots.join(found.groupBy("set_id").agg(F.sum("n_linked").alias("n_linked")), "set_id")
 
 
+def _grouped(sets: DataFrame, cores: Measured | None) -> DataFrame:
+    """Each set with its `group`: an odd number for its core, or else its family."""
+    if not cores:
+        return sets.withColumn("group", F.col("family"))
+    group = F.coalesce(F.shiftleft("root", 1) + 1, "family")
+    return sets.join(sized(cores), "set_id", "left").withColumn("group", group)
+
+
+def _roots(found: DataFrame, cores: Measured | None) -> DataFrame:
+    """Each `set_id` that the tiles or the cores connect with another, and the least such set as `root`."""
+    forest = found.select("set_id", "root").union(cores.frame) if cores else found
+    links = forest.where("set_id != root").selectExpr("stack(2, set_id, root, root, set_id) AS (src, dst)")
+    return roots_by_joins(stage(links.distinct())).withColumnRenamed("id", "set_id")
+
+
 def _linkable_sets(texts: DataFrame, sets: DataFrame, rule: JaccardRule) -> DataFrame:
     """The sets that share `tokens` enough for a link, with what follows from how common those are.
 
@@ -179,7 +202,7 @@ def _weight() -> Column:
 def _cores(sets: DataFrame, rule: JaccardRule) -> Measured | None:
     """Out of the families that overflow a page, take the sets that are linked to a leader, while that helps.
 
-    Returns each such `set_id` with its leader as `root`. They form a group with an odd number.
+    Returns each such `set_id` with its leader as `root`.
     """
     cores, rest = [], sets
     while (leaders := _leaders(rest, rule)) is not None:
@@ -243,15 +266,20 @@ def _qualifying_groups(sets: DataFrame, rule: JaccardRule) -> Measured:
         & rule.links(F.col("bound"), F.col("size"), F.greatest("size", "smallest"))
     )
     candidates = join_lookup(bounds, groups, ["group"], ["set_id"], key_size="n_members")
-    return measure(candidates.where(qualifies).select("set_id", "size", "group", "n_pages"))
+    visits = candidates.where(qualifies).select("set_id", "size", "group", "n_pages")
+    return measure(visits, work=F.sum(_weight().cast("double") * F.col("n_pages")))
 
 
-def _open_groups(sets: DataFrame, visits: Measured, rule: JaccardRule) -> DataFrame:
-    """Compare each page of a group's visitors with each page of its members; see `_links_in_tile`."""
+def _open_groups(sets: DataFrame, visits: Measured, rule: JaccardRule, is_trial: bool = False) -> DataFrame:
+    """Compare each page of a group's visitors with each page of its members; see `_links_in_tile`.
+
+    In a trial, each page meets only the first page of the other side, which takes linear time.
+    """
     n_visit_pages = F.least(F.ceil(F.sum(_weight()) / rule.page_tokens), F.count("*")).alias("n_visit_pages")
+    visiting = F.col("weight") / rule.page_tokens
     opened = measure(
         visits.frame.groupBy("group", "n_pages").agg(n_visit_pages, F.sum(_weight()).alias("weight")),
-        work=F.sum(F.col("weight") * F.col("n_pages") / rule.page_tokens),
+        work=F.sum(visiting + F.col("n_pages") if is_trial else visiting * F.col("n_pages")),
     )
     n_tasks = max(parallelism(sets.sparkSession), int(opened.figures["work"] or 0) // TILES_PER_TASK)
     tile = ["group", "page", "visit_page"]
@@ -261,6 +289,7 @@ def _open_groups(sets: DataFrame, visits: Measured, rule: JaccardRule) -> DataFr
             join_lookup(side.select("group", *SET_COLUMNS), opened, ["group"], ["set_id"])
             .withColumn(own, slice_of(["set_id"], F.col(f"n_{own}s")))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"n_{other}s").cast("int") - 1)))
+            .where("page = 0 OR visit_page = 0" if is_trial else "true")
             # Named anew, so that the cogroup can tell two readings of one table apart.
             .select(*(F.col(name).alias(name) for name in [*tile, *SET_COLUMNS]))
             .repartition(n_tasks, *tile)
@@ -270,18 +299,19 @@ def _open_groups(sets: DataFrame, visits: Measured, rule: JaccardRule) -> DataFr
     visitors, members = paged(visitors, "visit_page", "page"), paged(sets, "page", "visit_page")
     tiles = visitors.groupBy(*tile).cogroup(members.groupBy(*tile))
     schema = "set_id long, root long, n_linked long"
-    return tiles.applyInArrow(lambda some, others: _links_in_tile(some, others, rule), schema)
+    return tiles.applyInArrow(lambda some, others: _links_in_tile(some, others, rule, is_trial), schema)
 
 
-def _links_in_tile(visitors: pa.Table, members: pa.Table, rule: JaccardRule) -> pa.Table:
+def _links_in_tile(visitors: pa.Table, members: pa.Table, rule: JaccardRule, is_trial: bool) -> pa.Table:
     """One row per linked set, not per pair: the least set it is connected to here, and how many rows it links with."""
     set_id, n_rows, size = (np.concatenate([visitors[name], members[name]]) for name in ("set_id", "n_rows", "size"))
     n = visitors.num_rows
     one, other = np.nonzero(rule.links(_overlaps(visitors["tokens"], members["tokens"]), size[:n, None], size[n:]))
     other += n
-    # A link counts where its smaller set is the visitor, so that it counts once.
+    # A link counts where its smaller set is the visitor, so that it counts once. A trial takes any link.
     is_smaller = (size[one] < size[other]) | (size[one] == size[other]) & (set_id[one] < set_id[other])
-    one, other = one[is_smaller], other[is_smaller]
+    counts = set_id[one] != set_id[other] if is_trial else is_smaller
+    one, other = one[counts], other[counts]
     src, dst = np.concatenate([one, other]), np.concatenate([other, one])
     ids, node = np.unique(set_id, return_inverse=True)
     root = ids[roots_in_task(len(ids), node[src], node[dst])[node]]

@@ -81,6 +81,30 @@ def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, rng, monkeyp
     assert n_visits == [0]
 
 
+def test_a_crowd_that_no_single_leader_covers_is_connected_by_a_trial(spark, rng, monkeypatch):
+    openings, open_groups = [], jaccard_join._open_groups
+
+    def counting(sets, visits, rule, is_trial=False):
+        openings.append((is_trial, visits.n_rows > 0))
+        return open_groups(sets, visits, rule, is_trial)
+
+    monkeypatch.setattr(jaccard_join, "_open_groups", counting)
+    # Each edition has three more words replaced, so it links only with the one before and the one after.
+    edition, texts = words(rng, 200), []
+    for first in range(10, 190, 30):
+        edition[first : first + 30 : 10] = words(rng, 3)
+        texts += [" ".join([*edition, f"copy{first}-{copy}"]) for copy in range(200)]
+    found = near_duplicates(table(spark, enumerate(texts)), JaccardRule(page_tokens=20_000))
+    assert set(rows_of(found, "component_id")) == {(0,)}
+    assert openings == [(True, True), (False, False)]
+
+
+def test_trials_lose_no_link(spark, rows, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "COPIES_WORTH_A_TRIAL", 0)
+    rule = JaccardRule(4, 0.85, page_tokens=1500)
+    assert rows_of(near_duplicates(table(spark, rows), rule)) == in_order(row[:3] for row in brute_force(rows, rule))
+
+
 def test_dropping_keeps_one_whole_row_of_each_component(spark, rows):
     docs = table(spark, rows)
     kept = drop_near_duplicates(docs)
