@@ -36,6 +36,8 @@ PEER_GROUP_PAGES = 32
 MAX_OUTLINE_NODES = 400
 # The share of a host's pairs that must agree, and the share of the varying text that its slot must hold.
 AGREEMENT, SLOT_SHARE = 0.8, 0.8
+# A few articles may share a passage by chance, so only this many pairs can show that part of one is template.
+PAIRS_TO_CUT_AN_ARTICLE = 8
 
 
 @staged_result
@@ -77,9 +79,10 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     null, is read by its own markup alone. A null or empty html gives an empty text. Ids are only carried
     along, repeated rows get equal results, and other columns are ignored.
     """
-    wrappers = (induce_wrappers(pages) if wrappers is None else wrappers).select("host", "slot", "template")
+    wrapper = ["slot", "template", "n_pairs"]
+    wrappers = (induce_wrappers(pages) if wrappers is None else wrappers).select("host", *wrapper)
     hosted = pages.select("page_id", "url", url_host(F.col("url")).alias("host"), or_empty("html").alias("html"))
-    text = F.udf(main_text, "string", useArrow=True)("html", "slot", "template").alias("text")
+    text = F.udf(main_text, "string", useArrow=True)("html", *wrapper).alias("text")
     texts = join_lookup(hosted, wrappers, ["host"], ["page_id", "url"], "left").select("page_id", "url", text)
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
@@ -118,7 +121,9 @@ def simple_tree_matching(one: Outline, other: Outline) -> list[tuple[Outline, Ou
     return [(one, other), *above[-1]]
 
 
-def main_text(page: str, slot: str | None = None, template: Collection[str] | None = None) -> str:
+def main_text(
+    page: str, slot: str | None = None, template: Collection[str] | None = None, n_pairs: int | None = None
+) -> str:
     """Apply a wrapper to a page: the blocks in its content slot, and the headline, less the template."""
     blocks, template = text_blocks(page), set(template or ())
     constant = {block for block in blocks if _fingerprint(block) in template} if template else set()
@@ -129,7 +134,8 @@ def main_text(page: str, slot: str | None = None, template: Collection[str] | No
     varying_paths = {block.node.path for block in inside if block not in constant}
     all_is_content = is_article or fitted == slot and not varying_paths
     amid = {block for block in inside if block in constant and (all_is_content or block.node.path in varying_paths)}
-    if 2 * _length(amid) > _length(inside):
+    is_proven = not is_article or (n_pairs or 0) >= PAIRS_TO_CUT_AN_ARTICLE
+    if not is_proven or 2 * _length(amid) > _length(inside):
         constant -= amid
     if not is_article:
         inside = [b for b in blocks if b.node.tag == "h1" or b.node.path.startswith(fitted) and not b.is_link]

@@ -49,6 +49,14 @@ def test_copies_of_a_story_are_not_taken_for_a_template(spark, rng, tag):
     assert texts_of(spark, site("a", pages[:3]) + site("b", pages[3:])) == ["\n\n".join(story) for story in stories]
 
 
+def test_a_passage_that_two_articles_share_stays_and_one_that_a_large_site_always_adds_goes(spark, rng):
+    shared = prose(rng, 2)
+    stories = [[prose(rng, 4), shared, prose(rng, 4)] for _ in range(22)]
+    pages = [f"<article><p>{'<p>'.join(story)}</article>" for story in stories]
+    found = texts_of(spark, site("small.example", pages[:2]) + site("large.example", pages[2:]))
+    assert found == ["\n\n".join(story) for story in stories[:2]] + ["\n\n".join(story[::2]) for story in stories[2:]]
+
+
 def test_wrappers_apply_to_later_pages(spark, rng):
     earlier = [(i, "http://a/", unmarked_page(rng, f"Old {i}", [prose(rng, 9)])) for i in range(4)]
     later = table(spark, [(9, "http://A/new", unmarked_page(rng, "New", ["Just one short line."]))], PAGES)
