@@ -1,15 +1,19 @@
-"""Removing repeated passages by sliding spans of sentences.
+"""Removing repeated passages by sliding spans of sentences and runs of words.
 
 Every sentence starts and ends a span of a few consecutive sentences. Spans are hashed and joined across
 the whole corpus; the first occurrence of each stays, and every sentence that a later occurrence
 covers is cut out. Only hashes and offsets are shuffled to find the repeats.
+
+A passage may also start or end inside a sentence, so every long run of words that stood earlier is cut
+as well. There are as many runs as words, so they are first compared by whole stretches, and one by one
+only where stretches share an anchor but differ, which is at the edges of the repeated passages.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 
@@ -22,6 +26,7 @@ from pyspark.sql import types as T
 
 from peermatch.llm.arrays import map_slices, text_batches, use_small_transfers
 from peermatch.llm.documents import document_key, or_empty, with_facts
+from peermatch.llm.word_runs import runs, stretches
 from peermatch.operators.joins import join_salted
 from peermatch.storage.scratch import measure, stage, staged_result
 
@@ -40,14 +45,17 @@ class SpanRule:
     The floor keeps runs of curt sentences, which recur by chance, from counting as copies. The other
     bound catches a copied passage that is long but has few sentences. Text that runs on for more than
     `long_words` without a sentence end is cut into parts that count as sentences.
+
+    Whatever the sentences are, a repeat of `passage_words` or more is cut from its first word to its last.
     """
 
     n_sentences: int = 3
     min_words: int = 20
     long_words: int = 40
+    passage_words: int = 51
 
     def __post_init__(self) -> None:
-        if min(self.n_sentences, self.min_words, self.long_words) < 1:
+        if min(self.n_sentences, self.min_words, self.long_words, self.passage_words) < 1:
             raise ValueError("a span needs at least one sentence and one word")
 
     def spans(self, text: str) -> Iterator[tuple[str, int, int]]:
@@ -79,29 +87,27 @@ class SpanRule:
 
 @staged_result
 def repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
-    """Each `doc` that repeats earlier spans, with the disjoint `ranges` of code points that they cover, in order.
+    """Each `doc` that repeats earlier spans or runs, with the disjoint `ranges` of code points they cover, in order.
 
     Earlier means a smaller id, null first, or an earlier place in the same text. Spans are equal if
     their words are, which is judged by a 96-bit hash.
     """
+
+    def edge_runs(text: str, ranges: list[dict[str, int]]) -> Iterator[tuple[str, int, int]]:
+        for edge in ranges:
+            yield from runs(text, rule.passage_words, edge["start"], edge["stop"])
+
     use_small_transfers(docs.sparkSession)
     texts = docs.select(document_key(), or_empty("text").alias("text"))
-    schema = T.StructType([texts.schema["doc"], *T.StructType.fromDDL(SPAN_FIELDS)])
-    spans = stage(texts.mapInArrow(lambda batches: (_hashed(batch, rule) for batch in text_batches(batches)), schema))
-    place = F.struct("doc", "start")
-    firsts = spans.groupBy("hash", "check").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    # The repeated spans grow with the corpus, so they are never broadcast.
-    joined = join_salted(spans, stage(firsts), ["hash", "check"], ["doc", "start"], key_size="n")
-    ordered = F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans")
-    # Later spans never end earlier, so a range ends wherever the next span leaves a gap.
-    starts = "filter(spans, (span, i) -> nvl(span.start > get(spans, i - 1).stop, true)).start"
-    stops = "filter(spans, (span, i) -> nvl(span.stop < get(spans, i + 1).start, true)).stop"
-    ranges = f"CAST(arrays_zip({starts}, {stops}) AS array<struct<start: int, stop: int>>) AS ranges"
-    return joined.where(place != F.col("first")).groupBy("doc").agg(ordered).selectExpr("doc", ranges)
+    by_sentences = _repeats(texts, rule.spans)
+    judged = _repeats_and_edges(_shared_stretches(texts, rule.passage_words))
+    edges = with_facts(docs, measure(_merged(judged.where("NOT is_repeat"))), "inner")
+    by_runs = _repeats(edges.select("doc", "row.text", "ranges"), edge_runs)
+    return _merged(by_sentences.union(by_runs).union(judged.where("is_repeat").drop("is_repeat")))
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
-    """Every row's `doc_id`, its `text` without the sentences of `repeated_spans`, and `n_removed_chars`.
+    """Every row's `doc_id`, its `text` without the ranges of `repeated_spans`, and `n_removed_chars`.
 
     What is left keeps its spelling and spacing, and may be empty. Null, empty and short texts pass
     unchanged. Repeated rows are one document and get the same result. Other columns are ignored.
@@ -125,17 +131,67 @@ def drop_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule(), length_col
     return rows.select(row.alias("row")).select("row.*")
 
 
-def _hashed(batch: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
-    digests, places = bytearray(), []
-    for row, text in enumerate(batch["text"].to_pylist()):
-        for words, start, stop in rule.spans(text):
-            digests += xxhash.xxh3_128_digest(words.encode())
-            places += row, start, stop
-    rows, starts, stops = np.array(places, np.int32).reshape(-1, 3).T
-    hashes, checks = np.frombuffer(digests, np.int64)[::2], np.frombuffer(digests, np.int32)[2::4]
-    return pa.record_batch(
-        {"doc": batch["doc"].take(rows), "hash": hashes, "check": checks, "start": starts, "stop": stops}
-    )
+@staged_result
+def _repeats(texts: DataFrame, spans_of: Callable[..., Iterator[tuple]]) -> DataFrame:
+    """The place of every span that stood earlier."""
+    return _judged(stage(_hashed(texts, spans_of)), "inner").where("is_repeat").select("doc", "start", "stop")
+
+
+@staged_result
+def _shared_stretches(texts: DataFrame, width: int) -> DataFrame:
+    """The stretches whose anchor recurs, and whether the text around that anchor `varies`."""
+    spans = stage(_hashed(texts, lambda text: stretches(text, width), f"{SPAN_FIELDS}, anchor long"))
+    varies = (F.min("hash") != F.max("hash")) | (F.min("check") != F.max("check"))
+    shared = spans.groupBy("anchor").agg(varies.alias("varies"), F.count("*").alias("n")).where("n > 1")
+    return join_salted(spans, stage(shared), ["anchor"], ["doc", "start"], key_size="n").drop("n")
+
+
+@staged_result
+def _repeats_and_edges(shared: DataFrame) -> DataFrame:
+    """The place of every stretch that `is_repeat` as a whole, or else may have some of its runs in common.
+
+    The first occurrence of a run is never in a repeated stretch, so those need no closer look.
+    """
+    return _judged(shared, "left").where("is_repeat OR varies").select("doc", "start", "stop", "is_repeat")
+
+
+def _judged(spans: DataFrame, how: str) -> DataFrame:
+    """Staged spans with whether each `is_repeat`. An inner join leaves out those that occur once."""
+    place = F.struct("doc", "start")
+    firsts = spans.groupBy("hash", "check").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    # The repeated spans grow with the corpus, so they are never broadcast.
+    joined = join_salted(spans, stage(firsts), ["hash", "check"], ["doc", "start"], how, key_size="n")
+    return joined.withColumn("is_repeat", F.coalesce(place != F.col("first"), F.lit(False)))
+
+
+def _merged(spans: DataFrame) -> DataFrame:
+    """Each `doc` with the disjoint `ranges` that its spans cover, in order."""
+    grouped = spans.groupBy("doc").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+    ordered = grouped.selectExpr("doc", "sort_array(spans.start) AS starts", "sort_array(spans.stop) AS stops")
+    # Spans may lie inside each other. A gap is wherever as many of them have ended as have begun.
+    starts = "filter(starts, (start, i) -> nvl(start > get(stops, i - 1), true))"
+    stops = "filter(stops, (stop, i) -> nvl(stop < get(starts, i + 1), true))"
+    ranges = f"CAST(arrays_zip({starts}, {stops}) AS array<struct<start: int, stop: int>>) AS ranges"
+    return ordered.selectExpr("doc", ranges)
+
+
+def _hashed(texts: DataFrame, spans_of: Callable[..., Iterator[tuple]], fields: str = SPAN_FIELDS) -> DataFrame:
+    """A row for each span that `spans_of` finds in the columns after `doc`, with hashes in place of its words."""
+    schema = T.StructType([texts.schema["doc"], *T.StructType.fromDDL(fields)])
+    numbered = {field.name: np.int64 if field.dataType == T.LongType() else np.int32 for field in schema.fields[3:]}
+
+    def hashed(batch: pa.RecordBatch) -> pa.RecordBatch:
+        digests, places = bytearray(), []
+        for row, values in enumerate(zip(*(column.to_pylist() for column in batch.columns[1:]))):
+            for words, *numbers in spans_of(*values):
+                digests += xxhash.xxh3_128_digest(words.encode())
+                places += row, *numbers
+        rows, *columns = np.array(places, np.int64).reshape(-1, 1 + len(numbered)).T
+        hashes, checks = np.frombuffer(digests, np.int64)[::2], np.frombuffer(digests, np.int32)[2::4]
+        named = {name: column.astype(kind) for (name, kind), column in zip(numbered.items(), columns)}
+        return pa.record_batch({"doc": batch["doc"].take(rows), "hash": hashes, "check": checks, **named})
+
+    return texts.mapInArrow(lambda batches: map(hashed, text_batches(batches)), schema)
 
 
 def _with_remainder(docs: DataFrame, rule: SpanRule) -> DataFrame:

@@ -1,8 +1,10 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from peermatch.llm.queries import texts_without_repeats
-from peermatch.llm.sentence_dedup import SpanRule, drop_repeated_spans, remove_repeated_spans
+from peermatch.llm.sentence_dedup import SpanRule, drop_repeated_spans, remove_repeated_spans, repeated_spans
 from tests.llm.corpus import CLASHING, ODD_TEXTS, in_order, prose, rows_of, sample_rows, table, words
 from tests.support import sample_data
 
@@ -42,8 +44,60 @@ def test_a_passage_goes_with_its_curt_last_sentences_and_is_found_without_punctu
     texts = [f"{passage} {a} {run_on} {b}", f"{passage} {prose(rng, 3)}", f"{c} {run_on} {d}"]
     _, (_, after_passage, _), (_, around, n_removed) = rows_of(remove_repeated_spans(table(spark, enumerate(texts))))
     assert f"{passage} {after_passage}" == texts[1]
-    # What lies before the first cut and after the last is part of the neighbouring text, and stays.
-    assert around.startswith(c) and around.endswith(d) and n_removed > len(run_on) / 2
+    assert around == f"{c} {d}" and n_removed == len(run_on) + 1
+
+
+def test_a_passage_that_starts_and_ends_inside_sentences_goes_whole(spark, rng):
+    cases = []
+    for lengths in [(14, 30, 7, 14), (14, 16, 17, 14), (16, 9, 3, 6, 17), (25, 26), (25, 25)]:
+        passage = ". ".join(" ".join(words(rng, n)) for n in lengths)
+        a, b, c, d = (" ".join(words(rng, 5)) for _ in range(4))
+        copy = f"😀 {c} {passage.replace(' ', '  ')} {d}."
+        cases += [(f"{a} {passage} {b}.",) * 2, (copy, f"😀 {c} {d}." if sum(lengths) > 50 else copy)]
+    found = remove_repeated_spans(table(spark, enumerate(text for text, _ in cases)))
+    assert dict(rows_of(found, "doc_id", "text")) == dict(enumerate(left for _, left in cases))
+
+
+def walked_ranges(docs):
+    """What a walk through every span and every run of 51 words finds repeated."""
+    seen_spans, seen_runs, found = set(), set(), {}
+    for doc_id, text in sorted(docs):
+        split, bounds = text.split(), [*(word.start() for word in re.finditer(r"\S+", text)), len(text)]
+        runs = ((hash(tuple(split[i : i + 51])), bounds[i], bounds[i + 51]) for i in range(len(split) - 50))
+        repeats = []
+        for seen, spans in (seen_spans, SpanRule().spans(text)), (seen_runs, runs):
+            for span, start, stop in spans:
+                if span in seen:
+                    repeats.append((start, stop))
+                seen.add(span)
+        for start, stop in sorted(repeats):
+            ranges = found.setdefault(doc_id, [])
+            if ranges and start <= ranges[-1][1]:
+                ranges[-1] = ranges[-1][0], max(ranges[-1][1], stop)
+            else:
+                ranges.append((start, stop))
+    return found
+
+
+def found_ranges(spark, docs):
+    return {row.doc.doc_id: list(map(tuple, row.ranges)) for row in repeated_spans(table(spark, docs)).collect()}
+
+
+def test_overlapping_and_periodic_copies_equal_a_walk_through_all_runs(spark, rng, any_limits):
+    stock = prose(rng, 12, 33).split()
+    starts = (rng.sample(range(len(stock)), 2) for _ in range(40))
+    texts = [" ".join(word for start in pair for word in stock[start : start + rng.randint(45, 90)]) for pair in starts]
+    docs = list(enumerate([*texts, *texts[:3], "la " * 51, "la " * 52, "do re " * 40, "re do " * 26]))
+    assert found_ranges(spark, docs) == walked_ranges(docs)
+
+
+def test_the_sample_loses_the_passages_that_hold_few_whole_sentences(spark):
+    texts = {row["doc_id"]: row["text"] for row in sample_rows("documents", "sf0.1")}
+    docs = [(doc_id, texts[doc_id]) for doc_id in (2943, 6118, 277, 3091, 290, 7658)]
+    found = found_ranges(spark, docs)
+    assert found == walked_ranges(docs)
+    for doc_id, n_words in (6118, 65), (3091, 61), (7658, 51):
+        assert n_words in [len(texts[doc_id][start:stop].split()) for start, stop in found[doc_id]]
 
 
 def test_odd_rows(spark, rng):
