@@ -15,6 +15,8 @@ BLOCK_TAGS = frozenset(
 )
 # Elements without content, and the frame of a page, which is no part of its layout.
 IGNORED_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr html head body".split())
+# Elements that may stand inside a word.
+IN_WORD_TAGS = frozenset("b em i mark s small strong u wbr".split())
 # The open elements that a start tag closes, innermost first. Any block also closes a paragraph.
 CLOSED_BY = {
     "li": ("li",),
@@ -45,6 +47,7 @@ _MARKUP = re.compile(
            | [!?/][^>]*(?:>|\Z) )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
+_OUTER_TAGS = re.compile(r"\A<[^>]*>?|</\w+\s*>\Z")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _OVERLONG_REFERENCE = re.compile(r"&#(\d{9,})")
 
@@ -88,6 +91,17 @@ def text_blocks(page: str) -> list[Block]:
     return [block for block in builder.blocks if block.node not in furniture]
 
 
+def whole_text(page: str) -> str:
+    """All the text of a page, its title and furniture included, without markup, comments, scripts and styles."""
+
+    def shown(markup: re.Match[str]) -> str:
+        if (markup[1] or "").lower() in ("title", "textarea"):
+            return _OUTER_TAGS.sub(" ", markup[0])
+        return "" if (markup[3] or "").lower() in IN_WORD_TAGS else " "
+
+    return _unescape(_MARKUP.sub(shown, page))
+
+
 class _TreeBuilder:
     def __init__(self) -> None:
         self.blocks: list[Block] = []

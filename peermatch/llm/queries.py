@@ -13,7 +13,7 @@ from peermatch.llm.packing import cut_pieces, pack
 from peermatch.llm.sentence_dedup import remove_repeated_spans
 from peermatch.llm.threshold_search import quantized, top_inner_products
 from peermatch.llm.toxicity import fit_toxicity
-from peermatch.llm.url_filter import UrlRule, count_words, judge_urls
+from peermatch.llm.url_filter import UrlRule, count_page_words, judge_urls
 from peermatch.llm.warc import read_archives, resolve_revisits, write_archives
 from peermatch.llm.word_cache import tokenizer_file
 from peermatch.session import spread
@@ -67,10 +67,9 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page's address is allowed. Names are split into the words that the pages' titles use."""
+    """Whether each page's address is allowed. Names are split into the words that the pages' texts use."""
     pages = read_table(spark, data_dir, "pages")
-    title = F.regexp_extract("html", r"(?i)<title\b[^<>]*>([^<]*)", 1)
-    return judge_urls(pages, count_words(pages, title), URL_RULES)
+    return judge_urls(pages, count_page_words(pages), URL_RULES)
 
 
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

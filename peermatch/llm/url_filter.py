@@ -13,9 +13,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from peermatch.llm.arrays import map_slices, use_small_transfers
+from peermatch.llm.dom import whole_text
 from peermatch.operators.columns import computed_once
 from peermatch.operators.joins import join_lookup
 from peermatch.storage.scratch import Measured, measure, stage, staged_result
@@ -69,6 +72,17 @@ def count_words(rows: DataFrame, text: Column) -> DataFrame:
     return rows.select(F.explode(_letter_runs(text)).alias("word")).groupBy("word").count()
 
 
+def count_page_words(pages: DataFrame) -> DataFrame:
+    """The unigram model of the whole text of every page's `html`. Null pages have no words."""
+
+    @F.arrow_udf("string")
+    def text(htmls: pa.Array) -> pa.Array:
+        return map_slices(lambda some: pa.array(map(whole_text, some.fill_null("").to_pylist()), pa.string()), htmls)
+
+    use_small_transfers(pages.sparkSession)
+    return count_words(pages, text(F.col("html").cast("string")))
+
+
 @staged_result
 def judge_urls(
     pages: DataFrame,

@@ -7,7 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from peermatch.llm.queries import URL_RULES, url_verdicts
-from peermatch.llm.url_filter import UNKNOWN_LETTER_COST, count_words, judge_urls, segment_names, viterbi
+from peermatch.llm.url_filter import (
+    UNKNOWN_LETTER_COST,
+    count_page_words,
+    count_words,
+    judge_urls,
+    segment_names,
+    viterbi,
+)
 from tests.llm.corpus import in_order, rows_of, table
 from tests.support import sample_data
 
@@ -44,6 +51,21 @@ def test_names_are_split_by_the_corpus_counts(spark, word_counts):
     assert rows_of(found) == in_order(("".join(parts), parts) for parts in expected)
 
 
+def test_names_are_split_into_words_that_only_the_bodies_of_pages_use(spark, tmp_path):
+    # The page is made up for this test.
+    page = 1, "http://gardenlibrary.net/museumtravel", "<title>Home</title><p>garden library</p><p>museum travel</p>"
+    table(spark, [page], f"{PAGES}, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    assert url_verdicts(spark, str(tmp_path)).first().words == ["garden", "library", "net", "museum", "travel"]
+
+
+def test_all_the_text_of_a_page_is_counted_and_none_of_its_markup(spark):
+    # The pages, two of them cut off on purpose, are made up for this test.
+    page = """<TITLE>Garden</TITLE><style>p{margin:0}</style><script>t="</p>";track()</script><!-- note -->
+        <nav><a title="a > b">Home</a><a>Shop</a></nav><p><b>G</b>arden<br>caf&eacute;<footer>&copy; Shop</footer>"""
+    pages = table(spark, [(page,), (None,), ("",), ("<title>Home",), ("<script>var",)], "html string")
+    assert dict(rows_of(count_page_words(pages))) == {"garden": 2, "home": 2, "shop": 2, "café": 1}
+
+
 def test_rules_and_odd_rows(spark, word_counts, any_limits):
     long = "garden" * 2000
     cases = [
