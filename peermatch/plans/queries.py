@@ -266,7 +266,8 @@ def apply_score_changes(spark: SparkSession, data_dir: str, out_dir: str | None
     store = ScoreStore(spark, f"{out_dir}/scores").load(read_wide(spark, data_dir), FIRST_LOAD)
     store.apply(read_table(spark, data_dir, "score_changes"), f"{out_dir}/rejects")
     merged, columns = store.read(), ["row_key", *FIXED_COLUMNS, "dimensions", "score_texts"]
-    earlier_keys = read_table(spark, data_dir, SCORES).selectExpr("row_key", "true AS existed")
+    # Spark takes one column of hundreds for a tiny share of the files, and would broadcast every key.
+    earlier_keys = read_table(spark, data_dir, SCORES).selectExpr("row_key", "true AS existed").hint("merge")
     changed = merged.where("change_id IS NOT NULL").join(earlier_keys, "row_key", "left")
     kept = merged.where("change_id IS NULL").selectExpr(*columns, "'kept' AS origin")
     return kept.unionByName(changed.selectExpr(*columns, "if(existed, 'replaced', 'added') AS origin"))
