@@ -67,7 +67,8 @@ def mixed_layouts(attempts: DataFrame) -> DataFrame:
         .where("n_layouts > 1")
     )
     uses = layouts.select(*TEST, F.explode("dimensions").alias("name")).groupBy(*TEST, "name").count()
-    unshared = uses.join(mixed, TEST).where(F.col("count") < F.col("n_layouts"))
+    # Lists of names compress so well that Spark, going by file size, would broadcast every test's dimensions.
+    unshared = uses.join(mixed.hint("merge"), TEST).where(F.col("count") < F.col("n_layouts"))
     return unshared.groupBy(*mixed.columns).agg(F.sort_array(F.collect_list("name")).alias("unshared_dimensions"))
 
 

@@ -12,3 +12,10 @@ def test_the_score_tables_keys_are_not_broadcast_to_tell_replaced_rows_from_adde
     merged = case.run("apply_score_changes")
     assert_same_rows(merged, case.expected("apply_score_changes"))
     assert set(re.findall(r"(\w+Join) .*LeftOuter", plan_of(merged))) == {"SortMergeJoin"}
+
+
+@on(ODD)
+def test_the_dimensions_of_all_tests_are_not_broadcast_to_find_the_unshared_ones(case):
+    mixed = case.run("misaligned_groups")
+    assert_same_rows(mixed, case.expected("misaligned_groups"))
+    assert "Broadcast" not in plan_of(mixed)
