@@ -12,6 +12,8 @@ from peermatch.operators.tiles import MEMBER, VISITOR
 # Below this many partners per attempt, measuring them is cheaper than building bitmaps.
 FEW_PARTNERS = 48
 INDEXED_POSITIONS = 48
+# The residents of a larger tile are indexed so many at a time, which bounds the width of a bitmap.
+INDEXED_RESIDENTS = 5120
 # Scores measured in one go; small enough to stay in the processor's cache.
 SCORES_PER_STEP = 1 << 17
 PAIRS_PER_BATCH = 1 << 18
@@ -43,8 +45,11 @@ def candidates(
     for start, size, residents in zip(starts[is_busy], sizes[is_busy], n_residents[is_busy]):
         tile = slice(start, start + size)
         scores = vectors.matrix(tile, min(vectors.lengths[tile].max(), INDEXED_POSITIONS))
-        for seeker, resident in _set_bits(*_screen(scores, residents, n_partners[tile], reach_of(cap), tolerated)):
-            yield seeker + start, resident + start
+        for first in range(0, residents, INDEXED_RESIDENTS):
+            n_indexed = min(INDEXED_RESIDENTS, residents - first)
+            n_among = (n_partners[tile][first:] - first).clip(0, n_indexed)
+            for seeker, resident in _set_bits(*_screen(scores[first:], n_indexed, n_among, reach_of(cap), tolerated)):
+                yield seeker + start + first, resident + start + first
 
 
 def _screen(

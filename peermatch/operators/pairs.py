@@ -46,6 +46,8 @@ N_PROBES, PROBE_SHARE = 2000, 0.02
 MIN_MATCHED_PROBES = 200
 # What an attempt takes up in a shuffle besides its scores.
 ATTEMPT_BYTES = 128
+# The tiles of a very crowded cell may be so many times as large as usual.
+TILE_GROWTH = 8
 
 # Yields, for some tiles' rows and the edges between the tiles, row numbers a and b of close pairs with their figures.
 ClosePairs = Callable[[pa.Table, np.ndarray], Iterator[tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]]]
@@ -53,11 +55,16 @@ ClosePairs = Callable[[pa.Table, np.ndarray], Iterator[tuple[np.ndarray, np.ndar
 
 @dataclass(frozen=True)
 class Summary:
-    """What leaves a tile instead of its pairs: the columns of `schema`, from rows with `n_copies` and `carry`."""
+    """What leaves a tile instead of its pairs: the columns of `schema`, from rows with `n_copies` and `carry`.
+
+    For `whole_people`, `carry` includes `has_retakes` and `is_scattered`. All attempts of two people then meet in
+    one tile, unless one of them is scattered: by the caller's choice, or because a grid may part their retakes.
+    """
 
     function: Callable[[ClosePairs, pa.Table, np.ndarray], Iterator[dict]]
     schema: str
     carry: Sequence[str] = ()
+    whole_people: bool = False
 
 
 def close_pairs(
@@ -189,8 +196,13 @@ class _Join:
 
     def compare_cells(self, attempts: DataFrame, *lane: str) -> DataFrame:
         """The pairs that meet in a cell of the grid of their `axes`."""
+        spread_by, growth = "row_key", 1
+        if self.summary and self.summary.whole_people:
+            attempts = attempts.withColumn("is_scattered", F.expr("is_scattered OR has_retakes AND size(axes) > 0"))
+            attempts = attempts.withColumn("bundle", F.expr("if(is_scattered, row_key, user_id)"))
+            spread_by, growth = "bundle", TILE_GROWTH
         visits = grid.in_cells(attempts, self.rules.max_diff)
-        return self.compare(tile(visits, [*TEST, *lane, "cell"], ["row_key"], owner="user_id"))
+        return self.compare(tile(visits, [*TEST, *lane, "cell"], [spread_by], "user_id", growth))
 
     def compare(self, tiles: Tiles) -> DataFrame:
         """The pairs that meet in a tile, or their summary."""

@@ -1,7 +1,7 @@
 """Counting, ranking and connecting matches inside the tiles of the similarity join, so that no pairs leave them.
 
 People with equal sheets are compared once per tile, as one class. A tile's output is linear in its rows,
-except for the matches of people with retakes: those can meet in several tiles, so counts need their ids.
+except for the matches of people whose retakes can meet in several tiles: counts need their ids.
 """
 
 from __future__ import annotations
@@ -22,14 +22,20 @@ from peermatch.operators.joins import join_lookup
 from peermatch.operators.pairs import ClosePairs, Summary, summarise_close_pairs
 from peermatch.operators.tiles import MEMBER
 from peermatch.rules import Rules
+from peermatch.session import TILE_ROWS
 
 TEST_SCHEMA = "tenant_id string, test_id string"
 # Whole-number bands of similarity, from 0 through 100.
 N_BANDS = 101
+# A person's attempts stay together if they fill no more than this share of a tile's side.
+WHOLE_PERSON_SHARE = 1 / 8
 
 
 def match_tallies(qualified: DataFrame, rules: Rules) -> DataFrame:
-    """Per tile, each matched attempt's `n_matches` and best `similarity`. Those with retakes come singly, by `partner`.
+    """Per tile, each matched attempt's `n_matches` and best `similarity`.
+
+    A similar person counts towards just one of a person's attempts. Where retakes are scattered over tiles,
+    by a grid or because they are very many, matches come singly instead, by `partner`.
 
     A row stands for `n_copies` equal attempts under one `row_key`. The links from each person to the one
     they are `connected_to` join the same people as all the matches do.
@@ -39,18 +45,26 @@ def match_tallies(qualified: DataFrame, rules: Rules) -> DataFrame:
     def tally(close_pairs: ClosePairs, rows: pa.Table, edges: np.ndarray) -> Iterator[dict]:
         sheets = _Sheets(rows, edges)
         n_matches, best, root = np.zeros(sheets.n, np.int64), np.zeros(sheets.n), np.arange(sheets.n)
-        for one, other, similar in sheets.directed_matches(close_pairs, rules):
-            named = sheets.has_retakes[one] | sheets.has_retakes[other]
-            pair, person, partner = sheets.row_pairs(one[named], other[named])
-            people = dict.fromkeys(["partner", "connected_to"], rows["user_id"].take(partner))
-            figures = {"n_matches": np.ones(len(pair), np.int64), "similarity": similar[named][pair]}
-            yield _taken(rows, person, attempt) | people | figures
-            one, other = one[~named], other[~named]
-            np.add.at(n_matches, one, sheets.size[other] - (one == other))
-            np.maximum.at(best, one, similar[~named])
-            apart = root[one] != root[other]
-            root = roots_in_task(sheets.n, root[one[apart]], root[other[apart]])[root]
-        person = np.flatnonzero(n_matches[sheets.of_row])
+        meetings = _Meetings(sheets)
+        is_scattered = rows["is_scattered"].to_numpy()[sheets.first_row]
+        for a, b, _, similar in sheets.close_classes(close_pairs, rules):
+            is_match, named = similar > rules.min_similarity, is_scattered[a] | is_scattered[b]
+            listed = np.flatnonzero(is_match & named)
+            pair, *ends = sheets.row_pairs(a[listed], b[listed])
+            figures = {"n_matches": np.ones(len(pair), np.int64), "similarity": similar[listed][pair]}
+            for person, partner in (ends, ends[::-1]):
+                people = dict.fromkeys(["partner", "connected_to"], rows["user_id"].take(partner))
+                yield _taken(rows, person, attempt) | people | figures
+            a, b, similar = (column[is_match & ~named] for column in (a, b, similar))
+            is_first = meetings.record(a, b)
+            np.add.at(n_matches, a, is_first * (sheets.size[b] - (a == b)))
+            np.add.at(n_matches, b, (is_first & (a != b)) * sheets.size[a])
+            np.maximum.at(best, a, similar)
+            np.maximum.at(best, b, similar)
+            apart = np.flatnonzero(root[a] != root[b])
+            one, other = root[a[apart]], root[b[apart]]
+            root = roots_in_task(sheets.n, np.append(one, other), np.append(other, one))[root]
+        person = np.flatnonzero(best[sheets.of_row])
         sheet = sheets.of_row[person]
         yield _taken(rows, person, attempt) | {
             "partner": pa.nulls(len(person), pa.string()),
@@ -61,7 +75,8 @@ def match_tallies(qualified: DataFrame, rules: Rules) -> DataFrame:
 
     schema = f"""{TEST_SCHEMA}, user_id string, row_key string, n_copies bigint,
         partner string, connected_to string, n_matches bigint, similarity double"""
-    return summarise_close_pairs(_with_retakes(qualified), Summary(tally, schema, ["has_retakes", "row_key"]), rules)
+    summary = Summary(tally, schema, ["has_retakes", "is_scattered", "row_key"], whole_people=True)
+    return summarise_close_pairs(_with_retakes(qualified), summary, rules)
 
 
 def by_partner(tallies: DataFrame) -> DataFrame:
@@ -205,10 +220,39 @@ class _Sheets:
         return pair[entry], row_a[entry], row_b
 
 
+class _Meetings:
+    """Who has met whom in some tiles: for each person with retakes, one bit per class of their tile."""
+
+    def __init__(self, sheets: _Sheets) -> None:
+        person = sheets.tile * len(sheets.users) + sheets.users[sheets.first_row]
+        _, first_class, of_class = np.unique(person, return_index=True, return_inverse=True)
+        self._person, self._has_retakes = first_class[of_class], sheets.has_retakes
+        start, end = (np.searchsorted(sheets.tile, sheets.tile, side) for side in ("left", "right"))
+        n_bits = np.where(self._has_retakes & (self._person == np.arange(sheets.n)), end - start, 0)
+        self._offset = np.cumsum(n_bits) - n_bits - start
+        self._bits = np.zeros(n_bits.sum() // 8 + 1, np.uint8)
+
+    def record(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Note that pairs of classes meet, and say of each pair whether its people do so for the first time."""
+        is_first = ~(self._has_retakes[a] | self._has_retakes[b])
+        retaken = np.flatnonzero(~is_first)
+        one, other = self._person[a[retaken]], self._person[b[retaken]]
+        low, high = np.minimum(one, other), np.maximum(one, other)
+        places = np.where(self._has_retakes[low], self._offset[low] + high, self._offset[high] + low)
+        places, pair = np.unique(places, return_index=True)
+        byte, bit = places >> 3, (1 << (places & 7)).astype(np.uint8)
+        unmet = (self._bits[byte] & bit) == 0
+        np.add.at(self._bits, byte[unmet], bit[unmet])
+        is_first[retaken[pair[unmet]]] = True
+        return is_first
+
+
 def _with_retakes(qualified: DataFrame) -> DataFrame:
     retakers = qualified.groupBy(*PERSON).count().where("count > 1")
     marked = join_lookup(qualified, retakers, PERSON, ["row_key"], "left", reused=True, key_size="count")
-    return marked.withColumn("has_retakes", F.isnotnull("count")).drop("count")
+    too_many = F.col("count") > TILE_ROWS.of(qualified.sparkSession) * WHOLE_PERSON_SHARE
+    marks = {"has_retakes": F.isnotnull("count"), "is_scattered": too_many.eqNullSafe(True)}
+    return marked.withColumns(marks).drop("count")
 
 
 def _sheet_numbers(scores: pa.ChunkedArray, lengths: np.ndarray) -> np.ndarray:

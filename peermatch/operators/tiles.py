@@ -17,6 +17,8 @@ from peermatch.storage.scratch import Measured, measure
 MEMBER, HOST, VISITOR = 0, 1, 2
 TILES_PER_TASK = 4
 MAX_TASKS = 100_000
+# So many slices of a key make tiles enough to spread its work; more would only copy its rows more often.
+ENOUGH_SLICES = 16
 
 
 @dataclass(frozen=True)
@@ -28,11 +30,14 @@ class Tiles:
     n_tasks: int = 0
 
 
-def tile(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], owner: str | None = None) -> Tiles:
+def tile(
+    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], owner: str | None = None, growth: int = 1
+) -> Tiles:
     """Cut crowded keys into tiles, so that rows that should meet do so in exactly one.
 
     The rows of a crowded key are hashed into slices, and a row is copied once for each slice
-    that it must meet. Other keys stay as they are.
+    that it must meet. Other keys stay as they are. Before a key gets more than `ENOUGH_SLICES`,
+    its slices become up to `growth` times as large as usual.
 
     Rows with the same `owner` need not meet. If one owner has a whole *heap* of rows, these
     get slices of their own that meet only the *mixed* ones. One person's many copies then
@@ -44,6 +49,8 @@ def tile(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], owner:
     visits = F.col("role") == VISITOR
     counts = [F.count_if(~visits).alias("n_residents"), F.count_if(visits).alias("n_visitors")]
     is_crowded = f"greatest(n_residents, n_visitors) > {tile_rows}"
+    even_share = f"ceil((n_residents + n_visitors) / {ENOUGH_SLICES})"
+    slice_rows = f"least(greatest({even_share}, {tile_rows}), {growth * tile_rows})"
     if owner is None:
         sizes = rows.groupBy(*keys).agg(*counts)
         in_heap, heaped_residents, heaped_visitors = "false", "0", "0"
@@ -56,7 +63,7 @@ def tile(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], owner:
         heaped_residents, heaped_visitors = "coalesce(heap.n_residents, 0)", "coalesce(heap.n_visitors, 0)"
     crowded = measure(
         sizes.where(is_crowded),
-        n_tiles=F.expr(f"sum(ceil(n_residents / {tile_rows}) * ceil((n_residents + n_visitors) / {tile_rows}))"),
+        n_tiles=F.expr(f"sum(ceil(n_residents / {slice_rows}) * ceil((n_residents + n_visitors) / {slice_rows}))"),
     )
     if not crowded.n_rows:
         return Tiles(rows, keys)
@@ -67,10 +74,10 @@ def tile(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], owner:
     ranged = planned.selectExpr(
         *rows.columns,
         f"{in_heap} AS in_heap",
-        f"int(ceil({heaped_residents} / {tile_rows})) AS edge1",
-        f"edge1 + int(ceil((coalesce(n_residents, 1) - {heaped_residents}) / {tile_rows})) AS edge2",
-        f"edge2 + int(ceil((coalesce(n_visitors, 0) - {heaped_visitors}) / {tile_rows})) AS edge3",
-        f"edge3 + int(ceil({heaped_visitors} / {tile_rows})) AS edge4",
+        f"int(ceil({heaped_residents} / {slice_rows})) AS edge1",
+        f"edge1 + int(ceil((coalesce(n_residents, 1) - {heaped_residents}) / {slice_rows})) AS edge2",
+        f"edge2 + int(ceil((coalesce(n_visitors, 0) - {heaped_visitors}) / {slice_rows})) AS edge3",
+        f"edge3 + int(ceil({heaped_visitors} / {slice_rows})) AS edge4",
         "n_residents IS NOT NULL AS is_cut",
     )
 

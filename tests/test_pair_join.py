@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from itertools import permutations
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +14,8 @@ from peermatch.graph.clusters import clusters, clusters_of_similar
 from peermatch.matching.partners import top_partners
 from peermatch.matching.variants import partner_counts
 from peermatch.operators import grid
+from peermatch.operators.blocks import Vectors
+from peermatch.operators.comparison import candidates
 from peermatch.operators.ordering import first_per_key
 from peermatch.operators.pairs import (
     best_per_person_pair,
@@ -181,3 +186,35 @@ def test_thirty_thousand_people_with_one_sheet_leave_their_tiles_as_a_few_rows_e
     assert n_rows < 100 and (lowest, n_pairs) == (100, n * (n - 1) // 2)
     pools = clusters_of_similar(attempts).groupBy("cluster_id", "cluster_size", "n_similar").count()
     assert_rows(pools, [("00000", n, n - 1, n)])
+
+
+def test_retakes_in_a_dense_test_leave_their_tiles_as_a_few_rows_each(spark):
+    n = 600
+    vectors = np.random.default_rng(4).uniform(7, 9, (2 * n, 10))
+    attempts = stage(one_test(spark, vectors, [*range(n)] * 2))
+    with settings(spark, {TILE_ROWS.key: 20}):
+        n_rows, n_matches = match_tallies(attempts, Rules()).agg(F.count("*"), F.sum("n_matches")).first()
+    assert n_rows <= 16 * len(vectors) and n_matches == n * (n - 1)
+
+
+def test_partners_are_counted_once_in_a_dense_test_with_few_and_many_retakes(spark, tile_rows):
+    chance = np.random.default_rng(5)
+    vectors = [sheet for sheet in chance.normal(8, 1, (400, 10)).round(1) for _ in range(chance.choice([1, 1, 3]))]
+    users = np.where(chance.random(len(vectors)) < 0.1, 7, chance.integers(0, 500, len(vectors))).tolist()
+    best = {}
+    for a, b, _, distance in every_pair(vectors, 2.0):
+        for user, partner in permutations({users[int(a)], users[int(b)]}, 2):
+            partners = best.setdefault(f"{user:05d}", {})
+            partners[partner] = max(partners.get(partner, 0), 100 / (1 + 0.02 * distance))
+    counts = partner_counts(stage(one_test(spark, vectors, users).withColumn("is_percent", F.lit(False))))
+    expected = [(user, len(partners), max(partners.values())) for user, partners in best.items()]
+    assert_rows(counts.where("n_similar > 0").select("user_id", "n_similar", "best_similarity"), expected)
+
+
+def test_a_tile_that_is_indexed_in_parts_yields_each_candidate_once(monkeypatch):
+    monkeypatch.setattr("peermatch.operators.comparison.INDEXED_RESIDENTS", 70)
+    vectors = np.random.default_rng(6).normal(8, 1, (300, 10))
+    roles = np.repeat([MEMBER, VISITOR], [200, 100])
+    batches = candidates(Vectors(pa.array(vectors.tolist())), roles, np.array([0, 300]), 2.0, 0)
+    found = sorted(pair for seekers, residents in batches for pair in zip(residents, seekers))
+    assert found == [(int(a), int(b)) for a, b, *_ in every_pair(vectors, 2.0) if int(a) < 200]
