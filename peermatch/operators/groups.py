@@ -68,8 +68,13 @@ def qualify_judged(
     judged: DataFrame, *extra_columns: str, rules: Rules = DEFAULT_RULES, rejects: str | None = None, label: str = ""
 ) -> DataFrame:
     """``qualify(stage_valid(judged))``, without staging the vectors of attempts that are too weak on any scale."""
+    slim = without_weak_scores(judged, *extra_columns, rules=rules)
+    return qualify(stage_valid(slim, *extra_columns, rejects=rejects, label=label), rules)
+
+
+def without_weak_scores(judged: DataFrame, *extra_columns: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Null the `scores` and `extra_columns` of attempts that cannot qualify on any scale. The gates still see them."""
     is_percent = F.col("top_score") > rules.percent_above
     lowest_limit = F.when(is_percent, rules.mean_percent).otherwise(min(rules.mean_ten, rules.mean_percent))
     may_qualify = F.col("mean_score") >= lowest_limit
-    slim = judged.withColumns({name: F.when(may_qualify, F.col(name)) for name in ("scores", *extra_columns)})
-    return qualify(stage_valid(slim, *extra_columns, rejects=rejects, label=label), rules)
+    return judged.withColumns({name: F.when(may_qualify, F.col(name)) for name in ("scores", *extra_columns)})

@@ -137,13 +137,12 @@ def staged_result(operator: Operator[Arguments]) -> Operator[Arguments]:
 
 def measure(frame: DataFrame, **figures: Column) -> Measured:
     """Stage `frame`, taking its size and the given aggregates in the same pass."""
-    row_bytes = " + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in frame.schema)
     observation = Observation()
     staged = stage(
         frame.observe(
             observation,
             F.expr("count(1) AS n_rows"),
-            F.expr(f"coalesce(sum({row_bytes}), 0) AS n_bytes"),
+            total_bytes(frame).alias("n_bytes"),
             *(figure.alias(name) for name, figure in figures.items()),
         )
     )
@@ -151,6 +150,12 @@ def measure(frame: DataFrame, **figures: Column) -> Measured:
     return Measured(staged, observed["n_rows"], observed["n_bytes"], {name: observed[name] for name in figures})
 
 
+def total_bytes(frame: DataFrame) -> Column:
+    """An aggregate for the uncompressed size of a frame's rows."""
+    row_bytes = " + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in frame.schema)
+    return F.expr(f"coalesce(sum({row_bytes}), 0)")
+
+
 @cache
 def _scratch_root(spark: SparkSession, parent: str) -> SharedPath:
     root = SharedPath(spark, f"{parent}/peermatch/scratch-{uuid.uuid4().hex}")

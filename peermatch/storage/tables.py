@@ -17,13 +17,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from peermatch.operators.ordering import greatest_per_key
 from peermatch.session import parallelism, settings, tasks_for
 from peermatch.storage.files import SharedPath
-from peermatch.storage.scratch import Measured, measure, scratch_scope
+from peermatch.storage.scratch import Measured, measure, scratch_scope, total_bytes
 
 # A write replaces all rows, adds rows under new keys, changes any keys, or sums up the changes so far.
 SNAPSHOT, ADDITIONS, CHANGES, ALL_CHANGES = "snapshot", "additions", "changes", "allchanges"
@@ -240,7 +240,7 @@ class KeyedTable(_VersionedFolder):
         """Fold all change sets into a new snapshot."""
         _, change_sets = self._live_versions()
         if change_sets:
-            self._write_arranged(self._entries(), SNAPSHOT, "")
+            self._commit(self._folded, SNAPSHOT, "", self.layout.partition_by)
 
     def superseded_folders(self) -> list[str]:
         """Folders that no new reader needs, for a retention job to clear when it sees fit."""
@@ -268,6 +268,18 @@ class KeyedTable(_VersionedFolder):
         untouched = snapshot.join(self._stored(change_sets).select(*self.layout.key), self.layout.key, "left_anti")
         return self._latest(change_sets).unionByName(untouched)
 
+    def _folded(self, only: Column | str = "true") -> DataFrame:
+        """The `_entries`, or `only` those of some keys, arranged for writing.
+
+        The one shuffle that arranges the rows also brings the versions of each key together.
+        """
+        snapshot, change_sets = self._live_versions()
+        stored = self._stored(snapshot + change_sets).where(only)
+        ranged = self._in_ranges(stored, stored.select(total_bytes(stored)).first()[0])
+        is_latest = F.col("version") == F.max("version").over(Window.partitionBy(*self.layout.key))
+        latest = ranged.withColumn("_is_latest", is_latest).where("_is_latest")
+        return latest.select(*self.layout.columns, DELETED).sortWithinPartitions(*self._file_order)
+
     def _latest(self, change_sets: Sequence[Version]) -> DataFrame:
         """The latest entry of each key that some change sets hold."""
         entries = self._stored(change_sets)
@@ -300,9 +312,15 @@ class KeyedTable(_VersionedFolder):
             return self._commit(arrange, kind, label, self.layout.partition_by)
 
     def _arranged(self, rows: Measured) -> DataFrame:
+        return self._in_ranges(rows.frame, rows.n_bytes).sortWithinPartitions(*self._file_order)
+
+    def _in_ranges(self, rows: DataFrame, n_bytes: int) -> DataFrame:
         # Ranges, not hashes: a hot partition is cut into several files with disjoint keys.
-        order = [*self.layout.partition_by, *self.layout.sort_by]
-        return rows.frame.repartitionByRange(tasks_for(self.spark, rows.n_bytes), *order).sortWithinPartitions(*order)
+        return rows.repartitionByRange(tasks_for(self.spark, n_bytes), *self._file_order)
+
+    @property
+    def _file_order(self) -> list[str]:
+        return [*self.layout.partition_by, *self.layout.sort_by]
 
 
 def _from_last(kind: str, versions: list[Version]) -> list[Version]:

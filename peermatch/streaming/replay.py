@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from peermatch.operators.joins import slice_of
+from peermatch.session import settings
 from peermatch.storage.files import SharedPath
 
 
@@ -30,7 +31,9 @@ def replay(
         if not (source / "waiting").exists():
             draft = source / f"dealing-{uuid.uuid4().hex}"
             dealt = table.withColumn("delivery", slice_of(table.columns[:1], F.lit(n_deliveries)))
-            dealt.write.parquet(str(draft), partitionBy="delivery")
+            # With an open file for each delivery, a task need not sort its rows, which would spill a wide table.
+            with settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": n_deliveries + 1}):
+                dealt.write.parquet(str(draft), partitionBy="delivery")
             draft.rename(source / "waiting")
         (source / "inbox").mkdirs()
         streams.append(spark.readStream.schema(table.schema).parquet(str(source / "inbox"), recursiveFileLookup=True))
