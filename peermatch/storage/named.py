@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peermatch.operators.columns import quoted, text_literal
-from peermatch.storage.scratch import Measured, measure, scratch_scope
-from peermatch.storage.tables import KeyedTable, Layout
+from peermatch.storage.scratch import Measured
+from peermatch.storage.tables import DELETED, KeyedTable, Layout
 
 # A source or target that starts with this is the name of a table in the session's catalog.
 CATALOG_PREFIX = "table:"
@@ -64,9 +64,7 @@ class NamedTable(KeyedTable):
         names = {name for version in pending for name in (self.path / version.folder).names()}
         values = sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
         folder = self.path / "current" / f"{pending[-1].number:09d}-{uuid.uuid4().hex[:12]}"
-        with scratch_scope():
-            rows = measure(self.read().where(F.col(self._partition).isin(values)))
-            self._arranged(rows).write.parquet(str(folder), partitionBy=self._partition)
+        self._current_rows(values).write.parquet(str(folder), partitionBy=self._partition)
         known = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {_identifier(self.name)}").collect()}
         added = []
         for value in values:
@@ -81,6 +79,14 @@ class NamedTable(KeyedTable):
             self.spark.sql(f"{alter} ADD {' '.join(added)}")
         self.spark.sql(f"{alter} SET TBLPROPERTIES ('{VERSION_PROPERTY}' = '{pending[-1].number}')")
 
+    def _current_rows(self, partitions: list[str]) -> DataFrame:
+        """The rows of some partitions, arranged for writing. Those of a snapshot already are, and need no shuffle."""
+        wanted = F.col(self._partition).isin(partitions)
+        _, change_sets = self._live_versions()
+        if change_sets:
+            return self._folded(wanted).where(~F.col(DELETED)).drop(DELETED)
+        return self.read().where(wanted).sortWithinPartitions(*self._file_order)
+
 
 def _identifier(name: str) -> str:
     return ".".join(map(quoted, name.split(".")))

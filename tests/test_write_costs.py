@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from peermatch.sources.dataset import SCORES, table_path
-from peermatch.storage.tables import KeyedTable, Layout
+from peermatch.storage.named import NamedTable
+from peermatch.storage.tables import DELETED, KeyedTable, Layout
 from tests.support import Case, assert_rows, plan_of, score_table
 
 LAYOUT = Layout({"part": "string", "id": "int", "time": "int"}, ["part", "id"], ["id"], ["part"])
@@ -46,3 +47,12 @@ def test_a_stream_keeps_no_scores_of_weak_attempts_though_they_still_close_the_g
     assert_rows(pairs.select("test_id", "similarity"), [("open", 100.0)] * 2)
     history = KeyedTable.open(spark, f"{tmp_path}/out/pairs/_attempts").read()
     assert_rows(history.where("scores IS NULL").select("test_id", "n_dims"), [("open", 10), ("closed", 9)])
+
+
+def test_a_named_table_shows_a_snapshot_without_a_shuffle_and_changes_with_one(spark, tmp_path, shuffles_per_write):
+    table = NamedTable(spark, "cheaply_shown", LAYOUT, str(tmp_path))
+    storing = [0, 1]
+    table.upsert(rows_at(spark, 20, 1))
+    table.merge(rows_at(spark, 4, 2).selectExpr("*", f"id < 2 AS {DELETED}"))
+    assert shuffles_per_write == [*storing, 0, *storing, 1]
+    assert_rows(spark.sql("SELECT id, time FROM cheaply_shown"), [(key, 2 if key < 4 else 1) for key in range(2, 20)])
