@@ -13,14 +13,15 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from peermatch.functions.vectors import mean_score, scale_factor, within_ten_points
 from peermatch.learning.holdout import is_held_out
 from peermatch.operators.joins import join_lookup
-from peermatch.storage.scratch import measure, stage
+from peermatch.storage.scratch import measure, scratch_folder
 from peermatch.storage.tables import AppendTable
 
 # The L2 penalty, as the precision of a Gaussian prior on each coefficient.
@@ -46,13 +47,7 @@ class HiringModel:
         Attempts have `is_percent`, `layout` and `dimensions`; `qualifiers` names all dimensions, in
         byte order. Unless both outcomes occur there is nothing to learn, and the level alone counts.
         """
-        decided = attempts.join(_decided(labels).where(~is_held_out()), "row_key")
-        names = F.from_json(F.lit(json.dumps(list(qualifiers))), "array<string>")
-        places = F.transform(names, lambda name: F.array_position("dimensions", name).cast("int") - 1)
-        layouts = attempts.select("layout", "dimensions").distinct().select("layout", places.alias("places"))
-        shape = "transform(places, place -> nvl(get(points, place) - level, 0))"
-        features = array_to_vector(F.expr(f"array_prepend({shape}, level - {USUAL_LEVEL}D)")).alias("features")
-        examples = stage(_with_level(join_lookup(decided, layouts, ["layout"], ["row_key"])).select("label", features))
+        examples = training_examples(attempts, labels, qualifiers)
         n_examples, n_hired = examples.selectExpr("count(*)", "count_if(label = 1)").first()
         if not 0 < n_hired < n_examples:
             return cls(0.0, 1.0, dict.fromkeys(qualifiers, 0.0))
@@ -82,6 +77,28 @@ class HiringModel:
         return described.select(*attempts.columns, (1 / (1 + F.exp(-log_odds))).alias("hire_probability"))
 
 
+def training_examples(attempts: DataFrame, labels: DataFrame, qualifiers: Sequence[str]) -> DataFrame:
+    """The `label` and `features` of the decided attempts that are not held out, staged.
+
+    An attempt has few of all the dimensions, so the vectors are sparse. Spark has no function that builds
+    those; they are written in the form in which Parquet stores them, and read back as vectors.
+    """
+    spark = attempts.sparkSession
+    decided = attempts.join(_decided(labels).where(~is_held_out()), "row_key")
+    names = F.from_json(F.lit(json.dumps(list(qualifiers))), "array<string>")
+    slots = F.transform("dimensions", lambda name, place: F.struct(F.array_position(names, name), place))
+    known = F.filter(slots.cast("array<struct<feature: int, place: int>>"), lambda slot: slot.feature > 0)
+    layouts = attempts.select("layout", "dimensions").distinct().select("layout", F.sort_array(known).alias("slots"))
+    shape = "transform(slots.place, place -> nvl(get(points, place) - level, 0))"
+    features = f"""struct(
+        0Y AS type, {len(qualifiers) + 1} AS size, array_prepend(slots.feature, 0) AS indices,
+        array_prepend({shape}, level - {USUAL_LEVEL}D) AS values) AS features"""
+    folder = str(scratch_folder(spark))
+    described = _with_level(join_lookup(decided, layouts, ["layout"], ["row_key"]))
+    described.selectExpr("label", features).write.parquet(folder)
+    return spark.read.schema(StructType().add("label", "double").add("features", VectorUDT())).parquet(folder)
+
+
 def held_out_areas(scored: DataFrame, labels: DataFrame) -> dict[str, float | None]:
     """The area under the ROC curve on held-out attempts, beside that of ranking by mean score."""
     judged = measure(

@@ -17,7 +17,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from peermatch.functions.vectors import scale_factor, scores_on, similarity
+from peermatch.functions.vectors import NAME_SEPARATOR, scale_factor, scores_on, similarity
 from peermatch.learning.hiring import HiringModel
 from peermatch.learning.holdout import is_held_out
 from peermatch.operators.attempts import PERSON, TEST
@@ -47,19 +47,36 @@ def example_gaps(attempts: DataFrame) -> DataFrame:
     One is the person's sitting before it, unless that is a repeated load. The other is the attempt
     before it in its test's key order, if that is a stranger's; keys are opaque, so it is a random one.
     """
-    sheet = F.struct("user_id", "dimensions", "scores")
-    retakes = in_order(attempts, PERSON, [LOAD_TIME, "row_key"], carry=sheet).where("scores != previous.scores")
-    strangers = in_order(attempts, TEST, ["row_key"], carry=sheet).where("user_id != previous.user_id")
-    other = scores_on(F.col("dimensions"), F.col("previous.dimensions"), F.col("previous.scores"))
-    cells = retakes.unionByName(strangers).select(
-        "row_key",
-        "is_percent",
-        F.expr("user_id = previous.user_id AS is_retake"),
-        F.inline_outer(F.arrays_zip("dimensions", "scores", other)).alias("qualifier", "score", "other"),
+    # Names travel as one text and gaps as one list: a row or a list entry per name costs far more to move.
+    packed = attempts.select(
+        "row_key", *PERSON, LOAD_TIME, "is_percent", "scores", F.array_join("dimensions", NAME_SEPARATOR).alias("names")
     )
+    sheet = F.struct("user_id", "names", "scores")
+    # Most people sit a test once and need no walk. A collision of hashes only lets one of them through.
+    hashed = packed.withColumn("person", F.xxhash64(*PERSON))
+    returning = hashed.groupBy("person").count().where("count > 1").select("person")
+    sittings = join_lookup(hashed, returning, ["person"], ["row_key"], "left_semi", reused=True).drop("person")
+    retakes = in_order(sittings, PERSON, [LOAD_TIME, "row_key"], carry=sheet).where("scores != previous.scores")
+    strangers = in_order(packed, TEST, ["row_key"], carry=sheet).where("user_id != previous.user_id")
+    ours, theirs = (F.split(names, NAME_SEPARATOR) for names in ("names", "previous.names"))
+    by_name = scores_on(F.col("ours"), F.col("theirs"), F.col("previous.scores"))
+    differ = F.col("names") != F.col("previous.names")
+    other = F.when(differ, by_name).otherwise(F.col("previous.scores"))
+    examples = stage(
+        retakes.unionByName(strangers)
+        .select("*", F.inline_outer(F.when(differ, F.array(F.struct(ours, theirs)))).alias("ours", "theirs"))
+        .select(
+            "row_key",
+            F.expr("user_id = previous.user_id AS is_retake"),
+            "is_percent",
+            "names",
+            F.zip_with("scores", other, lambda score, theirs: F.abs(score - theirs)).alias("gaps"),
+        )
+    )
+    cells = examples.select("*", F.inline_outer(F.arrays_zip(ours, "gaps")).alias("qualifier", "gap"))
     # A gap beyond the whole scale is a data error, and counts as the whole scale.
-    gap = F.least(F.abs(F.col("score") - F.col("other")), 10 * scale_factor(F.col("is_percent")))
-    return stage(cells.where("other IS NOT NULL").select("row_key", "is_retake", *DIMENSION, gap.alias("gap")))
+    gap = F.least("gap", 10 * scale_factor(F.col("is_percent")))
+    return cells.where("gap IS NOT NULL").select("row_key", "is_retake", *DIMENSION, gap.alias("gap"))
 
 
 def learn_metric(attempts: DataFrame, gaps: DataFrame, hiring: HiringModel, rules: Rules = DEFAULT_RULES) -> DataFrame:
