@@ -17,7 +17,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from peermatch.functions.vectors import NAME_SEPARATOR, scale_factor, scores_on, similarity
+from peermatch.functions.vectors import NAME_SEPARATOR, layout_id, scale_factor, scores_on, similarity
 from peermatch.learning.hiring import HiringModel
 from peermatch.learning.holdout import is_held_out
 from peermatch.operators.attempts import PERSON, TEST
@@ -29,6 +29,7 @@ from peermatch.sources.wide import LOAD_TIME
 from peermatch.storage.scratch import measure, stage
 
 DIMENSION = ["is_percent", "qualifier"]
+QUESTIONNAIRE = ["is_percent", "questionnaire"]
 # A cap is this many root mean squares of a retake's gap.
 CAP_WIDTH = 3.0
 # A dimension with few retakes leans on its scale, and a scale with few on the hand-set cap.
@@ -131,30 +132,44 @@ def similar_people_by_metric(qualified: DataFrame, metric: DataFrame, rules: Rul
     No gap of a match exceeds its cap, nor what would use up the whole distance. Scores are divided
     by the lesser of the two, so the ordinary similarity join finds the pairs at a cap of 1.
     """
-    in_use = (
+    tests, terms = metric_by_questionnaire(qualified, metric, rules)
+    named = join_lookup(qualified, tests, TEST, ["row_key"], reused=True)
+    aligned = scores_on(F.col("known"), F.col("dimensions"), F.col("scores"))
+    rescaled = join_lookup(named, terms, QUESTIONNAIRE, ["row_key"], reused=True).withColumn(
+        "scores", F.zip_with(aligned, "caps", F.try_divide)
+    )
+    unit = replace(rules, max_diff=1.0, distance_weight=1.0)
+    return best_per_person_pair(matches(close_pairs_aligned(rescaled, unit, weighted=True, only_matches=True), rules))
+
+
+def metric_by_questionnaire(qualified: DataFrame, metric: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:
+    """Each test's `questionnaire`, the set of its dimensions, and the metric laid out once for each of those.
+
+    The second table has the `known` dimensions with their `weights`, `caps` and `units`.
+    """
+    tests = stage(
         qualified.select(*TEST, "is_percent", "dimensions")
         .distinct()
         .select(*TEST, "is_percent", F.explode("dimensions").alias("qualifier"))
-        .distinct()
+        .groupBy(*TEST, "is_percent")
+        .agg(F.sort_array(F.collect_set("qualifier")).alias("dimensions"))
+        .withColumn("questionnaire", F.unhex(layout_id("dimensions")))
     )
+    questionnaires = tests.select(*QUESTIONNAIRE, "dimensions").distinct()
+    in_use = questionnaires.select(*QUESTIONNAIRE, F.explode("dimensions").alias("qualifier"))
 
     def cap(term: Column) -> Column:
         return F.least(term.max_diff, _reach(rules) / F.col("distance_weight") * F.sqrt(F.col("total") / term.weight))
 
-    per_test = (
-        join_lookup(in_use, metric, DIMENSION, TEST)
-        .groupBy(*TEST, "distance_weight")
+    terms = (
+        join_lookup(in_use, metric, DIMENSION, ["questionnaire"])
+        .groupBy(*QUESTIONNAIRE, "distance_weight")
         .agg(F.expr("sort_array(collect_list(struct(qualifier, max_diff, weight))) terms"), F.expr("sum(weight) total"))
         .withColumn("caps", F.transform("terms", cap))
         .withColumn("units", F.expr("transform(caps, cap -> cap * distance_weight)"))
-        .selectExpr(*TEST, "terms.qualifier AS known", "terms.weight AS weights", "caps", "units")
-    )
-    aligned = scores_on(F.col("known"), F.col("dimensions"), F.col("scores"))
-    rescaled = join_lookup(qualified, per_test, TEST, ["row_key"], reused=True).withColumn(
-        "scores", F.zip_with(aligned, "caps", F.try_divide)
+        .selectExpr(*QUESTIONNAIRE, "terms.qualifier AS known", "terms.weight AS weights", "caps", "units")
     )
-    unit = replace(rules, max_diff=1.0, distance_weight=1.0)
-    return best_per_person_pair(matches(close_pairs_aligned(rescaled, unit, weighted=True), rules))
+    return tests.select(*TEST, "questionnaire"), terms
 
 
 def _cap(rules: Rules) -> Column:

@@ -123,13 +123,16 @@ def close_pairs_by_name(attempts: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
     return close_pairs_aligned(named.withColumn("scores", aligned), rules)
 
 
-def close_pairs_aligned(attempts: DataFrame, rules: Rules = DEFAULT_RULES, weighted: bool = False) -> DataFrame:
+def close_pairs_aligned(
+    attempts: DataFrame, rules: Rules = DEFAULT_RULES, weighted: bool = False, only_matches: bool = False
+) -> DataFrame:
     """`close_pairs_by_name` for scores that are laid out over all dimensions of their test, null where missing.
 
     If `weighted`, attempts also have `units` and `weights`, laid out alike, and the distance is the
-    weighted root mean square of the gaps, each multiplied by its unit.
+    weighted root mean square of the gaps, each multiplied by its unit. With `only_matches`, pairs
+    that are not similar enough never leave their task.
     """
-    join = _Join(rules, merge_copies=True, min_shared=rules.min_dims, weighted=weighted)
+    join = _Join(rules, merge_copies=True, min_shared=rules.min_dims, weighted=weighted, only_matches=only_matches)
     return join.run(_members(attempts), _on_shared_axes)
 
 
@@ -165,6 +168,7 @@ class _Join:
     n_wide: int = 0
     min_shared: int = 1
     weighted: bool = False
+    only_matches: bool = False
     summary: Summary | None = None
     n_tasks: int = 0
 
@@ -196,7 +200,7 @@ class _Join:
 
     def compare_cells(self, attempts: DataFrame, *lane: str) -> DataFrame:
         """The pairs that meet in a cell of the grid of their `axes`."""
-        spread_by, growth = "row_key", 1
+        spread_by, growth = "row_key", TILE_GROWTH if self.weighted else 1
         if self.summary and self.summary.whole_people:
             attempts = attempts.withColumn("is_scattered", F.expr("is_scattered OR has_retakes AND size(axes) > 0"))
             attempts = attempts.withColumn("bundle", F.expr("if(is_scattered, row_key, user_id)"))
@@ -211,9 +215,13 @@ class _Join:
         copied = {name: ("a", name) for name in TEST} | {f"user_{side}": (side, "user_id") for side in "ab"}
         copied |= {f"{name}_{side}": (side, name) for name in self.carry for side in "ab"}
         figures = {"max_diff": "double", "distance": "double"} | ({"widest_position": "int"} if self.n_wide else {})
+        rules, only_matches = self.rules, self.only_matches
 
         def list_pairs(rows: pa.Table, edges: np.ndarray) -> Iterator[dict]:
             for a, b, measured in close(rows, edges):
+                if only_matches:
+                    kept = similarity(measured["distance"], rules) > rules.min_similarity
+                    a, b, measured = a[kept], b[kept], {name: measured[name][kept] for name in figures}
                 columns = {name: rows[source].take(a if side == "a" else b) for name, (side, source) in copied.items()}
                 yield columns | {name: measured[name] for name in figures}
 

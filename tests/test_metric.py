@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.ml.linalg import SparseVector
 
+from peermatch import Rules
 from peermatch.functions.vectors import layout_id
 from peermatch.learning.hiring import training_examples
-from peermatch.learning.metric import example_gaps
+from peermatch.learning.metric import example_gaps, metric_by_questionnaire
+from peermatch.operators.pairs import close_pairs_aligned
 from tests.support import assert_rows
 
 
@@ -38,3 +40,19 @@ def test_training_examples_hold_only_the_dimensions_that_an_attempt_has(spark):
     [(label, features)] = training_examples(attempts, labels, list("ABCDE")).collect()
     assert label == 1 and isinstance(features, SparseVector)
     assert list(features.indices) == [0, 2, 4] and list(features.toArray()) == [1, 0, -1, 0, 1, 0]
+
+
+def test_the_metric_is_laid_out_once_for_all_tests_with_the_same_dimensions(spark):
+    sheets = [(str(test), str(test), "ann", dict.fromkeys("AB" if test % 2 else "AC", 8.0)) for test in range(30)]
+    columns = "is_percent boolean, qualifier string, weight double, max_diff double, distance_weight double"
+    metric = spark.createDataFrame([(False, "A", 1.0, 2.0, 0.02), (False, "B", 3.0, 1.0, 0.02)], columns)
+    tests, terms = metric_by_questionnaire(attempts_of(spark, *sheets), metric, Rules())
+    assert_rows(terms.select("known", "weights", "caps"), [(["A", "B"], [1, 3], [2, 1]), (["A"], [1], [2])])
+    assert tests.join(terms, "questionnaire").count() == 30
+
+
+def test_close_pairs_that_are_no_matches_can_be_dropped_inside_the_join(spark):
+    sheets = [(user, "t", user, {"A": score}) for user, score in {"a": 8.0, "b": 8.1, "c": 9.0}.items()]
+    attempts = attempts_of(spark, *sheets).selectExpr("*", "3 AS group_size")
+    pairs = close_pairs_aligned(attempts, Rules(min_dims=1, distance_weight=1.0), only_matches=True)
+    assert_rows(pairs.select("user_a", "user_b"), [("a", "b")])
