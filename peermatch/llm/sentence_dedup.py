@@ -11,11 +11,9 @@ only where stretches share an anchor but differ, which is at the edges of the re
 
 from __future__ import annotations
 
-import re
-from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,19 +22,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from peermatch.llm.arrays import map_slices, text_batches, use_small_transfers
+from peermatch.llm.arrays import list_lengths, map_slices, places_within, text_batches, use_small_transfers
 from peermatch.llm.documents import document_key, or_empty, with_facts
 from peermatch.llm.word_runs import runs, stretches
+from peermatch.llm.words import Words, word_hashes
 from peermatch.operators.joins import join_salted
 from peermatch.storage.scratch import measure, stage, staged_result
 
-# A sentence ends at a line break, at a stop that white space follows, or at an ideographic stop.
-SENTENCE_END = re.compile(r"""[\n.!?…。！？](?:(?<=[\n。！？])\s*|["')\]”’»]*\s+)""")
-WORD = re.compile(r"(\S+)\s+(?=\S)")
+# A sentence ends at a line break, at a stop that any closers and white space follow, or at an ideographic stop.
+STOPS, CLOSERS, IDEOGRAPHIC_STOPS = ".!?…", "\"')]”’»", "。！？"
 # A run-on sentence is cut after one word in this many, chosen by its hash so that copies are cut alike.
 RUN_ON_WORDS = 8
 SPAN_FIELDS = "hash long, check int, start int, stop int"
 
+# The spans of a batch: an array for each field, and one for the `row` that each span is in.
+Spans = dict[str, np.ndarray]
+
 
 @dataclass(frozen=True)
 class SpanRule:
@@ -60,29 +61,32 @@ class SpanRule:
 
     def spans(self, text: str) -> Iterator[tuple[str, int, int]]:
         """Each span's words, joined by single spaces, and its range in the text with the white space after it."""
-        sentences = list(self._sentences(text))
-        joined = [" ".join(words) for words, _, _ in sentences]
-        before = [0, *accumulate(len(words) for words, _, _ in sentences)]
-
-        def shortest(first: int) -> int:
-            usual = max(first + self.n_sentences, bisect_left(before, before[first] + self.min_words))
-            return min(usual, bisect_left(before, before[first] + self.long_words))
-
-        for first, (end, next_end) in enumerate(pairwise(map(shortest, range(len(before))))):
-            # The further ends are those for which this is the shortest span that ends there.
-            for last in range(end - 1, min(max(end, next_end - 1), len(sentences))):
-                yield " ".join(joined[first : last + 1]), sentences[first][1], sentences[last][2]
-
-    def _sentences(self, text: str) -> Iterator[tuple[list[str], int, int]]:
-        first = len(text) - len(text.lstrip())
-        for start, stop in pairwise([first, *(end.end() for end in SENTENCE_END.finditer(text, first)), len(text)]):
-            words = text[start:stop].split()
-            if len(words) > self.long_words:
-                inner = WORD.finditer(text, start, stop)
-                cuts = (word.end() for word in inner if xxhash.xxh32_intdigest(word[1].encode()) % RUN_ON_WORDS == 0)
-                yield from ((text[begin:end].split(), begin, end) for begin, end in pairwise([start, *cuts, stop]))
-            elif words:
-                yield words, start, stop
+        words, firsts, ends = self.locate(pa.array([text], pa.string()))
+        starts, stops = words.ranges(firsts, ends)
+        return zip(map(bytes.decode, words.joined(firsts, ends)), starts.tolist(), stops.tolist())
+
+    def locate(self, texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
+        """The words of a batch of texts, the first word of each span, and the one after its last."""
+        words = Words(texts, IDEOGRAPHIC_STOPS)
+        before = self._sentence_bounds(words)
+        usual = np.maximum(np.arange(len(before)) + self.n_sentences, np.searchsorted(before, before + self.min_words))
+        shortest = np.minimum(usual, np.searchsorted(before, before + self.long_words))
+        text_ends = np.searchsorted(before, words.bounds)[words.rows(before[:-1]) + 1]
+        # The further ends are those for which this is the shortest span that ends there.
+        longest = np.minimum(np.maximum(shortest[:-1], shortest[1:] - 1), text_ends)
+        counts = np.maximum(longest - shortest[:-1] + 1, 0)
+        return words, np.repeat(before[:-1], counts), before[np.repeat(shortest[:-1], counts) + places_within(counts)]
+
+    def _sentence_bounds(self, words: Words) -> np.ndarray:
+        """The n + 1 bounds between the sentences, in words."""
+        begins = np.append(True, _end_in_stop(words))
+        begins[np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n")))] = True
+        begins[words.bounds] = True
+        lengths = np.diff(np.flatnonzero(begins))
+        run_on = np.flatnonzero(np.repeat(lengths > self.long_words, lengths))
+        hashes = word_hashes(words.values.take(run_on), xxhash.xxh32_intdigest)
+        begins[run_on[hashes % RUN_ON_WORDS == 0] + 1] = True
+        return np.flatnonzero(begins)
 
 
 @staged_result
@@ -92,17 +96,12 @@ def repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     Earlier means a smaller id, null first, or an earlier place in the same text. Spans are equal if
     their words are, which is judged by a 96-bit hash.
     """
-
-    def edge_runs(text: str, ranges: list[dict[str, int]]) -> Iterator[tuple[str, int, int]]:
-        for edge in ranges:
-            yield from runs(text, rule.passage_words, edge["start"], edge["stop"])
-
     use_small_transfers(docs.sparkSession)
     texts = docs.select(document_key(), or_empty("text").alias("text"))
-    by_sentences = _repeats(texts, rule.spans)
+    by_sentences = _repeats(texts, partial(_sentence_spans, rule))
     judged = _repeats_and_edges(_shared_stretches(texts, rule.passage_words))
     edges = with_facts(docs, measure(_merged(judged.where("NOT is_repeat"))), "inner")
-    by_runs = _repeats(edges.select("doc", "row.text", "ranges"), edge_runs)
+    by_runs = _repeats(edges.select("doc", "row.text", "ranges"), partial(_edge_runs, rule.passage_words))
     return _merged(by_sentences.union(by_runs).union(judged.where("is_repeat").drop("is_repeat")))
 
 
@@ -132,7 +131,7 @@ def drop_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule(), length_col
 
 
 @staged_result
-def _repeats(texts: DataFrame, spans_of: Callable[..., Iterator[tuple]]) -> DataFrame:
+def _repeats(texts: DataFrame, spans_of: Callable[..., Spans]) -> DataFrame:
     """The place of every span that stood earlier."""
     return _judged(stage(_hashed(texts, spans_of)), "inner").where("is_repeat").select("doc", "start", "stop")
 
@@ -140,7 +139,7 @@ def _repeats(texts: DataFrame, spans_of: Callable[..., Iterator[tuple]]) -> Data
 @staged_result
 def _shared_stretches(texts: DataFrame, width: int) -> DataFrame:
     """The stretches whose anchor recurs, and whether the text around that anchor `varies`."""
-    spans = stage(_hashed(texts, lambda text: stretches(text, width), f"{SPAN_FIELDS}, anchor long"))
+    spans = stage(_hashed(texts, partial(_anchored_stretches, width), f"{SPAN_FIELDS}, anchor long"))
     varies = (F.min("hash") != F.max("hash")) | (F.min("check") != F.max("check"))
     shared = spans.groupBy("anchor").agg(varies.alias("varies"), F.count("*").alias("n")).where("n > 1")
     return join_salted(spans, stage(shared), ["anchor"], ["doc", "start"], key_size="n").drop("n")
@@ -175,25 +174,58 @@ def _merged(spans: DataFrame) -> DataFrame:
     return ordered.selectExpr("doc", ranges)
 
 
-def _hashed(texts: DataFrame, spans_of: Callable[..., Iterator[tuple]], fields: str = SPAN_FIELDS) -> DataFrame:
-    """A row for each span that `spans_of` finds in the columns after `doc`, with hashes in place of its words."""
+def _hashed(texts: DataFrame, spans_of: Callable[..., Spans], fields: str = SPAN_FIELDS) -> DataFrame:
+    """A row for each span that `spans_of` finds in the columns after `doc`, a batch at a time."""
     schema = T.StructType([texts.schema["doc"], *T.StructType.fromDDL(fields)])
-    numbered = {field.name: np.int64 if field.dataType == T.LongType() else np.int32 for field in schema.fields[3:]}
 
     def hashed(batch: pa.RecordBatch) -> pa.RecordBatch:
-        digests, places = bytearray(), []
-        for row, values in enumerate(zip(*(column.to_pylist() for column in batch.columns[1:]))):
-            for words, *numbers in spans_of(*values):
-                digests += xxhash.xxh3_128_digest(words.encode())
-                places += row, *numbers
-        rows, *columns = np.array(places, np.int64).reshape(-1, 1 + len(numbered)).T
-        hashes, checks = np.frombuffer(digests, np.int64)[::2], np.frombuffer(digests, np.int32)[2::4]
-        named = {name: column.astype(kind) for (name, kind), column in zip(numbered.items(), columns)}
-        return pa.record_batch({"doc": batch["doc"].take(rows), "hash": hashes, "check": checks, **named})
+        spans = spans_of(*batch.columns[1:])
+        docs = batch["doc"].take(spans.pop("row"))
+        return pa.record_batch({"doc": docs, **spans})
 
     return texts.mapInArrow(lambda batches: map(hashed, text_batches(batches)), schema)
 
 
+def _sentence_spans(rule: SpanRule, texts: pa.Array) -> Spans:
+    return _described(*rule.locate(texts))
+
+
+def _anchored_stretches(width: int, texts: pa.Array) -> Spans:
+    words = Words(texts)
+    firsts, ends, anchors = stretches(words, width)
+    return _described(words, firsts, ends) | {"anchor": anchors}
+
+
+def _edge_runs(width: int, texts: pa.Array, ranges: pa.Array) -> Spans:
+    """Every run that lies within one of its text's ranges."""
+    rows = np.repeat(np.arange(len(texts)), list_lengths(ranges))
+    starts, stops = (field.to_numpy() for field in ranges.flatten().flatten())
+    parts = map(str.__getitem__, texts.to_numpy(zero_copy_only=False)[rows], map(slice, starts, stops))
+    words = Words(pa.array(parts, pa.string()))
+    spans = _described(words, *runs(words, width))
+    shift = starts[spans["row"]]
+    return spans | {"row": rows[spans["row"]], "start": spans["start"] + shift, "stop": spans["stop"] + shift}
+
+
+def _described(words: Words, firsts: np.ndarray, ends: np.ndarray) -> Spans:
+    """The places of spans, with hashes in place of their words."""
+    digests = b"".join(map(xxhash.xxh3_128_digest, words.joined(firsts, ends)))
+    hashes, checks = np.frombuffer(digests, np.int64)[::2], np.frombuffer(digests, np.int32)[2::4]
+    starts, stops = (places.astype(np.int32) for places in words.ranges(firsts, ends))
+    return {"row": words.rows(firsts), "hash": hashes, "check": checks, "start": starts, "stop": stops}
+
+
+def _end_in_stop(words: Words) -> np.ndarray:
+    """Whether each word ends in an ideographic stop, or in another stop and any closers."""
+    last, is_closer = words.stops - 1, words.bytes_of(CLOSERS)
+    is_ideographic = words.bytes_of(IDEOGRAPHIC_STOPS)[last]
+    first_closers = np.flatnonzero(is_closer & ~np.append(False, is_closer)[:-1])
+    closed = np.flatnonzero(is_closer[last])
+    before_closers = first_closers[np.searchsorted(first_closers, last[closed], "right") - 1] - 1
+    last[closed] = np.maximum(before_closers, words.starts[closed])
+    return is_ideographic | words.bytes_of(STOPS)[last]
+
+
 def _with_remainder(docs: DataFrame, rule: SpanRule) -> DataFrame:
     @F.arrow_udf("string")
     def remainder(texts: pa.Array, ranges: pa.Array) -> pa.Array:

@@ -6,45 +6,45 @@ only, so equal runs have equal anchors. Neighbouring runs mostly share theirs, a
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
-from itertools import pairwise
-
 import numpy as np
 import xxhash
-from numpy.lib.stride_tricks import sliding_window_view
 
-NON_SPACE = re.compile(r"\S+")
+from peermatch.llm.arrays import places_within
+from peermatch.llm.words import Words, word_hashes
+
 # Shorter anchors make fewer stretches but meet more often by chance. Their length changes no result.
 ANCHOR_WORDS = 20
 ANCHOR_WEIGHTS = np.cumprod(np.full(ANCHOR_WORDS, 0x9E3779B97F4A7C15, np.uint64))
-# numpy copies the windows that it searches, so a long text is searched this many runs at a time.
-RUNS_AT_ONCE = 16_384
 
 
-def runs(text: str, width: int, start: int, stop: int) -> Iterator[tuple[str, int, int]]:
-    """Each run in a range of the text: its words, joined by single spaces, and its range with the space after it."""
-    words, bounds = _words(text, start, stop)
-    for first in range(len(words) - width + 1):
-        yield " ".join(words[first : first + width]), bounds[first], bounds[first + width]
+def runs(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first word of each run, and the one after its last."""
+    counts = np.maximum(np.diff(words.bounds) - width + 1, 0)
+    firsts = np.repeat(words.bounds[:-1], counts) + places_within(counts)
+    return firsts, firsts + width
 
 
-def stretches(text: str, width: int) -> Iterator[tuple[str, int, int, int]]:
-    """Each stretch's words and range, as in `runs`, and its anchor. Every run belongs to exactly one stretch."""
-    words, bounds = _words(text, 0, len(text))
+def stretches(words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each stretch's bounds, as in `runs`, and its anchor. Every run belongs to exactly one stretch."""
     if len(words) < width:
-        return
+        return (np.empty(0, np.int64),) * 3
     weights = ANCHOR_WEIGHTS[:width]
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, words)), np.uint64, len(words))
-    anchors = np.correlate(hashes, weights).view(np.int64)
-    windows = sliding_window_view(anchors, width - len(weights) + 1)
-    least = [windows[first : first + RUNS_AT_ONCE].argmin(axis=1) for first in range(0, len(windows), RUNS_AT_ONCE)]
-    chosen = np.concatenate(least) + np.arange(len(windows))
-    firsts = [0, *(np.flatnonzero(chosen[1:] != chosen[:-1]) + 1).tolist()]
-    for (first, following), anchor in zip(pairwise([*firsts, len(windows)]), anchors[chosen[firsts]].tolist()):
-        end = following - 1 + width
-        yield " ".join(words[first:end]), bounds[first], bounds[end], anchor
-
-
-def _words(text: str, start: int, stop: int) -> tuple[list[str], list[int]]:
-    return text[start:stop].split(), [*map(re.Match.start, NON_SPACE.finditer(text, start, stop)), stop]
+    anchors = np.correlate(word_hashes(words.values, xxhash.xxh3_64_intdigest), weights).view(np.int64)
+    least = _sliding_min(anchors, width - len(weights) + 1)
+    # A stretch begins with its text, where a smaller anchor comes into the run, and where the chosen one leaves it.
+    begins = np.zeros(len(words) + 1, bool)
+    begins[1 : len(least)] = (least[1:] < least[:-1]) | (anchors[: len(least) - 1] == least[:-1])
+    begins[words.bounds] = True
+    bounds = np.flatnonzero(begins)
+    firsts = bounds[:-1]
+    ends = np.minimum(bounds[1:] - 1 + width, words.bounds[words.rows(firsts) + 1])
+    in_text = ends - firsts >= width
+    return firsts[in_text], ends[in_text], least[firsts[in_text]]
+
+
+def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values

@@ -1,4 +1,5 @@
 import re
+import sys
 
 import pytest
 from pyspark.sql import functions as F
@@ -144,3 +145,29 @@ def test_the_sample_loses_its_long_repeats_and_nothing_of_its_own_texts(spark):
         seen_short |= short
         seen_long |= long
     assert n_after < 0.02 * n_before
+
+
+def test_the_python_steps_of_hashing_do_not_grow_with_the_words(spark, rng, monkeypatch):
+    frame_class = type(spark.range(0))
+    map_in_arrow, steps = frame_class.mapInArrow, spark.sparkContext.accumulator(0)
+
+    def count_step(frame, event, argument):
+        if frame.f_globals.get("__name__", "").startswith("peermatch"):
+            steps.add(1)
+            return count_step
+
+    def traced_map(rows, function, schema):
+        def traced(batches):
+            sys.settrace(count_step)
+            try:
+                yield from function(batches)
+            finally:
+                sys.settrace(None)
+
+        return map_in_arrow(rows.coalesce(1), traced, schema)
+
+    monkeypatch.setattr(frame_class, "mapInArrow", traced_map)
+    passage = prose(rng, 2_000)
+    docs = [(0, f"one {passage}"), (1, f"other {passage}")]
+    assert found_ranges(spark, docs) == {1: [(len("other "), len(docs[1][1]))]}
+    assert 0 < steps.value < len(passage.split()) / 2
